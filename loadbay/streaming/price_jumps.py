@@ -1,0 +1,58 @@
+"""Alerts on sharp price moves from one month to the next, kept current as prices arrive."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from loadbay.functions.periods import month_start
+from loadbay.operators.merging import upsert
+from loadbay.storage import FolderTable
+from loadbay.storage.layout import folder_label
+
+_MONTH = "price_month"
+_KEY = [_MONTH, "store_code", "sku"]
+
+
+def price_jumps(prices: DataFrame, min_percent: int) -> DataFrame:
+    """From one price per store, product and month: those far from that of the month before."""
+    price, previous = F.col("price"), F.col("previous_price")
+    month_before = prices.select(
+        "store_code", "sku", F.add_months(_MONTH, 1).alias(_MONTH), price.alias("previous_price")
+    )
+    direction = F.when(price > previous, "up").otherwise("down").alias("direction")
+    return (
+        prices.join(month_before, _KEY)
+        .where(F.abs(price - previous) * 100 >= previous * min_percent)
+        .select("store_code", "sku", _MONTH, previous, price, direction)
+    )
+
+
+@dataclass(frozen=True)
+class PriceJumpAlerts:
+    """Keeps the last entered price of each month, and the alerts, in monthly folders.
+
+    A micro-batch redoes the alerts of the months that it brings and of the months after them, so
+    a late or re-entered price adds, changes or withdraws alerts.
+    """
+
+    prices_path: str
+    alerts_path: str
+    min_percent: int
+
+    def __call__(self, batch: DataFrame, load_id: str) -> None:
+        prices = FolderTable.open(batch.sparkSession, self.prices_path, _MONTH)
+        alerts = FolderTable.open(batch.sparkSession, self.alerts_path, _MONTH)
+        arrivals = batch.where(F.col("price") > 0).select(
+            "store_code", "sku", "price_id", "price", month_start(F.col(_MONTH)).alias(_MONTH)
+        )
+        upsert(prices, arrivals, _KEY, ["price_id"])
+
+        # The months come from the batch, not from what changed, so that a replay redoes them too.
+        shifted = (F.collect_set(folder_label(F.add_months(_MONTH, n))) for n in (-1, 0, 1))
+        before, brought, after = arrivals.agg(*shifted).first()
+        redone = {*brought, *after}
+        jumps = price_jumps(prices.read_folders({*before, *redone}), self.min_percent)
+        alerts.replace_folders(redone, jumps.where(folder_label(F.col(_MONTH)).isin(redone)))
