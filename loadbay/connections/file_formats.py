@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, DataFrameReader
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StringType, StructField, StructType
 
-from loadbay.functions.columns import column
+from loadbay.functions.columns import column, quoted
 from loadbay.functions.nested import (
     MICROSECOND_FORMATS,
     from_text_form,
@@ -71,7 +71,9 @@ def read_export(
     if schema is not None:
         reader = reader.schema(schema)
     defaults = {"rowTag": "row", "ignoreSurroundingSpaces": "false"} if file_type == "xml" else {}
-    return reader.format(file_type).options(**{"mode": "FAILFAST", **defaults, **options}).load(path)
+    rows = reader.options(**{"mode": "FAILFAST", **defaults, **options}).load(path, file_type)
+    # Spark moves the columns that name folders to the end.
+    return rows if schema is None else rows.select(*map(quoted, schema.names))
 
 
 def _read_csv_export(

@@ -47,13 +47,18 @@ def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's estimate from file sizes. It is huge where Spark knows nothing."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal a small input out to all cores ahead of work that is heavy per row.
 
     A small Parquet file is often a single row group and hence a single task. Larger inputs, and
     inputs of unknown size, are split by their reader and are returned without a shuffle.
     """
-    size = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    size = estimated_bytes(rows)
     tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size // BYTES_WORTH_A_TASK)
     return rows.repartition(tasks) if tasks > 1 and size < SMALL_INPUT_BYTES else rows
 
@@ -61,10 +66,11 @@ def spread(rows: DataFrame) -> DataFrame:
 def as_lookup(summary: DataFrame) -> DataFrame:
     """Prepare an aggregate to be joined, on its own grouping key, to rows that may be skewed.
 
-    Spark splits a hot key only if both sides are shuffled for the join. An aggregate would reuse
-    its partitioning instead, so that is given up here.
+    Spark splits a hot key only if both sides are shuffled for the join. An aggregate too large to
+    be broadcast would reuse its partitioning instead, so that is given up here.
     """
-    return summary.hint("rebalance")
+    fits = estimated_bytes(summary) <= summary.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return summary if fits else summary.hint("rebalance")
 
 
 def side_by_side(

@@ -22,7 +22,7 @@ def column(name: str) -> Column:
 
 
 def struct_of(names: Iterable[str]) -> Column:
-    return F.struct(*map(column, names))
+    return F.struct(*map(quoted, names))
 
 
 def resolve_name(rows: DataFrame, name: str) -> str:

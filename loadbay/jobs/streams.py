@@ -2,21 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadbay.connections import POSTGRESQL
-from loadbay.functions.periods import hour_start, month_start
 from loadbay.jobs.sandbox import Endpoint, Sandbox
 from loadbay.jobs.tables import CHECKED_PRICE_FEED, CRASH_HEADER, CRASH_SCHEMA
-from loadbay.operators.alerts import FAILED, KILLED
 from loadbay.operators.records import QUARANTINE_SCHEMA
-from loadbay.storage import FolderTable
-from loadbay.streaming.price_jumps import PriceJumpAlerts
-from loadbay.streaming.runner import BatchHandler, start_stream
-from loadbay.streaming.totals import RunningTotals
+from loadbay.streaming.reports import FailureWindows, LiveReport, PriceJumps, ZoneRevenue
 
 
 def stream_files_to_folder(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,71 +69,27 @@ def stream_upsert_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_hourly_zone_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep trips and revenue per hour and pickup zone current; a correction replaces its trip."""
     box = Sandbox(spark, data_dir)
-    zones = box.table("taxi_zones").select(F.col("zone_id").alias("pickup_zone_id"), "zone_name")
-
-    def postings(trips: DataFrame) -> DataFrame:
-        return trips.dropna(subset=["pickup_at", "pickup_zone_id"]).select(
-            month_start(F.col("pickup_at")).alias("month"),
-            hour_start(F.col("pickup_at")).alias("hour_start"),
-            "pickup_zone_id",
-            F.lit(1).cast("long").alias("trips"),
-            F.zeroifnull("total_amount").cast("decimal(20,2)").alias("revenue"),
-        )
-
-    totals = RunningTotals(
-        state_path=box.path("state"),
-        report_path=box.path("report"),
-        key=["trip_id"],
-        version=["revision"],
-        postings=postings,
-        group=["month", "hour_start", "pickup_zone_id"],
-        folder_by="month",
-        measures=["trips", "revenue"],
-        report=lambda hours: hours.join(zones, "pickup_zone_id", "left"),
-    )
-    needed = ["trip_id", "revision", "pickup_at", "pickup_zone_id", "total_amount"]
-    _follow(box, box.unpack_parquet("taxi_trips", "recorded_at"), needed, totals)
-    report = FolderTable(spark, totals.report_path).read()
-    return report.select("hour_start", "pickup_zone_id", "zone_name", "trips", "revenue")
+    report = ZoneRevenue(box.path("state"), box.path("report"), box.table("taxi_zones"))
+    _follow(box, box.unpack_parquet("taxi_trips", "recorded_at"), report)
+    return report.read(spark)
 
 
 def stream_run_failure_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert on sliding three-hour windows in which 3 or more runs, and over a quarter, failed."""
     box = Sandbox(spark, data_dir)
-
-    def postings(runs: DataFrame) -> DataFrame:
-        has_failed = F.col("run_status").isin(FAILED, KILLED).eqNullSafe(True)
-        return runs.withColumn("window", F.window("started_at", "3 hours", "1 hour")).select(
-            month_start(F.col("window.start")).alias("month"),
-            F.col("window.start").alias("window_start"),
-            F.col("window.end").alias("window_end"),
-            F.lit(1).cast("long").alias("runs"),
-            has_failed.cast("long").alias("failed_runs"),
-        )
-
-    failed = F.col("failed_runs")
-    totals = RunningTotals(
-        state_path=box.path("state"),
-        report_path=box.path("alerts"),
-        key=["run_id"],
-        postings=postings,
-        group=["month", "window_start", "window_end"],
-        folder_by="month",
-        measures=["runs", "failed_runs"],
-        report=lambda windows: windows.where((failed >= 3) & (failed * 4 > F.col("runs"))),
+    alerts = FailureWindows(
+        box.path("state"), box.path("alerts"), hours=3, min_failures=3, max_failed_percent=25
     )
-    needed = ["run_id", "started_at", "run_status"]
-    _follow(box, box.unpack_parquet("job_runs", "run_id"), needed, totals)
-    return FolderTable(spark, totals.report_path).read().drop("month")
+    _follow(box, box.unpack_parquet("job_runs", "run_id"), alerts)
+    return alerts.read(spark)
 
 
 def stream_price_jump_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a table of the prices that moved by 15% or more from the month before."""
     box = Sandbox(spark, data_dir)
-    alerts = PriceJumpAlerts(box.path("prices"), box.path("alerts"), min_percent=15)
-    needed = ["price_id", "store_code", "sku", "price_month", "price"]
-    _follow(box, box.unpack_parquet("price_history", "price_id"), needed, alerts)
-    return FolderTable(spark, alerts.alerts_path).read()
+    alerts = PriceJumps(box.path("state"), box.path("alerts"), min_percent=15)
+    _follow(box, box.unpack_parquet("price_history", "price_id"), alerts)
+    return alerts.read(spark)
 
 
 def _load(box: Sandbox, files: Endpoint, target: Endpoint) -> DataFrame:
@@ -150,8 +99,8 @@ def _load(box: Sandbox, files: Endpoint, target: Endpoint) -> DataFrame:
     return box.read(target)
 
 
-def _follow(box: Sandbox, files: Endpoint, names: Sequence[str], handle: BatchHandler) -> None:
-    """Stream some columns to a handler after each delivery of the files."""
+def _follow(box: Sandbox, files: Endpoint, report: LiveReport) -> None:
+    """Bring a report up to date after each delivery of the files."""
     for landing in box.deliver(files):
         arrivals = box.spark.readStream.schema(landing["schema"]).parquet(landing["filePath"])
-        start_stream(arrivals.select(*names), handle, box.path("checkpoint")).awaitTermination()
+        report.follow(arrivals).awaitTermination()

@@ -84,9 +84,10 @@ def parallel_table_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 def sql_join_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the answer to a join that the database itself runs: trips with zone and driver names."""
     box = Sandbox(spark, data_dir)
+    keys = {"taxi_trips": "trip_id", "taxi_zones": "zone_id", "employees": "emp_id"}
     tables = {
-        name: box.hold(name, box.database(POSTGRESQL, name))
-        for name in ("taxi_trips", "taxi_zones", "employees")
+        name: box.hold(name, box.database(POSTGRESQL, name, indexes=key))
+        for name, key in keys.items()
     }
     source = box.query(TRIPS_WITH_NAMES_QUERY, tables, partitionColumn="trip_id")
     return box.copy(source, box.files("named_trips"))

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadbay.frames import Tally
-from loadbay.functions.columns import column, first_label, struct_of
+from loadbay.functions.columns import column, first_label, quoted, struct_of
 from loadbay.storage import materialize
 
 
@@ -18,8 +18,8 @@ def repeated_keys(rows: DataFrame, key: Sequence[str], **figures: Column) -> Dat
 
     ``figures`` are further aggregates over the different rows of the key.
     """
-    different = rows.groupBy(*map(column, rows.columns)).agg(F.count("*").alias("_copies"))
-    per_key = different.groupBy(*map(column, key)).agg(
+    different = rows.groupBy(*map(quoted, rows.columns)).agg(F.count("*").alias("_copies"))
+    per_key = different.groupBy(*map(quoted, key)).agg(
         F.sum("_copies").alias("row_count"),
         F.count("*").alias("distinct_rows"),
         F.when(F.count("*") == 1, "repeat").otherwise("conflict").alias("finding"),
@@ -51,7 +51,7 @@ def reconcile(source: DataFrame, target: DataFrame) -> Reconciliation:
     copies = (
         source.withColumn("_in_source", F.lit(True))
         .unionByName(target.withColumn("_in_source", F.lit(False)))
-        .groupBy(*map(column, source.columns))
+        .groupBy(*map(quoted, source.columns))
         .agg(
             F.count_if(in_source).alias("source_copies"),
             F.count_if(~in_source).alias("target_copies"),

@@ -33,17 +33,18 @@ def discover_fields(lines: DataFrame) -> DataFrame:
     while True:
         for _ in range(LEVELS_PER_PASS):
             unfolding = _unfold_one_level(unfolding)
-        as_text = F.transform("open", lambda node: _node(node.path, F.to_json(node.value)))
-        shapes = unfolding.groupBy("fields", as_text.alias("open")).agg(
-            F.sum("documents").alias("documents")
+        kept_apart = F.when(is_deeper, F.monotonically_increasing_id())
+        shapes = (
+            unfolding.withColumn("_shape", F.coalesce(kept_apart, F.xxhash64("fields")))
+            .groupBy("_shape", is_deeper.alias("_deeper"), "fields")
+            .agg(F.sum("documents").alias("documents"), F.any_value("open").alias("open"))
         )
         tally = Tally()
         shapes = materialize(tally.watch(shapes, deeper=F.count_if(is_deeper)))
         finished.append(shapes.where(~is_deeper))
         if not tally["deeper"]:
             break
-        parsed = F.transform("open", lambda node: _node(node.path, F.parse_json(node.value)))
-        unfolding = shapes.where(is_deeper).withColumn("open", parsed)
+        unfolding = shapes.where(is_deeper)
 
     real_types = F.count_if(F.col("json_type") != "null").over(Window.partitionBy("field_path"))
     return (

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from loadbay.errors import LoadError
 from loadbay.frames import Tally
-from loadbay.functions.columns import column, join_on_key
-from loadbay.operators.versions import Delivery, newest_per_key
+from loadbay.functions.columns import column, join_on_key, quoted
+from loadbay.operators.versions import newer_than_stored, newest_per_key, without_stored_keys
 from loadbay.storage import FolderTable, materialize
 from loadbay.storage.layout import folder_label
 
@@ -23,9 +23,13 @@ def append_new_keys(
     table: FolderTable, rows: DataFrame, key: Sequence[str], version: Sequence[str] = ()
 ) -> dict[str, int]:
     """Append the newest row of each key that the table lacks, and skip all other rows."""
-    delivery = Delivery.stage(rows, key, version)
-    written = table.append(delivery.absent_from(table.read(rows.schema)))
-    return {"written": written, "skipped": delivery.received - written}
+    received = Tally()
+    newest = newest_per_key(rows, key, version, _copies=F.count("*"))
+    newest = received.watch(newest, rows=F.sum("_copies")).drop("_copies")
+    if table.exists():
+        newest = without_stored_keys(newest, table.read(), key)
+    written = table.append(newest)
+    return {"written": written, "skipped": (received.figures().get("rows") or 0) - written}
 
 
 def append_increment(
@@ -65,35 +69,39 @@ def upsert(
     its key; its version is remembered out of sight, so that an older row that arrives later does
     not bring the key back.
     """
-    if deleted is None and not table.exists():
-        return {"written": table.append(newest_per_key(rows, key, version)), "deleted": 0}
-
+    newest = newest_per_key(rows, key, version)
     is_delete = F.lit(False) if deleted is None else deleted.eqNullSafe(True)
-    identity = [column(name) for name in dict.fromkeys([*key, *version])]
+    identity = [quoted(name) for name in dict.fromkeys([*key, *version])]
     folder = folder_label(column(table.folder_by))
     deletions = FolderTable.open(table.spark, table.root / "_deleted" / "keys")
-    stored = table.read(rows.schema).select(*identity, folder.alias("_folder"))
-    known = stored.unionByName(
-        deletions.read(rows.select(*identity).schema), allowMissingColumns=True
-    )
+    if table.exists():
+        known = table.read().select(*identity, folder.alias("_folder"))
+        if deletions.exists():
+            known = known.unionByName(deletions.read(), allowMissingColumns=True)
+        winners, left = newer_than_stored(newest, known, key, version), F.col("previous._folder")
+    elif deleted is None:
+        return {"written": table.append(newest), "deleted": 0}
+    else:
+        winners, left = newest, F.lit(None).cast("string")
 
     tally = Tally()
     winners = tally.watch(
-        Delivery.stage(rows, key, version).newer_than(known),
+        winners,
         written=F.count_if(~is_delete),
         deleted=F.count_if(is_delete),
-        entered=F.collect_set(F.when(~is_delete, folder)),
-        left=F.collect_set("previous._folder"),
+        folders=F.array_union(F.collect_set(F.when(~is_delete, folder)), F.collect_set(left)),
     )
     winners = materialize(winners.drop("previous"))
-    seen = tally.figures()
-
-    changed = {*seen["entered"], *seen["left"]}
-    if changed or not table.exists():
-        before = table.read_folders(changed, rows.schema)
-        kept = join_on_key(before, winners.select(*map(column, key)), key, "left_anti")
+    counts = tally.figures()
+    changed = set(counts.pop("folders"))
+
+    if not table.exists():
+        table.append(winners.where(~is_delete))
+    elif changed:
+        replaced_keys = winners.select(*map(quoted, key))
+        kept = join_on_key(table.read_folders(changed), replaced_keys, key, "left_anti")
         table.replace_folders(changed, kept.unionByName(winners.where(~is_delete)))
     # Deletes are remembered last: until then a rerun still finds them new and carries them out.
-    if seen["deleted"]:
+    if counts["deleted"]:
         deletions.append(winners.where(is_delete).select(*identity))
-    return {"written": seen["written"], "deleted": seen["deleted"]}
+    return counts

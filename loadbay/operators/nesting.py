@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
-from loadbay.functions.columns import column, struct_of
+from loadbay.functions.columns import column, quoted, struct_of
 from loadbay.operators.sequences import with_place
 
 # Keeps a document of small elements well under MongoDB's limit of 16 MB.
@@ -53,7 +53,7 @@ def nest_rows(
     page_no = F.ceil(F.col("_place") / max_length).cast("int").alias("page_no")
     ordered_list = F.sort_array(F.collect_list(struct_of([*order, *rest])))
     placed = with_place(rows, key, order, "_place")
-    return placed.groupBy(*map(column, key), page_no).agg(ordered_list.alias(list_name))
+    return placed.groupBy(*map(quoted, key), page_no).agg(ordered_list.alias(list_name))
 
 
 def _leaves(value: Column, data_type: DataType, path: list[str]) -> list[Column]:

@@ -22,6 +22,20 @@ SEASON_HARMONICS = 2
 RIDGE = 0.01
 
 
+def price_jumps(prices: DataFrame, min_percent: int) -> DataFrame:
+    """From one price per store, product and month: those far from that of the month before."""
+    price, previous = F.col("price"), F.col("previous_price")
+    month_before = prices.select(
+        *SERIES, F.add_months("price_month", 1).alias("price_month"), price.alias("previous_price")
+    )
+    direction = F.when(price > previous, "up").otherwise("down").alias("direction")
+    return (
+        prices.join(month_before, [*SERIES, "price_month"])
+        .where(F.abs(price - previous) * 100 >= previous * min_percent)
+        .select(*SERIES, "price_month", previous, price, direction)
+    )
+
+
 def forecast_prices(history: DataFrame) -> DataFrame:
     """Each current series' price next year, and the same forecast made a year ago as a backtest.
 

@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadbay.functions.columns import column
+from loadbay.functions.columns import column, quoted
 from loadbay.operators.sequences import with_running_total
 from loadbay.storage import materialize
 
@@ -22,7 +22,7 @@ def values_at_places(
     """
     counts = (
         rows.where(column(value).isNotNull())
-        .groupBy(*map(column, [*key, value]))
+        .groupBy(*map(quoted, [*key, value]))
         .agg(F.count("*").alias("_copies"))
     )
     reached, total = F.col("running_total"), F.col("key_total")
@@ -31,7 +31,7 @@ def values_at_places(
         for name, place in places.items()
     )
     totals = with_running_total(counts, key, [value], F.col("_copies"))
-    return totals.groupBy(*map(column, key)).agg(F.max(total).alias("value_count"), *picks)
+    return totals.groupBy(*map(quoted, key)).agg(F.max(total).alias("value_count"), *picks)
 
 
 def medians(rows: DataFrame, key: Sequence[str], value: str) -> DataFrame:
@@ -40,7 +40,7 @@ def medians(rows: DataFrame, key: Sequence[str], value: str) -> DataFrame:
         rows, key, value, _low=lambda n: F.ceil(n / 2), _high=lambda n: F.floor(n / 2) + 1
     )
     median = ((F.col("_low") + F.col("_high")) / 2).cast("double")
-    return middle.select(*map(column, key), median.alias("median"))
+    return middle.select(*map(quoted, key), median.alias("median"))
 
 
 def outliers(

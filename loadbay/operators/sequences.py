@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from loadbay.functions.columns import column, join_on_key, struct_of
+from loadbay.functions.columns import column, join_on_key, quoted, struct_of
 from loadbay.storage import materialize
 
 
@@ -64,7 +64,7 @@ def equal_runs(
         return (
             pieces.withColumns({"_opens": (~continues).cast("int"), "next": following})
             .withColumn("_run", F.sum("_opens").over(_up_to_here(window)))
-            .groupBy(*map(column, [*key, group, "_run", *state]))
+            .groupBy(*map(quoted, [*key, group, "_run", *state]))
             .agg(
                 F.sum("length").alias("length"),
                 F.min("first").alias("first"),
@@ -93,20 +93,20 @@ def with_running_total(
     """Add ``running_total``, the weight of a key's rows up to this one, and ``key_total``."""
     part = [*key, "_stretch"]
     cut = materialize(_in_stretches(rows.withColumn("_weight", weight), key, order, stretches))
-    whole_key = Window.partitionBy(*map(column, key))
+    whole_key = Window.partitionBy(*map(quoted, key))
     up_to_stretch = _up_to_here(_window(key, ["_stretch"]))
     carried = (
-        cut.groupBy(*map(column, part))
+        cut.groupBy(*map(quoted, part))
         .agg(F.sum("_weight").alias("_own"))
         .select(
-            *map(column, part),
+            *map(quoted, part),
             (F.sum("_own").over(up_to_stretch) - F.col("_own")).alias("_earlier"),
             (F.sum("_own").over(whole_key) - F.col("_own")).alias("_elsewhere"),
         )
         .where((F.col("_earlier") != 0) | (F.col("_elsewhere") != 0))
     )
     so_far = F.sum("_weight").over(_up_to_here(_window(part, order)))
-    in_stretch = F.sum("_weight").over(Window.partitionBy(*map(column, part)))
+    in_stretch = F.sum("_weight").over(Window.partitionBy(*map(quoted, part)))
     # Only a stretch's first and last key can occur elsewhere: at most two rows per stretch.
     return (
         join_on_key(cut, F.broadcast(carried), part, "left")
@@ -130,12 +130,12 @@ def _in_stretches(
     rows: DataFrame, key: Sequence[str], order: Sequence[str], stretches: int | None
 ) -> DataFrame:
     count = [stretches] if stretches else []
-    ranges = rows.repartitionByRange(*count, *map(column, [*key, *order]))
+    ranges = rows.repartitionByRange(*count, *map(quoted, [*key, *order]))
     return ranges.withColumn("_stretch", F.spark_partition_id())
 
 
 def _window(group: Sequence[str], order: Sequence[str]) -> WindowSpec:
-    return Window.partitionBy(*map(column, group)).orderBy(*map(column, order))
+    return Window.partitionBy(*map(quoted, group)).orderBy(*map(quoted, order))
 
 
 def _up_to_here(window: WindowSpec) -> WindowSpec:

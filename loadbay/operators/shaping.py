@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadbay.errors import ConfigError
-from loadbay.functions.columns import column, resolve_name, resolve_names
+from loadbay.functions.columns import column, quoted, resolve_name, resolve_names
 
 
 def keep_equal(rows: DataFrame, name: str, value: str) -> DataFrame:
@@ -21,7 +21,7 @@ def keep_columns(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """The named columns in the order given. Names match in any case, and ``*`` means all."""
     if not names:
         raise ConfigError("at least one column must be kept")
-    return rows.select(*map(column, resolve_names(rows, names)))
+    return rows.select(*map(quoted, resolve_names(rows, names)))
 
 
 def keep_distinct(rows: DataFrame, names: Sequence[str] = ("*",)) -> DataFrame:

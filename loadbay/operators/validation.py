@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from loadbay.errors import ConfigError
 from loadbay.frames import as_lookup
-from loadbay.functions.columns import column, first_label, join_on_key
+from loadbay.functions.columns import column, first_label, join_on_key, quoted
 from loadbay.storage import materialize
 
 LOADED = "loaded"
@@ -71,7 +71,7 @@ def judge_rows(
     outcome = first_label(((~c.passes, c.outcome) for c in by_outcome), otherwise=LOADED)
     broken = F.array(*(F.when(~c.passes, c.name) for c in conditions)).cast("array<string>")
     return judged.select(
-        *map(column, rows.columns),
+        *map(quoted, rows.columns),
         (F.coalesce("_standing", outcome) if key else outcome).alias("outcome"),
         F.sort_array(F.array_compact(broken)).alias("broken_rules"),
     )
@@ -93,7 +93,7 @@ def _with_standing(rows: DataFrame, key: Sequence[str], version: Sequence[str])
     """
     values = [column(name) for name in rows.columns]
     content = F.xxhash64(*values, *(value.isNull() for value in values)).alias("_content")
-    edition = F.struct(*map(column, version), content)
+    edition = F.struct(*map(quoted, version), content)
     numbered = materialize(
         rows.withColumns({"_edition": edition, "_row": F.monotonically_increasing_id()})
     )

@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loadbay.frames import Tally
-from loadbay.functions.columns import column, join_on_key, struct_of
+from loadbay.functions.columns import column, join_on_key, quoted, struct_of
 from loadbay.operators.sequences import equal_runs, with_place
 from loadbay.storage import materialize
 
@@ -29,60 +28,49 @@ def newest_per_key(
     rest = [name for name in rows.columns if name not in key]
     row = struct_of(rest or key)
     newest = F.max_by(row, struct_of(version)) if version else F.any_value(row)
-    grouped = rows.groupBy(*map(column, key)).agg(
+    grouped = rows.groupBy(*map(quoted, key)).agg(
         newest.alias("_newest"), *(figure.alias(name) for name, figure in figures.items())
     )
-    values = (F.col("_newest")[n].alias(n) if n in rest else column(n) for n in rows.columns)
+    values = (f"_newest.{quoted(name)}" if name in rest else quoted(name) for name in rows.columns)
     return grouped.select(*values, *figures)
 
 
-@dataclass(frozen=True)
-class Delivery:
-    """The newest row of each key in one batch of arrivals, ready to be compared with a table."""
-
-    rows: DataFrame
-    key: Sequence[str]
-    version: Sequence[str]
-    received: int
-    key_range: Column
-
-    @classmethod
-    def stage(cls, arrivals: DataFrame, key: Sequence[str], version: Sequence[str]) -> Delivery:
-        """Read the arrivals once, noting the range of the first key column."""
-        lead, lead_type = column(key[0]), arrivals.schema[key[0]].dataType
-        tally = Tally()
-        newest = tally.watch(
-            newest_per_key(arrivals, key, version, _copies=F.count("*")),
-            received=F.sum("_copies"),
-            low=F.min(lead).cast("string"),
-            high=F.max(lead).cast("string"),
-        )
-        rows = materialize(newest.drop("_copies"))
-        seen = tally.figures()
-        key_range = F.lit(True)
-        if isinstance(lead_type, _PRINTABLE_TYPES):
-            low, high = (F.lit(seen[end]).cast(lead_type) for end in ("low", "high"))
-            key_range = lead.between(low, high) | lead.isNull()
-        return cls(rows, key, version, seen["received"] or 0, key_range)
-
-    def absent_from(self, stored: DataFrame) -> DataFrame:
-        """The rows whose key is not stored. Stored files outside the key range are skipped."""
-        keys = stored.where(self.key_range).select(*map(column, self.key))
-        return join_on_key(self.rows, keys, self.key, "left_anti")
-
-    def newer_than(self, stored: DataFrame) -> DataFrame:
-        """The rows that beat every stored row of their key, and the best of those as ``previous``."""
-        keys = self.rows.select(*map(column, self.key))
-        rivals = join_on_key(stored.where(self.key_range), keys, self.key, "left_semi")
-        best = newest_per_key(rivals, self.key, self.version).select(
-            *map(column, self.key), struct_of(stored.columns).alias("previous")
-        )
-        previous = F.col("previous")
-        wins = previous.isNull()
-        if self.version:
-            beaten = F.struct(*(previous[name].alias(name) for name in self.version))
-            wins = wins | (struct_of(self.version) > beaten)
-        return join_on_key(self.rows, best, self.key, "left").where(wins)
+def without_stored_keys(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows whose key does not occur among the stored ones."""
+    rows, key_range = _with_key_range(rows, key[0])
+    return join_on_key(rows, stored.where(key_range).select(*map(quoted, key)), key, "left_anti")
+
+
+def newer_than_stored(
+    rows: DataFrame, stored: DataFrame, key: Sequence[str], version: Sequence[str]
+) -> DataFrame:
+    """Of rows with unique keys, those that beat every stored row of their key.
+
+    Adds the best of the beaten rows as the struct ``previous``, which is null for a new key.
+    """
+    rows, key_range = _with_key_range(rows, key[0])
+    rivals = join_on_key(stored.where(key_range), rows.select(*map(quoted, key)), key, "left_semi")
+    best = newest_per_key(rivals, key, version).select(
+        *map(quoted, key), struct_of(stored.columns).alias("previous")
+    )
+    previous = F.col("previous")
+    wins = previous.isNull()
+    if version:
+        beaten = F.struct(*(previous[name].alias(name) for name in version))
+        wins = wins | (struct_of(version) > beaten)
+    return join_on_key(rows, best, key, "left").where(wins)
+
+
+def _with_key_range(rows: DataFrame, name: str) -> tuple[DataFrame, Column]:
+    """Fix the rows, and give a condition that lets a scan skip the files outside their range."""
+    value, data_type = column(name), rows.schema[name].dataType
+    if not isinstance(data_type, _PRINTABLE_TYPES):
+        return materialize(rows), F.lit(True)
+    tally = Tally()
+    ends = F.array(F.min(value), F.max(value)).cast("array<string>")
+    fixed = materialize(tally.watch(rows, ends=ends))
+    low, high = (F.lit(end).cast(data_type) for end in tally["ends"])
+    return fixed, value.between(low, high) | value.isNull()
 
 
 def history_periods(
@@ -100,20 +88,20 @@ def history_periods(
     ``is_current``.
     """
     absent = deleted.eqNullSafe(True).alias("_absent")
-    states = changes.select(*map(column, dict.fromkeys([*key, time, *version, *tracked])), absent)
+    states = changes.select(*map(quoted, dict.fromkeys([*key, time, *version, *tracked])), absent)
     counted = newest_per_key(states, [*key, time], version)
     periods = (
         equal_runs(counted, key, [time], ["_absent", *tracked])
         .where(~F.col("_absent"))
         .select(
-            *map(column, [*key, *tracked]),
+            *map(quoted, [*key, *tracked]),
             F.col("first")[time].alias("valid_from"),
             F.col("next")[time].alias("valid_to"),
         )
     )
     return with_place(periods, key, ["valid_from"], "version_no").select(
-        *map(column, key),
+        *map(quoted, key),
         F.col("version_no").cast("int"),
-        *map(column, [*tracked, "valid_from", "valid_to"]),
+        *map(quoted, [*tracked, "valid_from", "valid_to"]),
         F.col("valid_to").isNull().alias("is_current"),
     )

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from loadbay.errors import LoadError
 from loadbay.frames import Schema, Tally, empty_frame
-from loadbay.functions.columns import column
+from loadbay.functions.columns import column, quoted
 from loadbay.storage.layout import folder_label, gather_folders, label_of_folder
 from loadbay.storage.location import Location
 
@@ -63,16 +63,13 @@ class FolderTable:
         if description:
             schema = StructType.fromJson(description["schema"])
             rows = self.spark.read.schema(schema).parquet(self.root.uri)
-            return rows.select(*map(column, schema.names))
+            return rows.select(*map(quoted, schema.names))
         if schema_if_absent is not None and not self.exists():
             return empty_frame(self.spark, schema_if_absent)
         return self.spark.read.parquet(self.root.uri)
 
-    def read_folders(
-        self, labels: Collection[str], schema_if_absent: Schema | None = None
-    ) -> DataFrame:
-        wanted = folder_label(column(self.folder_by)).isin(sorted(labels))
-        return self.read(schema_if_absent).where(wanted)
+    def read_folders(self, labels: Collection[str]) -> DataFrame:
+        return self.read().where(folder_label(column(self.folder_by)).isin(sorted(labels)))
 
     def append(
         self, rows: DataFrame, load_id: str | None = None, notes: Mapping[str, Any] | None = None
@@ -110,7 +107,7 @@ class FolderTable:
         for entry in self.root.entries()[:1]:
             if (entry.name.partition("=")[0] if "=" in entry.name else None) != self.folder_by:
                 raise LoadError(f"{self.root} is divided into folders in another way")
-        return rows.select(*map(column, stored.columns))
+        return rows.select(*map(quoted, stored.columns))
 
     def _load(
         self,

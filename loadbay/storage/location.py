@@ -21,7 +21,9 @@ class Location:
         return self.uri
 
     def __truediv__(self, name: str) -> Location:
-        return Location(self._spark, f"{self.uri.rstrip('/')}/{name}")
+        child = Location(self._spark, f"{self.uri.rstrip('/')}/{name}")
+        child._file_system = self._file_system
+        return child
 
     @property
     def name(self) -> str:

@@ -8,66 +8,65 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadbay.frames import Tally
-from loadbay.functions.columns import column
-from loadbay.operators.versions import Delivery
-from loadbay.storage import FolderTable, materialize
+from loadbay.functions.columns import column, quoted
+from loadbay.operators.versions import newer_than_stored, newest_per_key
+from loadbay.storage import FolderTable
 from loadbay.storage.layout import folder_label
 
+Transform = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True, kw_only=True)
 class RunningTotals:
-    """Keeps a stored report current, counting each key once at its newest version.
+    """Keeps ``totals`` current, counting each key once at its newest version.
 
-    ``postings`` turns rows into what they add: the ``group`` columns and the ``measures``, of
-    which the first counts rows. One group column, ``folder_by``, divides the tables into folders.
-    ``report`` turns totals into the rows of the report, group by group.
+    ``postings`` turns rows into what they add: the ``measures``, of which the first counts rows,
+    and the columns to group by, among them the folder column of the totals. ``describe`` may add
+    further columns to the totals.
 
-    A micro-batch posts its new versions and takes back those that they replace. It appends to the
-    versions seen and rewrites only the folders that it posts to.
+    A micro-batch appends its new versions to ``versions``, posts them, takes back those that they
+    replace, and rewrites only the folders of the totals that it posts to.
     """
 
-    state_path: str
-    report_path: str
+    versions: FolderTable
+    totals: FolderTable
     key: Sequence[str]
     version: Sequence[str] = ()
-    postings: Callable[[DataFrame], DataFrame]
-    group: Sequence[str]
-    folder_by: str
+    postings: Transform
     measures: Sequence[str]
-    report: Callable[[DataFrame], DataFrame]
-
-    def __call__(self, batch: DataFrame, load_id: str) -> None:
-        spark = batch.sparkSession
-        seen = FolderTable.open(spark, f"{self.state_path}/versions")
-        totals = FolderTable.open(spark, f"{self.state_path}/totals", self.folder_by)
-        report = FolderTable.open(spark, self.report_path, self.folder_by)
-        if seen.has_load(load_id):
-            return
+    describe: Transform = lambda totals: totals
 
-        delivery = Delivery.stage(batch, self.key, self.version)
-        winners = materialize(delivery.newer_than(seen.read(batch.schema)))
-        newest = winners.drop("previous")
+    def update(self, batch: DataFrame, load_id: str) -> set[str]:
+        """Take in a micro-batch, or finish doing so, and return the folders that it affects."""
+        winners = self._record_versions(batch, load_id)
         replaced = winners.where(F.col("previous").isNotNull()).select("previous.*")
         taken_back = self.postings(replaced).withColumns({m: -column(m) for m in self.measures})
-        tally = Tally()
-        changes = materialize(
-            tally.watch(
-                self._add_up(self.postings(newest).unionByName(taken_back)),
-                folders=F.collect_set(folder_label(column(self.folder_by))),
-            )
-        )
-        folders = set(tally["folders"])
+        changes = self.postings(winners).unionByName(taken_back)
+        labels = F.collect_set(folder_label(column(self.totals.folder_by)))
+        folders = set(changes.agg(labels).first()[0])
+        if not self.totals.has_load(load_id):
+            if self.totals.exists():
+                before = self.totals.read_folders(folders).select(*map(quoted, changes.columns))
+                changes = changes.unionByName(before)
+            self.totals.replace_folders(folders, self.describe(self._add_up(changes)), load_id)
+        return folders
 
-        if not totals.has_load(load_id):
-            summed = self._add_up(totals.read_folders(folders, changes.schema).unionByName(changes))
-            totals.replace_folders(folders, summed.where(column(self.measures[0]) > 0), load_id)
-        report.replace_folders(folders, self.report(totals.read_folders(folders)))
-        # The versions go last: until they are stored, a replay finds the same changes again.
-        seen.append(newest, load_id)
+    def _record_versions(self, batch: DataFrame, load_id: str) -> DataFrame:
+        """The batch's winning rows beside those they beat; stored, so a replay finds the same."""
+        if not self.versions.has_load(load_id):
+            winners = newest_per_key(batch, self.key, self.version)
+            if self.versions.exists():
+                seen = self.versions.read().select(*map(quoted, batch.columns))
+                winners = newer_than_stored(winners, seen, self.key, self.version)
+            else:
+                winners = winners.withColumn("previous", F.lit(None).cast(batch.schema))
+            self.versions.append(winners.withColumn("load_id", F.lit(load_id)), load_id)
+        return self.versions.read().where(F.col("load_id") == load_id)
 
     def _add_up(self, postings: DataFrame) -> DataFrame:
         def total(name: str) -> Column:
-            return F.sum(column(name)).cast(postings.schema[name].dataType).alias(name)
+            return F.sum(quoted(name)).cast(postings.schema[name].dataType).alias(name)
 
-        return postings.groupBy(*map(column, self.group)).agg(*map(total, self.measures))
+        group = [quoted(name) for name in postings.columns if name not in self.measures]
+        summed = postings.groupBy(*group).agg(*map(total, self.measures))
+        return summed.where(column(self.measures[0]) > 0)

@@ -36,6 +36,7 @@ def target_from_settings(settings: Settings) -> Target:
         create_schema=settings.flag("createSchema", is_cloud),
         connections=settings.whole("maxConnections", DEFAULT_CONNECTIONS, minimum=1),
         nested_as_json=settings.flag("nestedAsJson", True),
+        indexes=settings.texts("indexes", ()),
         read_ranges=Ranges.from_settings(settings),
     )
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -34,6 +34,8 @@ class TableTarget(Target):
     Spark commits each task by itself, so a failed job would leave part of its rows and a retried
     task could leave its rows twice. The tasks therefore fill a staging table, whose row count is
     checked, and one transaction then publishes it together with the load's id.
+
+    A table that a load creates or replaces gets an index on each column in ``indexes``.
     """
 
     database: Database
@@ -42,6 +44,7 @@ class TableTarget(Target):
     create_schema: bool = False
     connections: int = DEFAULT_CONNECTIONS
     nested_as_json: bool = True
+    indexes: Sequence[str] = ()
     read_ranges: Ranges | None = None
 
     @property
@@ -101,6 +104,8 @@ class TableTarget(Target):
         # MySQL commits at a rename, so an append that must be recorded cannot publish by one.
         if load_id and not self.replace and not database.has_table(spark, self.table):
             self._create(spark, self.table, schema)
+            with database.transaction(spark) as transaction:
+                self._add_indexes(transaction, self.table)
 
     def _create(self, spark: SparkSession, name: str, schema: StructType) -> None:
         database = self.database
@@ -116,7 +121,7 @@ class TableTarget(Target):
         """A new table that holds every row exactly once, and their number."""
         spark, database = rows.sparkSession, self.database
         for _ in range(STAGING_ATTEMPTS):
-            staging = f"loadbay_staging_{uuid.uuid4().hex[:16]}"
+            staging = _unused_name("staging")
             try:
                 self._create(spark, staging, rows.schema)
                 sent = self._send(rows, staging)
@@ -148,15 +153,26 @@ class TableTarget(Target):
 
     def _swap_in(self, transaction: Transaction, staging: str, exists: bool) -> None:
         database = self.database
+        self._add_indexes(transaction, staging)
         if exists:
             transaction.execute(f"DROP TABLE {database.table(self.table)}")
         names = {"old": database.table(staging), "new": database.bare_table(self.table)}
         transaction.execute(database.vendor.rename_statement.format(**names))
 
+    def _add_indexes(self, transaction: Transaction, table: str) -> None:
+        database = self.database
+        for name in self.indexes:
+            indexed = f"{database.table(table)} ({database.quoted(name)})"
+            transaction.execute(f"CREATE INDEX {_unused_name('index')} ON {indexed}")
+
     def _ledger_entry(self, load_id: str) -> str:
         return f"{self.table}/{load_id}"
 
 
+def _unused_name(purpose: str) -> str:
+    return f"loadbay_{purpose}_{uuid.uuid4().hex[:16]}"
+
+
 def microsecond_statements(database: Database, table: str, schema: StructType) -> list[str]:
     """Statements that widen the time columns which Spark creates without fractions of a second."""
     precise = database.vendor.microsecond_types

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadbay.frames import Schema
-from loadbay.functions.columns import column, resolve_name, resolve_names
+from loadbay.functions.columns import quoted, resolve_name, resolve_names
 from loadbay.operators import merging
 from loadbay.storage import FolderTable
 from loadbay.targets.base import Target
@@ -92,7 +92,7 @@ class UpsertTarget(FolderTarget):
         if self.folder_by:
             return merging.upsert(self._open(rows), rows, key, version, deleted)
         buckets = self.buckets or rows.sparkSession.sparkContext.defaultParallelism
-        bucket = F.pmod(F.xxhash64(*map(column, key)), F.lit(buckets)).cast("int")
+        bucket = F.pmod(F.xxhash64(*map(quoted, key)), F.lit(buckets)).cast("int")
         table = FolderTable.open(rows.sparkSession, self.path, BUCKET_COLUMN)
         return merging.upsert(table, rows.withColumn(BUCKET_COLUMN, bucket), key, version, deleted)
 

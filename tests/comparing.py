@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from bisect import bisect_left, bisect_right
 from collections import Counter
 from collections.abc import Iterable
 from pathlib import Path
@@ -43,6 +44,13 @@ def assert_matches_sql(result: DataFrame, data_dir: str, sql: str, tolerance: fl
         assert all(_is_close(a, b, tolerance) for a, b in zip(row, wanted)), summary
 
 
+def has_rank(ordered_values: list, estimate, share: float) -> bool:
+    """Whether the estimate is one of the values and within half a percent of that rank."""
+    ends = (find(ordered_values, estimate) for find in (bisect_left, bisect_right))
+    below, up_to = (end / len(ordered_values) for end in ends)
+    return below < up_to and below - 0.005 <= share <= up_to + 0.005
+
+
 def _is_close(found, expected, tolerance: float) -> bool:
     if isinstance(found, float) and isinstance(expected, float):
         return math.isclose(found, expected, rel_tol=tolerance, abs_tol=tolerance)
