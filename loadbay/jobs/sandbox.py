@@ -1,33 +1,26 @@
-"""A fresh scratch folder in which configs run against stand-ins instead of servers.
-
-In a one-process session a relational database is embedded Derby, which ships with Spark and opens
-no port, so the real JDBC code runs. Executors on other machines could not see it; on a cluster a
-table is a Parquet folder on shared storage instead. A collection is always such a folder.
-"""
+"""A fresh scratch folder in which configs run against stand-ins instead of servers."""
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadbay.connections import CLOUD_POSTGRESQL, FILE_SYSTEM, MONGODB, POSTGRESQL
+from loadbay.connections import FILE_SYSTEM, MONGODB
 from loadbay.frames import Schema, spread
+from loadbay.jobs.stand_ins import Databases, Endpoint, databases_for, login
 from loadbay.jobs.tables import read_table, table_path
 from loadbay.plans.report import Report
 from loadbay.plans.runner import run_job
 from loadbay.settings import Settings
 from loadbay.storage import Location, scratch_folder
-from loadbay.storage.scratch import runs_in_one_process
 from loadbay.streaming.runner import stream_job
 from loadbay.targets import Target, target_from_settings
 
-Endpoint = dict[str, Any]
-
 DELIVERIES = 3
 
 # The low bits of Spark's rising row ids count the rows of one task.
@@ -35,7 +28,7 @@ _ROW_IN_TASK = 2**33 - 1
 
 
 class Sandbox:
-    """Endpoints are the objects of a config without their ``type``; keywords add settings."""
+    """Builds endpoints, to which keywords add settings, and runs jobs between them."""
 
     def __init__(self, spark: SparkSession, data_dir: str) -> None:
         self.spark = spark
@@ -58,27 +51,11 @@ class Sandbox:
 
     def collection(self, name: str, **settings: Any) -> Endpoint:
         place = {"serverDetails": "localhost", "collection": name, "standInFolder": self.folder.uri}
-        return {**_login(MONGODB, "documents"), **place, **settings}
-
-    def database(self, kind: str, table: str, name: str | None = None, **settings: Any) -> Endpoint:
-        """A table in the database called ``name``, by default the only one of its kind."""
-        name = name or kind
-        url = self._embedded_url(name)
-        if url is None:
-            mode = "replace" if kind.lower() == CLOUD_POSTGRESQL.lower() else "append"
-            return self.files(f"{name}/{table}", mode=mode, **settings)
-        place = {"url": url, "schemaName": "FleetData", "tableName": table}
-        return {**_login(kind, name), **place, **settings}
-
-    def query(self, sql: str, tables: Mapping[str, Endpoint], **settings: Any) -> Endpoint:
-        """A query on PostgreSQL tables, each written in it as its name in braces."""
-        endpoint = self.database(POSTGRESQL, "", **settings)
-        if endpoint["connectionType"] == FILE_SYSTEM:
-            query = sql.format_map({name: name for name in tables}).replace('"', "`")
-            return {"connectionType": FILE_SYSTEM, "query": query, "inputs": dict(tables)}
-        del endpoint["tableName"]
-        names = {name: f'"{endpoint["schemaName"]}".{name}' for name in tables}
-        return {**endpoint, "query": sql.format_map(names)}
+        return {**login(MONGODB, "documents"), **place, **settings}
+
+    def databases(self, largest_table: str) -> Databases:
+        """Relational databases fit to hold one of the given tables."""
+        return databases_for(self.table(largest_table), self.folder)
 
     def config(self, source: Endpoint, target: Endpoint, name: str | None = None) -> str:
         """Write a config file, the target first, and return its path."""
@@ -158,17 +135,3 @@ class Sandbox:
 
     def _file_count(self) -> int:
         return max(self.spark.sparkContext.defaultParallelism, DELIVERIES)
-
-    def _embedded_url(self, database: str) -> str | None:
-        folder = self.folder.local_path() if runs_in_one_process(self.spark) else None
-        if folder is None:
-            return None
-        # Derby reads these once. Its log stays out of the working directory, and its cache small.
-        system = self.spark._jvm.java.lang.System.getProperties()
-        system.putIfAbsent("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
-        system.putIfAbsent("derby.storage.pageCacheSize", "200")
-        return f"jdbc:derby:{folder}/{database};create=true"
-
-
-def _login(kind: str, database: str) -> Endpoint:
-    return {"connectionType": kind, "userName": "loader", "password": "", "dataBaseName": database}

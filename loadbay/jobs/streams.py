@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadbay.connections import POSTGRESQL
-from loadbay.jobs.sandbox import Endpoint, Sandbox
+from loadbay.jobs.sandbox import Sandbox
+from loadbay.jobs.stand_ins import Endpoint
 from loadbay.jobs.tables import CHECKED_PRICE_FEED, CRASH_HEADER, CRASH_SCHEMA
 from loadbay.operators.records import QUARANTINE_SCHEMA
 from loadbay.streaming.reports import FailureWindows, LiveReport, PriceJumps, ZoneRevenue
@@ -26,7 +27,8 @@ def stream_csv_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append arriving crash reports to a database table, each micro-batch in one transaction."""
     box = Sandbox(spark, data_dir)
     files = box.unpack_csv("crash_lines", CRASH_HEADER, schema=CRASH_SCHEMA)
-    return _load(box, files, box.database(POSTGRESQL, "crashes", partitionColumn="crash_date"))
+    table = box.databases("crash_lines").table(POSTGRESQL, "crashes", partitionColumn="crash_date")
+    return _load(box, files, table)
 
 
 def stream_json_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from functools import partial
 from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,10 +19,14 @@ from loadbay.connections import (
     TARGET_KINDS,
 )
 from loadbay.frames import side_by_side, union_all
-from loadbay.jobs.sandbox import Endpoint, Sandbox
+from loadbay.jobs.sandbox import Sandbox
+from loadbay.jobs.stand_ins import Endpoint
 from loadbay.jobs.tables import CRASH_HEADER, INFERRED_CRASH_SCHEMA
 from loadbay.operators.csv_layouts import with_types
 from loadbay.plans.audit import ROW_ID, audit_targets
+from loadbay.targets import Target
+
+AUDITED_SYSTEMS = ("csv", "json", "orc", "parquet", "relational", MONGODB)
 
 TRIPS_WITH_NAMES_QUERY = """
 SELECT t."trip_id", t."revision", t."pickup_at", z."district", z."zone_name",
@@ -35,42 +40,44 @@ LEFT JOIN {employees} e ON e."emp_id" = t."driver_id"
 def postgres_to_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the employees from PostgreSQL to CSV, losing no value, and read the export back."""
     box = Sandbox(spark, data_dir)
-    source = box.hold("employees", box.database(POSTGRESQL, "employees", partitionColumn="emp_id"))
-    return box.copy(source, box.files("export", "csv", singleFile=False))
+    table = box.databases("employees").table(POSTGRESQL, "employees", partitionColumn="emp_id")
+    return box.copy(box.hold("employees", table), box.files("export", "csv", singleFile=False))
 
 
 def mysql_to_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the price history from MySQL, where tables have no schema, to CSV."""
     box = Sandbox(spark, data_dir)
-    table = box.database(MYSQL, "price_history", partitionColumn="price_id")
+    table = box.databases("price_history").table(MYSQL, "prices", partitionColumn="price_id")
     return box.copy(box.hold("price_history", table), box.files("export", "csv", singleFile=False))
 
 
 def parquet_to_postgres_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the trips to PostgreSQL twice. The first run creates the table; none merges rows."""
     box = Sandbox(spark, data_dir)
-    target = box.database(POSTGRESQL, "trips", partitionColumn="trip_id")
+    target = box.databases("taxi_trips").table(POSTGRESQL, "trips", partitionColumn="trip_id")
     return box.copy(box.given("taxi_trips"), target, times=2)
 
 
 def parquet_to_cloud_postgres_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh a cloud table from the trips twice. Its schema is created, its content replaced."""
     box = Sandbox(spark, data_dir)
-    target = box.database(CLOUD_POSTGRESQL, "trips", partitionColumn="trip_id")
+    target = box.databases("taxi_trips").table(CLOUD_POSTGRESQL, "trips", partitionColumn="trip_id")
     return box.copy(box.given("taxi_trips"), target, times=2)
 
 
 def postgres_to_mysql_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the employees of a PostgreSQL table to a new MySQL table, twice."""
     box = Sandbox(spark, data_dir)
-    source = box.hold("employees", box.database(POSTGRESQL, "employees", partitionColumn="emp_id"))
-    return box.copy(source, box.database(MYSQL, "staff", partitionColumn="emp_id"), times=2)
+    databases = box.databases("employees")
+    source = databases.table(POSTGRESQL, "employees", partitionColumn="emp_id")
+    target = databases.table(MYSQL, "staff", partitionColumn="emp_id")
+    return box.copy(box.hold("employees", source), target, times=2)
 
 
 def parallel_table_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the trips in eight ranges of their pickup time; rows outside the bounds come too."""
     box = Sandbox(spark, data_dir)
-    source = box.database(
+    source = box.databases("taxi_trips").table(
         POSTGRESQL,
         "trips",
         partitionColumn="pickup_at",
@@ -84,12 +91,16 @@ def parallel_table_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 def sql_join_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the answer to a join that the database itself runs: trips with zone and driver names."""
     box = Sandbox(spark, data_dir)
+    databases = box.databases("taxi_trips")
     keys = {"taxi_trips": "trip_id", "taxi_zones": "zone_id", "employees": "emp_id"}
     tables = {
-        name: box.hold(name, box.database(POSTGRESQL, name, indexes=key))
+        name: box.hold(name, databases.table(POSTGRESQL, name, indexes=key))
         for name, key in keys.items()
     }
-    source = box.query(TRIPS_WITH_NAMES_QUERY, tables, partitionColumn="trip_id")
+    # With bounds given, the database need not run the whole join just to find them.
+    first, last = box.table("taxi_trips").agg(F.min("trip_id"), F.max("trip_id")).first()
+    ranges = {"partitionColumn": "trip_id", "lowerBound": first, "upperBound": last}
+    source = databases.query(TRIPS_WITH_NAMES_QUERY, tables, **ranges)
     return box.copy(source, box.files("named_trips"))
 
 
@@ -131,13 +142,14 @@ def mongodb_to_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 def any_source_to_any_target(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the employees from each kind of source to each kind of target, and measure each copy."""
     box = Sandbox(spark, data_dir)
+    databases = box.databases("employees")
 
     def endpoint(kind: str, name: str) -> Endpoint:
         if kind == FILE_SYSTEM:
             return box.files(name)
         if kind == MONGODB:
             return box.collection(name)
-        return box.database(kind, "employees", name, partitionColumn="emp_id", numPartitions=4)
+        return databases.table(kind, "employees", name, partitionColumn="emp_id", numPartitions=4)
 
     def hold(kind: str) -> Endpoint:
         return box.hold("employees", endpoint(kind, f"from_{kind}"))
@@ -168,21 +180,20 @@ def connector_type_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     box = Sandbox(spark, data_dir)
 
-    def fresh(endpoint):
-        return lambda: box.target({**endpoint(f"audit_{uuid.uuid4().hex}"), "nestedAsJson": False})
-
-    systems = {
-        "csv": fresh(lambda name: box.files(name, "csv", singleFile=False)),
-        "json": fresh(lambda name: box.files(name, "json")),
-        "orc": fresh(lambda name: box.files(name, "orc")),
-        "parquet": fresh(box.files),
-        "relational": fresh(
-            lambda name: box.database(POSTGRESQL, "audit", name, partitionColumn=ROW_ID)
-        ),
-        "mongodb": fresh(box.collection),
-    }
-
     def audit(table: str) -> DataFrame:
+        databases = box.databases(table)
+
+        def new_target(system: str) -> Target:
+            name = f"audit_{uuid.uuid4().hex}"
+            if system == "relational":
+                endpoint = databases.table(POSTGRESQL, name, table, partitionColumn=ROW_ID)
+            elif system == MONGODB:
+                endpoint = box.collection(name)
+            else:
+                endpoint = box.files(name, system, singleFile=False)
+            return box.target({**endpoint, "nestedAsJson": False})
+
+        systems = {system: partial(new_target, system) for system in AUDITED_SYSTEMS}
         findings = audit_targets(box.table(table), systems)
         return findings.select(F.lit(table).alias("source_table"), "*")
 

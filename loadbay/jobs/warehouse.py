@@ -11,7 +11,8 @@ from loadbay.connections import FILE_SYSTEM, POSTGRESQL
 from loadbay.frames import Tally, cached
 from loadbay.functions.periods import month_label
 from loadbay.functions.values import money_sum
-from loadbay.jobs.sandbox import Endpoint, Sandbox
+from loadbay.jobs.sandbox import Sandbox
+from loadbay.jobs.stand_ins import Endpoint
 from loadbay.jobs.tables import current_trips
 from loadbay.operators import nesting
 from loadbay.operators.dimensions import UNKNOWN, build_dimension, with_dimension_key
@@ -26,7 +27,7 @@ logger = logging.getLogger(__name__)
 def top_ten_performers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load a CSV export of the trips into PostgreSQL, and rank the ten best drivers of 2022."""
     box = Sandbox(spark, data_dir)
-    table = box.database(POSTGRESQL, "trips", partitionColumn="trip_id")
+    table = box.databases("taxi_trips").table(POSTGRESQL, "trips", partitionColumn="trip_id")
     loaded = box.copy(box.export("taxi_trips", "csv"), table)
     earnings = (
         current_trips(loaded, ["driver_id", "pickup_at", "total_amount"])
@@ -120,10 +121,10 @@ def partition_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 def documents_to_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the receipts into tables of receipts, items and tags, and join the first two again."""
     box = Sandbox(spark, data_dir)
-    documents = box.table("receipt_docs")
+    documents, databases = box.table("receipt_docs"), box.databases("receipt_docs")
 
     def store(rows: DataFrame, table: str) -> DataFrame:
-        return box.store(rows, box.database(POSTGRESQL, table, partitionColumn="sold_at"))
+        return box.store(rows, databases.table(POSTGRESQL, table, partitionColumn="sold_at"))
 
     # The children carry the time of sale, by which all three tables can be read in parallel.
     parent = ["doc_id", "sold_at"]

@@ -5,21 +5,21 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 from functools import partial
 
-from pyspark.errors import AnalysisException, IllegalArgumentException
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructField
 
-from loadbay.frames import empty_frame, literal_frame, side_by_side, union_all
-from loadbay.functions.columns import column, first_label
+from loadbay.frames import literal_frame, side_by_side, union_all
+from loadbay.functions.columns import column, first_label, quoted
 from loadbay.functions.nested import NESTED_TYPES, from_text_form, needs_text_form, to_text_form
 from loadbay.storage import materialize
 from loadbay.targets import Target
 
 ROW_ID = "audit_row"
 
-# How Spark's writers say that they cannot hold a type.
-_REFUSALS = (AnalysisException, IllegalArgumentException)
+_WRITE_ERRORS = (PySparkException, Py4JJavaError)
 
 
 def audit_targets(rows: DataFrame, systems: Mapping[str, Callable[[], Target]]) -> DataFrame:
@@ -42,13 +42,12 @@ def audit_targets(rows: DataFrame, systems: Mapping[str, Callable[[], Target]])
 def _audit(numbered: DataFrame, new_target: Callable[[], Target]) -> DataFrame:
     spark = numbered.sparkSession
     fields = [f for f in numbered.schema if f.name != ROW_ID]
+    refused = []
     try:
-        refused = []
         returned = _there_and_back(numbered, new_target())
-    except _REFUSALS:
-        types = {f.dataType for f in fields}
-        unfit = {t for t in types if _refuses(new_target(), numbered, t)}
-        refused = [f.name for f in fields if f.dataType in unfit]
+    except _WRITE_ERRORS:
+        refused = _refused_among([f.name for f in fields], numbered, new_target)
+        # If the target fails for another reason than its columns, it now fails again.
         returned = _there_and_back(numbered.drop(*refused), new_target())
 
     columns = [
@@ -80,12 +79,19 @@ def _there_and_back(rows: DataFrame, target: Target) -> DataFrame:
     return target.read(rows.sparkSession) if target.write(rows)["written"] else rows
 
 
-def _refuses(target: Target, rows: DataFrame, data_type: DataType) -> bool:
-    try:
-        target.write(empty_frame(rows.sparkSession, StructType([StructField("value", data_type)])))
-    except _REFUSALS:
-        return True
-    return False
+def _refused_among(
+    names: list[str], rows: DataFrame, new_target: Callable[[], Target]
+) -> list[str]:
+    """Of columns that failed together, those to blame by type or by value, found by halving."""
+    if len(names) == 1:
+        return names
+    refused = []
+    for half in (names[: len(names) // 2], names[len(names) // 2 :]):
+        try:
+            new_target().write(rows.select(*map(quoted, half)))
+        except _WRITE_ERRORS:
+            refused += _refused_among(half, rows, new_target)
+    return refused
 
 
 def _changes(sent: DataFrame, returned: DataFrame, fields: list[StructField]) -> DataFrame:

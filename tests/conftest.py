@@ -10,6 +10,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from loadbay.jobs.sandbox import Sandbox
+from loadbay.jobs.stand_ins import EmbeddedDatabases
 
 
 @pytest.fixture(scope="session")
@@ -58,6 +59,11 @@ def box(spark, tmp_path) -> Sandbox:
     return Sandbox(spark, str(tmp_path))
 
 
+@pytest.fixture
+def databases(spark, tmp_path_factory) -> EmbeddedDatabases:
+    return EmbeddedDatabases(spark, str(tmp_path_factory.mktemp("databases")))
+
+
 @pytest.fixture
 def given(box, frame):
     """Store rows as a table of the sandbox, and describe it as a source."""

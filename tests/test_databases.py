@@ -2,12 +2,15 @@
 
 from datetime import date, datetime
 from decimal import Decimal
+from itertools import count
 
 import pytest
 from pyspark.sql import functions as F
 
 from loadbay import Job, LoadError, execute
 from loadbay.connections.database import Transaction
+from loadbay.jobs.stand_ins import FolderDatabases
+from loadbay.plans.audit import audit_targets
 from loadbay.targets.databases import TableTarget
 from tests.comparing import bag
 from tests.failing import Stopped, stopping_at
@@ -32,20 +35,20 @@ def table_count(spark, target):
 @pytest.mark.parametrize(
     ("kind", "copies"), [("postgresql", 2), ("mysql", 2), ("AwsPostgreSQL", 1)]
 )
-def test_a_second_run_appends_except_in_the_cloud(spark, box, given, kind, copies):
-    target = box.database(kind, "order", indexes="id")
+def test_a_second_run_appends_except_in_the_cloud(spark, box, databases, given, kind, copies):
+    target = databases.table(kind, "order", indexes="id")
     assert bag(box.copy(given(ROWS, SCHEMA), target, times=2)) == bag(ROWS * copies)
     assert table_count(spark, box.target(target)) == 1
 
 
-def test_replacing_does_not_depend_on_the_earlier_columns(box, given):
-    target = box.database("AwsPostgreSQL", "t")
+def test_replacing_does_not_depend_on_the_earlier_columns(box, databases, given):
+    target = databases.table("AwsPostgreSQL", "t")
     box.run(given([(True,)], "flag boolean", "earlier"), target)
     assert bag(box.copy(given(ROWS, SCHEMA), target)) == bag(ROWS)
 
 
-def test_ranges_lose_and_repeat_no_row(spark, box, given):
-    table = box.database("postgresql", "t")
+def test_ranges_lose_and_repeat_no_row(spark, box, databases, given):
+    table = databases.table("postgresql", "t")
     box.run(given(ROWS, SCHEMA), table)
     years = {"lowerBound": "2021-01-01", "upperBound": "2023-01-01"}
     for ranges, tasks in [
@@ -62,21 +65,21 @@ def test_ranges_lose_and_repeat_no_row(spark, box, given):
         assert (bag(rows), rows.rdd.getNumPartitions()) == (bag(ROWS), tasks), ranges
 
 
-def test_the_database_answers_a_query(box, given):
-    table = box.database("postgresql", "t")
+def test_the_database_answers_a_query(box, databases, given):
+    table = databases.table("postgresql", "t")
     box.run(given(ROWS, SCHEMA), table)
     query = 'SELECT "id", COUNT(*) AS "n" FROM {t} GROUP BY "id" HAVING COUNT(*) > 1'
-    assert bag(box.copy(box.query(query, {"t": table}), box.files("out"))) == bag([(10, 2)])
+    assert bag(box.copy(databases.query(query, {"t": table}), box.files("out"))) == bag([(10, 2)])
 
 
-def test_nested_values_become_json_text(box, given):
+def test_nested_values_become_json_text(box, databases, given):
     source = given([(1, ["a", None])], "id int, tags array<string>")
-    assert bag(box.copy(source, box.database("mysql", "t"))) == bag([(1, '["a",null]')])
+    assert bag(box.copy(source, databases.table("mysql", "t"))) == bag([(1, '["a",null]')])
 
 
 @pytest.mark.parametrize("kind", ["postgresql", "AwsPostgreSQL"])
-def test_a_write_that_fails_in_one_task_changes_nothing(spark, box, kind):
-    target = box.target(box.database(kind, "t"))
+def test_a_write_that_fails_in_one_task_changes_nothing(spark, box, databases, kind):
+    target = box.target(databases.table(kind, "t"))
     target.write(spark.range(3))
     poisoned = F.when(F.col("id") == 99, F.raise_error("made-up failure")).otherwise(F.col("id"))
     with pytest.raises(Exception, match="made-up failure"):
@@ -87,7 +90,7 @@ def test_a_write_that_fails_in_one_task_changes_nothing(spark, box, kind):
 
 @pytest.mark.parametrize("spoiled_attempts", [1, 3])
 def test_rows_doubled_by_a_retried_task_are_never_published(
-    spark, box, monkeypatch, spoiled_attempts
+    spark, box, databases, monkeypatch, spoiled_attempts
 ):
     send, attempts = TableTarget._send, []
 
@@ -98,7 +101,7 @@ def test_rows_doubled_by_a_retried_task_are_never_published(
         return send(target, rows, staging)
 
     monkeypatch.setattr(TableTarget, "_send", send_one_task_twice)
-    target = box.target(box.database("postgresql", "t"))
+    target = box.target(databases.table("postgresql", "t"))
     if spoiled_attempts == 1:
         assert target.write(spark.range(5)) == {"written": 5}
         assert bag(target.read(spark)) == bag(spark.range(5))
@@ -108,8 +111,8 @@ def test_rows_doubled_by_a_retried_task_are_never_published(
         assert table_count(spark, target) == 0
 
 
-def test_rows_and_their_load_id_are_stored_together_or_not_at_all(spark, box, given):
-    job = Job.from_file(spark, box.config(given(ROWS, SCHEMA), box.database("mysql", "t")))
+def test_rows_and_their_load_id_are_stored_together_or_not_at_all(spark, box, databases, given):
+    job = Job.from_file(spark, box.config(given(ROWS, SCHEMA), databases.table("mysql", "t")))
     assert [execute(spark, job, "first").written for _ in range(2)] == [len(ROWS), 0]
     with stopping_at(Transaction, "execute", call_no=2), pytest.raises(Stopped):
         execute(spark, job, "second")
@@ -122,3 +125,32 @@ def test_appended_documents_get_ids_of_their_own(box, given):
     target = box.collection("orders")
     assert bag(box.copy(given(ROWS, SCHEMA), target, times=2)) == bag(ROWS * 2)
     assert box.read(target).select("_id").distinct().count() == 2 * len(ROWS)
+
+
+def test_folders_stand_in_for_what_an_embedded_database_cannot_hold(box, given):
+    rows = [(1, float("nan")), (2, 0.5)]
+    source = given(rows, "id int, x double")
+    databases = box.databases("rows")
+    assert isinstance(databases, FolderDatabases)
+    appended, replaced = databases.table("postgresql", "t"), databases.table("AwsPostgreSQL", "t")
+    assert bag(box.copy(source, appended, times=2)) == bag(rows * 2)
+    assert bag(box.copy(source, replaced, times=2)) == bag(rows)
+    query = databases.query('SELECT DISTINCT "id" FROM {t}', {"t": appended})
+    assert bag(box.copy(query, box.files("out"))) == bag([(1,), (2,)])
+
+
+def test_the_audit_tells_refused_changed_and_retyped_columns_apart(box, databases, frame):
+    names = (f"t{no}" for no in count())
+    systems = {
+        "derby": lambda: box.target(databases.table("mysql", next(names))),
+        "csv": lambda: box.target(box.files("out", "csv")),
+    }
+    rows = frame([(1, "007", float("nan")), (2, "42", 0.5)], "id bigint, code string, x double")
+    findings = audit_targets(rows, systems).drop("source_type", "returned_type")
+    assert bag(findings.where("verdict != 'kept'")) == bag(
+        [
+            ("derby", "x", 0, None, None, "refused"),
+            ("csv", "id", 0, None, None, "retyped"),
+            ("csv", "code", 1, "007", "7", "changed"),
+        ]
+    )

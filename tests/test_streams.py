@@ -21,10 +21,10 @@ TRIPS = (
 
 
 @pytest.mark.parametrize("stop", [(TableTarget, "write"), (RunLog, "_append")])
-def test_a_replayed_batch_leaves_each_record_in_one_output_once(box, tmp_path, stop):
+def test_a_replayed_batch_leaves_each_record_in_one_output_once(box, databases, tmp_path, stop):
     quarantine = box.files("quarantine", mode="append")
     source = box.files("", "csv", filePath=str(tmp_path), schema="n int", quarantine=quarantine)
-    target = box.database("postgresql", "numbers", runLog=box.path("log"))
+    target = databases.table("postgresql", "numbers", runLog=box.path("log"))
 
     # The broken lines are made up for the test.
     (tmp_path / "first.csv").write_text("n\n1\n1\none\n")
