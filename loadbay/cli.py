@@ -12,15 +12,18 @@ from dataclasses import asdict
 from pyspark.sql import SparkSession
 
 from loadbay.errors import ConfigError, LoadError
+from loadbay.jobs import ready_made_jobs
+from loadbay.jobs.sandbox import OUTPUT_FOLDER_SETTING
 from loadbay.operators.alerts import FAILED
 from loadbay.plans.batch import run_batch
 from loadbay.plans.job import Job
 from loadbay.plans.runner import run_job
 from loadbay.streaming.runner import stream_job
+from loadbay.targets.files import FileTarget
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Print each result as a line of JSON, and return the exit status."""
+    """Run one command and return the exit status."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("loadbay").setLevel(logging.INFO)
@@ -61,6 +64,20 @@ def _check(spark: SparkSession, options: argparse.Namespace) -> int:
     return status
 
 
+def _job(spark: SparkSession, options: argparse.Namespace) -> int:
+    if options.output:
+        spark.conf.set(OUTPUT_FOLDER_SETTING, options.output)
+    try:
+        result = ready_made_jobs()[options.name](spark, options.data_dir)
+    finally:
+        spark.conf.unset(OUTPUT_FOLDER_SETTING)
+    if options.output:
+        print(json.dumps(FileTarget(f"{options.output}/result", "parquet").write(result)))
+    else:
+        result.show()
+    return 0
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="loadbay", description="Move data as JSON configs say.")
     commands = parser.add_subparsers(required=True)
@@ -82,4 +99,12 @@ def _parser() -> argparse.ArgumentParser:
     check = commands.add_parser("check", help="check configs without touching any data")
     check.add_argument("configs", nargs="+")
     check.set_defaults(command=_check)
+
+    job = commands.add_parser("job", help="run a ready-made job over a folder of Parquet tables")
+    job.set_defaults(command=_job)
+    names = job.add_subparsers(dest="name", metavar="NAME", required=True)
+    for name, function in ready_made_jobs().items():
+        named = names.add_parser(name, help=function.__doc__.splitlines()[0].replace("%", "%%"))
+        named.add_argument("data_dir")
+        named.add_argument("--output", help="a new folder for the result and all that is written")
     return parser

@@ -34,7 +34,8 @@ class Vendor:
     microsecond_types: Mapping[str, str] = field(default_factory=dict)
 
 
-# By the scheme in the JDBC URL. The properties make reads stream and writes go in batches.
+# By the scheme in the JDBC URL. The properties make reads stream and writes go in batches,
+# and keep MySQL from shifting times.
 VENDORS = {
     "postgresql": Vendor(
         jdbc_class="org.postgresql.Driver",
@@ -53,7 +54,12 @@ VENDORS = {
         quote_mark="`",
         fold_case=str,
         rename_statement="RENAME TABLE {old} TO {new}",
-        properties={"rewriteBatchedStatements": "true", "useCursorFetch": "true"},
+        properties={
+            "rewriteBatchedStatements": "true",
+            "useCursorFetch": "true",
+            "connectionTimeZone": "+00:00",
+            "forceConnectionTimeZoneToSession": "true",
+        },
         microsecond_types={"timestamp_ntz": "DATETIME(6)", "timestamp": "TIMESTAMP(6) NULL"},
     ),
     # Derby holds Spark's strings as CLOB, which it cannot compare.
@@ -85,6 +91,7 @@ class Database:
         scheme = "mysql" if kind == MYSQL else "postgresql"
         if "url" in settings:
             url = settings.text("url")
+            settings.secrets.update(re.findall("(?i)password=([^&;]+)", url))
             scheme = url.removeprefix("jdbc:").partition(":")[0]
             if scheme not in VENDORS:
                 raise settings.error(f"url must be a JDBC URL for one of {', '.join(VENDORS)}")
@@ -157,6 +164,10 @@ class Database:
             raise
         return True
 
+    def row_count(self, spark: SparkSession, name: str) -> int:
+        with self.transaction(spark) as transaction:
+            return int(transaction.first_row(f"SELECT COUNT(*) FROM {self.table(name)}")[0])
+
     def _jdbc_class(self, spark: SparkSession):
         if self.url is None:
             raise ConfigError(f"a target of kind {CLOUD_POSTGRESQL} needs a host, or PGHOST")
@@ -204,6 +215,12 @@ class Transaction:
             statement.close()
 
 
+def jvm_runs_in_utc(spark: SparkSession) -> bool:
+    """JDBC passes wall-clock times through the JVM's own zone, whatever the session's is."""
+    zone = spark._jvm.java.util.TimeZone.getDefault()
+    return zone.hasSameRules(spark._jvm.java.util.TimeZone.getTimeZone("UTC"))
+
+
 def _server_url(settings: Settings, kind: str, scheme: str) -> str | None:
     # A cloud table is replaced by every load, so its host never defaults to this machine.
     fallback = os.environ.get("PGHOST") if kind == CLOUD_POSTGRESQL else "localhost"

@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from functools import reduce
 from typing import Any, TypeVar
 
@@ -52,6 +51,12 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def task_count(rows: DataFrame) -> int:
+    """The session's number of shuffle partitions, or fewer if the rows are known to be small."""
+    most = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(1, min(most, estimated_bytes(rows) // BYTES_WORTH_A_TASK))
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal a small input out to all cores ahead of work that is heavy per row.
 
@@ -82,16 +87,6 @@ def side_by_side(
         return [future.result() for future in started]
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows for several writes, and release them afterwards."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
-
-
 class Tally:
     """Figures gathered while rows are on their way to a write, without a pass of their own."""
 

@@ -3,3 +3,33 @@
 Jobs that load something do so from a JSON config in a sandbox, and return what the target then
 holds. Beside each module, one named ``*_sql`` states the expected results in DuckDB's SQL.
 """
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame, SparkSession
+
+AREAS = (
+    "transfers",
+    "conversions",
+    "discovery",
+    "quality",
+    "monitoring",
+    "warehouse",
+    "streams",
+    "prices",
+)
+
+
+def ready_made_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """All jobs by name: the public functions of the modules in ``AREAS``."""
+    modules = [import_module(f"{__name__}.{area}") for area in AREAS]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

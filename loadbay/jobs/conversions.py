@@ -89,7 +89,7 @@ def json_lines_to_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
         ),
         jsonPaths={"promo_code": "promo.code", "promo_percent": "promo.percent"},
     )
-    return box.copy(source, box.files("prices", runLog=box.path("run_log")))
+    return box.copy(source, box.files("prices", runLog=box.run_log))
 
 
 def compact_to_single_file(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -82,7 +82,7 @@ def approx_quantile_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def frequent_key_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The drivers and zones that hold 1% of the trips or more, and would skew a division by them."""
+    """The drivers and zones that hold 1% of the trips or more, and so would skew a split."""
     trips = read_table(spark, data_dir, "taxi_trips")
     names = ["driver_id", "pickup_zone_id", "dropoff_zone_id"]
     return sketches.frequent_values(trips, names, min_share=0.01)

@@ -103,7 +103,8 @@ WITH counts AS (
     UNION ALL SELECT * EXCLUDE (whole), count(*) FROM ({cells("employees")}) GROUP BY ALL
 ), typed AS (
     SELECT *,
-           if(regexp_matches(kind, 'INT|DOUBLE|DECIMAL'), try_cast(value AS DOUBLE), NULL) AS number,
+           if(regexp_matches(kind, 'INT|DOUBLE|DECIMAL'), try_cast(value AS DOUBLE), NULL)
+               AS number,
            if(kind IN ('DATE', 'TIMESTAMP'), try_cast(value AS TIMESTAMP), NULL) AS moment
     FROM counts
 )

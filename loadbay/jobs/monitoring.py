@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadbay.frames import spread
 from loadbay.jobs.sandbox import Sandbox
 from loadbay.jobs.tables import read_table
 from loadbay.operators import alerts, catalog
@@ -12,22 +13,22 @@ from loadbay.operators import alerts, catalog
 
 def read_config_endpoints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every source and target that the catalog's configs name, without their passwords."""
-    return catalog.list_endpoints(read_table(spark, data_dir, "job_configs"))
+    return catalog.list_endpoints(_configs(spark, data_dir))
 
 
 def check_job_configs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first fault of each config in the catalog, found before any of them runs."""
-    return catalog.check_configs(read_table(spark, data_dir, "job_configs"))
+    return catalog.check_configs(_configs(spark, data_dir))
 
 
 def job_run_waves(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wave in which each job can run, so that it follows the jobs that fill its source."""
-    return catalog.run_waves(read_table(spark, data_dir, "job_configs"))
+    return catalog.run_waves(_configs(spark, data_dir))
 
 
 def dataset_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which datasets feed which others through chains of jobs, and over how many."""
-    return catalog.lineage(read_table(spark, data_dir, "job_configs"))
+    return catalog.lineage(_configs(spark, data_dir))
 
 
 def ingest_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,3 +54,7 @@ def stale_job_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     jobs = read_table(spark, data_dir, "job_configs").select("job_id", "job_name")
     runs = read_table(spark, data_dir, "job_runs")
     return alerts.stale_jobs(jobs, runs, now=runs.agg(F.max("started_at")).scalar(), max_hours=48)
+
+
+def _configs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(read_table(spark, data_dir, "job_configs"))

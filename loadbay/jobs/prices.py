@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,18 +17,17 @@ FEED_SCHEMA = "store_code string, sku string, seen_at timestamp_ntz, price decim
 # Anything dearer is a slip of the decimal point.
 MAX_PLAUSIBLE_PRICE = 100
 
-logger = logging.getLogger(__name__)
-
 
 def unify_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the prices of the monthly table, the JSON feed and the receipts as one clean table."""
     box = Sandbox(spark, data_dir)
     tally = Tally()
     layout = RecordLayout(as_struct(FEED_SCHEMA))
+    feed = read_json_objects(spread(box.table("price_feed")), layout, tally)
     items = box.table("receipt_docs").select("store_code", "sold_at", F.inline("line_items"))
     origins = {
         "table": (box.table("price_history"), "price_month", "price"),
-        "feed": (read_json_objects(spread(box.table("price_feed")), layout, tally), "seen_at", "price"),
+        "feed": (feed, "seen_at", "price"),
         "receipt": (items, "sold_at", "unit_price"),
     }
     observations = union_all([_observations(name, *parts) for name, parts in origins.items()])
@@ -41,9 +38,8 @@ def unify_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
         & (F.col("price") > 0)
     )
     left_out = {name: F.count_if((F.col("origin") == name) & ~is_usable) for name in origins}
-    prices = box.store(tally.watch(observations, **left_out).where(is_usable), box.files("prices"))
-    logger.info("price observations left out: %s", tally.figures())
-    return prices
+    usable = tally.watch(observations, **left_out).where(is_usable)
+    return box.store_and_log("unify_price_history", usable, box.files("prices"), tally)
 
 
 def price_forecast_next_year(spark: SparkSession, data_dir: str) -> DataFrame:

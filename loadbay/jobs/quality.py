@@ -103,7 +103,7 @@ def validated_trip_load(spark: SparkSession, data_dir: str) -> DataFrame:
     ]
     quarantine = box.files("quarantine", mode="replace")
     validation = {"key": "trip_id", "version": "revision", "rules": rules, "quarantine": quarantine}
-    target = box.files("trips", mode="replace", validation=validation, runLog=box.path("run_log"))
+    target = box.files("trips", mode="replace", validation=validation, runLog=box.run_log)
     loaded = box.copy(box.given("taxi_trips"), target).withColumn("outcome", F.lit(LOADED))
     shown = ["trip_id", "revision", "total_amount", "outcome"]
     return loaded.select(*shown).unionByName(box.read(quarantine).select(*shown))
@@ -202,6 +202,6 @@ def fare_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _load_and_read_quarantine(box: Sandbox, table: str, settings: dict) -> DataFrame:
     quarantine = box.files("quarantine")
-    target = box.files("records", runLog=box.path("run_log"))
+    target = box.files("records", runLog=box.run_log)
     box.run(box.given(table, quarantine=quarantine, **settings), target)
     return box.read(quarantine, QUARANTINE_SCHEMA)

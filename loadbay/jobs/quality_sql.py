@@ -146,7 +146,8 @@ ORPHAN_REFERENCES = " UNION ALL ".join(
 
 PARENT_CHILD_COUNT_CHECK = f"""
 WITH crashes AS (
-    SELECT {readable("f[1]", "BIGINT")} AS case_no, {readable("f[7]", "INTEGER")} AS declared_persons
+    SELECT {readable("f[1]", "BIGINT")} AS case_no,
+           {readable("f[7]", "INTEGER")} AS declared_persons
     FROM {csv_records("crash_lines")}
     QUALIFY row_number() OVER (PARTITION BY case_no ORDER BY file_name DESC, line_no DESC) = 1
 ), people AS (
@@ -165,7 +166,8 @@ WHERE case_no IS NOT NULL AND finding IS NOT NULL
 DOCUMENT_TOTAL_CHECK = """
 WITH summed AS (
     SELECT doc_id, total_due,
-           list_transform(line_items, lambda i: i.quantity * i.unit_price::DECIMAL(28,2)) AS amounts,
+           list_transform(line_items, lambda i: i.quantity * i.unit_price::DECIMAL(28,2))
+               AS amounts,
            if(list_count(amounts) = len(amounts), coalesce(list_sum(amounts), 0), NULL) AS total
     FROM receipt_docs
 )

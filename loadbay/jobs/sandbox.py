@@ -11,20 +11,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadbay.connections import FILE_SYSTEM, MONGODB
-from loadbay.frames import Schema, spread
+from loadbay.frames import Schema, Tally, spread
 from loadbay.jobs.stand_ins import Databases, Endpoint, databases_for, login
 from loadbay.jobs.tables import read_table, table_path
 from loadbay.plans.report import Report
+from loadbay.plans.run_log import RunLog
 from loadbay.plans.runner import run_job
 from loadbay.settings import Settings
 from loadbay.storage import Location, scratch_folder
 from loadbay.streaming.runner import stream_job
 from loadbay.targets import Target, target_from_settings
 
+# Names a folder in which a job leaves its configs, targets and logs instead of in scratch space.
+OUTPUT_FOLDER_SETTING = "spark.loadbay.outputFolder"
+
 DELIVERIES = 3
 
 # The low bits of Spark's rising row ids count the rows of one task.
 _ROW_IN_TASK = 2**33 - 1
+_LINE_END = {"lineSep": "\n"}
 
 
 class Sandbox:
@@ -33,7 +38,12 @@ class Sandbox:
     def __init__(self, spark: SparkSession, data_dir: str) -> None:
         self.spark = spark
         self.data_dir = data_dir
-        self.folder = scratch_folder(spark, "sandbox")
+        kept = spark.conf.get(OUTPUT_FOLDER_SETTING, None)
+        self.folder = Location(spark, kept) if kept else scratch_folder(spark, "sandbox")
+
+    @property
+    def run_log(self) -> str:
+        return self.path("run_log")
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
@@ -94,6 +104,17 @@ class Sandbox:
         self.target(endpoint).write(rows)
         return self.read(endpoint, rows.schema)
 
+    def store_and_log(
+        self, job_name: str, rows: DataFrame, endpoint: Endpoint, left_out: Tally
+    ) -> DataFrame:
+        """Like ``store``, with an entry in the run log that also counts the rows left out."""
+
+        def write() -> Report:
+            return Report(self.target(endpoint).write(rows)["written"], left_out.figures())
+
+        RunLog(self.spark, self.run_log).record(job_name, write)
+        return self.read(endpoint, rows.schema)
+
     def target(self, endpoint: Endpoint) -> Target:
         return target_from_settings(Settings(endpoint, "target"))
 
@@ -103,7 +124,7 @@ class Sandbox:
     def unpack_json(self, table: str, **settings: Any) -> Endpoint:
         """A table of lines as the JSON files that it stands for."""
         spread(self.table(table).select("raw_line")).write.text(self.path(table))
-        return self.files(table, "json", **settings)
+        return self.files(table, "json", options=_LINE_END, **settings)
 
     def unpack_csv(self, table: str, header: str, **settings: Any) -> Endpoint:
         """A table of lines as CSV files of even size, each of which starts with the header."""
@@ -113,14 +134,15 @@ class Sandbox:
         opens_file = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK) == 0
         text = F.concat_ws("\n", F.when(opens_file, header), "raw_line")
         lines.select(text).write.text(self.path(table))
-        return self.files(table, "csv", **settings)
+        return self.files(table, "csv", options=_LINE_END, **settings)
 
     def unpack_parquet(self, table: str, order_by: str, **settings: Any) -> Endpoint:
         """A table as several Parquet files whose names rise with a column."""
         rows = self.table(table)
-        tie_breaker = F.xxhash64(*rows.columns)
-        in_order = rows.repartitionByRange(self._file_count(), order_by, tie_breaker)
-        in_order.write.parquet(self.path(table))
+        # The place in the source file divides even a large group of equal rows.
+        placed = rows.withColumn("_place", F.col("_metadata.row_index"))
+        in_order = placed.repartitionByRange(self._file_count(), order_by, "_place")
+        in_order.drop("_place").write.parquet(self.path(table))
         return self.files(table, **{"schema": rows.schema.toDDL(), **settings})
 
     def deliver(self, unpacked: Endpoint) -> Iterator[Endpoint]:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadbay.connections import CLOUD_POSTGRESQL, FILE_SYSTEM, POSTGRESQL
-from loadbay.frames import estimated_bytes
+from loadbay.connections.database import jvm_runs_in_utc
 from loadbay.functions.columns import all_of, quoted
 from loadbay.functions.values import FLOATING_TYPES
 from loadbay.storage import Location
@@ -18,7 +18,7 @@ from loadbay.storage.scratch import runs_in_one_process
 # An object of a config, without its ``type``.
 Endpoint = dict[str, Any]
 
-MAX_EMBEDDED_BYTES = 32 * 1024 * 1024
+MAX_EMBEDDED_ROWS = 200_000
 SCHEMA_NAME = "FleetData"
 
 
@@ -34,11 +34,12 @@ def databases_for(rows: DataFrame, folder: Location) -> Databases:
     """Embedded databases if they can hold the rows, else folders.
 
     An embedded database is seen only by its own process, so it suits neither a cluster nor large
-    data. Unlike PostgreSQL it also has no NaN or infinity.
+    data. It also has no NaN or infinity, and shifts wall-clock times unless the JVM runs in UTC.
     """
-    path = folder.local_path() if runs_in_one_process(rows.sparkSession) else None
-    if path and estimated_bytes(rows) <= MAX_EMBEDDED_BYTES and _is_all_finite(rows):
-        return EmbeddedDatabases(rows.sparkSession, path)
+    spark = rows.sparkSession
+    path = folder.local_path()
+    if path and runs_in_one_process(spark) and jvm_runs_in_utc(spark) and _fits_embedded(rows):
+        return EmbeddedDatabases(spark, path)
     return FolderDatabases(folder)
 
 
@@ -88,6 +89,8 @@ class FolderDatabases:
         return {"connectionType": FILE_SYSTEM, "query": query, "inputs": dict(tables), **settings}
 
 
-def _is_all_finite(rows: DataFrame) -> bool:
+def _fits_embedded(rows: DataFrame) -> bool:
     floats = [quoted(f.name) for f in rows.schema if isinstance(f.dataType, FLOATING_TYPES)]
-    return not floats or rows.where(~all_of(F.abs(x) < float("inf") for x in floats)).isEmpty()
+    is_finite = all_of(F.abs(name) < float("inf") for name in floats)
+    row_count, unfit = rows.agg(F.count("*"), F.count_if(~is_finite)).first()
+    return row_count <= MAX_EMBEDDED_ROWS and not unfit

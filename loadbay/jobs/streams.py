@@ -9,12 +9,12 @@ from loadbay.connections import POSTGRESQL
 from loadbay.jobs.sandbox import Sandbox
 from loadbay.jobs.stand_ins import Endpoint
 from loadbay.jobs.tables import CHECKED_PRICE_FEED, CRASH_HEADER, CRASH_SCHEMA
-from loadbay.operators.records import QUARANTINE_SCHEMA
+from loadbay.operators.records import BAD_VALUE, NOT_OBJECT, QUARANTINE_SCHEMA
 from loadbay.streaming.reports import FailureWindows, LiveReport, PriceJumps, ZoneRevenue
 
 
 def stream_files_to_folder(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load each arriving file of trips exactly once; a last start without new files adds nothing."""
+    """Load each arriving file of trips exactly once; a start without new files adds nothing."""
     box = Sandbox(spark, data_dir)
     target = box.files("trips", mode="append")
     for landing in box.deliver(box.unpack_parquet("taxi_trips", "recorded_at")):
@@ -40,8 +40,8 @@ def stream_json_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame
     records = loaded.unionByName(box.read(quarantine, QUARANTINE_SCHEMA), allowMissingColumns=True)
     return records.groupBy("file_name").agg(
         F.count_if(F.col("reason").isNull()).alias("loaded_rows"),
-        F.count_if(F.col("reason") == "not_object").alias("broken_rows"),
-        F.count_if(F.col("reason") == "bad_value").alias("mistyped_rows"),
+        F.count_if(F.col("reason") == NOT_OBJECT).alias("broken_rows"),
+        F.count_if(F.col("reason") == BAD_VALUE).alias("mistyped_rows"),
         F.zeroifnull(F.sum("units")).alias("units_sum"),
         F.max("seen_at").alias("last_seen_at"),
     )
@@ -64,8 +64,8 @@ def stream_upsert_changes(spark: SparkSession, data_dir: str) -> DataFrame:
         version=["changed_at", "change_id"],
         deletedWhen="op = 'delete'",
     )
-    employees = _load(box, box.unpack_parquet("employee_changes", "change_id"), target)
-    return employees.select("emp_id", "change_id", "changed_at", "department", "salary", "is_active")
+    current = _load(box, box.unpack_parquet("employee_changes", "change_id"), target)
+    return current.select("emp_id", "change_id", "changed_at", "department", "salary", "is_active")
 
 
 def stream_hourly_zone_revenue(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -118,7 +118,7 @@ def mongodb_to_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mongodb_to_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the receipts to CSV with nested fields as JSON, and take some values back out of it."""
+    """Export the receipts to CSV with nested fields as JSON, and read values from that JSON."""
     box = Sandbox(spark, data_dir)
     export = box.files("export", "csv", singleFile=False)
     nested = box.run(_receipts(box), export).schema

@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadbay.connections import FILE_SYSTEM, POSTGRESQL
-from loadbay.frames import Tally, cached
+from loadbay.frames import Tally
 from loadbay.functions.periods import month_label
 from loadbay.functions.values import money_sum
 from loadbay.jobs.sandbox import Sandbox
@@ -21,8 +19,6 @@ from loadbay.operators.shaping import top_ranked
 from loadbay.operators.validation import LOADED
 from loadbay.storage import materialize
 
-logger = logging.getLogger(__name__)
-
 
 def top_ten_performers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load a CSV export of the trips into PostgreSQL, and rank the ten best drivers of 2022."""
@@ -87,7 +83,7 @@ def change_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def partition_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge late and corrected trips into monthly folders, and show which folders were rewritten."""
+    """Merge late and corrected trips into monthly folders, and show which were rewritten."""
     box = Sandbox(spark, data_dir)
     month = f"coalesce(left(string(date(pickup_at)), 7), '{UNKNOWN}')"
     target = box.files(
@@ -151,17 +147,17 @@ def tables_to_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     is_placed = F.col("pickup_zone_id").isNotNull() & F.col("pickup_at").isNotNull()
     tally = Tally()
     trips = current_trips(box.table("taxi_trips"), ["pickup_zone_id", "pickup_at", "total_amount"])
-    trips = materialize(tally.watch(trips, left_out=F.count_if(~is_placed)).where(is_placed))
-    logger.info("left out %s trips without a zone or time", tally.figures().get("left_out", 0))
-
-    dated = trips.withColumn("pickup_date", F.col("pickup_at").cast("date"))
+    placed = tally.watch(trips, without_zone_or_time=F.count_if(~is_placed)).where(is_placed)
+    dated = materialize(placed).withColumn("pickup_date", F.col("pickup_at").cast("date"))
     zones = box.table("taxi_zones").select(
         F.col("zone_id").alias("pickup_zone_id"), F.struct("*").alias("zone")
     )
     days = nesting.nest_rows(dated, day, ["pickup_at", "trip_id"], "trips")
-    pages = box.store(days.join(zones, "pickup_zone_id", "left"), box.collection("zone_days"))
+    documents = days.join(zones, "pickup_zone_id", "left")
+    stored = box.store_and_log("tables_to_documents", documents, box.collection("zone_days"), tally)
 
-    listed = pages.select(*day, "zone.zone_name", "page_no", F.posexplode("trips").alias("no", "trip"))
+    each_trip = F.posexplode("trips").alias("no", "trip")
+    listed = stored.select(*day, "zone.zone_name", "page_no", each_trip)
     place = F.struct("page_no", "no")
     return listed.groupBy(*day, "zone_name").agg(
         F.count("*").cast("int").alias("trip_count"),
@@ -207,13 +203,13 @@ def parent_first_load(spark: SparkSession, data_dir: str) -> DataFrame:
     box = Sandbox(spark, data_dir)
     employees = box.table("employees")
     chains = trace_to_roots(employees.select("emp_id", "manager_id").toDF("node", "parent"))
-    traced = employees.join(chains.toDF("emp_id", "outcome", "top_id", "load_level"), "emp_id")
+    chains = chains.toDF("emp_id", "outcome", "top_id", "load_level")
+    traced = materialize(employees.join(chains, "emp_id"))
     is_whole = F.col("outcome") == ROOTED
-    with cached(traced):
-        in_order = traced.where(is_whole).drop("outcome").orderBy("load_level", "emp_id")
-        loaded = box.store(in_order, box.files("employees", mode="replace"))
-        broken = traced.where(~is_whole).drop("top_id", "load_level")
-        set_aside = box.store(broken, box.files("quarantine", mode="replace"))
+    in_order = traced.where(is_whole).drop("outcome").orderBy("load_level", "emp_id")
+    loaded = box.store(in_order, box.files("employees", mode="replace"))
+    broken = traced.where(~is_whole).drop("top_id", "load_level")
+    set_aside = box.store(broken, box.files("quarantine", mode="replace"))
     return (
         loaded.withColumn("outcome", F.lit(LOADED))
         .unionByName(set_aside, allowMissingColumns=True)

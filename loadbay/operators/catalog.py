@@ -59,7 +59,8 @@ def read_catalog(spark: SparkSession, path: str) -> DataFrame:
 
 def list_endpoints(catalog: DataFrame) -> DataFrame:
     """One row per object of every config that is a JSON array of objects."""
-    entries = _with_entries(catalog).select("job_id", F.posexplode("_entries").alias("_no", "_entry"))
+    each_entry = F.posexplode("_entries").alias("_no", "_entry")
+    entries = _with_entries(catalog).select("job_id", each_entry)
     values = (F.col("_entry")[key].alias(name) for key, name in ENDPOINT_COLUMNS.items())
     return entries.select("job_id", (F.col("_no") + 1).alias("entry_no"), *values)
 

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadbay.functions.columns import column
+from loadbay.functions.columns import column, quoted
 from loadbay.functions.periods import month_number, month_start
 from loadbay.functions.values import is_missing
 
@@ -36,19 +36,21 @@ def column_completeness(rows: DataFrame, **groups: Column) -> DataFrame:
 def month_gaps(rows: DataFrame, series: Sequence[str], date: str) -> DataFrame:
     """Each longest run of months without a row between two months of a series that have one.
 
-    The window sees each month of a series once, so the calendar bounds its size.
+    Each series is reduced to its set of months before the shuffle; the calendar bounds that set.
     """
-    series_columns = [column(name) for name in series]
-    months = rows.select(*series_columns, month_start(column(date)).alias("_month")).distinct()
-    following = F.lead("_month").over(Window.partitionBy(*series_columns).orderBy("_month"))
-    months_between = month_number(F.col("_following")) - month_number(F.col("_month")) - 1
-    return (
-        months.withColumn("_following", following)
-        .select(
-            *series_columns,
-            F.add_months("_month", 1).alias("gap_start"),
-            F.add_months("_following", -1).alias("gap_end"),
-            months_between.alias("months_missing"),
+
+    def gap_after(month: Column, index: Column) -> Column:
+        following = F.get("_months", index + 1)
+        return F.struct(
+            F.add_months(month, 1).alias("gap_start"),
+            F.add_months(following, -1).alias("gap_end"),
+            (month_number(following) - month_number(month) - 1).alias("months_missing"),
         )
+
+    months = F.sort_array(F.collect_set(month_start(column(date))))
+    return (
+        rows.groupBy(*map(quoted, series))
+        .agg(months.alias("_months"))
+        .select(*map(quoted, series), F.inline(F.transform("_months", gap_after)))
         .where(F.col("months_missing") > 0)
     )

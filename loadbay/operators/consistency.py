@@ -37,7 +37,7 @@ def missing_parents(child_ids: DataFrame, parent_ids: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Reconciliation:
-    """``differences`` has the rows' columns, ``source_copies``, ``target_copies`` and ``finding``."""
+    """``differences`` are rows with their ``source_copies``, ``target_copies`` and ``finding``."""
 
     differences: DataFrame
     source_rows: int

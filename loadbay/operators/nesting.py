@@ -32,7 +32,8 @@ def child_table(documents: DataFrame, key: Sequence[str], name: str, place: str)
     Elements that are no structs go to the column ``value``.
     """
     key_columns = [column(part) for part in key]
-    exploded = documents.select(*key_columns, F.posexplode(column(name)).alias("_index", "_element"))
+    each_element = F.posexplode(column(name)).alias("_index", "_element")
+    exploded = documents.select(*key_columns, each_element)
     leaves = _leaves(F.col("_element"), documents.schema[name].dataType.elementType, [])
     return exploded.select(*key_columns, (F.col("_index") + 1).alias(place), *leaves)
 

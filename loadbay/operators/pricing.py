@@ -120,7 +120,7 @@ def expected_units(price: Column) -> Column:
 
 
 def demand_under_price_change(sales: DataFrame, factor: float) -> DataFrame:
-    """The last year's sales, predicted from earlier years at their price and at ``factor`` times it.
+    """Predict the last year's sales from earlier years, at their price and ``factor`` times it.
 
     Covers the series that also sold in the year before, whose mean then is ``baseline_units``.
     """

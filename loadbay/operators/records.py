@@ -17,6 +17,11 @@ from loadbay.functions.json_text import is_given, member, read_json_value, with_
 from loadbay.functions.values import read_value
 from loadbay.operators.lines import csv_record_lines, filled_lines
 
+TOO_FEW_FIELDS = "too_few_fields"
+TOO_MANY_FIELDS = "too_many_fields"
+NOT_OBJECT = "not_object"
+BAD_VALUE = "bad_value"
+
 QUARANTINE_SCHEMA = (
     "file_name string, line_no bigint, reason string, bad_field string, raw_line string"
 )
@@ -54,7 +59,7 @@ def judge_csv_records(lines: DataFrame, layout: RecordLayout) -> DataFrame:
     }
     values = [read_value(texts[f.name], f.dataType).alias(f.name) for f in layout.schema]
     surplus = F.size("_fields") - len(layout.schema)
-    broken = first_label([(surplus < 0, "too_few_fields"), (surplus > 0, "too_many_fields")])
+    broken = first_label([(surplus < 0, TOO_FEW_FIELDS), (surplus > 0, TOO_MANY_FIELDS)])
     given = {name: text.isNotNull() for name, text in texts.items()}
     return _judge(split, layout, values, given, broken)
 
@@ -62,7 +67,7 @@ def judge_csv_records(lines: DataFrame, layout: RecordLayout) -> DataFrame:
 def judge_json_records(lines: DataFrame, layout: RecordLayout) -> DataFrame:
     """Each JSON line as typed values by key, and the reason if it is malformed."""
     parsed = with_json_object(filled_lines(lines), "_document", F.col("raw_line"))
-    broken = F.when(F.col("_document").isNull(), "not_object")
+    broken = F.when(F.col("_document").isNull(), NOT_OBJECT)
     given = {name: is_given(_member_column(layout, name)) for name in layout.schema.names}
     return _judge(_with_members(parsed, layout), layout, _json_values(layout), given, broken)
 
@@ -76,6 +81,12 @@ def malformed(judged: DataFrame) -> DataFrame:
     return judged.where(F.col("reason").isNotNull()).drop("record")
 
 
+def reason_counts() -> dict[str, Column]:
+    """Aggregates that count malformed records by reason."""
+    reasons = (TOO_FEW_FIELDS, TOO_MANY_FIELDS, NOT_OBJECT, BAD_VALUE)
+    return {reason: F.count_if(F.col("reason") == reason) for reason in reasons}
+
+
 def read_json_objects(lines: DataFrame, layout: RecordLayout, tally: Tally) -> DataFrame:
     """One row per line that is a JSON object, with unfit values as null.
 
@@ -125,7 +136,7 @@ def _judge(
     return (
         lines.withColumns({"record": F.struct(*values, *_origin(layout)), "reason": broken})
         .withColumn("bad_field", F.when(F.col("reason").isNull(), unfit))
-        .withColumn("reason", F.nvl2("bad_field", F.lit("bad_value"), "reason"))
+        .withColumn("reason", F.nvl2("bad_field", F.lit(BAD_VALUE), "reason"))
         .withColumn("raw_line", F.when(F.col("reason").isNotNull(), F.col("raw_line")))
         .select("file_name", "line_no", "reason", "bad_field", "raw_line", "record")
     )

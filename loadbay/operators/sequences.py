@@ -1,9 +1,11 @@
 """Ordered work per key that never puts all rows of a key into one task.
 
 A plain window sorts a whole key in one task. Here the rows are first cut into stretches of about
-equal size along key and order, so a hot key spans many. Windows run within each stretch, and only
-the few rows at the stretches' ends meet per key to mend the seams. ``order`` must identify a row
-within its key. ``stretches`` defaults to the session's number of shuffle partitions.
+equal size along key and order, so a hot key spans many. Each stretch gets a task for its windows,
+and only the few rows at the stretches' ends meet per key to mend the seams.
+
+``order`` must identify a row within its key. ``stretches`` defaults to the session's number of
+shuffle partitions, or fewer for a small input.
 """
 
 from __future__ import annotations
@@ -13,6 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from loadbay.frames import task_count
 from loadbay.functions.columns import column, join_on_key, quoted, struct_of
 from loadbay.storage import materialize
 
@@ -30,17 +33,20 @@ def with_preceding(
     def preceding(window: WindowSpec) -> Column:
         return F.collect_list(column(value)).over(window.rowsBetween(-count, -1))
 
+    stretches = stretches or task_count(rows)
     within = _window([*key, "_stretch"], order)
     near_start = F.row_number().over(within) <= count
     near_end = F.lead("_stretch", count).over(within).isNull()
-    local = _in_stretches(rows, key, order, stretches).withColumns(
-        {
-            "preceding": F.when(~near_start, preceding(within)),
-            "_inside": F.when(~near_start & ~near_end, F.col("_stretch")),
-        }
+    local = (
+        _in_stretches(rows, key, order, stretches)
+        .repartitionById(stretches, "_stretch")
+        .withColumns(
+            {"preceding": F.when(~near_start, preceding(within)), "_seam": near_start | near_end}
+        )
     )
-    mended = F.coalesce("preceding", preceding(_window([*key, "_inside"], order)))
-    return local.withColumn("preceding", mended).drop("_stretch", "_inside")
+    mended = F.coalesce("preceding", preceding(_window([*key, "_stretch", "_seam"], order)))
+    gathered = _gather_seams(local, key, stretches)
+    return gathered.withColumn("preceding", mended).drop("_stretch", "_seam")
 
 
 def equal_runs(
@@ -55,32 +61,46 @@ def equal_runs(
     Gives the key and state, ``length``, and as structs of the order columns the run's ``first``
     and ``last`` row and the ``next`` one, which is null after the key's last run.
     """
-    state_value, place = struct_of(state), struct_of(order)
-
-    def merge(pieces: DataFrame, group: str, may_continue: Column) -> DataFrame:
-        window = _window([*key, group], ["first"])
-        continues = may_continue & state_value.eqNullSafe(F.lag(state_value).over(window))
-        following = F.coalesce("next", F.lead("first").over(window))
-        return (
-            pieces.withColumns({"_opens": (~continues).cast("int"), "next": following})
-            .withColumn("_run", F.sum("_opens").over(_up_to_here(window)))
-            .groupBy(*map(quoted, [*key, group, "_run", *state]))
-            .agg(
-                F.sum("length").alias("length"),
-                F.min("first").alias("first"),
-                F.max("last").alias("last"),
-                F.max_by("next", "last").alias("next"),
-            )
-        )
+    stretches = stretches or task_count(rows)
+    place = struct_of(order)
+    single_rows = (
+        _in_stretches(rows, key, order, stretches)
+        .repartitionById(stretches, "_stretch")
+        .withColumns({"length": F.lit(1), "first": place, "last": place})
+        .withColumn("next", F.when(F.lit(False), place))
+    )
+    pieces = _join_pieces(single_rows, [*key, "_stretch"], state, may_continue=F.lit(True))
+    opens_stretch, ends_stretch = F.col("_offset") == 0, F.col("next").isNull()
+    pieces = _gather_seams(pieces.withColumn("_seam", opens_stretch | ends_stretch), key, stretches)
+    runs = _join_pieces(pieces, [*key, "_stretch", "_seam"], state, may_continue=opens_stretch)
+    return runs.select(*map(quoted, [*key, *state]), "length", "first", "last", "next")
 
-    single_rows = _in_stretches(rows, key, order, stretches).withColumns(
-        {"length": F.lit(1), "first": place, "last": place, "next": F.when(F.lit(False), place)}
+
+def _join_pieces(
+    pieces: DataFrame, group: Sequence[str], state: Sequence[str], may_continue: Column
+) -> DataFrame:
+    """Join neighbouring pieces of equal state; ``_offset`` counts the group's rows before each."""
+    window, value = _window(group, ["first"]), struct_of(state)
+    opens = ~(may_continue & value.eqNullSafe(F.lag(value).over(window)))
+    marked = pieces.withColumns(
+        {
+            "_opens": opens,
+            "_reached": F.sum("length").over(_up_to_here(window)),
+            "next": F.coalesce("next", F.lead("first").over(window)),
+        }
     )
-    pieces = merge(single_rows, "_stretch", may_continue=F.lit(True))
-    opens_stretch, ends_stretch = F.col("_run") == 1, F.col("next").isNull()
-    inside = F.when(~opens_stretch & ~ends_stretch, F.col("_stretch"))
-    mended = merge(pieces.withColumn("_inside", inside), "_inside", may_continue=opens_stretch)
-    return mended.drop("_inside", "_run")
+
+    def at_opening(figure: Column) -> Column:
+        return F.last(F.when(F.col("_opens"), figure), ignorenulls=True).over(_up_to_here(window))
+
+    closing = marked.withColumns(
+        {
+            "_closes": F.lead("_opens", default=True).over(window),
+            "_offset": at_opening(F.col("_reached") - F.col("length")),
+            "first": at_opening(F.col("first")),
+        }
+    ).where("_closes")
+    return closing.withColumn("length", F.col("_reached") - F.col("_offset"))
 
 
 def with_running_total(
@@ -91,6 +111,7 @@ def with_running_total(
     stretches: int | None = None,
 ) -> DataFrame:
     """Add ``running_total``, the weight of a key's rows up to this one, and ``key_total``."""
+    stretches = stretches or task_count(rows)
     part = [*key, "_stretch"]
     cut = materialize(_in_stretches(rows.withColumn("_weight", weight), key, order, stretches))
     whole_key = Window.partitionBy(*map(quoted, key))
@@ -109,7 +130,7 @@ def with_running_total(
     in_stretch = F.sum("_weight").over(Window.partitionBy(*map(quoted, part)))
     # Only a stretch's first and last key can occur elsewhere: at most two rows per stretch.
     return (
-        join_on_key(cut, F.broadcast(carried), part, "left")
+        join_on_key(cut.repartitionById(stretches, "_stretch"), F.broadcast(carried), part, "left")
         .withColumns(
             {
                 "running_total": so_far + F.zeroifnull("_earlier"),
@@ -127,13 +148,19 @@ def with_place(rows: DataFrame, key: Sequence[str], order: Sequence[str], name:
 
 
 def _in_stretches(
-    rows: DataFrame, key: Sequence[str], order: Sequence[str], stretches: int | None
+    rows: DataFrame, key: Sequence[str], order: Sequence[str], stretches: int
 ) -> DataFrame:
-    count = [stretches] if stretches else []
-    ranges = rows.repartitionByRange(*count, *map(quoted, [*key, *order]))
+    ranges = rows.repartitionByRange(stretches, *map(quoted, [*key, *order]))
     return ranges.withColumn("_stretch", F.spark_partition_id())
 
 
+def _gather_seams(rows: DataFrame, key: Sequence[str], stretches: int) -> DataFrame:
+    """Move the rows marked ``_seam`` to one stretch per key, and leave the others in theirs."""
+    meeting_place = F.pmod(F.hash(*map(quoted, key)), F.lit(stretches))
+    stretch = F.when(F.col("_seam"), meeting_place).otherwise(F.col("_stretch"))
+    return rows.withColumn("_stretch", stretch).repartitionById(stretches, "_stretch")
+
+
 def _window(group: Sequence[str], order: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*map(quoted, group)).orderBy(*map(quoted, order))
 

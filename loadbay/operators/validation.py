@@ -53,10 +53,12 @@ def judge_rows(
 
     With a key, each copy of a row but one is a repeat, and a row is superseded if its key has a
     greater version. These outcomes come before those of the checks. Other rows are loaded.
+
+    The rows are read once and fixed, so the result is the same however often it is evaluated.
     """
     if set(_VERDICT_COLUMNS) & {name.lower() for name in rows.columns}:
         raise ConfigError(f"validated rows must not have a column {' or '.join(_VERDICT_COLUMNS)}")
-    judged = _with_standing(rows, key, version) if key else rows
+    judged = _with_standing(rows, key, version) if key else materialize(rows)
     conditions = []
     for place, check in enumerate(checks):
         if isinstance(check, ParentCheck):
@@ -85,6 +87,12 @@ def rejected(judged: DataFrame) -> DataFrame:
     return judged.where(F.col("outcome") != LOADED)
 
 
+def outcome_counts() -> dict[str, Column]:
+    """Aggregates that count rejected rows by outcome."""
+    outcomes = (REPEAT, SUPERSEDED, *_RULE_OUTCOMES)
+    return {outcome: F.count_if(F.col("outcome") == outcome) for outcome in outcomes}
+
+
 def _with_standing(rows: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:
     """Add ``_standing``: repeat, superseded, or null for the one row that stands for its key.
 

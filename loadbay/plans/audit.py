@@ -19,6 +19,7 @@ from loadbay.targets import Target
 
 ROW_ID = "audit_row"
 
+_COLUMNS_SCHEMA = "column_name string, source_type string, returned_type string"
 _WRITE_ERRORS = (PySparkException, Py4JJavaError)
 
 
@@ -68,7 +69,7 @@ def _audit(numbered: DataFrame, new_target: Callable[[], Target]) -> DataFrame:
         otherwise="kept",
     )
     return materialize(
-        literal_frame(spark, columns, "column_name string, source_type string, returned_type string")
+        literal_frame(spark, columns, _COLUMNS_SCHEMA)
         .join(changes, "column_name", "left")
         .fillna(0, ["changed_rows"])
         .withColumn("verdict", verdict)

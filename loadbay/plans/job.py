@@ -60,15 +60,20 @@ class Job:
         ends = {entry["type"]: Settings(entry, entry["type"], secrets) for entry in entries}
         source, target = ends["source"], ends["target"]
 
-        sets_aside = "quarantine" in source
-        validates = "validation" in target
+        build_source, malformed_to, validation = source_from_settings, None, None
+        if "quarantine" in source:
+            build_source = judged_source_from_settings
+            malformed_to = target_from_settings(source.section("quarantine"))
+        if "validation" in target:
+            validation = Validation.from_settings(target.section("validation"))
+        steps = source.sections("steps") + target.sections("steps")
         return cls(
             name=name,
-            source=(judged_source_from_settings if sets_aside else source_from_settings)(source),
+            source=build_source(source),
             target=target_from_settings(target),
-            steps=[Step.from_settings(s) for end in (source, target) for s in end.sections("steps")],
-            malformed_to=target_from_settings(source.section("quarantine")) if sets_aside else None,
-            validation=Validation.from_settings(target.section("validation")) if validates else None,
+            steps=[Step.from_settings(step) for step in steps],
+            malformed_to=malformed_to,
+            validation=validation,
             run_log=target.text("runLog", None),
             checkpoint=target.text("checkpoint", None),
             secrets=secrets,

@@ -9,10 +9,10 @@ from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loadbay.frames import empty_frame, literal_frame
+from loadbay.frames import literal_frame
 from loadbay.operators.alerts import FAILED, SUCCEEDED
 from loadbay.plans.report import Report
-from loadbay.storage import FolderTable
+from loadbay.storage import Location
 
 RUN_LOG_SCHEMA = (
     "run_id string, job_id string, started_at timestamp_ntz, finished_at timestamp_ntz, "
@@ -22,20 +22,25 @@ RUN_LOG_SCHEMA = (
 
 
 class RunLog:
-    """One row per run, with the job's name as ``job_id`` and times in UTC."""
+    """One row per run, with the job's name as ``job_id`` and times in UTC.
+
+    Each row arrives as a finished file of its own, so jobs that run at once can share a log.
+    ``rows_read`` are those written or rejected; it leaves out what a step has dropped.
+    """
 
     def __init__(self, spark: SparkSession, path: str | PathLike) -> None:
-        self._table = FolderTable.open(spark, path)
+        self._spark = spark
+        self._folder = Location(spark, path).make_folder()
 
     def read(self) -> DataFrame:
-        return self._table.read(RUN_LOG_SCHEMA)
+        return self._spark.read.schema(RUN_LOG_SCHEMA).parquet(self._folder.uri)
 
     def identity(self) -> str:
         """A random name that this log keeps for life, and a new log at the same path lacks."""
-        if "identity" not in self._table.notes():
-            nothing = empty_frame(self._table.spark, RUN_LOG_SCHEMA)
-            self._table.append(nothing, notes={"identity": uuid.uuid4().hex})
-        return self._table.notes()["identity"]
+        file = self._folder / "_identity"
+        if not file.exists():
+            file.write_text(uuid.uuid4().hex)
+        return file.read_text()
 
     def record(self, job_name: str, run: Callable[[], Report]) -> Report:
         """Carry out a run and log its outcome. An error is logged and raised again."""
@@ -57,8 +62,11 @@ class RunLog:
         return report
 
     def _append(self, entry: dict) -> None:
-        rows = [{**entry, "finished_at": _now()}]
-        self._table.append(literal_frame(self._table.spark, rows, RUN_LOG_SCHEMA))
+        row = literal_frame(self._spark, [{**entry, "finished_at": _now()}], RUN_LOG_SCHEMA)
+        with (self._folder / f"_entry-{uuid.uuid4().hex}").as_work_folder() as draft:
+            row.write.parquet((draft / "row").uri)
+            for file in draft.data_files():
+                file.move_to(self._folder / file.name)
 
 
 def _now() -> str:

@@ -3,18 +3,17 @@
 from __future__ import annotations
 
 import logging
-from contextlib import ExitStack
-from dataclasses import dataclass
+from collections.abc import Callable
 from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loadbay.frames import Tally, cached
-from loadbay.operators.records import malformed, well_formed
-from loadbay.operators.validation import accepted, rejected
+from loadbay.frames import Tally
+from loadbay.operators import records, validation
 from loadbay.plans.job import Job
 from loadbay.plans.report import Report
 from loadbay.plans.run_log import RunLog
+from loadbay.storage import materialize, scratch_scope
 from loadbay.targets import Target
 
 logger = logging.getLogger(__name__)
@@ -23,14 +22,17 @@ logger = logging.getLogger(__name__)
 def run_job(spark: SparkSession, config_path: str | PathLike) -> Report:
     """Copy the source of a JSON config to its target, and report the row counts."""
     job = Job.from_file(spark, config_path)
-    if job.run_log is None:
-        return execute(spark, job)
-    return RunLog(spark, job.run_log).record(job.name, lambda: execute(spark, job))
+    return with_run_log(spark, job, lambda: execute(spark, job))
+
+
+def with_run_log(spark: SparkSession, job: Job, run: Callable[[], Report]) -> Report:
+    """Carry out a run of a job, with an entry in its run log if it has one."""
+    return RunLog(spark, job.run_log).record(job.name, run) if job.run_log else run()
 
 
 def execute(spark: SparkSession, job: Job, load_id: str | None = None) -> Report:
     """Run a job over all that its source holds. A load that the target has taken is not redone."""
-    with job.hiding_passwords():
+    with job.hiding_passwords(), scratch_scope():
         if _has_load(spark, job.target, load_id):
             return Report()
         for output in job.outputs():
@@ -39,42 +41,33 @@ def execute(spark: SparkSession, job: Job, load_id: str | None = None) -> Report
         return load(job, job.source.scan(spark), load_id)
 
 
-@dataclass(frozen=True)
-class _SetAside:
-    rows: DataFrame
-    reason_column: str
-    quarantine: Target
-
-
 def load(job: Job, scanned: DataFrame, load_id: str | None = None) -> Report:
     """Take scanned rows through decoding, steps and validation to the job's outputs.
 
-    The whole plan is built before the first write, so a config that does not fit the data writes
-    nothing. The target is written last: once it has the load, so have the quarantines.
+    Everything is planned before the first output is touched, so a config that does not fit the
+    data writes none. The target is written last: once it has the load, so have the quarantines.
     """
-    tally = Tally()
+    unfit = Tally()
     set_aside = []
-    with ExitStack() as caches:
-        rows = job.source.decode(scanned, tally)
-        if job.malformed_to:
-            judged = caches.enter_context(cached(rows))
-            set_aside.append(_SetAside(malformed(judged), "reason", job.malformed_to))
-            rows = well_formed(judged)
-        for step in job.steps:
-            rows = step.apply(rows)
-        if job.validation:
-            judged = caches.enter_context(cached(job.validation.judge(rows)))
-            set_aside.append(_SetAside(rejected(judged), "outcome", job.validation.quarantine))
-            rows = accepted(judged)
-
-        reasons = {}
-        for aside in set_aside:
-            if not _has_load(scanned.sparkSession, aside.quarantine, load_id):
-                aside.quarantine.write(aside.rows, load_id)
-            reasons.update(map(tuple, aside.rows.groupBy(aside.reason_column).count().collect()))
-        details = job.target.write(rows, load_id)
-
-    report = Report(details.pop("written"), reasons | tally.figures(), details, rows.schema)
+    rows = job.source.decode(scanned, unfit)
+    if job.malformed_to:
+        judged = materialize(rows)
+        set_aside.append((job.malformed_to, records.malformed(judged), records.reason_counts()))
+        rows = records.well_formed(judged)
+    for step in job.steps:
+        rows = step.apply(rows)
+    if job.validation:
+        judged, counts = job.validation.judge(rows), validation.outcome_counts()
+        set_aside.append((job.validation.quarantine, validation.rejected(judged), counts))
+        rows = validation.accepted(judged)
+
+    for quarantine, rejects, counts in set_aside:
+        if not _has_load(scanned.sparkSession, quarantine, load_id):
+            quarantine.write(unfit.watch(rejects, **counts), load_id)
+    details = job.target.write(rows, load_id)
+
+    rejected = {reason: count for reason, count in unfit.figures().items() if count}
+    report = Report(details.pop("written"), rejected, details, rows.schema)
     logger.info("job %s: %s", job.name, report.counts())
     return report
 

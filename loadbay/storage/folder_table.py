@@ -14,8 +14,8 @@ from pyspark.sql.types import StructType
 
 from loadbay.errors import LoadError
 from loadbay.frames import Schema, Tally, empty_frame
-from loadbay.functions.columns import column, quoted
-from loadbay.storage.layout import folder_label, gather_folders, label_of_folder
+from loadbay.functions.columns import quoted
+from loadbay.storage.layout import gather_folders, label_of_folder
 from loadbay.storage.location import Location
 
 
@@ -57,19 +57,21 @@ class FolderTable:
         """What earlier loads asked to be remembered together with their rows."""
         return self._description().get("notes", {})
 
+    def schema(self) -> StructType:
+        described = self._description().get("schema")
+        if described:
+            return StructType.fromJson(described)
+        return self.spark.read.parquet(self.root.uri).schema
+
     def read(self, schema_if_absent: Schema | None = None) -> DataFrame:
         """The rows as they are now. Use them before the next load replaces their files."""
-        description = self._description()
-        if description:
-            schema = StructType.fromJson(description["schema"])
-            rows = self.spark.read.schema(schema).parquet(self.root.uri)
-            return rows.select(*map(quoted, schema.names))
         if schema_if_absent is not None and not self.exists():
             return empty_frame(self.spark, schema_if_absent)
-        return self.spark.read.parquet(self.root.uri)
+        return self._read([self.root])
 
     def read_folders(self, labels: Collection[str]) -> DataFrame:
-        return self.read().where(folder_label(column(self.folder_by)).isin(sorted(labels)))
+        """The rows of some folders, without listing the files of the others."""
+        return self._read(self._folders(labels))
 
     def append(
         self, rows: DataFrame, load_id: str | None = None, notes: Mapping[str, Any] | None = None
@@ -79,14 +81,26 @@ class FolderTable:
 
     def replace(self, rows: DataFrame, load_id: str | None = None) -> int:
         """Make ``rows``, which may be computed from this table, its whole content."""
-        return self._load(rows, self.root.entries(), load_id)
+        entries = self.root.entries()
+        if not all("=" in entry.name or entry.name.endswith(".parquet") for entry in entries):
+            raise LoadError(f"{self.root} holds more than a Parquet table, and is not replaced")
+        return self._load(rows, entries, load_id)
 
     def replace_folders(
         self, labels: Collection[str], rows: DataFrame, load_id: str | None = None
     ) -> int:
         """Make ``rows`` the content of the given folders, and touch no other file."""
-        replaced = [entry for entry in self.root.entries() if label_of_folder(entry.name) in labels]
-        return self._load(self._in_stored_layout(rows), replaced, load_id)
+        return self._load(self._in_stored_layout(rows), self._folders(labels), load_id)
+
+    def _folders(self, labels: Collection[str]) -> list[Location]:
+        return [entry for entry in self.root.entries() if label_of_folder(entry.name) in labels]
+
+    def _read(self, folders: list[Location]) -> DataFrame:
+        schema = self.schema()
+        if not folders:
+            return empty_frame(self.spark, schema)
+        reader = self.spark.read.schema(schema).option("basePath", self.root.uri)
+        return reader.parquet(*map(str, folders)).select(*map(quoted, schema.names))
 
     @property
     def _description_file(self) -> Location:
@@ -99,15 +113,15 @@ class FolderTable:
     def _in_stored_layout(self, rows: DataFrame) -> DataFrame:
         if not self.exists():
             return rows
-        stored = self.read()
-        differing = set(stored.dtypes) ^ set(rows.dtypes)
+        stored = self.schema()
+        differing = {(f.name, f.dataType.simpleString()) for f in stored} ^ set(rows.dtypes)
         if differing:
             names = ", ".join(sorted({name for name, _ in differing}))
             raise LoadError(f"the rows differ from {self.root} in the columns {names}")
         for entry in self.root.entries()[:1]:
             if (entry.name.partition("=")[0] if "=" in entry.name else None) != self.folder_by:
                 raise LoadError(f"{self.root} is divided into folders in another way")
-        return rows.select(*map(quoted, stored.columns))
+        return rows.select(*map(quoted, stored.names))
 
     def _load(
         self,

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cached_property
 from os import PathLike
 
@@ -60,11 +62,19 @@ class Location:
 
     def make_temporary_folder(self) -> Location:
         """Create this folder, which must be new, and have it removed when the JVM ends."""
-        if self.exists():
-            raise LoadError(f"{self} already exists")
-        self.make_folder()._file_system.deleteOnExit(self._path)
+        self._make_new_folder()
+        self._file_system.deleteOnExit(self._path)
         return self
 
+    @contextmanager
+    def as_work_folder(self) -> Iterator[Location]:
+        """Create this folder, which must be new, and remove it when the block ends."""
+        self._make_new_folder()
+        try:
+            yield self
+        finally:
+            self._file_system.delete(self._path, True)
+
     def move_to(self, destination: Location) -> None:
         if destination.exists() or not self._file_system.rename(self._path, destination._path):
             raise LoadError(f"cannot move {self} to {destination}")
@@ -83,6 +93,11 @@ class Location:
         finally:
             stream.close()
 
+    def _make_new_folder(self) -> None:
+        if self.exists():
+            raise LoadError(f"{self} already exists")
+        self.make_folder()
+
     @cached_property
     def _path(self):
         return getattr(self._spark._jvm, "org.apache.hadoop.fs.Path")(self.uri)

@@ -5,6 +5,9 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +19,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _run_folders: dict[tuple[str, str], str] = {}
 _run_folders_lock = threading.Lock()
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
 def runs_in_one_process(spark: SparkSession) -> bool:
@@ -43,6 +47,17 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Location:
     return Location(spark, _run_folders[run]) / f"{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free what this thread materializes within the block, so that a long stream fills no disk."""
+    with ExitStack() as folders:
+        token = _scope.set(folders)
+        try:
+            yield
+        finally:
+            _scope.reset(token)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Write rows to shared scratch space and return them from there.
 
@@ -50,6 +65,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     differ between two evaluations, and tells Spark the true size of the rows, so that it
     broadcasts them only if they are small and can otherwise split a skewed join against them.
     """
-    path = scratch_folder(rows.sparkSession, "rows").uri
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    folder, scope = scratch_folder(rows.sparkSession, "rows"), _scope.get()
+    if scope is not None:
+        scope.enter_context(folder.as_work_folder())
+    rows.write.parquet(folder.uri, mode="append")
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.uri)

@@ -10,8 +10,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from loadbay.errors import ConfigError
 from loadbay.plans.job import Job
-from loadbay.plans.run_log import RunLog
-from loadbay.plans.runner import load
+from loadbay.plans.report import Report
+from loadbay.plans.runner import load, with_run_log
+from loadbay.storage import scratch_scope
 
 # Takes a micro-batch and an id that is the same whenever Spark replays that micro-batch.
 BatchHandler = Callable[[DataFrame, str], None]
@@ -25,7 +26,8 @@ def start_stream(
     def handle_batch(batch: DataFrame, batch_no: int) -> None:
         # The query's id is stored in the checkpoint, so it outlives restarts.
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        handle(batch, f"{query_id}-{batch_no}")
+        with scratch_scope():
+            handle(batch, f"{query_id}-{batch_no}")
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = arrivals.writeStream.foreachBatch(handle_batch).trigger(**trigger)
@@ -39,18 +41,13 @@ def stream_job(
     job = Job.from_file(spark, config_path)
     _check_streamable(job)
 
-    def load_batch(batch: DataFrame, load_id: str) -> None:
-        def run():
-            with job.hiding_passwords():
-                return load(job, batch, load_id)
-
+    def load_once(batch: DataFrame, load_id: str) -> Report:
         with job.hiding_passwords():
-            if job.target.has_load(batch.sparkSession, load_id):
-                return
-        if job.run_log is None:
-            run()
-        else:
-            RunLog(batch.sparkSession, job.run_log).record(job.name, run)
+            is_replay = job.target.has_load(batch.sparkSession, load_id)
+            return Report() if is_replay else load(job, batch, load_id)
+
+    def load_batch(batch: DataFrame, load_id: str) -> None:
+        with_run_log(batch.sparkSession, job, lambda: load_once(batch, load_id))
 
     return start_stream(job.source.scan_arrivals(spark), load_batch, job.checkpoint, every)
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
-from loadbay.connections.database import Database, Transaction
+from loadbay.connections.database import Database, Transaction, jvm_runs_in_utc
 from loadbay.connections.mongodb import Collection
 from loadbay.errors import LoadError
 from loadbay.frames import Schema, Tally, empty_frame
@@ -26,6 +27,8 @@ STAGING_ATTEMPTS = 3
 LEDGER_TABLE = "loadbay_loads"
 DOCUMENT_ID = "_id"
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class TableTarget(Target):
@@ -64,6 +67,8 @@ class TableTarget(Target):
     def write(self, rows: DataFrame, load_id: str | None = None) -> dict[str, int]:
         spark, database = rows.sparkSession, self.database
         rows = self._storable(rows)
+        if "timestamp_ntz" in dict(rows.dtypes).values() and not jvm_runs_in_utc(spark):
+            logger.warning("times may shift on their way to %s: run Spark in UTC", self.table)
         self._prepare(spark, rows.schema, load_id)
         exists = database.has_table(spark, self.table)
         with self._staged(rows) as (staging, written), database.transaction(spark) as transaction:
@@ -125,9 +130,7 @@ class TableTarget(Target):
             try:
                 self._create(spark, staging, rows.schema)
                 sent = self._send(rows, staging)
-                with database.transaction(spark) as transaction:
-                    stored = transaction.first_row(f"SELECT COUNT(*) FROM {database.table(staging)}")
-                if int(stored[0]) == sent:
+                if database.row_count(spark, staging) == sent:
                     yield staging, sent
                     return
             finally:

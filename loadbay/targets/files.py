@@ -44,7 +44,8 @@ class FileTarget(Target):
             rows = prepare_export(rows, self.file_type)
         tally = Tally()
         counted = tally.watch(self._distribute(rows, folders), written=F.count("*"))
-        options = {**export_options(self.file_type, len(rows.columns) - len(folders)), **self.options}
+        options = export_options(self.file_type, len(rows.columns) - len(folders))
+        options.update(self.options)
         writer = counted.write.format(self.file_type).options(**options).partitionBy(*folders)
         if load_id:
             # A failed write leaves its folder behind. The claim lets the same load try again.

@@ -41,6 +41,17 @@ def test_stream_loads_what_has_arrived(box, given, command):
     assert bag(box.read(target)) == bag([(1,)])
 
 
+def test_a_ready_made_job_leaves_its_work_in_the_output_folder(spark, data_dir, tmp_path, command):
+    status, (counts,) = command("job", "accuracy_failed_rows", data_dir, "--output", str(tmp_path))
+    rows = {
+        name: spark.read.parquet(str(tmp_path / name)).count()
+        for name in ("result", "quarantine", "employees")
+    }
+    assert status == 0 and counts["written"] == rows["result"] == rows["quarantine"]
+    source_rows = spark.read.parquet(f"{data_dir}/employees.parquet").count()
+    assert rows["employees"] + rows["quarantine"] == source_rows
+
+
 def test_a_restart_runs_only_the_job_that_failed_during_its_write(spark, box, given, command):
     source = given([("1",), ("two",)], "n string")
 

@@ -16,7 +16,8 @@ PASSWORD = "made/up:p@ss word"
 
 FILES = {"connectionType": "fileSystem", "filePath": "/nowhere", "fileType": "csv"}
 LOGIN = {"userName": "lo@der", "password": PASSWORD, "dataBaseName": "demo"}
-POSTGRES = {"connectionType": "postgresql", **LOGIN, "schemaName": "Sales", "tableName": "NewOrders"}
+TABLE = {"schemaName": "Sales", "tableName": "NewOrders"}
+POSTGRES = {"connectionType": "postgresql", **LOGIN, **TABLE}
 CLOUD = POSTGRES | {"connectionType": "AwsPostgreSQL"}
 MYSQL = POSTGRES | {"connectionType": "MYSQL"}
 MONGO = {"connectionType": "mongodb", **LOGIN, "serverDetails": "docs.invalid", "collection": "c"}

@@ -4,6 +4,7 @@ import json
 import random
 from bisect import bisect_right
 from collections import Counter, defaultdict
+from itertools import pairwise
 
 from pyspark.sql import functions as F
 
@@ -153,6 +154,6 @@ def test_ranges_are_balanced_and_count_every_row(spark):
     assert all(has_rank(values, row.upper_bound, row.range_no / 16) for row in ranges[:-1])
     assert [row.lower_bound for row in ranges] == [None] + [row.upper_bound for row in ranges[:-1]]
     ends = [len(values) - 60_000, *(bisect_right(values, r.upper_bound) for r in ranges[:-1])]
-    assert [row.row_count for row in ranges] == [b - a for a, b in zip(ends, [*ends[1:], len(values)])]
+    assert [row.row_count for row in ranges] == [b - a for a, b in pairwise([*ends, len(values)])]
     without_values = sketches.balanced_ranges(rows, "nothing", 2)
     assert bag(without_values) == bag([(1, None, None, 60_000), (2, None, None, 0)])

@@ -185,6 +185,12 @@ def test_json_lines_that_are_no_object_are_counted(box, tmp_path):
     assert bag(box.read(target)) == bag([(1, "x"), (None, None)])
 
 
+@pytest.mark.parametrize("step", [{"step": "limit", "rows": 0}, {"step": "distinct"}])
+def test_a_load_ends_even_if_spark_drops_the_stage_that_counts(box, tmp_path, step):
+    source = text_file(box, tmp_path, "503\n", "json", schema="n int")
+    assert box.run(source, box.files("out", "csv", steps=[step])).written == 0
+
+
 def test_malformed_records_of_real_files_are_set_aside_with_their_line(box, tmp_path):
     # The broken lines are made up for the test.
     text = "a,b\n1,2\n3\n\n4,5,6\nx,y\n,\n"

@@ -6,29 +6,16 @@ from importlib import import_module
 import pytest
 from pyspark import inheritable_thread_target
 
+from loadbay.jobs import ready_made_jobs
 from tests.comparing import assert_matches_sql
 
-AREAS = (
-    "transfers",
-    "conversions",
-    "discovery",
-    "quality",
-    "monitoring",
-    "warehouse",
-    "streams",
-    "prices",
-)
-
 # Sums of logarithms depend on the order in which they are added.
 TOLERANCES = {"price_elasticity": 1e-9}
 
 CASES = {
-    name.lower(): (getattr(import_module(f"loadbay.jobs.{area}"), name.lower()), sql)
-    for area in AREAS
-    for name, sql in vars(import_module(f"loadbay.jobs.{area}_sql")).items()
-    if name.isupper()
-    and not name.startswith("_")
-    and not hasattr(import_module("loadbay.jobs.tables_sql"), name)
+    name: (job, sql)
+    for name, job in ready_made_jobs().items()
+    if (sql := getattr(import_module(f"{job.__module__}_sql"), name.upper(), None))
 }
 
 

@@ -121,3 +121,5 @@ def test_replacing_reads_a_foreign_folder_and_deletes_nothing(spark, tmp_path):
     assert table.replace(table.read().where("id > 1")) == 2
     assert bag(spark.read.parquet(str(path))) == bag([(2,), (3,)])
     assert {file.name for file in path.glob("_replaced/*/part-*")} == before
+    with pytest.raises(LoadError, match="more than a Parquet table"):
+        FolderTable.open(spark, tmp_path).replace(spark.range(1))
