@@ -25,6 +25,11 @@ def struct_of(names: Iterable[str]) -> Column:
     return F.struct(*map(quoted, names))
 
 
+def row_hash(names: Sequence[str]) -> Column:
+    """A 64-bit hash of some columns. Spark's hash skips nulls, so their places are added."""
+    return F.xxhash64(*map(quoted, names), *(F.isnull(quoted(name)) for name in names))
+
+
 def resolve_name(rows: DataFrame, name: str) -> str:
     """The data's own spelling of a column name: the exact match, else the only one in any case."""
     if name in rows.columns:

@@ -44,6 +44,12 @@ def failure_streak_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerts.failure_streaks(read_table(spark, data_dir, "job_runs"), min_failures=3)
 
 
+def failed_load_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The jobs that fail now, and how many datasets each holds up, to fix the worst first."""
+    links = catalog.job_links(_configs(spark, data_dir))
+    return alerts.failure_impact(read_table(spark, data_dir, "job_runs"), links)
+
+
 def volume_anomaly_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loads that read under half or over twice the median of their job's last seven."""
     return alerts.volume_anomalies(read_table(spark, data_dir, "job_runs"), history=7, factor=2)

@@ -107,6 +107,19 @@ WITH RECURSIVE links AS MATERIALIZED (
 SELECT upstream, downstream, (min(len(visited)) - 1)::INTEGER AS hops FROM chains GROUP BY ALL
 """
 
+FAILED_LOAD_IMPACT = f"""
+WITH failing AS (
+    SELECT * FROM job_runs WHERE run_status IN ('succeeded', 'failed', 'killed')
+    QUALIFY run_status <> 'succeeded'
+        AND row_number() OVER (PARTITION BY job_id ORDER BY started_at DESC, run_id DESC) = 1
+)
+SELECT job_id, run_id, started_at, jobs.downstream AS dataset, count(hops) AS datasets_behind,
+       coalesce(max(hops), 0) AS farthest_hops
+FROM failing JOIN {_LINKS} jobs USING (job_id)
+LEFT JOIN ({DATASET_LINEAGE}) lineage ON lineage.upstream = jobs.downstream
+GROUP BY ALL
+"""
+
 INGEST_ALERTS = f"""
 WITH runs AS (
     SELECT *, (epoch_us(finished_at) - epoch_us(started_at)) // 1000000 AS seconds,

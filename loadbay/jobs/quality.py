@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 
 from loadbay.frames import spread, union_all
 from loadbay.jobs.sandbox import Sandbox
-from loadbay.jobs.tables import CHECKED_PRICE_FEED, current_trips, delivery_month, read_table
+from loadbay.jobs.tables import (
+    CHECKED_CRASHES,
+    CHECKED_PRICE_FEED,
+    current_trips,
+    delivery_month,
+    read_table,
+)
 from loadbay.operators import consistency, scoring
 from loadbay.operators.completeness import column_completeness, month_gaps
 from loadbay.operators.csv_layouts import read_by_place
@@ -16,13 +22,6 @@ from loadbay.operators.records import QUARANTINE_SCHEMA
 from loadbay.operators.validation import LOADED
 from loadbay.storage import FolderTable, materialize
 
-# Any number is a well-formed damage, so it is not read as a decimal of limited size.
-CHECKED_CRASH_SCHEMA = (
-    "case_no bigint, crash_date date, county string, postal_code string, weather string, "
-    "speed_limit int, persons int, damage double, hit_and_run boolean, closed_on date, "
-    "narrative string"
-)
-
 EMPLOYEE_RULES = [
     {
         "name": "department_set",
@@ -53,8 +52,7 @@ FOREIGN_KEYS = {
 
 def quarantine_malformed_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the well-formed crash reports, and return the others with their raw text and reason."""
-    settings = {"recordType": "csv", "schema": CHECKED_CRASH_SCHEMA}
-    return _load_and_read_quarantine(Sandbox(spark, data_dir), "crash_lines", settings)
+    return _load_and_read_quarantine(Sandbox(spark, data_dir), "crash_lines", CHECKED_CRASHES)
 
 
 def quarantine_malformed_json(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,6 +60,22 @@ def quarantine_malformed_json(spark: SparkSession, data_dir: str) -> DataFrame:
     return _load_and_read_quarantine(Sandbox(spark, data_dir), "price_feed", CHECKED_PRICE_FEED)
 
 
+def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recover the quarantined crash reports that are sound but for their speed or closing date.
+
+    A quarantine keeps raw lines, so it can be the source of a second, more lenient job.
+    """
+    box = Sandbox(spark, data_dir)
+    _load_and_read_quarantine(box, "crash_lines", CHECKED_CRASHES)
+    source = box.files(
+        "quarantine",
+        **CHECKED_CRASHES,
+        checkedFields=["case_no", "crash_date", "persons", "damage", "hit_and_run"],
+        quarantine=box.files("still_malformed"),
+    )
+    return box.copy(source, box.files("recovered", runLog=box.run_log))
+
+
 def completeness_by_column(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many values of each column are missing in each monthly delivery of trips."""
     trips = read_table(spark, data_dir, "taxi_trips")
@@ -164,6 +178,14 @@ def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(orphans)
 
 
+def copy_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the trips to CSV, and verify each month of the export by its fingerprint."""
+    box = Sandbox(spark, data_dir)
+    export = box.copy(box.given("taxi_trips"), box.files("export", "csv", singleFile=False))
+    trips = box.table("taxi_trips")
+    return consistency.compare_fingerprints(trips, export, batch_month=delivery_month())
+
+
 def parent_child_count_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cases whose person records do not match the number that their crash report declares."""
     crashes = read_by_place(

@@ -1,6 +1,13 @@
 """What the quality jobs must return, in DuckDB's SQL."""
 
-from loadbay.jobs.tables_sql import CURRENT_TRIPS, JUDGED_FEED, cells, csv_records, readable
+from loadbay.jobs.tables_sql import (
+    CURRENT_TRIPS,
+    JUDGED_FEED,
+    cells,
+    csv_records,
+    readable,
+    typed_crashes,
+)
 
 
 def _is_unfit(place: int, sql_type: str) -> str:
@@ -30,6 +37,19 @@ QUARANTINE_MALFORMED_JSON = f"""
 SELECT file_name, line_no, reason, bad_field, raw_line FROM {JUDGED_FEED} WHERE reason IS NOT NULL
 """
 
+QUARANTINE_REPLAY = f"""
+{typed_crashes(damage_type="DOUBLE")}
+WHERE len(f) = 11 AND ({_is_unfit(6, "INTEGER")} OR {_is_unfit(10, "DATE")})
+  AND NOT ({_is_unfit(1, "BIGINT")} OR {_is_unfit(2, "DATE")} OR {_is_unfit(7, "INTEGER")}
+           OR {_is_unfit(8, "DOUBLE")} OR {_is_unfit(9, "BOOLEAN")})
+"""
+
+COPY_FINGERPRINTS = """
+SELECT date_trunc('month', recorded_at)::DATE AS batch_month, count(*) AS source_rows,
+       count(*) AS target_rows, true AS is_equal
+FROM taxi_trips GROUP BY 1
+"""
+
 COMPLETENESS_BY_COLUMN = f"""
 SELECT *, (total_rows - missing_rows) / total_rows AS filled_share
 FROM (

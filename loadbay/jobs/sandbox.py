@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadbay.connections import FILE_SYSTEM, MONGODB
-from loadbay.frames import Schema, Tally, spread
+from loadbay.frames import SMALL_INPUT_BYTES, Schema, Tally, estimated_bytes, spread
 from loadbay.jobs.stand_ins import Databases, Endpoint, databases_for, login
 from loadbay.jobs.tables import read_table, table_path
 from loadbay.plans.report import Report
@@ -55,6 +55,10 @@ class Sandbox:
         """One of the tables in the data folder, to be used as a source."""
         return self.files(table, filePath=table_path(self.data_dir, table), **settings)
 
+    def selection(self, query: str, table: str) -> Endpoint:
+        """A SQL query on one of the tables in the data folder, to be used as a source."""
+        return {"connectionType": FILE_SYSTEM, "query": query, "inputs": {table: self.given(table)}}
+
     def files(self, name: str, file_type: str = "parquet", **settings: Any) -> Endpoint:
         place = {"filePath": self.path(name), "fileType": file_type}
         return {"connectionType": FILE_SYSTEM, **place, **settings}
@@ -129,11 +133,13 @@ class Sandbox:
     def unpack_csv(self, table: str, header: str, **settings: Any) -> Endpoint:
         """A table of lines as CSV files of even size, each of which starts with the header."""
         records = self.table(table).where(F.col("line_no") > 1).select("raw_line")
-        # With one blank line added there is a file even when there are no records.
-        lines = records.union(self.spark.range(1).select(F.lit(""))).repartition(self._file_count())
+        if estimated_bytes(records) < SMALL_INPUT_BYTES:
+            records = records.repartition(self._file_count())
         opens_file = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK) == 0
         text = F.concat_ws("\n", F.when(opens_file, header), "raw_line")
-        lines.select(text).write.text(self.path(table))
+        records.select(text).write.text(self.path(table))
+        # Gives the columns their names even when there are no records.
+        (self.folder / table / "header.csv").write_text(header + "\n")
         return self.files(table, "csv", options=_LINE_END, **settings)
 
     def unpack_parquet(self, table: str, order_by: str, **settings: Any) -> Endpoint:

@@ -10,7 +10,14 @@ from loadbay.jobs.sandbox import Sandbox
 from loadbay.jobs.stand_ins import Endpoint
 from loadbay.jobs.tables import CHECKED_PRICE_FEED, CRASH_HEADER, CRASH_SCHEMA
 from loadbay.operators.records import BAD_VALUE, NOT_OBJECT, QUARANTINE_SCHEMA
-from loadbay.streaming.reports import FailureWindows, LiveReport, PriceJumps, ZoneRevenue
+from loadbay.operators.scoring import read_rules
+from loadbay.streaming.reports import (
+    FailureWindows,
+    LiveReport,
+    PriceJumps,
+    RuleBreaches,
+    ZoneRevenue,
+)
 
 
 def stream_files_to_folder(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,6 +101,15 @@ def stream_price_jump_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerts.read(spark)
 
 
+def stream_rule_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep a table of the quality rules that each month's trips breach, while they still arrive."""
+    box = Sandbox(spark, data_dir)
+    rules = read_rules(box.table("quality_rules"), ["taxi_trips"])
+    alerts = RuleBreaches(box.path("state"), box.path("alerts"), rules, time_column="recorded_at")
+    _follow(box, box.unpack_parquet("taxi_trips", "recorded_at"), alerts)
+    return alerts.read(spark)
+
+
 def _load(box: Sandbox, files: Endpoint, target: Endpoint) -> DataFrame:
     """Run a config as a stream after each delivery of the files, and read its target."""
     for landing in box.deliver(files):

@@ -1,5 +1,6 @@
 """What the streams must hold in the end, in DuckDB's SQL."""
 
+from loadbay.jobs.quality_sql import QUALITY_GATE_ALERTS
 from loadbay.jobs.tables_sql import CURRENT_TRIPS, DECLARED_CRASHES, DISTINCT_RUNS, JUDGED_FEED
 
 STREAM_FILES_TO_FOLDER = "SELECT * FROM taxi_trips"
@@ -51,3 +52,8 @@ FROM months m JOIN months p
  AND p.price_month + INTERVAL 1 MONTH = m.price_month
 WHERE abs(m.price - p.price) >= 0.15 * p.price
 """
+
+STREAM_RULE_BREACHES = f"""
+SELECT batch_month, rule_id, severity, batch_rows AS checked_rows, failed_rows
+FROM ({QUALITY_GATE_ALERTS})
+"""

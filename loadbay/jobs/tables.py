@@ -26,7 +26,9 @@ INFERRED_CRASH_SCHEMA = (
     "narrative string"
 )
 
-# How the price feed is read when its malformed records are set aside.
+# How lines are read when malformed records are set aside. Any number is a well-formed amount, so
+# amounts are not read as decimals of limited size.
+CHECKED_CRASHES = {"recordType": "csv", "schema": CRASH_SCHEMA.replace("decimal(12,2)", "double")}
 CHECKED_PRICE_FEED = {
     "recordType": "json",
     "schema": (

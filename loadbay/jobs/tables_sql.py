@@ -58,14 +58,19 @@ def json_value(path: str, sql_type: str) -> str:
     return f"if({found} IN ({suiting}), try_cast({text} AS {sql_type}), NULL)"
 
 
-DECLARED_CRASHES = f"""
-SELECT {readable("f[1]", "BIGINT")} AS case_no, {readable("f[2]", "DATE")} AS crash_date,
-       f[3] AS county, f[4] AS postal_code, f[5] AS weather,
-       {readable("f[6]", "INTEGER")} AS speed_limit, {readable("f[7]", "INTEGER")} AS persons,
-       {readable("f[8]", "DECIMAL(12,2)")} AS damage, {readable("f[9]", "BOOLEAN")} AS hit_and_run,
-       {readable("f[10]", "DATE")} AS closed_on, f[11] AS narrative
-FROM {csv_records("crash_lines")}
-"""
+def typed_crashes(damage_type: str) -> str:
+    """The crash reports under their declared types."""
+    return f"""
+    SELECT {readable("f[1]", "BIGINT")} AS case_no, {readable("f[2]", "DATE")} AS crash_date,
+           f[3] AS county, f[4] AS postal_code, f[5] AS weather,
+           {readable("f[6]", "INTEGER")} AS speed_limit, {readable("f[7]", "INTEGER")} AS persons,
+           {readable("f[8]", damage_type)} AS damage, {readable("f[9]", "BOOLEAN")} AS hit_and_run,
+           {readable("f[10]", "DATE")} AS closed_on, f[11] AS narrative
+    FROM {csv_records("crash_lines")}
+    """
+
+
+DECLARED_CRASHES = typed_crashes(damage_type="DECIMAL(12,2)")
 
 INFERRED_CRASHES = f"""
 SELECT {readable("f[1]", "BIGINT")} AS case_no, {readable("f[2]", "DATE")} AS crash_date,

@@ -5,12 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadbay.connections import FILE_SYSTEM, POSTGRESQL
+from loadbay.connections import POSTGRESQL
 from loadbay.frames import Tally
 from loadbay.functions.periods import month_label
 from loadbay.functions.values import money_sum
 from loadbay.jobs.sandbox import Sandbox
-from loadbay.jobs.stand_ins import Endpoint
 from loadbay.jobs.tables import current_trips
 from loadbay.operators import nesting
 from loadbay.operators.dimensions import UNKNOWN, build_dimension, with_dimension_key
@@ -36,18 +35,6 @@ def top_ten_performers(spark: SparkSession, data_dir: str) -> DataFrame:
     return best.select("place", "driver_id", "full_name", "trips", "revenue")
 
 
-def incremental_extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load a growing source in four runs, each taking what was recorded since the last."""
-    box = Sandbox(spark, data_dir)
-    target = box.files(
-        "trips", mode="incremental", positionColumn="recorded_at", runColumn="run_no"
-    )
-    for visible in ("recorded_at < '2022-01-01'", "recorded_at < '2022-07-01'", "true", "true"):
-        box.run(_trips_where(box, visible), target)
-    shown = ["trip_id", "revision", "pickup_at", "total_amount", "recorded_at", "run_no"]
-    return box.read(target).select(*shown)
-
-
 def upsert_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the employees, then merge their change log into that table by key."""
     box = Sandbox(spark, data_dir)
@@ -62,8 +49,8 @@ def upsert_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     values = "emp_id, department, salary, is_active"
     first_load = f"SELECT {values}, updated_at, BIGINT(NULL) change_id, 'load' op FROM employees"
     changes = f"SELECT {values}, changed_at updated_at, change_id, op FROM employee_changes"
-    box.run(_query(box, first_load, "employees"), target)
-    merged = box.copy(_query(box, changes, "employee_changes"), target)
+    box.run(box.selection(first_load, "employees"), target)
+    merged = box.copy(box.selection(changes, "employee_changes"), target)
     return merged.drop("change_id", "op")
 
 
@@ -82,38 +69,6 @@ def change_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return box.copy(box.given("employee_changes"), target)
 
 
-def partition_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge late and corrected trips into monthly folders, and show which were rewritten."""
-    box = Sandbox(spark, data_dir)
-    month = f"coalesce(left(string(date(pickup_at)), 7), '{UNKNOWN}')"
-    target = box.files(
-        "trips",
-        mode="upsert",
-        key="trip_id",
-        version="revision",
-        partitionBy="pickup_month",
-        steps=[{"step": "derive", "column": "pickup_month", "expression": month}],
-    )
-
-    def load_and_measure(condition: str) -> DataFrame:
-        trips = box.copy(_trips_where(box, condition), target)
-        return trips.groupBy("pickup_month").agg(
-            F.count("*").alias("trips"),
-            money_sum("total_amount").alias("amount"),
-            F.min("_metadata.file_name").alias("file"),
-        )
-
-    before = materialize(load_and_measure("recorded_at < '2022-07-01'")).alias("before")
-    after = load_and_measure("recorded_at >= '2022-07-01'").alias("after")
-    return before.join(after, "pickup_month", "full").select(
-        "pickup_month",
-        F.zeroifnull("before.trips").alias("trips_before"),
-        F.zeroifnull("after.trips").alias("trips_after"),
-        F.zeroifnull("after.amount").alias("amount_after"),
-        (~F.col("before.file").eqNullSafe(F.col("after.file"))).alias("rewritten"),
-    )
-
-
 def documents_to_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the receipts into tables of receipts, items and tags, and join the first two again."""
     box = Sandbox(spark, data_dir)
@@ -221,11 +176,3 @@ def _payment() -> Column:
     """The payment type in its standard spelling; null if it is not known."""
     name = F.lower(F.trim("payment_type"))
     return F.when(~name.isin("", UNKNOWN), name)
-
-
-def _query(box: Sandbox, query: str, table: str) -> Endpoint:
-    return {"connectionType": FILE_SYSTEM, "query": query, "inputs": {table: box.given(table)}}
-
-
-def _trips_where(box: Sandbox, condition: str) -> Endpoint:
-    return _query(box, f"SELECT * FROM taxi_trips WHERE {condition}", "taxi_trips")

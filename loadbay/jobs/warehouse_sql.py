@@ -12,13 +12,6 @@ SELECT row_number() OVER (ORDER BY revenue DESC, driver_id)::INTEGER AS place,
 FROM earnings LEFT JOIN employees ON emp_id = driver_id QUALIFY place <= 10
 """
 
-INCREMENTAL_EXTRACT = """
-SELECT trip_id, revision, pickup_at, total_amount, recorded_at,
-       CASE WHEN recorded_at < '2022-01-01' THEN 1 WHEN recorded_at < '2022-07-01' THEN 2 ELSE 3
-       END AS run_no
-FROM taxi_trips
-"""
-
 UPSERT_CHANGES = """
 WITH versions AS (
     SELECT emp_id, department, salary, is_active, updated_at, NULL AS change_id, 'load' AS op
@@ -48,19 +41,6 @@ SELECT emp_id, row_number() OVER (PARTITION BY emp_id ORDER BY changed_at)::INTE
 FROM periods WHERE op <> 'delete'
 """
 
-PARTITION_BACKFILL = f"""
-WITH loads AS (
-    SELECT 1 AS load_no, * FROM taxi_trips WHERE recorded_at < '2022-07-01'
-    QUALIFY row_number() OVER (PARTITION BY trip_id ORDER BY revision DESC) = 1
-    UNION ALL SELECT 2, * FROM {CURRENT_TRIPS}
-)
-SELECT coalesce(strftime(pickup_at, '%Y-%m'), 'unknown') AS pickup_month,
-       count(*) FILTER (load_no = 1) AS trips_before, count(*) FILTER (load_no = 2) AS trips_after,
-       coalesce(sum(total_amount) FILTER (load_no = 2), 0)::DECIMAL(20,2) AS amount_after,
-       2 * count(DISTINCT (trip_id, revision)) <> count(*) AS rewritten
-FROM loads GROUP BY 1
-"""
-
 DOCUMENTS_TO_TABLES = """
 SELECT doc_id, item_no::INTEGER AS item_no, store_code, sold_at, guest.loyalty_no AS loyalty_no,
        guest.address.city AS city, line_items[item_no].sku AS sku,

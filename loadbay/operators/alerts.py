@@ -9,9 +9,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loadbay.frames import as_lookup
 from loadbay.functions.columns import first_label
 from loadbay.functions.periods import whole_seconds_between
+from loadbay.operators.graphs import shortest_chains
 from loadbay.operators.sequences import equal_runs, with_preceding
+from loadbay.operators.versions import newest_per_key
 from loadbay.storage import materialize
 
 SUCCEEDED = "succeeded"
@@ -72,6 +75,29 @@ def failure_streaks(runs: DataFrame, min_failures: int) -> DataFrame:
     )
 
 
+def failure_impact(runs: DataFrame, links: DataFrame) -> DataFrame:
+    """The jobs whose last ended run did not succeed, and how far downstream that is felt.
+
+    ``links`` has the ``upstream`` and ``downstream`` dataset of each ``job_id``. Gives the run, the
+    job's ``dataset``, the number of ``datasets_behind`` it, and the ``farthest_hops`` to one.
+    """
+    ended = runs.where(F.col("run_status").isin(SUCCEEDED, FAILED, KILLED))
+    last = newest_per_key(ended.select("job_id", *_RUN_ORDER, "run_status"), ["job_id"], _RUN_ORDER)
+    links = materialize(links)
+    behind = (
+        shortest_chains(links)
+        .groupBy(F.col("upstream").alias("dataset"))
+        .agg(F.count("*").alias("datasets_behind"), F.max("hops").alias("farthest_hops"))
+    )
+    return (
+        last.where(F.col("run_status") != SUCCEEDED)
+        .join(links.withColumnRenamed("downstream", "dataset"), "job_id")
+        .join(as_lookup(behind), "dataset", "left")
+        .select("job_id", "run_id", "started_at", "dataset", "datasets_behind", "farthest_hops")
+        .fillna(0, ["datasets_behind", "farthest_hops"])
+    )
+
+
 def volume_anomalies(runs: DataFrame, history: int, factor: int) -> DataFrame:
     """The successful runs that read more than ``factor`` times fewer or more rows than usual.
 

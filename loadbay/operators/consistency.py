@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadbay.frames import Tally
-from loadbay.functions.columns import column, first_label, quoted, struct_of
+from loadbay.functions.columns import column, first_label, quoted, row_hash, struct_of
 from loadbay.storage import materialize
 
 
@@ -67,6 +67,32 @@ def reconcile(source: DataFrame, target: DataFrame) -> Reconciliation:
     return Reconciliation(differences, totals.get("source") or 0, totals.get("target") or 0)
 
 
+def compare_fingerprints(source: DataFrame, target: DataFrame, **groups: Column) -> DataFrame:
+    """Per group, the rows on both sides and whether they are the same, judged by summed hashes.
+
+    No row is shuffled, so this can follow every copy, and ``reconcile`` need only look into the
+    groups that differ.
+    """
+
+    def hashed(rows: DataFrame, side: int) -> DataFrame:
+        return rows.select(
+            *(value.alias(name) for name, value in groups.items()),
+            F.lit(side).alias("_side"),
+            (row_hash(source.columns).cast("decimal(26,0)") * side).alias("_hash"),
+        )
+
+    return (
+        hashed(source, 1)
+        .unionByName(hashed(target, -1))
+        .groupBy(*groups)
+        .agg(
+            F.count_if(F.col("_side") > 0).alias("source_rows"),
+            F.count_if(F.col("_side") < 0).alias("target_rows"),
+            ((F.sum("_side") == 0) & (F.sum("_hash") == 0)).alias("is_equal"),
+        )
+    )
+
+
 def child_count_mismatches(
     parents: DataFrame,
     children: DataFrame,

@@ -26,18 +26,20 @@ def discover_fields(lines: DataFrame) -> DataFrame:
     no_fields = F.array().cast("array<struct<field_path: string, json_type: string>>")
     top = _node(F.lit(None).cast("string"), F.col("_document"))
     unfolding = _documents(lines).select(
-        F.lit(1).alias("documents"), no_fields.alias("fields"), F.array(top).alias("open")
+        F.struct("file_name", "line_no").alias("line"),
+        F.lit(1).alias("documents"),
+        no_fields.alias("fields"),
+        F.array(top).alias("open"),
     )
     is_deeper = F.size("open") > 0
     finished = []
     while True:
         for _ in range(LEVELS_PER_PASS):
             unfolding = _unfold_one_level(unfolding)
-        kept_apart = F.when(is_deeper, F.monotonically_increasing_id())
-        shapes = (
-            unfolding.withColumn("_shape", F.coalesce(kept_apart, F.xxhash64("fields")))
-            .groupBy("_shape", is_deeper.alias("_deeper"), "fields")
-            .agg(F.sum("documents").alias("documents"), F.any_value("open").alias("open"))
+        # Grouping sorts, and a leading hash spares it most comparisons of arrays.
+        shape = [F.xxhash64("fields").alias("_hash"), "fields"]
+        shapes = unfolding.groupBy(*shape, F.when(is_deeper, F.col("line")).alias("line")).agg(
+            F.sum("documents").alias("documents"), F.any_value("open").alias("open")
         )
         tally = Tally()
         shapes = materialize(tally.watch(shapes, deeper=F.count_if(is_deeper)))

@@ -10,7 +10,7 @@ from pyspark.sql.types import NumericType, StringType
 
 from loadbay.errors import ConfigError
 from loadbay.frames import Tally, union_all
-from loadbay.functions.columns import column
+from loadbay.functions.columns import column, quoted
 from loadbay.operators import rules as value_rules
 from loadbay.storage import FolderTable, materialize
 from loadbay.storage.layout import folder_label
@@ -47,6 +47,16 @@ def score_tables(tables: Mapping[str, DataFrame], rule_table: DataFrame) -> Data
     return union_all(scores).select(F.inline("scores"))
 
 
+def breaches_per_delivery(rows: DataFrame, rules: Sequence[Row], delivery: str) -> DataFrame:
+    """Each value of the delivery column, with the scores of its ``breaches`` as an array.
+
+    The state per delivery is one counter for each rule, so this also serves as a stream.
+    """
+    breaches = F.filter("scores", lambda score: ~score.passed).alias("breaches")
+    scored = rows.groupBy(quoted(delivery)).agg(_scores(rows, rules).alias("scores"))
+    return scored.select(quoted(delivery), breaches)
+
+
 def load_through_gate(rows: DataFrame, rules: Sequence[Row], target: FolderTable) -> DataFrame:
     """Load the deliveries that breach no severe rule, each as a folder of the target.
 
@@ -54,12 +64,11 @@ def load_through_gate(rows: DataFrame, rules: Sequence[Row], target: FolderTable
     delivery and breached rule, with ``held`` true if the delivery was kept out.
     """
     delivery = column(target.folder_by)
-    breaches = F.filter(_scores(rows, rules), lambda score: ~score.passed)
     held = F.exists("breaches", lambda score: score.severity.eqNullSafe(SEVERE))
     tally = Tally()
     verdicts = materialize(
         tally.watch(
-            rows.groupBy(delivery).agg(breaches.alias("breaches")).withColumn("held", held),
+            breaches_per_delivery(rows, rules, target.folder_by).withColumn("held", held),
             cleared=F.collect_set(F.when(~F.col("held"), folder_label(delivery))),
         )
     )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from loadbay.errors import ConfigError
 from loadbay.frames import as_lookup
-from loadbay.functions.columns import column, first_label, join_on_key, quoted
+from loadbay.functions.columns import column, first_label, join_on_key, quoted, row_hash
 from loadbay.storage import materialize
 
 LOADED = "loaded"
@@ -99,9 +99,7 @@ def _with_standing(rows: DataFrame, key: Sequence[str], version: Sequence[str])
     Only keys and versions are aggregated, and only the contested ones are joined back, so no task
     sees all copies of a row. A hash of the content settles different rows of equal version.
     """
-    values = [column(name) for name in rows.columns]
-    content = F.xxhash64(*values, *(value.isNull() for value in values)).alias("_content")
-    edition = F.struct(*map(quoted, version), content)
+    edition = F.struct(*map(quoted, version), row_hash(rows.columns).alias("_content"))
     numbered = materialize(
         rows.withColumns({"_edition": edition, "_row": F.monotonically_increasing_id()})
     )
@@ -122,4 +120,4 @@ def _with_standing(rows: DataFrame, key: Sequence[str], version: Sequence[str])
         ]
     )
     compared = join_on_key(numbered, contested, [*key, "_edition"], "left")
-    return compared.select(*values, standing.alias("_standing"))
+    return compared.select(*map(quoted, rows.columns), standing.alias("_standing"))

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from os import PathLike
 from typing import Any
 
@@ -18,6 +19,12 @@ from loadbay.functions.columns import quoted
 from loadbay.storage.layout import gather_folders, label_of_folder
 from loadbay.storage.location import Location
 
+# On an object store each move is a slow request.
+MOVES_AT_ONCE = 32
+MOVES_PER_THREAD = 16
+
+Move = tuple[Location, Location]
+
 
 class FolderTable:
     """Parquet files, optionally in one folder per value of ``folder_by``, with one writer.
@@ -155,17 +162,24 @@ class FolderTable:
         kept = self.root / "_replaced" / record["attempt"]
         if record["replaced"]:
             kept.make_folder()
-        for name in set(record["replaced"]) - {entry.name for entry in kept.entries()}:
-            (self.root / name).move_to(kept / name)
-        _move_entries(self._loads / "staging" / record["attempt"], self.root)
+        still_in_place = set(record["replaced"]) - {entry.name for entry in kept.entries()}
+        _move_all([(self.root / name, kept / name) for name in still_in_place])
+        _move_all(list(_moves_into(self.root, self._loads / "staging" / record["attempt"])))
         self._description_file.write_text(json.dumps(record["table"]))
         pending.move_to((self._loads / "done").make_folder() / pending.name)
 
 
-def _move_entries(source: Location, destination: Location) -> None:
+def _moves_into(destination: Location, source: Location) -> Iterator[Move]:
+    """The moves that merge one folder into another, whole subfolders where they are new."""
     present = {entry.name for entry in destination.entries()}
     for entry in source.entries():
         if entry.name in present and entry.is_folder():
-            _move_entries(entry, destination / entry.name)
+            yield from _moves_into(destination / entry.name, entry)
         else:
-            entry.move_to(destination / entry.name)
+            yield entry, destination / entry.name
+
+
+def _move_all(moves: list[Move]) -> None:
+    with ThreadPoolExecutor(min(MOVES_AT_ONCE, 1 + len(moves) // MOVES_PER_THREAD)) as pool:
+        for started in [pool.submit(entry.move_to, place) for entry, place in moves]:
+            started.result()

@@ -1,6 +1,6 @@
 """Loading files as they arrive.
 
-Rows may be repeated, corrected or late by any amount, so no watermark could close a key. What a
-stream must remember is therefore kept in Parquet tables rather than in Spark's state store, and
-every micro-batch is written in a way that is harmless to repeat.
+Rows may be repeated, corrected or late by any amount, so no watermark could close a key. The keys
+that a stream must remember are therefore kept in Parquet tables rather than in Spark's state store,
+and every micro-batch is written in a way that is harmless to repeat.
 """

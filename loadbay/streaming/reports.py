@@ -1,12 +1,13 @@
-"""Stored reports and alert tables that a stream keeps current, in one folder per month."""
+"""Stored reports and alert tables that a stream keeps current."""
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import ClassVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -14,6 +15,7 @@ from loadbay.functions.periods import hour_start, month_start
 from loadbay.operators.alerts import FAILED, KILLED
 from loadbay.operators.merging import upsert
 from loadbay.operators.pricing import SERIES, price_jumps
+from loadbay.operators.scoring import breaches_per_delivery
 from loadbay.storage import FolderTable
 from loadbay.storage.layout import folder_label
 from loadbay.streaming.runner import start_stream
@@ -30,10 +32,14 @@ class LiveReport(ABC):
     input_columns: ClassVar[tuple[str, ...]]
     report_columns: ClassVar[tuple[str, ...]]
 
+    @property
+    def checkpoint(self) -> str:
+        return f"{self.state_path}/checkpoint"
+
     def follow(self, arrivals: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start updating the report from a stream; see ``start_stream``."""
-        checkpoint = f"{self.state_path}/checkpoint"
-        return start_stream(arrivals.select(*self.input_columns), self.update, checkpoint, every)
+        needed = arrivals.select(*self.input_columns)
+        return start_stream(needed, self.update, self.checkpoint, every)
 
     def read(self, spark: SparkSession) -> DataFrame:
         return FolderTable(spark, self.report_path).read().select(*self.report_columns)
@@ -140,3 +146,26 @@ class PriceJumps(LiveReport):
         jumps = price_jumps(prices.read_folders({*before, *redone}), self.min_percent)
         alerts = FolderTable.open(batch.sparkSession, self.report_path, "price_month")
         alerts.replace_folders(redone, jumps.where(folder_label(month).isin(redone)))
+
+
+@dataclass(frozen=True)
+class RuleBreaches(LiveReport):
+    """The quality rules that the rows of each month of ``time_column`` breach so far.
+
+    Repeats count here, so no key must be remembered. A few counters per month are all the state
+    there is, and Spark's state store keeps them.
+    """
+
+    rules: Sequence[Row]
+    time_column: str
+
+    report_columns = ("batch_month", "rule_id", "severity", "checked_rows", "failed_rows")
+
+    def follow(self, arrivals: DataFrame, every: str | None = None) -> StreamingQuery:
+        dated = arrivals.withColumn("batch_month", month_start(F.col(self.time_column)))
+        months = breaches_per_delivery(dated, self.rules, "batch_month")
+        return start_stream(months, self.update, self.checkpoint, every, output_mode="complete")
+
+    def update(self, batch: DataFrame, load_id: str) -> None:
+        breaches = batch.select("batch_month", F.inline("breaches"))
+        FolderTable.open(batch.sparkSession, self.report_path).replace(breaches)

@@ -19,7 +19,11 @@ BatchHandler = Callable[[DataFrame, str], None]
 
 
 def start_stream(
-    arrivals: DataFrame, handle: BatchHandler, checkpoint: str, every: str | None = None
+    arrivals: DataFrame,
+    handle: BatchHandler,
+    checkpoint: str,
+    every: str | None = None,
+    output_mode: str = "append",
 ) -> StreamingQuery:
     """Handle what has arrived and then stop or, with ``every`` such as "1 minute", keep going."""
 
@@ -31,7 +35,7 @@ def start_stream(
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = arrivals.writeStream.foreachBatch(handle_batch).trigger(**trigger)
-    return writer.option("checkpointLocation", checkpoint).start()
+    return writer.outputMode(output_mode).option("checkpointLocation", checkpoint).start()
 
 
 def stream_job(

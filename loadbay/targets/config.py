@@ -33,6 +33,7 @@ def target_from_settings(settings: Settings) -> Target:
         database=Database.from_settings(settings, kind),
         table=settings.text("tableName"),
         replace=mode == "replace",
+        staged=mode == "replace" or settings.flag("staged", True),
         create_schema=settings.flag("createSchema", is_cloud),
         connections=settings.whole("maxConnections", DEFAULT_CONNECTIONS, minimum=1),
         nested_as_json=settings.flag("nestedAsJson", True),

@@ -38,12 +38,14 @@ class TableTarget(Target):
     task could leave its rows twice. The tasks therefore fill a staging table, whose row count is
     checked, and one transaction then publishes it together with the load's id.
 
+    Without ``staged``, tasks append straight to the table: faster, but with those two risks.
     A table that a load creates or replaces gets an index on each column in ``indexes``.
     """
 
     database: Database
     table: str
     replace: bool = False
+    staged: bool = True
     create_schema: bool = False
     connections: int = DEFAULT_CONNECTIONS
     nested_as_json: bool = True
@@ -52,7 +54,7 @@ class TableTarget(Target):
 
     @property
     def takes_streams(self) -> bool:
-        return not self.replace
+        return self.staged and not self.replace
 
     def check_writable(self, spark: SparkSession, load_id: str | None = None) -> None:
         self.database.check_reachable(spark)
@@ -69,7 +71,9 @@ class TableTarget(Target):
         rows = self._storable(rows)
         if "timestamp_ntz" in dict(rows.dtypes).values() and not jvm_runs_in_utc(spark):
             logger.warning("times may shift on their way to %s: run Spark in UTC", self.table)
-        self._prepare(spark, rows.schema, load_id)
+        self._prepare(spark, rows.schema, load_id if self.staged else None)
+        if not self.staged:
+            return {"written": self._send(rows, self.table)}
         exists = database.has_table(spark, self.table)
         with self._staged(rows) as (staging, written), database.transaction(spark) as transaction:
             if exists and not self.replace:
@@ -107,7 +111,8 @@ class TableTarget(Target):
                 ledger = database.table(LEDGER_TABLE)
                 transaction.execute(f"CREATE TABLE {ledger} (load_id VARCHAR(255) PRIMARY KEY)")
         # MySQL commits at a rename, so an append that must be recorded cannot publish by one.
-        if load_id and not self.replace and not database.has_table(spark, self.table):
+        needs_table = not self.staged or (load_id and not self.replace)
+        if needs_table and not database.has_table(spark, self.table):
             self._create(spark, self.table, schema)
             with database.transaction(spark) as transaction:
                 self._add_indexes(transaction, self.table)

@@ -41,6 +41,12 @@ def test_a_second_run_appends_except_in_the_cloud(spark, box, databases, given,
     assert table_count(spark, box.target(target)) == 1
 
 
+def test_an_append_can_do_without_staging(box, databases, given, monkeypatch):
+    monkeypatch.delattr(TableTarget, "_staged")
+    target = databases.table("postgresql", "t", staged=False)
+    assert bag(box.copy(given(ROWS, SCHEMA), target, times=2)) == bag(ROWS * 2)
+
+
 def test_replacing_does_not_depend_on_the_earlier_columns(box, databases, given):
     target = databases.table("AwsPostgreSQL", "t")
     box.run(given([(True,)], "flag boolean", "earlier"), target)

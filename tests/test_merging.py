@@ -96,6 +96,13 @@ def test_a_stopped_increment_is_neither_lost_nor_repeated(spark, tmp_path, call_
     assert bag(FolderTable(spark, tmp_path).read()) == bag(spark.range(101))
 
 
+def test_an_incremental_job_numbers_its_runs(box, given):
+    target = box.files("out", mode="incremental", positionColumn="AT", runColumn="run_no")
+    box.run(given([(1,), (2,), (2,)], "at int", "earlier"), target)
+    assert box.run(given([(1,), (2,), (2,), (10,)], "at int", "later"), target).written == 1
+    assert bag(box.read(target)) == bag([(1, 1), (2, 1), (2, 1), (10, 2)])
+
+
 def test_rows_without_a_position_are_not_silently_left_behind(spark, frame, tmp_path):
     with pytest.raises(LoadError, match="1 rows have no at"):
         append_increment(FolderTable.open(spark, tmp_path), frame([(1,), (None,)], "at int"), "at")

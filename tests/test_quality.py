@@ -128,6 +128,21 @@ def test_reconciliation_compares_bags(frame):
     assert same.differences.isEmpty() and same.target_rows == 4
 
 
+def test_fingerprints_see_doubled_lost_and_shifted_values(frame):
+    schema = "part string, a int, b int"
+    shared = [("same", 1, 2), ("same", None, None), ("doubled", 1, 1)]
+    source = frame([*shared, ("doubled", 2, 2), ("lost", 1, 1), ("shifted", 1, None)], schema)
+    target = frame([*shared[::-1], ("doubled", 1, 1), ("shifted", None, 1)], schema)
+    assert bag(consistency.compare_fingerprints(source, target, part=F.col("part"))) == bag(
+        [
+            ("same", 2, 2, True),
+            ("doubled", 2, 2, False),
+            ("lost", 1, 0, False),
+            ("shifted", 1, 1, False),
+        ]
+    )
+
+
 def test_totals_are_exact_and_incomplete_lists_are_told_apart(frame):
     cent = Decimal("0.01")
     documents = [(1, 0, []), (2, 0, None), (3, cent, [cent, None]), (4, cent, [3 * cent, -cent])]
