@@ -117,6 +117,7 @@ def _unfold_one_level(documents: DataFrame) -> DataFrame:
         "_level", lambda node: F.struct(node.path.alias("field_path"), node.kind.alias("json_type"))
     )
     return computed_once(documents, "_level", typed).select(
+        "line",
         "documents",
         F.array_union("fields", found).alias("fields"),
         F.filter("_level", lambda node: node.kind.isin("object", "array")).alias("open"),
