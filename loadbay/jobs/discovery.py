@@ -37,9 +37,14 @@ def header_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_drifting_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all person files into one Parquet table, matching each file's fields by name."""
     box = Sandbox(spark, data_dir)
-    lines = spread(box.table("person_lines"))
-    persons = csv_layouts.read_by_header(lines, PERSON_SCHEMA, {"alcohol_level": "alcohol.level"})
-    return box.store(persons, box.files("persons"))
+    source = box.given(
+        "person_lines",
+        recordType="csv",
+        schema=PERSON_SCHEMA,
+        byHeader=True,
+        headerNames={"alcohol_level": "alcohol.level"},
+    )
+    return box.copy(source, box.files("persons"))
 
 
 def discover_json_fields(spark: SparkSession, data_dir: str) -> DataFrame:

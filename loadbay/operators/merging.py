@@ -16,7 +16,6 @@ from loadbay.frames import Tally
 from loadbay.functions.columns import column, join_on_key, quoted
 from loadbay.operators.versions import newer_than_stored, newest_per_key, without_stored_keys
 from loadbay.storage import FolderTable, materialize
-from loadbay.storage.layout import folder_label
 
 
 def append_new_keys(
@@ -63,44 +62,44 @@ def upsert(
     version: Sequence[str],
     deleted: Column | None = None,
 ) -> dict[str, int]:
-    """Keep the newest version of every key, rewriting only the folders whose content changes.
+    """Keep the newest version of every key, rewriting only the files that hold a beaten row.
 
     A new version may move its key to another folder. A row for which ``deleted`` holds removes
     its key; its version is remembered out of sight, so that an older row that arrives later does
     not bring the key back.
     """
-    newest = newest_per_key(rows, key, version)
+    winners = newest_per_key(rows, key, version)
+    if deleted is None and not table.exists():
+        return {"written": table.append(winners), "deleted": 0}
+
     is_delete = F.lit(False) if deleted is None else deleted.eqNullSafe(True)
     identity = [quoted(name) for name in dict.fromkeys([*key, *version])]
-    folder = folder_label(column(table.folder_by))
     deletions = FolderTable.open(table.spark, table.root / "_deleted" / "keys")
+    beaten_file = F.lit(None).cast("string")
     if table.exists():
-        known = table.read().select(*identity, folder.alias("_folder"))
+        known = table.read().select(*identity, F.col("_metadata.file_path").alias("_file"))
         if deletions.exists():
             known = known.unionByName(deletions.read(), allowMissingColumns=True)
-        winners, left = newer_than_stored(newest, known, key, version), F.col("previous._folder")
-    elif deleted is None:
-        return {"written": table.append(newest), "deleted": 0}
-    else:
-        winners, left = newest, F.lit(None).cast("string")
+        winners = newer_than_stored(winners, known, key, version)
+        beaten_file = F.col("_previous._file")
 
     tally = Tally()
-    winners = tally.watch(
+    counted = tally.watch(
         winners,
         written=F.count_if(~is_delete),
         deleted=F.count_if(is_delete),
-        folders=F.array_union(F.collect_set(F.when(~is_delete, folder)), F.collect_set(left)),
+        files=F.collect_set(beaten_file),
     )
-    winners = materialize(winners.drop("previous"))
+    winners = materialize(counted.drop("_previous"))
     counts = tally.figures()
-    changed = set(counts.pop("folders"))
-
-    if not table.exists():
-        table.append(winners.where(~is_delete))
-    elif changed:
-        replaced_keys = winners.select(*map(quoted, key))
-        kept = join_on_key(table.read_folders(changed), replaced_keys, key, "left_anti")
-        table.replace_folders(changed, kept.unionByName(winners.where(~is_delete)))
+    files, live = counts.pop("files"), winners.where(~is_delete)
+
+    if files:
+        beaten_keys = winners.select(*map(quoted, key))
+        kept = join_on_key(table.read_files(files), beaten_keys, key, "left_anti")
+        table.replace_files(files, kept.unionByName(live))
+    elif counts["written"] or not table.exists():
+        table.append(live)
     # Deletes are remembered last: until then a rerun still finds them new and carries them out.
     if counts["deleted"]:
         deletions.append(winners.where(is_delete).select(*identity))

@@ -46,14 +46,14 @@ def newer_than_stored(
 ) -> DataFrame:
     """Of rows with unique keys, those that beat every stored row of their key.
 
-    Adds the best of the beaten rows as the struct ``previous``, which is null for a new key.
+    Adds the best of the beaten rows as the struct ``_previous``, which is null for a new key.
     """
     rows, key_range = _with_key_range(rows, key[0])
     rivals = join_on_key(stored.where(key_range), rows.select(*map(quoted, key)), key, "left_semi")
     best = newest_per_key(rivals, key, version).select(
-        *map(quoted, key), struct_of(stored.columns).alias("previous")
+        *map(quoted, key), struct_of(stored.columns).alias("_previous")
     )
-    previous = F.col("previous")
+    previous = F.col("_previous")
     wins = previous.isNull()
     if version:
         beaten = F.struct(*(previous[name].alias(name) for name in version))

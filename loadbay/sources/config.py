@@ -12,7 +12,14 @@ from loadbay.operators.records import RecordLayout
 from loadbay.settings import Settings
 from loadbay.sources.base import Source
 from loadbay.sources.databases import CollectionSource, Ranges, RelationalSource
-from loadbay.sources.files import CsvFiles, ExportedFiles, JsonLines, JudgedRecords, SparkFiles
+from loadbay.sources.files import (
+    CsvByHeader,
+    CsvFiles,
+    ExportedFiles,
+    JsonLines,
+    JudgedRecords,
+    SparkFiles,
+)
 from loadbay.sources.queries import QuerySource
 
 DIALECTS = ("strict", "export", "spark")
@@ -40,6 +47,8 @@ def judged_source_from_settings(settings: Settings) -> JudgedRecords:
     record_type = _record_type(settings)
     if record_type == "parquet" or files["schema"] is None:
         raise settings.error("a quarantine needs CSV or JSON records and a schema")
+    if settings.flag("byHeader", False):
+        raise settings.error("a quarantine needs fields by position, not byHeader")
     return JudgedRecords(**files, layout=_layout(settings), record_type=record_type)
 
 
@@ -56,8 +65,12 @@ def _file_source(settings: Settings) -> Source:
     record_type, dialect = _record_type(settings), settings.choice("dialect", DIALECTS, "strict")
     if dialect == "strict" and record_type == "json" and files["schema"] is not None:
         return JsonLines(**files, layout=_layout(settings))
+    if settings.flag("byHeader", False):
+        if (dialect, record_type) != ("strict", "csv") or files["schema"] is None:
+            raise settings.error("byHeader needs strict CSV records and a schema")
+        return CsvByHeader(**files, header_names=settings.mapping("headerNames"))
     if record_type != files["file_type"]:
-        raise settings.error("recordType needs a schema and, for CSV, a quarantine")
+        raise settings.error("recordType needs a schema and, for CSV, byHeader or a quarantine")
     if dialect == "strict" and record_type == "csv":
         return CsvFiles(**files)
     return ExportedFiles(**files) if dialect == "export" else SparkFiles(**files)

@@ -12,7 +12,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from loadbay.connections.file_formats import CSV_SYNTAX, Reader, read_export
 from loadbay.errors import ConfigError
 from loadbay.frames import Tally, spread
-from loadbay.operators.csv_layouts import with_inferred_types, with_types
+from loadbay.operators.csv_layouts import read_by_header, with_inferred_types, with_types
 from loadbay.operators.lines import LINE_SCHEMA, number_lines, scan_lines
 from loadbay.operators.records import (
     RecordLayout,
@@ -82,8 +82,6 @@ class CsvFiles(FileSource):
 class LineSource(FileSource):
     """Records as lines: text files, or a Parquet table of lines that were landed unparsed."""
 
-    layout: RecordLayout
-
     @property
     def is_line_table(self) -> bool:
         return self.file_type == "parquet"
@@ -94,10 +92,26 @@ class LineSource(FileSource):
             return reader.schema(LINE_SCHEMA).parquet(self.path)
         return scan_lines(reader, self.path)
 
+    def _numbered(self, scanned: DataFrame) -> DataFrame:
+        return spread(scanned) if self.is_line_table else number_lines(scanned)
 
+
+@dataclass(frozen=True, kw_only=True)
+class CsvByHeader(LineSource):
+    """CSV files whose columns differ, each read by its own header into the declared schema."""
+
+    header_names: Mapping[str, str]
+
+    def decode(self, scanned: DataFrame, tally: Tally) -> DataFrame:
+        return read_by_header(self._numbered(scanned), self.schema, self.header_names)
+
+
+@dataclass(frozen=True, kw_only=True)
 class JsonLines(LineSource):
     """JSON lines under a declared schema. Lines that are no object are counted and left out."""
 
+    layout: RecordLayout
+
     def decode(self, scanned: DataFrame, tally: Tally) -> DataFrame:
         lines = spread(scanned) if self.is_line_table else scanned
         return read_json_objects(lines, self.layout, tally)
@@ -107,9 +121,9 @@ class JsonLines(LineSource):
 class JudgedRecords(LineSource):
     """CSV or JSON records together with the reason for which each is malformed, if any."""
 
+    layout: RecordLayout
     record_type: str
 
     def decode(self, scanned: DataFrame, tally: Tally) -> DataFrame:
-        lines = spread(scanned) if self.is_line_table else number_lines(scanned)
         judge = judge_csv_records if self.record_type == "csv" else judge_json_records
-        return judge(lines, self.layout)
+        return judge(self._numbered(scanned), self.layout)

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Collection, Iterator, Mapping
+from collections.abc import Collection, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from os import PathLike
 from typing import Any
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -80,6 +81,10 @@ class FolderTable:
         """The rows of some folders, without listing the files of the others."""
         return self._read(self._folders(labels))
 
+    def read_files(self, paths: Collection[str]) -> DataFrame:
+        """The rows of some files, named as in the column ``_metadata.file_path``."""
+        return self._read([self.root / self._name_within(path) for path in paths])
+
     def append(
         self, rows: DataFrame, load_id: str | None = None, notes: Mapping[str, Any] | None = None
     ) -> int:
@@ -88,26 +93,35 @@ class FolderTable:
 
     def replace(self, rows: DataFrame, load_id: str | None = None) -> int:
         """Make ``rows``, which may be computed from this table, its whole content."""
-        entries = self.root.entries()
-        if not all("=" in entry.name or entry.name.endswith(".parquet") for entry in entries):
+        names = [entry.name for entry in self.root.entries()]
+        if not all("=" in name or name.endswith(".parquet") for name in names):
             raise LoadError(f"{self.root} holds more than a Parquet table, and is not replaced")
-        return self._load(rows, entries, load_id)
+        return self._load(rows, names, load_id)
 
     def replace_folders(
         self, labels: Collection[str], rows: DataFrame, load_id: str | None = None
     ) -> int:
         """Make ``rows`` the content of the given folders, and touch no other file."""
-        return self._load(self._in_stored_layout(rows), self._folders(labels), load_id)
+        names = [folder.name for folder in self._folders(labels)]
+        return self._load(self._in_stored_layout(rows), names, load_id)
+
+    def replace_files(self, paths: Collection[str], rows: DataFrame) -> int:
+        """Take out some files, named as for ``read_files``, and add ``rows`` in their stead."""
+        return self._load(self._in_stored_layout(rows), list(map(self._name_within, paths)), None)
+
+    def _name_within(self, file_path: str) -> str:
+        depth = 2 if self.folder_by else 1
+        return unquote("/".join(file_path.split("/")[-depth:]))
 
     def _folders(self, labels: Collection[str]) -> list[Location]:
         return [entry for entry in self.root.entries() if label_of_folder(entry.name) in labels]
 
-    def _read(self, folders: list[Location]) -> DataFrame:
+    def _read(self, parts: list[Location]) -> DataFrame:
         schema = self.schema()
-        if not folders:
+        if not parts:
             return empty_frame(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", self.root.uri)
-        return reader.parquet(*map(str, folders)).select(*map(quoted, schema.names))
+        return reader.parquet(*map(str, parts)).select(*map(quoted, schema.names))
 
     @property
     def _description_file(self) -> Location:
@@ -133,7 +147,7 @@ class FolderTable:
     def _load(
         self,
         rows: DataFrame,
-        replaced: list[Location],
+        replaced: list[str],
         load_id: str | None,
         notes: Mapping[str, Any] | None = None,
     ) -> int:
@@ -146,7 +160,7 @@ class FolderTable:
 
         record = {
             "attempt": attempt,
-            "replaced": [entry.name for entry in replaced],
+            "replaced": replaced,
             "table": {"schema": rows.schema.jsonValue(), "notes": self.notes() | dict(notes or {})},
         }
         draft = staging / "_record.json"
@@ -162,9 +176,15 @@ class FolderTable:
         kept = self.root / "_replaced" / record["attempt"]
         if record["replaced"]:
             kept.make_folder()
-        still_in_place = set(record["replaced"]) - {entry.name for entry in kept.entries()}
-        _move_all([(self.root / name, kept / name) for name in still_in_place])
+        gone = {unquote(entry.name) for entry in kept.entries()}
+
+        def take_out(names: Iterable[str]) -> None:
+            _move_all([(self.root / n, kept / quote(n, safe="=")) for n in set(names) - gone])
+
+        take_out(record["replaced"])
         _move_all(list(_moves_into(self.root, self._loads / "staging" / record["attempt"])))
+        thinned = {name.partition("/")[0] for name in record["replaced"] if "/" in name}
+        take_out(folder for folder in thinned if not (self.root / folder).entries())
         self._description_file.write_text(json.dumps(record["table"]))
         pending.move_to((self._loads / "done").make_folder() / pending.name)
 

@@ -39,7 +39,7 @@ class RunningTotals:
     def update(self, batch: DataFrame, load_id: str) -> set[str]:
         """Take in a micro-batch, or finish doing so, and return the folders that it affects."""
         winners = self._record_versions(batch, load_id)
-        replaced = winners.where(F.col("previous").isNotNull()).select("previous.*")
+        replaced = winners.where(F.col("_previous").isNotNull()).select("_previous.*")
         taken_back = self.postings(replaced).withColumns({m: -column(m) for m in self.measures})
         changes = self.postings(winners).unionByName(taken_back)
         labels = F.collect_set(folder_label(column(self.totals.folder_by)))
@@ -59,7 +59,7 @@ class RunningTotals:
                 seen = self.versions.read().select(*map(quoted, batch.columns))
                 winners = newer_than_stored(winners, seen, self.key, self.version)
             else:
-                winners = winners.withColumn("previous", F.lit(None).cast(batch.schema))
+                winners = winners.withColumn("_previous", F.lit(None).cast(batch.schema))
             self.versions.append(winners.withColumn("load_id", F.lit(load_id)), load_id)
         return self.versions.read().where(F.col("load_id") == load_id)
 

@@ -85,5 +85,4 @@ def _folder_target(settings: Settings, mode: str) -> Target:
         key=settings.texts("key"),
         version=settings.texts("version"),
         deleted_when=settings.text("deletedWhen", None),
-        buckets=settings.whole("buckets", None, minimum=1),
     )

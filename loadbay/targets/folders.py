@@ -9,13 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadbay.frames import Schema
-from loadbay.functions.columns import quoted, resolve_name, resolve_names
+from loadbay.functions.columns import resolve_name, resolve_names
 from loadbay.operators import merging
 from loadbay.storage import FolderTable
 from loadbay.targets.base import Target
 
-BUCKET_COLUMN = "key_bucket"
-
 
 @dataclass(frozen=True, kw_only=True)
 class FolderTarget(Target):
@@ -73,29 +71,15 @@ class NewKeysTarget(FolderTarget):
 
 @dataclass(frozen=True, kw_only=True)
 class UpsertTarget(FolderTarget):
-    """Holds the newest version of each key.
-
-    Without a folder column of their own, rows are filed by a hash of the key into ``buckets``
-    folders, by default one per core. The number may change from load to load.
-    """
+    """Holds the newest version of each key."""
 
     takes_streams = True
 
     key: Sequence[str]
     version: Sequence[str]
     deleted_when: str | None = None
-    buckets: int | None = None
 
     def write(self, rows: DataFrame, load_id: str | None = None) -> dict[str, int]:
         key, version = resolve_names(rows, self.key), resolve_names(rows, self.version)
         deleted = F.expr(self.deleted_when) if self.deleted_when else None
-        if self.folder_by:
-            return merging.upsert(self._open(rows), rows, key, version, deleted)
-        buckets = self.buckets or rows.sparkSession.sparkContext.defaultParallelism
-        bucket = F.pmod(F.xxhash64(*map(quoted, key)), F.lit(buckets)).cast("int")
-        table = FolderTable.open(rows.sparkSession, self.path, BUCKET_COLUMN)
-        return merging.upsert(table, rows.withColumn(BUCKET_COLUMN, bucket), key, version, deleted)
-
-    def read(self, spark: SparkSession, schema: Schema | None = None) -> DataFrame:
-        rows = super().read(spark, schema)
-        return rows if self.folder_by else rows.drop(BUCKET_COLUMN)
+        return merging.upsert(self._open(rows), rows, key, version, deleted)

@@ -163,6 +163,14 @@ def test_csv_types_are_inferred_from_all_records(box, tmp_path):
     assert bag(copied) == bag(expected)
 
 
+def test_files_with_different_headers_load_as_one_table(box, tmp_path):
+    (tmp_path / "old.csv").write_text("id,name\n1,a\n")
+    (tmp_path / "new.csv").write_text("extra,NAME,id\nx,b,2\n")
+    schema = "id int, name string"
+    source = box.files("", "csv", filePath=str(tmp_path), schema=schema, byHeader=True)
+    assert bag(box.copy(source, box.files("out")).drop("file_name")) == bag([(1, "a"), (2, "b")])
+
+
 def test_sparks_own_reading_is_available(box, tmp_path):
     settings = {"dialect": "spark", "options": {"sep": ";"}}
     copied = box.copy(text_file(box, tmp_path, "a;b\n1e3;x\n", "csv", **settings), box.files("out"))

@@ -24,17 +24,17 @@ def merge(table, rows):
     return upsert(table, rows, ["id"], ["version"], F.col("op") == "delete")
 
 
-def test_an_upsert_rewrites_only_the_folders_that_change(spark, frame, tmp_path):
+def test_an_upsert_rewrites_only_the_files_that_change(spark, frame, tmp_path):
     table = FolderTable.open(spark, tmp_path, "month")
-    first = [(1, 0, "01", "put"), (2, 5, "02", "put"), (3, 0, None, "put"), (4, 0, "a/b", "put")]
-    merge(table, frame(first, VERSIONS))
+    first = [(1, 0, "01", "put"), (2, 5, "02", "put"), (3, 0, None, "put")]
+    merge(table, frame([*first, (4, 0, "a/b %20+{*}", "put")], VERSIONS))
     untouched = files_of(tmp_path, "month=02")
 
-    second = [(1, 1, "03", "put"), (2, 4, "02", "put"), (3, 1, "03", "put"), (4, 1, None, "delete")]
+    second = [(1, 1, "03", "put"), (2, 4, "02", "put"), (3, 1, "02", "put"), (4, 1, None, "delete")]
     assert merge(table, frame(second, VERSIONS)) == {"written": 2, "deleted": 1}
     assert bag(table.read()) == bag([second[0], first[1], second[2]])
     assert sorted(folder.name for folder in tmp_path.glob("month=*")) == ["month=02", "month=03"]
-    assert files_of(tmp_path, "month=02") == untouched
+    assert files_of(tmp_path, "month=02") > untouched
     assert spark.read.parquet(str(tmp_path)).count() == 3
 
 
