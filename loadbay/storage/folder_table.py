@@ -33,8 +33,8 @@ class FolderTable:
     Spark writes the new rows to a hidden staging folder. A small file then records which entries
     they replace, and only after that are they moved into place. A load that stops before the
     record has changed nothing; one that stops after it is completed by the next ``open``.
-    Replaced files are kept under ``_replaced``. Any Parquet reader can read the folder between
-    two loads.
+    Replaced files are kept under ``_replaced``. Between two loads, the folder can be read by any
+    tool that skips names starting with an underscore, as Spark does.
     """
 
     def __init__(

@@ -5,13 +5,13 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from loadbay.connections.file_formats import export_options, prepare_export, read_export
 from loadbay.errors import ConfigError, LoadError
 from loadbay.frames import Schema, Tally, as_struct, spread
-from loadbay.functions.columns import resolve_names
+from loadbay.functions.columns import resolve_names, struct_of
 from loadbay.storage import Location
 from loadbay.storage.layout import gather_folders
 from loadbay.targets.base import Target
@@ -43,10 +43,7 @@ class FileTarget(Target):
         if self.nested_as_json:
             rows = prepare_export(rows, self.file_type)
         tally = Tally()
-        counted = tally.watch(self._distribute(rows, folders), written=F.count("*"))
-        options = export_options(self.file_type, len(rows.columns) - len(folders))
-        options.update(self.options)
-        writer = counted.write.format(self.file_type).options(**options).partitionBy(*folders)
+        writer = self._writer(rows, folders, tally)
         if load_id:
             # A failed write leaves its folder behind. The claim lets the same load try again.
             (Location(rows.sparkSession, self.path) / _claim(load_id)).write_text("")
@@ -65,18 +62,40 @@ class FileTarget(Target):
             spark.read, self.path, self.file_type, struct, self.options, len(self.partition_by)
         )
 
-    def _distribute(self, rows: DataFrame, folders: Sequence[str]) -> DataFrame:
+    def _writer(self, rows: DataFrame, folders: Sequence[str], tally: Tally) -> DataFrameWriter:
+        options = export_options(self.file_type, len(rows.columns) - len(folders))
+        is_plain_csv = self.file_type == "csv" and self.nested_as_json and not self.options
+        if self.single_file and is_plain_csv:
+            return _one_csv_text(rows, options, tally).write.format("text")
         if self.single_file:
             # A shuffle, unlike coalesce, leaves all work before the single writer parallel.
-            return rows.repartition(1)
-        if folders:
-            return gather_folders(rows, folders)
-        return spread(rows) if self.file_type in ("csv", "json") else rows
+            rows = rows.repartition(1)
+        elif folders:
+            rows = gather_folders(rows, folders)
+        elif self.file_type in ("csv", "json"):
+            rows = spread(rows)
+        writer = tally.watch(rows, written=F.count("*")).write.format(self.file_type)
+        return writer.options(**{**options, **self.options}).partitionBy(*folders)
 
     @staticmethod
     def _is_claimed(folder: Location, load_id: str | None) -> bool:
         return load_id is not None and (folder / _claim(load_id)).exists()
 
 
+def _one_csv_text(rows: DataFrame, options: dict[str, str], tally: Tally) -> DataFrame:
+    """Header and records in one partition. All tasks format them; the last only copies text."""
+    header = F.to_csv(F.struct(*map(F.lit, rows.columns)), options)
+    record = F.col("record")
+    records = spread(rows).select(F.to_csv(struct_of(rows.columns), options).alias("record"))
+    # The added null carries the header if there are no records.
+    gathered = records.union(rows.sparkSession.range(1).select(F.lit(None))).repartition(1)
+    return (
+        tally.watch(gathered, written=F.count(record))
+        .withColumn("header", F.when(F.monotonically_increasing_id() == 0, header))
+        .dropna(how="all")
+        .select(F.concat_ws("\n", "header", record))
+    )
+
+
 def _claim(load_id: str) -> str:
     return f"_load-{load_id}"

@@ -48,10 +48,11 @@ def text_file(box, tmp_path, text, file_type, **settings):
     return box.files("", file_type, filePath=str(path), **settings)
 
 
+@pytest.mark.parametrize("single_file", [True, False])
 @pytest.mark.parametrize("file_type", ["csv", "json", "parquet"])
-def test_awkward_values_survive_an_export(box, given, file_type):
-    rows = awkward_rows()
-    assert bag(box.copy(given(rows, AWKWARD_SCHEMA), box.files("out", file_type))) == bag(rows)
+def test_awkward_values_survive_an_export(box, given, file_type, single_file):
+    rows, target = awkward_rows(), box.files("out", file_type, singleFile=single_file)
+    assert bag(box.copy(given(rows, AWKWARD_SCHEMA), target)) == bag(rows)
 
 
 @pytest.mark.parametrize("file_type", ["csv", "json", "orc"])
