@@ -184,9 +184,10 @@ class Transaction:
     def __init__(self, connection) -> None:
         self._connection = connection
 
-    def execute(self, sql: str, *values: str) -> None:
+    def execute(self, sql: str, *values: str) -> int:
+        """Run a statement, and return the number of rows that it changed."""
         with self._statement(sql, values) as statement:
-            statement.executeUpdate()
+            return statement.executeLargeUpdate()
 
     def first_row(self, sql: str, *values: str) -> list[str | None] | None:
         with self._statement(sql, values) as statement:

@@ -92,6 +92,12 @@ def json_lines_to_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     return box.copy(source, box.files("prices", runLog=box.run_log))
 
 
+def json_arrays_to_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load receipts from files that each hold one JSON array on many lines, as APIs dump them."""
+    box = Sandbox(spark, data_dir)
+    return box.copy(box.unpack_json_arrays("receipt_docs"), box.files("receipts"))
+
+
 def compact_to_single_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact monthly files of prices into one, and show the number of data files on each row."""
     box = Sandbox(spark, data_dir)

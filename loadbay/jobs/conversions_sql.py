@@ -28,6 +28,8 @@ SELECT {json_value("event_id", "VARCHAR")} AS event_id,
 FROM {FEED_RECORDS} WHERE doc IS NOT NULL
 """
 
+JSON_ARRAYS_TO_PARQUET = "SELECT * FROM receipt_docs"
+
 COMPACT_TO_SINGLE_FILE = "SELECT *, 1 AS data_files FROM price_history"
 
 PARTITIONED_FOLDER_WRITE = """

@@ -15,7 +15,7 @@ def _is_unfit(place: int, sql_type: str) -> str:
 
 
 QUARANTINE_MALFORMED_CSV = f"""
-WITH judged AS (
+WITH screened AS (
     SELECT *,
            CASE WHEN len(f) <> 11 THEN NULL
                 WHEN {_is_unfit(1, "BIGINT")} THEN 'case_no'
@@ -30,7 +30,7 @@ WITH judged AS (
                 WHEN bad_field IS NOT NULL THEN 'bad_value' END AS reason
     FROM {csv_records("crash_lines")}
 )
-SELECT file_name, line_no, reason, bad_field, raw_line FROM judged WHERE reason IS NOT NULL
+SELECT file_name, line_no, reason, bad_field, raw_line FROM screened WHERE reason IS NOT NULL
 """
 
 QUARANTINE_MALFORMED_JSON = f"""

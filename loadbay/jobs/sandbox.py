@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from loadbay.connections import FILE_SYSTEM, MONGODB
 from loadbay.frames import SMALL_INPUT_BYTES, Schema, Tally, estimated_bytes, spread
+from loadbay.functions.nested import MICROSECOND_FORMATS
 from loadbay.jobs.stand_ins import Databases, Endpoint, databases_for, login
 from loadbay.jobs.tables import read_table, table_path
 from loadbay.plans.report import Report
@@ -26,6 +27,7 @@ from loadbay.targets import Target, target_from_settings
 OUTPUT_FOLDER_SETTING = "spark.loadbay.outputFolder"
 
 DELIVERIES = 3
+ROWS_PER_ARRAY = 10_000
 
 # The low bits of Spark's rising row ids count the rows of one task.
 _ROW_IN_TASK = 2**33 - 1
@@ -130,6 +132,16 @@ class Sandbox:
         spread(self.table(table).select("raw_line")).write.text(self.path(table))
         return self.files(table, "json", options=_LINE_END, **settings)
 
+    def unpack_json_arrays(self, table: str) -> Endpoint:
+        """A table as files that each hold one indented JSON array, described with its types."""
+        rows = self.table(table)
+        file_no = F.floor(F.col("_metadata.row_index") / ROWS_PER_ARRAY)
+        array = F.to_json(F.collect_list(F.struct("*")), {**MICROSECOND_FORMATS, "pretty": "true"})
+        texts = rows.groupBy("_metadata.file_path", file_no).agg(array.alias("text")).select("text")
+        texts.write.option("maxRecordsPerFile", 1).text(self.path(table))
+        settings = {"dialect": "export", "options": {"multiLine": True}}
+        return self.files(table, "json", schema=rows.schema.toDDL(), **settings)
+
     def unpack_csv(self, table: str, header: str, **settings: Any) -> Endpoint:
         """A table of lines as CSV files of even size, each of which starts with the header."""
         records = self.table(table).where(F.col("line_no") > 1).select("raw_line")

@@ -68,7 +68,7 @@ def reconcile(source: DataFrame, target: DataFrame) -> Reconciliation:
 
 
 def compare_fingerprints(source: DataFrame, target: DataFrame, **groups: Column) -> DataFrame:
-    """Per group, the rows on both sides and whether they are the same, judged by summed hashes.
+    """Per group, the rows on both sides and whether they are the same, going by summed hashes.
 
     No row is shuffled, so this can follow every copy, and ``reconcile`` need only look into the
     groups that differ.
@@ -104,7 +104,7 @@ def child_count_mismatches(
     """Keys whose newest parent row declares another number of children than there are.
 
     Gives the key, ``declared``, ``found`` (different child ids) and ``finding``: ``no_parent``,
-    ``too_few`` or ``too_many``. A parent that declares no number is not judged.
+    ``too_few`` or ``too_many``. A parent that declares no number is passed over.
     """
     claims = parents.groupBy(column(key)).agg(
         F.max_by(column(declared), struct_of(version)).alias("declared"),

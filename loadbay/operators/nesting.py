@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
-from loadbay.functions.columns import column, quoted, struct_of
+from loadbay.functions.columns import column, join_on_key, quoted, struct_of
 from loadbay.operators.sequences import with_place
+from loadbay.storage import materialize
 
 # Keeps a document of small elements well under MongoDB's limit of 16 MB.
 MAX_LIST_LENGTH = 100_000
@@ -50,11 +51,17 @@ def nest_rows(
     A longer list than ``max_length`` continues in further documents with rising ``page_no``, so
     no row is lost and neither a task nor a document has to hold a list of unbounded size.
     """
+    key_columns = [quoted(name) for name in key]
+    sizes = rows.groupBy(*key_columns).agg(F.count("*").alias("_rows"))
+    too_long = materialize(sizes.where(F.col("_rows") > max_length))
+    paged = rows.withColumn("page_no", F.lit(1))
+    if not too_long.isEmpty():
+        placed = with_place(join_on_key(rows, too_long, key, "left_semi"), key, order, "page_no")
+        continued = placed.withColumn("page_no", F.ceil(F.col("page_no") / max_length).cast("int"))
+        paged = join_on_key(paged, too_long, key, "left_anti").unionByName(continued)
     rest = [name for name in rows.columns if name not in (*key, *order)]
-    page_no = F.ceil(F.col("_place") / max_length).cast("int").alias("page_no")
     ordered_list = F.sort_array(F.collect_list(struct_of([*order, *rest])))
-    placed = with_place(rows, key, order, "_place")
-    return placed.groupBy(*map(quoted, key), page_no).agg(ordered_list.alias(list_name))
+    return paged.groupBy(*key_columns, "page_no").agg(ordered_list.alias(list_name))
 
 
 def _leaves(value: Column, data_type: DataType, path: list[str]) -> list[Column]:

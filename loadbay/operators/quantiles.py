@@ -48,7 +48,7 @@ def outliers(
 ) -> DataFrame:
     """The rows that lie more than ``spreads`` interquartile ranges outside their key's quartiles.
 
-    Adds ``lower_quartile`` and ``upper_quartile``. Keys with few values are not judged.
+    Adds ``lower_quartile`` and ``upper_quartile``. Keys with few values are passed over.
     """
     quartiles = values_at_places(
         rows,

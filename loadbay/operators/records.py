@@ -50,7 +50,7 @@ class RecordLayout:
         return self.json_paths[name].split(".") if name in self.json_paths else [name]
 
 
-def judge_csv_records(lines: DataFrame, layout: RecordLayout) -> DataFrame:
+def screen_csv_records(lines: DataFrame, layout: RecordLayout) -> DataFrame:
     """Each CSV record as typed values by position, and the reason if it is malformed."""
     split = computed_once(csv_record_lines(lines), "_fields", csv_fields(F.col("raw_line")))
     texts = {
@@ -61,24 +61,24 @@ def judge_csv_records(lines: DataFrame, layout: RecordLayout) -> DataFrame:
     surplus = F.size("_fields") - len(layout.schema)
     broken = first_label([(surplus < 0, TOO_FEW_FIELDS), (surplus > 0, TOO_MANY_FIELDS)])
     given = {name: text.isNotNull() for name, text in texts.items()}
-    return _judge(split, layout, values, given, broken)
+    return _screen(split, layout, values, given, broken)
 
 
-def judge_json_records(lines: DataFrame, layout: RecordLayout) -> DataFrame:
+def screen_json_records(lines: DataFrame, layout: RecordLayout) -> DataFrame:
     """Each JSON line as typed values by key, and the reason if it is malformed."""
     parsed = with_json_object(filled_lines(lines), "_document", F.col("raw_line"))
     broken = F.when(F.col("_document").isNull(), NOT_OBJECT)
     given = {name: is_given(_member_column(layout, name)) for name in layout.schema.names}
-    return _judge(_with_members(parsed, layout), layout, _json_values(layout), given, broken)
+    return _screen(_with_members(parsed, layout), layout, _json_values(layout), given, broken)
 
 
-def well_formed(judged: DataFrame) -> DataFrame:
-    return judged.where(F.col("reason").isNull()).select("record.*")
+def well_formed(screened: DataFrame) -> DataFrame:
+    return screened.where(F.col("reason").isNull()).select("record.*")
 
 
-def malformed(judged: DataFrame) -> DataFrame:
+def malformed(screened: DataFrame) -> DataFrame:
     """The malformed records with their raw text, in ``QUARANTINE_SCHEMA``."""
-    return judged.where(F.col("reason").isNotNull()).drop("record")
+    return screened.where(F.col("reason").isNotNull()).drop("record")
 
 
 def reason_counts() -> dict[str, Column]:
@@ -122,7 +122,7 @@ def _origin(layout: RecordLayout) -> list[Column]:
     return [F.col("file_name").alias(layout.file_name_column)] if layout.file_name_column else []
 
 
-def _judge(
+def _screen(
     lines: DataFrame,
     layout: RecordLayout,
     values: Sequence[Column],

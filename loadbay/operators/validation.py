@@ -43,7 +43,7 @@ class ParentCheck:
     parent_ids: DataFrame
 
 
-def judge_rows(
+def screen_rows(
     rows: DataFrame,
     checks: Sequence[Check | ParentCheck],
     key: Sequence[str] = (),
@@ -58,13 +58,13 @@ def judge_rows(
     """
     if set(_VERDICT_COLUMNS) & {name.lower() for name in rows.columns}:
         raise ConfigError(f"validated rows must not have a column {' or '.join(_VERDICT_COLUMNS)}")
-    judged = _with_standing(rows, key, version) if key else materialize(rows)
+    screened = _with_standing(rows, key, version) if key else materialize(rows)
     conditions = []
     for place, check in enumerate(checks):
         if isinstance(check, ParentCheck):
             found = f"_parent_{place}"
             ids = materialize(check.parent_ids.toDF(found).distinct())
-            judged = judged.join(ids, column(check.column) == F.col(found), "left")
+            screened = screened.join(ids, column(check.column) == F.col(found), "left")
             conditions.append(Check(check.name, F.col(found).isNotNull(), ORPHAN))
         else:
             conditions.append(check)
@@ -72,19 +72,19 @@ def judge_rows(
     by_outcome = sorted(conditions, key=lambda check: _RULE_OUTCOMES.index(check.outcome))
     outcome = first_label(((~c.passes, c.outcome) for c in by_outcome), otherwise=LOADED)
     broken = F.array(*(F.when(~c.passes, c.name) for c in conditions)).cast("array<string>")
-    return judged.select(
+    return screened.select(
         *map(quoted, rows.columns),
         (F.coalesce("_standing", outcome) if key else outcome).alias("outcome"),
         F.sort_array(F.array_compact(broken)).alias("broken_rules"),
     )
 
 
-def accepted(judged: DataFrame) -> DataFrame:
-    return judged.where(F.col("outcome") == LOADED).drop(*_VERDICT_COLUMNS)
+def accepted(screened: DataFrame) -> DataFrame:
+    return screened.where(F.col("outcome") == LOADED).drop(*_VERDICT_COLUMNS)
 
 
-def rejected(judged: DataFrame) -> DataFrame:
-    return judged.where(F.col("outcome") != LOADED)
+def rejected(screened: DataFrame) -> DataFrame:
+    return screened.where(F.col("outcome") != LOADED)
 
 
 def outcome_counts() -> dict[str, Column]:

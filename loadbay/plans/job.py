@@ -18,14 +18,14 @@ from loadbay.plans.steps import Step
 from loadbay.plans.validation import Validation
 from loadbay.settings import Settings
 from loadbay.sources import Source
-from loadbay.sources.config import judged_source_from_settings, source_from_settings
+from loadbay.sources.config import screened_source_from_settings, source_from_settings
 from loadbay.storage import Location
 from loadbay.targets import Target, target_from_settings
 
 
 @dataclass(frozen=True)
 class Job:
-    """With ``malformed_to``, the source gives judged records and the malformed ones go there."""
+    """With ``malformed_to``, the source gives screened records and the malformed ones go there."""
 
     name: str
     source: Source
@@ -62,7 +62,7 @@ class Job:
 
         build_source, malformed_to, validation = source_from_settings, None, None
         if "quarantine" in source:
-            build_source = judged_source_from_settings
+            build_source = screened_source_from_settings
             malformed_to = target_from_settings(source.section("quarantine"))
         if "validation" in target:
             validation = Validation.from_settings(target.section("validation"))

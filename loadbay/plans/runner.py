@@ -51,15 +51,15 @@ def load(job: Job, scanned: DataFrame, load_id: str | None = None) -> Report:
     set_aside = []
     rows = job.source.decode(scanned, unfit)
     if job.malformed_to:
-        judged = materialize(rows)
-        set_aside.append((job.malformed_to, records.malformed(judged), records.reason_counts()))
-        rows = records.well_formed(judged)
+        screened = materialize(rows)
+        set_aside.append((job.malformed_to, records.malformed(screened), records.reason_counts()))
+        rows = records.well_formed(screened)
     for step in job.steps:
         rows = step.apply(rows)
     if job.validation:
-        judged, counts = job.validation.judge(rows), validation.outcome_counts()
-        set_aside.append((job.validation.quarantine, validation.rejected(judged), counts))
-        rows = validation.accepted(judged)
+        screened, counts = job.validation.screen(rows), validation.outcome_counts()
+        set_aside.append((job.validation.quarantine, validation.rejected(screened), counts))
+        rows = validation.accepted(screened)
 
     for quarantine, rejects, counts in set_aside:
         if not _has_load(scanned.sparkSession, quarantine, load_id):

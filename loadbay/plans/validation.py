@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from loadbay.functions.columns import column, resolve_name, resolve_names
 from loadbay.operators import rules
 from loadbay.operators.shaping import keep_columns
-from loadbay.operators.validation import INACCURATE, INCOMPLETE, Check, ParentCheck, judge_rows
+from loadbay.operators.validation import INACCURATE, INCOMPLETE, Check, ParentCheck, screen_rows
 from loadbay.settings import Settings
 from loadbay.sources.config import read_type, source_from_settings
 from loadbay.targets import Target, target_from_settings
@@ -41,10 +41,10 @@ class Validation:
             version=settings.texts("version", ()),
         )
 
-    def judge(self, rows: DataFrame) -> DataFrame:
+    def screen(self, rows: DataFrame) -> DataFrame:
         checks = [rule(rows) for rule in self.rules]
         key, version = resolve_names(rows, self.key), resolve_names(rows, self.version)
-        return judge_rows(rows, checks, key, version)
+        return screen_rows(rows, checks, key, version)
 
 
 def _rule(settings: Settings) -> Rule:

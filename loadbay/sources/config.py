@@ -17,7 +17,7 @@ from loadbay.sources.files import (
     CsvFiles,
     ExportedFiles,
     JsonLines,
-    JudgedRecords,
+    ScreenedRecords,
     SparkFiles,
 )
 from loadbay.sources.queries import QuerySource
@@ -39,7 +39,7 @@ def source_from_settings(settings: Settings) -> Source:
     return RelationalSource(database, relation, Ranges.from_settings(settings))
 
 
-def judged_source_from_settings(settings: Settings) -> JudgedRecords:
+def screened_source_from_settings(settings: Settings) -> ScreenedRecords:
     """A source whose malformed records are to be set aside."""
     settings.choice("connectionType", [FILE_SYSTEM])
     settings.choice("dialect", ["strict"], "strict")
@@ -49,7 +49,7 @@ def judged_source_from_settings(settings: Settings) -> JudgedRecords:
         raise settings.error("a quarantine needs CSV or JSON records and a schema")
     if settings.flag("byHeader", False):
         raise settings.error("a quarantine needs fields by position, not byHeader")
-    return JudgedRecords(**files, layout=_layout(settings), record_type=record_type)
+    return ScreenedRecords(**files, layout=_layout(settings), record_type=record_type)
 
 
 def read_type(settings: Settings, key: str) -> DataType:

@@ -16,8 +16,8 @@ from loadbay.operators.csv_layouts import read_by_header, with_inferred_types, w
 from loadbay.operators.lines import LINE_SCHEMA, number_lines, scan_lines
 from loadbay.operators.records import (
     RecordLayout,
-    judge_csv_records,
-    judge_json_records,
+    screen_csv_records,
+    screen_json_records,
     read_json_objects,
 )
 from loadbay.sources.base import Source
@@ -118,12 +118,12 @@ class JsonLines(LineSource):
 
 
 @dataclass(frozen=True, kw_only=True)
-class JudgedRecords(LineSource):
+class ScreenedRecords(LineSource):
     """CSV or JSON records together with the reason for which each is malformed, if any."""
 
     layout: RecordLayout
     record_type: str
 
     def decode(self, scanned: DataFrame, tally: Tally) -> DataFrame:
-        judge = judge_csv_records if self.record_type == "csv" else judge_json_records
-        return judge(self._numbered(scanned), self.layout)
+        screen = screen_csv_records if self.record_type == "csv" else screen_json_records
+        return screen(self._numbered(scanned), self.layout)

@@ -16,7 +16,7 @@ from loadbay.connections.database import Database, Transaction, jvm_runs_in_utc
 from loadbay.connections.mongodb import Collection
 from loadbay.errors import LoadError
 from loadbay.frames import Schema, Tally, empty_frame
-from loadbay.functions.columns import column
+from loadbay.functions.columns import column, resolve_names
 from loadbay.functions.nested import NESTED_TYPES, to_text_form
 from loadbay.sources.databases import Ranges, RelationalSource
 from loadbay.storage import materialize
@@ -75,11 +75,13 @@ class TableTarget(Target):
         if not self.staged:
             return {"written": self._send(rows, self.table)}
         exists = database.has_table(spark, self.table)
+        appends = exists and not self.replace
+        names = self._stored_names(rows) if appends else rows.columns
         with self._staged(rows) as (staging, written), database.transaction(spark) as transaction:
-            if exists and not self.replace:
-                self._copy_in(transaction, staging, rows.columns)
-            else:
+            if not appends:
                 self._swap_in(transaction, staging, exists)
+            elif self._copy_in(transaction, staging, names) != written:
+                raise LoadError("a task that Spark had given up wrote its rows late")
             if load_id:
                 entry = f"INSERT INTO {database.table(LEDGER_TABLE)} (load_id) VALUES (?)"
                 transaction.execute(entry, self._ledger_entry(load_id))
@@ -100,6 +102,11 @@ class TableTarget(Target):
         unfit = [f for f in rows.schema if self.nested_as_json and not fits(f.dataType)]
         return rows.withColumns({f.name: to_text_form(column(f.name), f.dataType) for f in unfit})
 
+    def _stored_names(self, rows: DataFrame) -> list[str]:
+        """The table's own spelling of the rows' columns, which match in any case."""
+        stored = RelationalSource(self.database, self.database.table(self.table))
+        return resolve_names(stored.read(rows.sparkSession), rows.columns)
+
     def _prepare(self, spark: SparkSession, schema: StructType, load_id: str | None) -> None:
         database = self.database
         if self.create_schema and database.schema:
@@ -144,20 +151,18 @@ class TableTarget(Target):
                         transaction.execute(f"DROP TABLE {database.table(staging)}")
         raise LoadError(f"retried tasks doubled rows in {STAGING_ATTEMPTS} attempts in a row")
 
-    def _send(self, rows: DataFrame, staging: str) -> int:
+    def _send(self, rows: DataFrame, table: str) -> int:
         tally = Tally()
         counted = tally.watch(rows.coalesce(self.connections), sent=F.count("*"))
         database = self.database
-        counted.write.jdbc(database.url, database.table(staging), "append", database.properties())
+        counted.write.jdbc(database.url, database.table(table), "append", database.properties())
         return tally["sent"]
 
-    def _copy_in(self, transaction: Transaction, staging: str, names: list[str]) -> None:
+    def _copy_in(self, transaction: Transaction, staging: str, names: list[str]) -> int:
         database = self.database
-        columns = ", ".join(map(database.quoted, names))
-        transaction.execute(
-            f"INSERT INTO {database.table(self.table)} ({columns}) "
-            f"SELECT {columns} FROM {database.table(staging)}"
-        )
+        table, columns = database.table(self.table), ", ".join(map(database.quoted, names))
+        staged_rows = f"SELECT * FROM {database.table(staging)}"
+        return transaction.execute(f"INSERT INTO {table} ({columns}) {staged_rows}")
 
     def _swap_in(self, transaction: Transaction, staging: str, exists: bool) -> None:
         database = self.database

@@ -47,6 +47,14 @@ def test_an_append_can_do_without_staging(box, databases, given, monkeypatch):
     assert bag(box.copy(given(ROWS, SCHEMA), target, times=2)) == bag(ROWS * 2)
 
 
+def test_rows_fit_a_hand_made_table_by_name(spark, box, databases, frame):
+    target = box.target(databases.table("mysql", "people"))
+    with target.database.transaction(spark) as transaction:
+        transaction.execute("CREATE TABLE people (id BIGINT, age INT DEFAULT 7, name VARCHAR(9))")
+    target.write(frame([("a", 1), (None, 2)], "Name string, id int"))
+    assert bag(target.read(spark)) == bag([(1, 7, "a"), (2, 7, None)])
+
+
 def test_replacing_does_not_depend_on_the_earlier_columns(box, databases, given):
     target = databases.table("AwsPostgreSQL", "t")
     box.run(given([(True,)], "flag boolean", "earlier"), target)

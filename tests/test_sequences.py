@@ -78,9 +78,9 @@ def test_medians(frame, as_if_large):
 
 def test_a_value_exactly_on_the_fence_is_no_outlier(frame, as_if_large):
     values = [10] * 10 + [20] * 10 + [-21, -20, 50, 51]
-    rows = [("judged", 0, value) for value in values] + [("few", 0, v) for v in values[5:]]
+    rows = [("many", 0, value) for value in values] + [("few", 0, v) for v in values[5:]]
     found = outliers(frame(rows, SCHEMA), ["key"], "value", spreads=3, min_values=20)
-    assert bag(found) == bag([("judged", 0, -21, 10, 20), ("judged", 0, 51, 10, 20)])
+    assert bag(found) == bag([("many", 0, -21, 10, 20), ("many", 0, 51, 10, 20)])
 
 
 def test_a_long_list_continues_in_further_documents(frame, as_if_large):
