@@ -89,7 +89,8 @@ def price_elasticities(sales: DataFrame) -> DataFrame:
 def fit_demand(sales: DataFrame) -> DataFrame:
     """A model of log units per series: its own ``level``, and its product's ``effects``.
 
-    The effects are those of log price, promotion and season, by least squares within stores.
+    The effects are those of log price, promotion and season, by least squares within stores. A
+    fit in which a higher price sells more is put down to noise, and price then has no effect.
     """
     inputs = _demand_inputs(F.col("price"))
     size = len(inputs)
@@ -109,7 +110,9 @@ def fit_demand(sales: DataFrame) -> DataFrame:
     equations = per_series.groupBy("sku").agg(
         *((F.sum(_cell(r, c)) + (RIDGE if r == c else 0)).alias(_cell(r, c)) for r, c in cells)
     )
-    effects = materialize(_solve_symmetric(equations, size).select("sku", "effects"))
+    price_effect = F.least(F.col("effects")[0], F.lit(0.0))
+    plausible = F.array_prepend(F.slice("effects", 2, size - 1), price_effect).alias("effects")
+    effects = materialize(_solve_symmetric(equations, size).select("sku", plausible))
     level = F.col(names[size]) - _effect_of([F.col(name) for name in names[:size]])
     return per_series.join(effects, "sku").select(*SERIES, level.alias("level"), "effects")
 

@@ -48,6 +48,13 @@ def test_demand_is_learned_from_earlier_years_only(frame):
         assert change == pytest.approx(1.05 ** ELASTICITIES[row.sku], rel=0.001)
 
 
+def test_a_higher_price_is_never_predicted_to_sell_more(frame):
+    days = [date(year, 1, day) for year in (2021, 2022) for day in (1, 2)]
+    sales = frame([("a", "tea", day, Decimal(day.day), day.day * 9, None) for day in days], HISTORY)
+    predictions = pricing.demand_under_price_change(sales, 1.05).collect()
+    assert [row.changed_units / row.predicted_units for row in predictions] == [1, 1]
+
+
 def test_the_backtest_does_not_see_the_last_year(frame):
     prices = [
         ("a", "tea", 2020, "1.00", None),
