@@ -17,8 +17,10 @@ Schema = StructType | str
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+# Sizes are those of compressed files.
 SMALL_INPUT_BYTES = 256 * 1024 * 1024
 BYTES_WORTH_A_TASK = 96 * 1024
+BYTES_THAT_FILL_A_TASK = 16 * 1024 * 1024
 JOBS_AT_ONCE = 8
 
 
@@ -53,8 +55,9 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 def task_count(rows: DataFrame) -> int:
     """The session's number of shuffle partitions, or fewer if the rows are known to be small."""
+    size = estimated_bytes(rows)
     most = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return max(1, min(most, estimated_bytes(rows) // BYTES_WORTH_A_TASK))
+    return min(most, max(_cores_worth_using(rows, size), size // BYTES_THAT_FILL_A_TASK))
 
 
 def spread(rows: DataFrame) -> DataFrame:
@@ -64,10 +67,15 @@ def spread(rows: DataFrame) -> DataFrame:
     inputs of unknown size, are split by their reader and are returned without a shuffle.
     """
     size = estimated_bytes(rows)
-    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size // BYTES_WORTH_A_TASK)
+    tasks = _cores_worth_using(rows, size)
     return rows.repartition(tasks) if tasks > 1 and size < SMALL_INPUT_BYTES else rows
 
 
+def _cores_worth_using(rows: DataFrame, size: int) -> int:
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return max(1, min(cores, size // BYTES_WORTH_A_TASK))
+
+
 def as_lookup(summary: DataFrame) -> DataFrame:
     """Prepare an aggregate to be joined, on its own grouping key, to rows that may be skewed.
 

@@ -37,8 +37,8 @@ def newest_per_key(
 
 def without_stored_keys(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key does not occur among the stored ones."""
-    rows, key_range = _with_key_range(rows, key[0])
-    return join_on_key(rows, stored.where(key_range).select(*map(quoted, key)), key, "left_anti")
+    rows, rivals = _with_rivals(rows, stored.select(*map(quoted, key)), key)
+    return join_on_key(rows, rivals, key, "left_anti")
 
 
 def newer_than_stored(
@@ -48,8 +48,7 @@ def newer_than_stored(
 
     Adds the best of the beaten rows as the struct ``_previous``, which is null for a new key.
     """
-    rows, key_range = _with_key_range(rows, key[0])
-    rivals = join_on_key(stored.where(key_range), rows.select(*map(quoted, key)), key, "left_semi")
+    rows, rivals = _with_rivals(rows, stored, key)
     best = newest_per_key(rivals, key, version).select(
         *map(quoted, key), struct_of(stored.columns).alias("_previous")
     )
@@ -61,16 +60,22 @@ def newer_than_stored(
     return join_on_key(rows, best, key, "left").where(wins)
 
 
-def _with_key_range(rows: DataFrame, name: str) -> tuple[DataFrame, Column]:
-    """Fix the rows, and give a condition that lets a scan skip the files outside their range."""
-    value, data_type = column(name), rows.schema[name].dataType
-    if not isinstance(data_type, _PRINTABLE_TYPES):
-        return materialize(rows), F.lit(True)
+def _with_rivals(
+    rows: DataFrame, stored: DataFrame, key: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The rows, read once and fixed, and the stored rows that share a key with one of them.
+
+    The scan skips stored files outside the rows' range of the first key column. If the rows are
+    few enough to be broadcast, what it does read is not shuffled.
+    """
+    lead, lead_type = column(key[0]), rows.schema[key[0]].dataType
     tally = Tally()
-    ends = F.array(F.min(value), F.max(value)).cast("array<string>")
-    fixed = materialize(tally.watch(rows, ends=ends))
-    low, high = (F.lit(end).cast(data_type) for end in tally["ends"])
-    return fixed, value.between(low, high) | value.isNull()
+    ends = F.array(F.min(lead), F.max(lead)).cast("array<string>")
+    rows = materialize(tally.watch(rows, ends=ends))
+    if isinstance(lead_type, _PRINTABLE_TYPES):
+        low, high = (F.lit(end).cast(lead_type) for end in tally["ends"])
+        stored = stored.where(lead.between(low, high) | lead.isNull())
+    return rows, join_on_key(stored, rows.select(*map(quoted, key)), key, "left_semi")
 
 
 def history_periods(

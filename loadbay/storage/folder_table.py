@@ -59,7 +59,7 @@ class FolderTable:
         return self._description_file.exists() or bool(self.root.entries())
 
     def has_load(self, load_id: str) -> bool:
-        return (self._loads / "done" / f"{load_id}.json").exists()
+        return self._done_record(load_id).exists()
 
     def notes(self) -> dict[str, Any]:
         """What earlier loads asked to be remembered together with their rows."""
@@ -85,6 +85,11 @@ class FolderTable:
         """The rows of some files, named as in the column ``_metadata.file_path``."""
         return self._read([self.root / self._name_within(path) for path in paths])
 
+    def read_load(self, load_id: str) -> DataFrame:
+        """The rows that one load added to a table without folders that is only appended to."""
+        added = json.loads(self._done_record(load_id).read_text())["added"]
+        return self._read([self.root / name for name in added])
+
     def append(
         self, rows: DataFrame, load_id: str | None = None, notes: Mapping[str, Any] | None = None
     ) -> int:
@@ -123,6 +128,9 @@ class FolderTable:
         reader = self.spark.read.schema(schema).option("basePath", self.root.uri)
         return reader.parquet(*map(str, parts)).select(*map(quoted, schema.names))
 
+    def _done_record(self, load_id: str) -> Location:
+        return self._loads / "done" / f"{load_id}.json"
+
     @property
     def _description_file(self) -> Location:
         return self._loads / "table.json"
@@ -160,6 +168,7 @@ class FolderTable:
 
         record = {
             "attempt": attempt,
+            "added": [entry.name for entry in staging.entries()],
             "replaced": replaced,
             "table": {"schema": rows.schema.jsonValue(), "notes": self.notes() | dict(notes or {})},
         }

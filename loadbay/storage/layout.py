@@ -9,14 +9,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from loadbay.frames import estimated_bytes
+from loadbay.frames import BYTES_THAT_FILL_A_TASK, estimated_bytes
 from loadbay.functions.columns import column
 
 # The value that Spark puts in the name of the folder for null.
 NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
-SMALL_WRITE_BYTES = 16 * 1024 * 1024
-
 
 def folder_label(value: Column) -> Column:
     """A value as it appears in the name of its folder."""
@@ -35,7 +33,7 @@ def gather_folders(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """
     if not names:
         return rows
-    is_small = estimated_bytes(rows) < SMALL_WRITE_BYTES
+    is_small = estimated_bytes(rows) < BYTES_THAT_FILL_A_TASK
     texts = [name for name in names if isinstance(rows.schema[name].dataType, StringType)]
     rows = rows.withColumns({name: _refusing_empty_text(name) for name in texts})
     if is_small:

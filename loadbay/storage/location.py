@@ -46,7 +46,11 @@ class Location:
         """What Spark's readers see in this folder: all but names that start with _ or a dot."""
         if not self.exists():
             return []
-        names = (status.getPath().getName() for status in self._file_system.listStatus(self._path))
+        # Joined in the JVM, the paths cross the gateway in one call instead of several for each.
+        statuses = self._file_system.listStatus(self._path)
+        paths = self._java_class("org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+        joined = self._java_class("scala.collection.mutable.ArraySeq").make(paths).mkString("\0")
+        names = (path.rsplit("/", 1)[-1] for path in joined.split("\0") if path)
         return [self / name for name in sorted(names) if not _is_hidden(name)]
 
     def data_files(self) -> list[Location]:
@@ -98,9 +102,12 @@ class Location:
             raise LoadError(f"{self} already exists")
         self.make_folder()
 
+    def _java_class(self, name: str):
+        return getattr(self._spark._jvm, name)
+
     @cached_property
     def _path(self):
-        return getattr(self._spark._jvm, "org.apache.hadoop.fs.Path")(self.uri)
+        return self._java_class("org.apache.hadoop.fs.Path")(self.uri)
 
     @cached_property
     def _file_system(self):

@@ -60,8 +60,8 @@ class RunningTotals:
                 winners = newer_than_stored(winners, seen, self.key, self.version)
             else:
                 winners = winners.withColumn("_previous", F.lit(None).cast(batch.schema))
-            self.versions.append(winners.withColumn("load_id", F.lit(load_id)), load_id)
-        return self.versions.read().where(F.col("load_id") == load_id)
+            self.versions.append(winners, load_id)
+        return self.versions.read_load(load_id)
 
     def _add_up(self, postings: DataFrame) -> DataFrame:
         def total(name: str) -> Column:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from loadbay import LoadError
 from loadbay.operators.merging import append_increment, append_new_keys, upsert
+from loadbay.operators.versions import without_stored_keys
 from loadbay.storage import FolderTable, Location
 from tests.comparing import bag
 from tests.failing import Stopped, stopping_at
@@ -82,6 +83,14 @@ def test_only_new_keys_are_appended(spark, frame, tmp_path):
     assert bag(FolderTable(spark, tmp_path).read()) == bag([("a", 2), (None, 3), ("A", 4), ("", 5)])
 
 
+def test_a_key_lookup_reads_only_the_keys_in_range(spark, tmp_path, capsys):
+    table = FolderTable.open(spark, tmp_path)
+    table.append(spark.range(100).withColumn("note", F.lit("wide")))
+    without_stored_keys(spark.range(95, 105), table.read(), ["id"]).explain("formatted")
+    plan = capsys.readouterr().out
+    assert "GreaterThanOrEqual(id,95)" in plan and "note" not in plan
+
+
 @pytest.mark.parametrize("call_no", [1, 2, 3])
 def test_a_stopped_increment_is_neither_lost_nor_repeated(spark, tmp_path, call_no):
     def run(source_rows):

@@ -6,7 +6,7 @@ from decimal import Decimal
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from loadbay import ConfigError
+from loadbay import ConfigError, stream_job
 from loadbay.plans.run_log import RunLog
 from loadbay.storage import FolderTable
 from loadbay.streaming.reports import FailureWindows, PriceJumps, ZoneRevenue
@@ -38,6 +38,25 @@ def test_a_replayed_batch_leaves_each_record_in_one_output_once(box, databases,
     assert bag(box.read(quarantine).select("line_no", "raw_line")) == bag([(4, "one"), (3, "2,2")])
 
 
+def test_a_running_stream_takes_files_one_batch_at_a_time(spark, box, tmp_path):
+    settings = {"schema": "id int", "options": {"maxFilesPerTrigger": 1}}
+    source = box.files("", "json", filePath=str(tmp_path), **settings)
+    target = box.files(
+        "out", mode="appendNew", key="id", checkpoint=box.path("checkpoint"), runLog=box.run_log
+    )
+    (tmp_path / "a.json").write_text('{"id": 1}\n{"id": 2}\n')
+    (tmp_path / "b.json").write_text('{"id": 2}\n{"id": 3}\n')
+    stream = stream_job(spark, box.config(source, target), every="100 milliseconds")
+    try:
+        stream.processAllAvailable()
+        assert stream.isActive
+    finally:
+        stream.stop()
+    assert bag(box.read(target)) == bag([(1,), (2,), (3,)])
+    log = RunLog(spark, box.run_log).read()
+    assert bag(log.select("rows_written", "counts.skipped")) == bag([(2, 0), (1, 1)])
+
+
 @pytest.mark.parametrize(
     ("source_settings", "target_settings", "message"),
     [
