@@ -64,8 +64,8 @@ def is_missing(value: Column, data_type: T.DataType) -> Column:
 
 
 def as_number(value: Column) -> Column:
-    """A numeric value as a double, with NaN as null."""
-    return F.nanvl(value.cast("double"), F.lit(None).cast("double"))
+    """A value as a double; null if it is NaN or no number."""
+    return F.nanvl(value.try_cast("double"), F.lit(None).cast("double"))
 
 
 def read_value(text: Column, data_type: T.DataType) -> Column:
@@ -78,6 +78,13 @@ def read_value(text: Column, data_type: T.DataType) -> Column:
     raise ConfigError(f"values of type {data_type.simpleString()} cannot be read from plain text")
 
 
+def exact_text(value: Column, data_type: T.DataType) -> Column:
+    """Text that casts back to the same value in any session, so an instant carries its offset."""
+    if isinstance(data_type, T.TimestampType):
+        return F.date_format(value, "yyyy-MM-dd HH:mm:ss.SSSSSSXXXXX")
+    return value.cast("string")
+
+
 def convert_value(value: Column, found: T.DataType, wanted: T.DataType) -> Column:
     """A value in another type, or null where that type cannot hold it."""
     if found == wanted:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadbay.frames import Schema, as_struct, computed_once
-from loadbay.functions.columns import column, first_label, quoted
+from loadbay.functions.columns import column, first_label
 from loadbay.functions.csv_text import csv_fields, field_at, header_name
 from loadbay.functions.values import INFERRED_TYPES, convert_value, inferred_type, read_value
 from loadbay.operators.lines import csv_header_lines, csv_record_lines
@@ -17,7 +17,8 @@ from loadbay.storage import materialize
 
 def with_inferred_types(texts: DataFrame) -> DataFrame:
     """Give each text column the narrowest type that fits all of its values. Takes one pass."""
-    cells = texts.select(F.posexplode(F.array(*map(quoted, texts.columns))).alias("place", "text"))
+    values = F.array(*(column(name).cast("string") for name in texts.columns))
+    cells = texts.select(F.posexplode(values).alias("place", "text"))
     type_names = dict(cells.groupBy("place").agg(inferred_type(F.col("text"))).collect())
     return texts.select(
         *(

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from loadbay.errors import LoadError
 from loadbay.frames import Tally
 from loadbay.functions.columns import column, join_on_key, quoted
+from loadbay.functions.values import exact_text
 from loadbay.operators.versions import newer_than_stored, newest_per_key, without_stored_keys
 from loadbay.storage import FolderTable, materialize
 
@@ -44,7 +45,8 @@ def append_increment(
     value, value_type = column(position), rows.schema[position].dataType
     if reached is not None:
         rows = rows.where((value > F.lit(reached).cast(value_type)) | value.isNull())
-    newest, unplaced = rows.agg(F.max(value).cast("string"), F.count_if(value.isNull())).first()
+    greatest = exact_text(F.max(value), value_type)
+    newest, unplaced = rows.agg(greatest, F.count_if(value.isNull())).first()
     if unplaced:
         raise LoadError(f"{unplaced} rows have no {position}, so no run could tell if they are new")
     # Rows that reach the source from now on are left to the next run.

@@ -92,21 +92,23 @@ def history_periods(
     none. Gives the key, ``version_no``, the tracked columns, ``valid_from``, ``valid_to`` and
     ``is_current``.
     """
-    absent = deleted.eqNullSafe(True).alias("_absent")
-    states = changes.select(*map(quoted, dict.fromkeys([*key, time, *version, *tracked])), absent)
-    counted = newest_per_key(states, [*key, time], version)
+    states = changes.select(
+        struct_of(key).alias("key"),
+        column(time).alias("time"),
+        struct_of(version).alias("version"),
+        F.when(~deleted.eqNullSafe(True), struct_of(tracked)).alias("state"),
+    )
+    counted = newest_per_key(states, ["key", "time"], ["version"])
     periods = (
-        equal_runs(counted, key, [time], ["_absent", *tracked])
-        .where(~F.col("_absent"))
-        .select(
-            *map(quoted, [*key, *tracked]),
-            F.col("first")[time].alias("valid_from"),
-            F.col("next")[time].alias("valid_to"),
-        )
+        equal_runs(counted, ["key"], ["time"], ["state"])
+        .where(F.col("state").isNotNull())
+        .select("key", "state", "first", "next")
     )
-    return with_place(periods, key, ["valid_from"], "version_no").select(
-        *map(quoted, key),
+    return with_place(periods, ["key"], ["first"], "version_no").select(
+        "key.*",
         F.col("version_no").cast("int"),
-        *map(quoted, [*tracked, "valid_from", "valid_to"]),
-        F.col("valid_to").isNull().alias("is_current"),
+        "state.*",
+        F.col("first.time").alias("valid_from"),
+        F.col("next.time").alias("valid_to"),
+        F.col("next").isNull().alias("is_current"),
     )

@@ -42,7 +42,8 @@ def run_batch(
     if len(paths) < len(config_paths):
         raise ConfigError("the config files of a batch must have different names")
     log = RunLog(spark, log_path)
-    successes = log.read().where((F.col("run_status") == SUCCEEDED) & F.col("job_id").isin(*paths))
+    own_runs = log.read().where(F.col("job_id").isin(list(paths)))
+    successes = own_runs.where(F.col("run_status") == SUCCEEDED)
     finished = {row.job_id for row in successes.select("job_id").distinct().collect()}
     return [
         JobOutcome(name, SKIPPED) if name in finished else _attempt(spark, log, name, path)

@@ -164,6 +164,27 @@ def test_csv_types_are_inferred_from_all_records(box, tmp_path):
     assert bag(copied) == bag(expected)
 
 
+def test_inference_copes_with_folders_odd_headers_and_windows_line_ends(box, tmp_path):
+    (tmp_path / "year=2019").mkdir()
+    (tmp_path / "year=2019" / "part.csv").write_bytes(b"a,a,,b.c\r\n1,x,true,2.5\r\n")
+    copied = box.copy(box.files("", "csv", filePath=str(tmp_path)), box.files("out", "csv"))
+    assert copied.first().asDict() == {"a0": 1, "a1": "x", "_c2": True, "b.c": 2.5, "year": 2019}
+
+
+@pytest.mark.parametrize(
+    ("file_type", "settings"),
+    [
+        ("xml", {}),
+        ("csv", {"partitionBy": "id"}),
+        ("csv", {"options": {"compression": "gzip", "sep": ";"}}),
+    ],
+)
+def test_further_formats_and_options(box, given, file_type, settings):
+    rows = [(1, " a;<b> "), (2, None)]
+    target = box.files("out", file_type, **settings)
+    assert bag(box.copy(given(rows, "id int, note string"), target)) == bag(rows)
+
+
 def test_files_with_different_headers_load_as_one_table(box, tmp_path):
     (tmp_path / "old.csv").write_text("id,name\n1,a\n")
     (tmp_path / "new.csv").write_text("extra,NAME,id\nx,b,2\n")

@@ -112,6 +112,13 @@ def test_an_incremental_job_numbers_its_runs(box, given):
     assert bag(box.read(target)) == bag([(1, 1), (2, 1), (2, 1), (10, 2)])
 
 
+def test_the_position_is_exact_in_the_hour_that_a_clock_repeats(spark, tmp_path):
+    second_half_past_one = F.lit("2022-11-06 01:30:00-05:00").cast("timestamp")
+    rows = spark.range(1).select(second_half_past_one.alias("at"))
+    runs = [append_increment(FolderTable.open(spark, tmp_path), rows, "at") for _ in range(2)]
+    assert runs == [{"written": 1}, {"written": 0}]
+
+
 def test_rows_without_a_position_are_not_silently_left_behind(spark, frame, tmp_path):
     with pytest.raises(LoadError, match="1 rows have no at"):
         append_increment(FolderTable.open(spark, tmp_path), frame([(1,), (None,)], "at int"), "at")

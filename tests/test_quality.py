@@ -60,6 +60,14 @@ def test_every_row_gets_one_outcome_and_a_rerun_changes_nothing(spark, box, give
     assert bag(log.select("rows_written", "rows_rejected", "counts.repeat")) == bag([(3, 8, 3)] * 2)
 
 
+def test_text_that_is_no_number_breaks_a_range_instead_of_the_load(box, databases, given):
+    quarantine = databases.table("postgresql", "rejects")
+    rules = [{"kind": "range", "column": "speed", "high": 70}]
+    target = box.files("out", validation={"rules": rules, "quarantine": quarantine})
+    assert bag(box.copy(given([("55",), ("55 mph",)], "speed string"), target)) == bag([("55",)])
+    assert bag(box.read(quarantine)) == bag([("55 mph", "inaccurate", '["speed_range"]')])
+
+
 def test_rules_from_a_table_skip_what_they_cannot_check(frame):
     rows = frame([(1.0, "a"), (NAN, "A"), (None, None), (9.0, "")], "x double, code string")
     rules = [

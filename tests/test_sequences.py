@@ -109,3 +109,9 @@ def test_history_skips_idle_updates_and_ends_at_a_delete(frame, as_if_large):
     assert bag(periods) == bag(
         [(1, 1, None, 10, 30, False), (1, 2, "b", 30, 40, False), (1, 3, "b", 50, None, True)]
     )
+
+
+def test_history_tracks_columns_of_any_name(frame):
+    log = frame([(1, 1, 5, "a"), (1, 2, 6, "a")], "id int, at int, length int, first string")
+    periods = history_periods(log, ["id"], "at", ["at"], ["length", "first"], F.lit(False))
+    assert bag(periods) == bag([(1, 1, 5, "a", 1, 2, False), (1, 2, 6, "a", 2, None, True)])
