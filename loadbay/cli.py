@@ -56,11 +56,10 @@ def _check(spark: SparkSession, options: argparse.Namespace) -> int:
     status = 0
     for path in options.configs:
         try:
-            Job.from_file(spark, path)
-            fault = None
+            finding = {"fault": None, "ignored_keys": Job.from_file(spark, path).ignored_keys}
         except ConfigError as error:
-            fault, status = str(error), 1
-        print(json.dumps({"config": path, "fault": fault}))
+            finding, status = {"fault": str(error)}, 1
+        print(json.dumps({"config": path, **finding}))
     return status
 
 

@@ -91,7 +91,7 @@ class Database:
         scheme = "mysql" if kind == MYSQL else "postgresql"
         if "url" in settings:
             url = settings.text("url")
-            settings.secrets.update(re.findall("(?i)password=([^&;]+)", url))
+            settings.findings.secrets.update(re.findall("(?i)password=([^&;]+)", url))
             scheme = url.removeprefix("jdbc:").partition(":")[0]
             if scheme not in VENDORS:
                 raise settings.error(f"url must be a JDBC URL for one of {', '.join(VENDORS)}")

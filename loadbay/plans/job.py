@@ -16,7 +16,7 @@ from pyspark.sql import SparkSession
 from loadbay.errors import ConfigError, LoadError
 from loadbay.plans.steps import Step
 from loadbay.plans.validation import Validation
-from loadbay.settings import Settings
+from loadbay.settings import Findings, Settings
 from loadbay.sources import Source
 from loadbay.sources.config import screened_source_from_settings, source_from_settings
 from loadbay.storage import Location
@@ -36,6 +36,7 @@ class Job:
     run_log: str | None = None
     checkpoint: str | None = None
     secrets: Collection[str] = field(default=(), repr=False)
+    ignored_keys: Sequence[str] = ()
 
     @classmethod
     def from_file(cls, spark: SparkSession, path: str | PathLike) -> Job:
@@ -56,9 +57,9 @@ class Job:
             raise ConfigError("a config must be a JSON array of objects")
         if [e.get("type") for e in entries] not in (["source", "target"], ["target", "source"]):
             raise ConfigError("a config must hold one object of type source and one of type target")
-        secrets: set[str] = set()
-        ends = {entry["type"]: Settings(entry, entry["type"], secrets) for entry in entries}
-        source, target = ends["source"], ends["target"]
+        findings = Findings()
+        ends = (Settings(entry, entry["type"], findings) for entry in entries)
+        source, target = sorted(ends, key=lambda end: end.text("type"))
 
         build_source, malformed_to, validation = source_from_settings, None, None
         if "quarantine" in source:
@@ -76,7 +77,8 @@ class Job:
             validation=validation,
             run_log=target.text("runLog", None),
             checkpoint=target.text("checkpoint", None),
-            secrets=secrets,
+            secrets=findings.secrets,
+            ignored_keys=findings.ignored_keys(),
         )
 
     def outputs(self) -> list[Target]:

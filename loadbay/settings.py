@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterable, Mapping
+from dataclasses import dataclass, field
 from typing import Any
 
 from loadbay.errors import ConfigError
@@ -11,6 +12,18 @@ from loadbay.errors import ConfigError
 _REQUIRED: Any = object()
 
 
+@dataclass
+class Findings:
+    """What reading all objects of one config has turned up."""
+
+    secrets: set[str] = field(default_factory=set)
+    given_keys: set[str] = field(default_factory=set)
+    used_keys: set[str] = field(default_factory=set)
+
+    def ignored_keys(self) -> list[str]:
+        return sorted(self.given_keys - self.used_keys)
+
+
 class Settings:
     """One JSON object, read key by key.
 
@@ -18,14 +31,16 @@ class Settings:
     string. Errors name the place and the key but never the value, which could be a password.
     """
 
-    def __init__(self, values: Any, place: str, secrets: set[str] | None = None) -> None:
+    def __init__(self, values: Any, place: str, findings: Findings | None = None) -> None:
         if not isinstance(values, Mapping):
             raise ConfigError(f"{place} must be a JSON object")
         self._values = values
         self.place = place
-        self.secrets = set() if secrets is None else secrets
+        self.findings = findings or Findings()
+        self.findings.given_keys.update(f"{place}.{key}" for key in values)
 
     def __contains__(self, key: str) -> bool:
+        self.findings.used_keys.add(f"{self.place}.{key}")
         return self._values.get(key) is not None
 
     def error(self, problem: str) -> ConfigError:
@@ -76,7 +91,9 @@ class Settings:
         return list(self._values)
 
     def section(self, key: str) -> Settings:
-        return Settings(self._values.get(key), f"{self.place}.{key}", self.secrets)
+        if key not in self:
+            raise self.error(f"{key} is missing")
+        return Settings(self._values[key], f"{self.place}.{key}", self.findings)
 
     def sections(self, key: str) -> list[Settings]:
         """An optional list of objects."""
@@ -84,14 +101,14 @@ class Settings:
         if not isinstance(items, list):
             raise self.error(f"{key} must be a list")
         return [
-            Settings(item, f"{self.place}.{key}[{index}]", self.secrets)
+            Settings(item, f"{self.place}.{key}[{index}]", self.findings)
             for index, item in enumerate(items)
         ]
 
     def password(self) -> str:
         """The password, given directly or as the name of an environment variable.
 
-        It is added to ``secrets`` so that it can be masked in any error raised later.
+        It is noted as a secret, so that it can be masked in any error raised later.
         """
         if "passwordEnv" in self:
             variable = self.text("passwordEnv")
@@ -101,7 +118,7 @@ class Settings:
         else:
             password = self.text("password")
         if password:
-            self.secrets.add(password)
+            self.findings.secrets.add(password)
         return password
 
     def _read(self, key: str, default: Any, convert: Callable[[Any], Any], expected: str) -> Any:

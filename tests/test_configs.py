@@ -38,6 +38,12 @@ def test_the_examples_pass_both_the_parser_and_the_catalog_check(spark):
     assert [row.verdict for row in verdicts] == ["ok"] * len(paths)
 
 
+def test_misspelled_keys_are_listed_but_do_no_harm(spark):
+    target = FILES | {"singlefile": False, "steps": [{"step": "limit", "rows": 1, "order": "a"}]}
+    assert job(target=target).ignored_keys == ["target.singlefile", "target.steps[0].order"]
+    assert not any(Job.from_file(spark, path).ignored_keys for path in EXAMPLES.glob("*.json"))
+
+
 def test_order_and_case_do_not_matter(spark):
     shouted = FILES | {"connectionType": "FILESYSTEM", "fileType": "CSV"}
     assert Job.from_entries(entries(shouted, shouted)[::-1]) == job()

@@ -164,6 +164,26 @@ def test_csv_types_are_inferred_from_all_records(box, tmp_path):
     assert bag(copied) == bag(expected)
 
 
+@pytest.mark.parametrize("with_quarantine", [False, True])
+def test_any_well_formed_record_is_read_exactly(box, tmp_path, with_quarantine):
+    pick = random.Random(9)
+
+    def written(value):
+        must_quote = "," in value or value.startswith('"')
+        return '"' + value.replace('"', '""') + '"' if must_quote or pick.random() < 0.3 else value
+
+    records = [
+        ["".join(pick.choices("\"\",\\ \t#'é\0", k=pick.randrange(5))) for _ in range(3)]
+        for _ in range(5000)
+    ]
+    text = "a,b,c\n" + "".join(",".join(map(written, record)) + "\n" for record in records)
+    source = text_file(box, tmp_path, text, "csv", schema="a string, b string, c string")
+    if with_quarantine:
+        source["quarantine"] = box.files("quarantine")
+    expected = [[value or None for value in record] for record in records]
+    assert bag(box.copy(source, box.files("out"))) == bag(expected)
+
+
 def test_inference_copes_with_folders_odd_headers_and_windows_line_ends(box, tmp_path):
     (tmp_path / "year=2019").mkdir()
     (tmp_path / "year=2019" / "part.csv").write_bytes(b"a,a,,b.c\r\n1,x,true,2.5\r\n")
