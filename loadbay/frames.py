@@ -54,10 +54,11 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 
 def task_count(rows: DataFrame) -> int:
-    """The session's number of shuffle partitions, or fewer if the rows are known to be small."""
-    size = estimated_bytes(rows)
-    most = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return min(most, max(_cores_worth_using(rows, size), size // BYTES_THAT_FILL_A_TASK))
+    """The session's number of shuffle partitions, or down to one per core for few rows."""
+    spark = rows.sparkSession
+    filled = estimated_bytes(rows) // BYTES_THAT_FILL_A_TASK
+    most = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return min(most, max(spark.sparkContext.defaultParallelism, filled))
 
 
 def spread(rows: DataFrame) -> DataFrame:
@@ -67,15 +68,10 @@ def spread(rows: DataFrame) -> DataFrame:
     inputs of unknown size, are split by their reader and are returned without a shuffle.
     """
     size = estimated_bytes(rows)
-    tasks = _cores_worth_using(rows, size)
+    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size // BYTES_WORTH_A_TASK)
     return rows.repartition(tasks) if tasks > 1 and size < SMALL_INPUT_BYTES else rows
 
 
-def _cores_worth_using(rows: DataFrame, size: int) -> int:
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return max(1, min(cores, size // BYTES_WORTH_A_TASK))
-
-
 def as_lookup(summary: DataFrame) -> DataFrame:
     """Prepare an aggregate to be joined, on its own grouping key, to rows that may be skewed.
 

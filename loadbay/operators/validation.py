@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadbay.errors import ConfigError
-from loadbay.frames import as_lookup
-from loadbay.functions.columns import column, first_label, join_on_key, quoted, row_hash
+from loadbay.frames import union_all
+from loadbay.functions.columns import column, first_label, quoted, row_hash, struct_of
+from loadbay.operators.consistency import missing_parents
 from loadbay.storage import materialize
 
 LOADED = "loaded"
@@ -58,24 +59,27 @@ def screen_rows(
     """
     if set(_VERDICT_COLUMNS) & {name.lower() for name in rows.columns}:
         raise ConfigError(f"validated rows must not have a column {' or '.join(_VERDICT_COLUMNS)}")
-    screened = _with_standing(rows, key, version) if key else materialize(rows)
+    fixed = materialize(rows.withColumn("_row", F.monotonically_increasing_id()))
+    screened = fixed.join(_surplus_rows(fixed, key, version), "_row", "left") if key else fixed
     conditions = []
     for place, check in enumerate(checks):
         if isinstance(check, ParentCheck):
-            found = f"_parent_{place}"
-            ids = materialize(check.parent_ids.toDF(found).distinct())
-            screened = screened.join(ids, column(check.column) == F.col(found), "left")
-            conditions.append(Check(check.name, F.col(found).isNotNull(), ORPHAN))
-        else:
-            conditions.append(check)
+            # The missing ids are usually few, however large the parent table is.
+            value, missing = column(check.column), f"_missing_{place}"
+            orphans = missing_parents(fixed.select(value), check.parent_ids)
+            ids = materialize(orphans.select(F.col("missing_id").alias(missing)))
+            screened = screened.join(ids, value == F.col(missing), "left")
+            check = Check(check.name, value.isNotNull() & F.col(missing).isNull(), ORPHAN)
+        conditions.append(check)
 
     by_outcome = sorted(conditions, key=lambda check: _RULE_OUTCOMES.index(check.outcome))
     outcome = first_label(((~c.passes, c.outcome) for c in by_outcome), otherwise=LOADED)
-    broken = F.array(*(F.when(~c.passes, c.name) for c in conditions)).cast("array<string>")
+    by_name = sorted(conditions, key=lambda check: check.name)
+    names = F.array(*(F.when(c.passes, "").otherwise(c.name) for c in by_name))
     return screened.select(
         *map(quoted, rows.columns),
         (F.coalesce("_standing", outcome) if key else outcome).alias("outcome"),
-        F.sort_array(F.array_compact(broken)).alias("broken_rules"),
+        F.array_remove(names.cast("array<string>"), "").alias("broken_rules"),
     )
 
 
@@ -93,31 +97,20 @@ def outcome_counts() -> dict[str, Column]:
     return {outcome: F.count_if(F.col("outcome") == outcome) for outcome in outcomes}
 
 
-def _with_standing(rows: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:
-    """Add ``_standing``: repeat, superseded, or null for the one row that stands for its key.
+def _surplus_rows(numbered: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:
+    """The ``_row`` numbers of all but one row per key, and their ``_standing`` as an outcome.
 
-    Only keys and versions are aggregated, and only the contested ones are joined back, so no task
-    sees all copies of a row. A hash of the content settles different rows of equal version.
+    Each row is named once for existing, once more if it is the first of its copies, and a third
+    time if it is also its key's newest. That takes only aggregates and no join on the key, so a
+    hot key does no harm. A hash of the content settles different rows of equal version.
     """
-    edition = F.struct(*map(quoted, version), row_hash(rows.columns).alias("_content"))
-    numbered = materialize(
-        rows.withColumns({"_edition": edition, "_row": F.monotonically_increasing_id()})
+    content = row_hash([name for name in numbered.columns if name != "_row"]).alias("_content")
+    identity = map(quoted, dict.fromkeys([*key, *version]))
+    first_copies = numbered.groupBy(*identity, content).agg(F.min("_row").alias("_row"))
+    newest = first_copies.groupBy(*map(quoted, key)).agg(
+        F.max_by("_row", struct_of([*version, "_content"])).alias("_row")
     )
-    key_columns = [column(name) for name in key]
-    editions = numbered.groupBy(*key_columns, "_edition").agg(
-        F.min("_row").alias("_kept_row"), F.count("*").alias("_copies")
-    )
-    newest = (
-        editions.groupBy(*key_columns)
-        .agg(F.max("_edition").alias("_newest"), F.sum("_copies").alias("_key_rows"))
-        .where(F.col("_key_rows") > 1)
-    )
-    contested = materialize(join_on_key(editions, as_lookup(newest), key, "inner"))
-    standing = first_label(
-        [
-            (F.col("_row") != F.col("_kept_row"), REPEAT),
-            (F.col("_edition") != F.col("_newest"), SUPERSEDED),
-        ]
-    )
-    compared = join_on_key(numbered, contested, [*key, "_edition"], "left")
-    return compared.select(*map(quoted, rows.columns), standing.alias("_standing"))
+    named = union_all([rows.select("_row") for rows in (numbered, first_copies, newest)])
+    times = F.count("*")
+    standing = first_label([(times == 1, REPEAT), (times == 2, SUPERSEDED)]).alias("_standing")
+    return materialize(named.groupBy("_row").agg(standing).dropna())

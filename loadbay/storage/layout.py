@@ -9,12 +9,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from loadbay.frames import BYTES_THAT_FILL_A_TASK, estimated_bytes
+from loadbay.frames import estimated_bytes
 from loadbay.functions.columns import column
 
 # The value that Spark puts in the name of the folder for null.
 NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
+TINY_WRITE_BYTES = 1024 * 1024
+
 
 def folder_label(value: Column) -> Column:
     """A value as it appears in the name of its folder."""
@@ -29,14 +31,14 @@ def gather_folders(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """Bring the rows of each folder together, so that a write makes few files of a good size.
 
     Rebalancing splits a folder that holds a large share of the rows over many tasks. It would also
-    leave all folders of a small input to one task, so those are dealt out to the cores instead.
+    leave all folders of a tiny input to one task, so those are dealt out to the cores instead.
     """
     if not names:
         return rows
-    is_small = estimated_bytes(rows) < BYTES_THAT_FILL_A_TASK
+    is_tiny = estimated_bytes(rows) < TINY_WRITE_BYTES
     texts = [name for name in names if isinstance(rows.schema[name].dataType, StringType)]
     rows = rows.withColumns({name: _refusing_empty_text(name) for name in texts})
-    if is_small:
+    if is_tiny:
         cores = rows.sparkSession.sparkContext.defaultParallelism
         return rows.repartition(cores, *map(column, names))
     return rows.hint("rebalance", *map(column, names))

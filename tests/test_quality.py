@@ -60,6 +60,11 @@ def test_every_row_gets_one_outcome_and_a_rerun_changes_nothing(spark, box, give
     assert bag(log.select("rows_written", "rows_rejected", "counts.repeat")) == bag([(3, 8, 3)] * 2)
 
 
+def test_a_key_alone_sets_repeats_aside(box, given):
+    target = box.files("out", validation={"key": "id", "quarantine": box.files("quarantine")})
+    assert box.run(given([(1,), (1,)], "id int"), target).counts() == {"written": 1, "repeat": 1}
+
+
 def test_text_that_is_no_number_breaks_a_range_instead_of_the_load(box, databases, given):
     quarantine = databases.table("postgresql", "rejects")
     rules = [{"kind": "range", "column": "speed", "high": 70}]

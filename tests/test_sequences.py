@@ -68,6 +68,13 @@ def test_running_totals(frame, stretches):
     )
 
 
+def test_no_task_gets_most_of_a_hot_key(spark):
+    rows = spark.range(40_000).selectExpr("if(id < 30000, -1, id DIV 50) AS key", "id AS at")
+    result = with_preceding(rows, ["key"], ["at"], "at", 7).where(F.size("preceding") > 0)
+    per_task = result.withColumn("task", F.spark_partition_id()).groupBy("task").count()
+    assert per_task.agg(F.max("count")).first()[0] < 8000
+
+
 def test_medians(frame, as_if_large):
     by_key = series(range(60))
     rows = frame([*shuffled(by_key), ("z", 99, None)], SCHEMA)
