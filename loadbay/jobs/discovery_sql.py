@@ -101,6 +101,8 @@ COLUMN_PROFILE = f"""
 WITH counts AS (
     SELECT * EXCLUDE (whole), count(*) AS n FROM ({cells("taxi_trips")}) GROUP BY ALL
     UNION ALL SELECT * EXCLUDE (whole), count(*) FROM ({cells("employees")}) GROUP BY ALL
+    UNION ALL SELECT 'taxi_trips', column_name, column_type, NULL, 0 FROM (DESCRIBE taxi_trips)
+    UNION ALL SELECT 'employees', column_name, column_type, NULL, 0 FROM (DESCRIBE employees)
 ), typed AS (
     SELECT *,
            if(regexp_matches(kind, 'INT|DOUBLE|DECIMAL'), try_cast(value AS DOUBLE), NULL)
