@@ -83,13 +83,16 @@ class Location:
         if destination.exists() or not self._file_system.rename(self._path, destination._path):
             raise LoadError(f"cannot move {self} to {destination}")
 
-    def read_text(self) -> str:
+    def read_bytes(self) -> bytes:
         stream = self._file_system.open(self._path)
         try:
-            return bytes(stream.readAllBytes()).decode("utf-8-sig")
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
+    def read_text(self) -> str:
+        return self.read_bytes().decode("utf-8-sig")
+
     def write_text(self, text: str) -> None:
         stream = self._file_system.create(self._path, True)
         try:
