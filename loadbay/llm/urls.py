@@ -30,22 +30,22 @@ def address(url: Column) -> Column:
     return F.concat(F.lit("://"), F.nullif(url_host(url), F.lit("")), F.lit("/"), rest)
 
 
-def resolve(base: Column, reference: Column) -> Column:
-    """The URL that a reference on the page at ``base`` leads to; null if it leads to no page."""
+def resolve(base: Column, href: Column) -> Column:
+    """The URL that an href on the page at ``base`` leads to; null if it leads to no page."""
     origin = F.regexp_extract(base, "(?s)^.*?://[^/?#]*", 0)
-    own_path = F.regexp_extract(reference, "^[^?#]*", 0)
+    own_path = F.regexp_extract(href, "^[^?#]*", 0)
     folder = F.regexp_extract(url_path(base), "(?s)^(.*)/", 1)
     path = (
         F.when(own_path == "", url_path(base))
         .when(own_path.startswith("/"), own_path)
         .otherwise(F.concat(folder, F.lit("/"), own_path))
     )
-    ending = F.substr(reference, F.length(own_path) + 1)
-    has_scheme = reference.rlike(r"^[A-Za-z][\w+.-]*:")
+    ending = F.substr(href, F.length(own_path) + 1)
+    has_scheme = href.rlike(r"^[A-Za-z][\w+.-]*:")
     return (
-        F.when(has_scheme, F.when(reference.rlike("^[^:]*://"), reference))
-        .when(reference.startswith("#"), base)
-        .when(reference.startswith("//"), F.concat(F.substring_index(base, "//", 1), reference))
+        F.when(has_scheme, F.when(href.rlike("^[^:]*://"), href))
+        .when(href.startswith("#"), F.concat(F.substring_index(base, "#", 1), href))
+        .when(href.startswith("//"), F.concat(F.substring_index(base, "//", 1), href))
         .otherwise(F.concat(origin, _without_dot_segments(path), ending))
     )
 
@@ -64,9 +64,9 @@ def alias_links(pages: DataFrame, *, url_col: str = "url", html_col: str = "html
     tags = F.regexp_extract_all(or_empty(column(html_col)), F.lit(LINK_OR_META_TAG), 1)
     return (
         pages.select(column(url_col).cast("string").alias("url"), F.explode(tags).alias("tag"))
-        .select("url", F.trim(F.replace(written, F.lit("&amp;"), F.lit("&"))).alias("reference"))
-        .where(F.col("url").isNotNull() & (F.col("reference") != ""))
-        .select("url", resolve(F.col("url"), F.col("reference")).alias("target"))
+        .select("url", F.trim(F.replace(written, F.lit("&amp;"), F.lit("&"))).alias("href"))
+        .where(F.col("url").isNotNull() & (F.col("href") != ""))
+        .select("url", resolve(F.col("url"), F.col("href")).alias("target"))
     )
 
 
