@@ -2,7 +2,8 @@
 
 With Spark's defaults a CSV copy trims text, confuses null with the empty string, cuts timestamps
 to the millisecond and splits records at line breaks. Exports written here use the common form
-instead: quotes are doubled, null is an empty field and the empty string is ``""``.
+instead: quotes are doubled, null is an empty field, the empty string is ``""``, and numbers have
+no exponent.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, DataFrameReader
+from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -21,6 +22,7 @@ from loadbay.functions.nested import (
     needs_text_form,
     to_text_form,
 )
+from loadbay.functions.values import FLOATING_TYPES, plain_number
 
 Reader = DataFrameReader | DataStreamReader
 
@@ -42,8 +44,7 @@ _SINGLE_COLUMN_NULL = r"\N"
 def prepare_export(rows: DataFrame, file_type: str) -> DataFrame:
     if file_type != "csv":
         return rows
-    flat = [to_text_form(column(f.name), f.dataType).alias(f.name) for f in rows.schema]
-    return rows.select(*flat)
+    return rows.select(*(_as_csv_value(f).alias(f.name) for f in rows.schema))
 
 
 def export_options(file_type: str, column_count: int) -> dict[str, str]:
@@ -59,7 +60,7 @@ def export_options(file_type: str, column_count: int) -> dict[str, str]:
 
 def read_export(
     reader: Reader,
-    path: str,
+    path: str | list[str],
     file_type: str,
     schema: StructType | None,
     options: Mapping[str, str],
@@ -76,9 +77,15 @@ def read_export(
     return rows if schema is None else rows.select(*map(quoted, schema.names))
 
 
+def _as_csv_value(field: StructField) -> Column:
+    if isinstance(field.dataType, FLOATING_TYPES):
+        return plain_number(column(field.name))
+    return to_text_form(column(field.name), field.dataType)
+
+
 def _read_csv_export(
     reader: Reader,
-    path: str,
+    path: str | list[str],
     schema: StructType | None,
     options: Mapping[str, str],
     folder_columns: int,

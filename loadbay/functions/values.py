@@ -85,6 +85,19 @@ def exact_text(value: Column, data_type: T.DataType) -> Column:
     return value.cast("string")
 
 
+def plain_number(number: Column) -> Column:
+    """A float's shortest exact digits with the point in its place, never with an exponent."""
+    text = number.cast("string")
+    digits = F.regexp_replace(F.substring_index(text, "E", 1), r"[-.]|0\z", "")
+    whole = F.substring_index(text, "E", -1).cast("int") + 1
+    padded = F.rpad(digits, F.greatest(F.length(digits), whole + 1), "0")
+    large = F.concat(F.left(padded, whole), F.lit("."), F.substr(padded, whole + 1))
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -whole), digits)
+    spelled = F.concat_ws("", F.when(number < 0, "-"), F.when(whole > 0, large).otherwise(small))
+    is_plain = F.abs(number).between(0.01, 1e6) | ~text.contains("E")
+    return F.when(is_plain | number.isNull(), text).otherwise(spelled)
+
+
 def convert_value(value: Column, found: T.DataType, wanted: T.DataType) -> Column:
     """A value in another type, or null where that type cannot hold it."""
     if found == wanted:

@@ -1,7 +1,8 @@
 """Ways to load into a table that already holds rows.
 
 Each can be stopped at any point and run again without losing or doubling a row, and returns its
-row counts by name.
+row counts by name. Keyed tables are kept in files sorted by key, so that a load reads and rewrites
+the ranges that it touches rather than the table's history.
 """
 
 from __future__ import annotations
@@ -23,13 +24,15 @@ def append_new_keys(
     table: FolderTable, rows: DataFrame, key: Sequence[str], version: Sequence[str] = ()
 ) -> dict[str, int]:
     """Append the newest row of each key that the table lacks, and skip all other rows."""
+    table.compact_if_due(key)
     received = Tally()
-    newest = newest_per_key(rows, key, version, _copies=F.count("*"))
-    newest = received.watch(newest, rows=F.sum("_copies")).drop("_copies")
+    newest = newest_per_key(received.watch(rows, rows=F.count("*")), key, version)
     if table.exists():
         newest = without_stored_keys(newest, table.read(), key)
-    written = table.append(newest)
-    return {"written": written, "skipped": (received.figures().get("rows") or 0) - written}
+    else:
+        newest = materialize(newest)
+    written = table.append(newest, cluster_by=key)
+    return {"written": written, "skipped": received.figures().get("rows", 0) - written}
 
 
 def append_increment(
@@ -46,7 +49,7 @@ def append_increment(
     if reached is not None:
         rows = rows.where((value > F.lit(reached).cast(value_type)) | value.isNull())
     greatest = exact_text(F.max(value), value_type)
-    newest, unplaced = rows.agg(greatest, F.count_if(value.isNull())).first()
+    newest, read, unplaced = rows.agg(greatest, F.count("*"), F.count_if(value.isNull())).first()
     if unplaced:
         raise LoadError(f"{unplaced} rows have no {position}, so no run could tell if they are new")
     # Rows that reach the source from now on are left to the next run.
@@ -54,7 +57,7 @@ def append_increment(
     if run_column:
         rows = rows.withColumn(run_column, F.lit(run_no))
     progress = {"runs": run_no, "reached": reached if newest is None else newest}
-    return {"written": table.append(rows, notes=progress)}
+    return {"written": table.append(rows, notes=progress), "read": read}
 
 
 def upsert(
@@ -70,10 +73,9 @@ def upsert(
     its key; its version is remembered out of sight, so that an older row that arrives later does
     not bring the key back.
     """
-    winners = newest_per_key(rows, key, version)
-    if deleted is None and not table.exists():
-        return {"written": table.append(winners), "deleted": 0}
-
+    table.compact_if_due(key)
+    received = Tally()
+    winners = newest_per_key(received.watch(rows, rows=F.count("*")), key, version)
     is_delete = F.lit(False) if deleted is None else deleted.eqNullSafe(True)
     identity = [quoted(name) for name in dict.fromkeys([*key, *version])]
     deletions = FolderTable.open(table.spark, table.root / "_deleted" / "keys")
@@ -99,10 +101,11 @@ def upsert(
     if files:
         beaten_keys = winners.select(*map(quoted, key))
         kept = join_on_key(table.read_files(files), beaten_keys, key, "left_anti")
-        table.replace_files(files, kept.unionByName(live))
+        table.replace_files(files, kept.unionByName(live), cluster_by=key)
     elif counts["written"] or not table.exists():
-        table.append(live)
+        table.append(live, cluster_by=key)
     # Deletes are remembered last: until then a rerun still finds them new and carries them out.
     if counts["deleted"]:
-        deletions.append(winners.where(is_delete).select(*identity))
-    return counts
+        deletions.compact_if_due(key)
+        deletions.append(winners.where(is_delete).select(*identity), cluster_by=key)
+    return counts | {"skipped": received.figures().get("rows", 0) - sum(counts.values())}

@@ -141,6 +141,33 @@ def with_running_total(
     )
 
 
+def with_last_known(
+    rows: DataFrame,
+    key: Sequence[str],
+    order: Sequence[str],
+    value: str,
+    stretches: int | None = None,
+) -> DataFrame:
+    """Add ``last_known``: the key's last non-null value up to and including this row."""
+    stretches = stretches or task_count(rows)
+    part, known = [*key, "_stretch"], column(value)
+    cut = materialize(_in_stretches(rows, key, order, stretches))
+    earlier_stretches = _window(key, ["_stretch"]).rowsBetween(Window.unboundedPreceding, -1)
+    carried = (
+        cut.groupBy(*map(quoted, part))
+        .agg(F.max_by(known, F.when(known.isNotNull(), struct_of(order))).alias("_last"))
+        .select(*map(quoted, part), F.last("_last", True).over(earlier_stretches).alias("_carried"))
+        .where(F.col("_carried").isNotNull())
+    )
+    in_stretch = F.last(known, True).over(_up_to_here(_window(part, order)))
+    # Only a stretch's first key can occur in earlier ones: at most one row per stretch.
+    return (
+        join_on_key(cut.repartitionById(stretches, "_stretch"), F.broadcast(carried), part, "left")
+        .withColumn("last_known", F.coalesce(in_stretch, "_carried"))
+        .drop("_stretch", "_carried")
+    )
+
+
 def with_place(rows: DataFrame, key: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
     """Number the rows of each key from 1."""
     totals = with_running_total(rows, key, order, F.lit(1))

@@ -6,16 +6,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from loadbay.frames import Tally
-from loadbay.functions.columns import column, join_on_key, quoted, struct_of
-from loadbay.operators.sequences import equal_runs, with_place
+from loadbay.functions.columns import column, join_on_key, quoted, row_hash, struct_of
+from loadbay.operators.key_ranges import within_ranges_of
+from loadbay.operators.sequences import equal_runs, with_last_known, with_place
 from loadbay.storage import materialize
 
-# Types whose values come back unchanged from their text.
-_PRINTABLE_TYPES = (T.IntegralType, T.DecimalType, T.StringType, T.DateType, T.TimestampNTZType)
-
 
 def newest_per_key(
     rows: DataFrame, key: Sequence[str], version: Sequence[str], **figures: Column
@@ -65,17 +61,41 @@ def _with_rivals(
 ) -> tuple[DataFrame, DataFrame]:
     """The rows, read once and fixed, and the stored rows that share a key with one of them.
 
-    The scan skips stored files outside the rows' range of the first key column. If the rows are
-    few enough to be broadcast, what it does read is not shuffled.
+    The scan skips stored files and pages outside the rows' ranges of the first key column. If the
+    rows are few enough to be broadcast, what it does read is not shuffled.
     """
-    lead, lead_type = column(key[0]), rows.schema[key[0]].dataType
-    tally = Tally()
-    ends = F.array(F.min(lead), F.max(lead)).cast("array<string>")
-    rows = materialize(tally.watch(rows, ends=ends))
-    if isinstance(lead_type, _PRINTABLE_TYPES):
-        low, high = (F.lit(end).cast(lead_type) for end in tally["ends"])
-        stored = stored.where(lead.between(low, high) | lead.isNull())
-    return rows, join_on_key(stored, rows.select(*map(quoted, key)), key, "left_semi")
+    rows = materialize(rows)
+    nearby = stored.where(within_ranges_of(rows, key[0]))
+    return rows, join_on_key(nearby, rows.select(*map(quoted, key)), key, "left_semi")
+
+
+def with_version_as_of(
+    facts: DataFrame, key: str, time: str, versions: DataFrame, order: Sequence[str]
+) -> DataFrame:
+    """Each fact with the struct ``as_of``: the last version of its key at its time, or null.
+
+    ``versions`` has the key under the same name. Its ``order`` starts with its time; the rest
+    settles equal times. Null keys and times match nothing. Facts and versions are merged into one
+    timeline rather than joined, so neither many facts nor many versions of a key multiply rows.
+    """
+    dated = versions.dropna(subset=[quoted(key), quoted(order[0])]).select(
+        column(key).alias("key"),
+        column(order[0]).alias("time"),
+        F.lit(False).alias("is_fact"),
+        struct_of(order).alias("order"),
+        struct_of(versions.columns).alias("version"),
+    )
+    asking = facts.select(
+        column(key).alias("key"),
+        column(time).alias("time"),
+        F.lit(True).alias("is_fact"),
+        # Lets many facts of one key and time be divided among tasks.
+        row_hash(facts.columns).alias("spread"),
+        struct_of(facts.columns).alias("fact"),
+    )
+    timeline = dated.unionByName(asking, allowMissingColumns=True)
+    answered = with_last_known(timeline, ["key"], ["time", "is_fact", "order", "spread"], "version")
+    return answered.where("is_fact").select("fact.*", F.col("last_known").alias("as_of"))
 
 
 def history_periods(

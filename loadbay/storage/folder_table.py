@@ -1,10 +1,10 @@
-"""A plain Parquet folder that loads can add to or partly replace, and safely run again."""
+"""A plain folder of files that loads can add to or partly replace, and safely run again."""
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Collection, Iterable, Iterator, Mapping
+from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from os import PathLike
 from typing import Any
@@ -14,43 +14,62 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from loadbay.connections.file_formats import export_options, prepare_export, read_export
 from loadbay.errors import LoadError
 from loadbay.frames import Schema, Tally, empty_frame
 from loadbay.functions.columns import quoted
-from loadbay.storage.layout import gather_folders, label_of_folder
+from loadbay.functions.widening import widened, wider_type
+from loadbay.storage.layout import cluster_files, gather_folders, label_of_folder
 from loadbay.storage.location import Location
+from loadbay.storage.retention import own_files
 
 # On an object store each move is a slow request.
 MOVES_AT_ONCE = 32
 MOVES_PER_THREAD = 16
+LOADS_PER_COMPACTION = 16
+SMALL_FILE_BYTES = 8 * 1024 * 1024
+FILES_PER_COMPACTION = 1000
+# Parquet readers take a folder's schema from the file of this name, if there is one.
+SCHEMA_FILE = "_common_metadata"
 
 Move = tuple[Location, Location]
 
 
 class FolderTable:
-    """Parquet files, optionally in one folder per value of ``folder_by``, with one writer.
+    """Files, optionally in one folder per value of ``folder_by``, with one writer.
 
     Spark writes the new rows to a hidden staging folder. A small file then records which entries
     they replace, and only after that are they moved into place. A load that stops before the
-    record has changed nothing; one that stops after it is completed by the next ``open``.
-    Replaced files are kept under ``_replaced``. Between two loads, the folder can be read by any
-    tool that skips names starting with an underscore, as Spark does.
+    record has changed nothing; one that stops after it is completed by the next ``open``, and
+    until then reading raises an error. Between two loads, the folder can be read by any tool that
+    skips names starting with an underscore, as Spark does.
+
+    Replaced files are kept under ``_replaced``. With ``keep_replaced``, those that the running
+    application wrote itself are removed once so many further loads have replaced files.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str | PathLike, folder_by: str | None = None
+        self,
+        spark: SparkSession,
+        path: str | PathLike,
+        folder_by: str | None = None,
+        *,
+        file_type: str = "parquet",
+        keep_replaced: int | None = None,
     ) -> None:
         self.spark = spark
         self.folder_by = folder_by
         self.root = Location(spark, path)
+        self._file_type = file_type
+        self._keep_replaced = keep_replaced
         self._loads = self.root / "_loads"
 
     @classmethod
     def open(
-        cls, spark: SparkSession, path: str | PathLike, folder_by: str | None = None
+        cls, spark: SparkSession, path: str | PathLike, folder_by: str | None = None, **settings
     ) -> FolderTable:
         """Open the table for writing, completing any load that was stopped midway."""
-        table = cls(spark, path, folder_by)
+        table = cls(spark, path, folder_by, **settings)
         for record in (table._loads / "pending").entries():
             table._publish(record)
         return table
@@ -69,10 +88,12 @@ class FolderTable:
         described = self._description().get("schema")
         if described:
             return StructType.fromJson(described)
-        return self.spark.read.parquet(self.root.uri).schema
+        return read_export(self.spark.read, self.root.uri, self._file_type, None, {}).schema
 
     def read(self, schema_if_absent: Schema | None = None) -> DataFrame:
         """The rows as they are now. Use them before the next load replaces their files."""
+        if (self._loads / "pending").entries():
+            raise LoadError(f"a load into {self.root} is unfinished; wait, or run it again")
         if schema_if_absent is not None and not self.exists():
             return empty_frame(self.spark, schema_if_absent)
         return self._read([self.root])
@@ -91,28 +112,73 @@ class FolderTable:
         return self._read([self.root / name for name in added])
 
     def append(
-        self, rows: DataFrame, load_id: str | None = None, notes: Mapping[str, Any] | None = None
+        self,
+        rows: DataFrame,
+        load_id: str | None = None,
+        notes: Mapping[str, Any] | None = None,
+        *,
+        cluster_by: Sequence[str] = (),
+        evolve: bool = False,
     ) -> int:
-        """Add rows and return their number. ``notes`` are stored if and only if the rows are."""
-        return self._load(self._in_stored_layout(rows), [], load_id, notes)
+        """Add rows and return their number. ``notes`` are stored if and only if the rows are.
+
+        ``cluster_by`` gives each new file its own range of those columns. ``evolve`` lets the rows
+        add columns and widen types; Parquet files are read in wider types without being rewritten.
+        """
+        fitted = self.fitted(rows, evolve)
+        return self._load(fitted, [], load_id, notes, cluster_by, states_schema=evolve)
 
-    def replace(self, rows: DataFrame, load_id: str | None = None) -> int:
+    def replace(
+        self, rows: DataFrame, load_id: str | None = None, notes: Mapping[str, Any] | None = None
+    ) -> int:
         """Make ``rows``, which may be computed from this table, its whole content."""
         names = [entry.name for entry in self.root.entries()]
-        if not all("=" in name or name.endswith(".parquet") for name in names):
-            raise LoadError(f"{self.root} holds more than a Parquet table, and is not replaced")
-        return self._load(rows, names, load_id)
+        if not all("=" in name or name.endswith(f".{self._file_type}") for name in names):
+            kind = self._file_type.capitalize()
+            raise LoadError(f"{self.root} holds more than a {kind} table, and is not replaced")
+        return self._load(rows, names, load_id, notes)
 
     def replace_folders(
         self, labels: Collection[str], rows: DataFrame, load_id: str | None = None
     ) -> int:
         """Make ``rows`` the content of the given folders, and touch no other file."""
         names = [folder.name for folder in self._folders(labels)]
-        return self._load(self._in_stored_layout(rows), names, load_id)
+        return self._load(self.fitted(rows), names, load_id)
 
-    def replace_files(self, paths: Collection[str], rows: DataFrame) -> int:
+    def replace_files(
+        self, paths: Collection[str], rows: DataFrame, cluster_by: Sequence[str] = ()
+    ) -> int:
         """Take out some files, named as for ``read_files``, and add ``rows`` in their stead."""
-        return self._load(self._in_stored_layout(rows), list(map(self._name_within, paths)), None)
+        names = list(map(self._name_within, paths))
+        return self._load(self.fitted(rows), names, None, cluster_by=cluster_by)
+
+    def compact_if_due(self, cluster_by: Sequence[str]) -> None:
+        """Every few loads, merge the small files, so that they do not pile up."""
+        loads = self._description().get("loads", 0)
+        if loads < self.notes().get("compacted_at", 0) + LOADS_PER_COMPACTION:
+            return
+        listing = self.spark.read.load(self.root.uri, "binaryFile", recursiveFileLookup=True)
+        small = listing.where(F.col("length") < SMALL_FILE_BYTES).select("_metadata.file_path")
+        paths = [path for (path,) in small.take(FILES_PER_COMPACTION)]
+        if len(paths) > 1:
+            names = list(map(self._name_within, paths))
+            self._load(self.read_files(paths), names, None, {"compacted_at": loads}, cluster_by)
+
+    def fitted(self, rows: DataFrame, evolve: bool = False) -> DataFrame:
+        """The rows as they would be added. Raises an error if they do not fit the table."""
+        if not self.exists():
+            return rows
+        for entry in self.root.entries()[:1]:
+            if (entry.name.partition("=")[0] if "=" in entry.name else None) != self.folder_by:
+                raise LoadError(f"{self.root} is divided into folders in another way")
+        stored = self.schema()
+        if evolve:
+            return widened(rows, wider_type(stored, rows.schema))
+        differing = {(f.name, f.dataType.simpleString()) for f in stored} ^ set(rows.dtypes)
+        if differing:
+            names = ", ".join(sorted({name for name, _ in differing}))
+            raise LoadError(f"the rows differ from {self.root} in the columns {names}")
+        return rows.select(*map(quoted, stored.names))
 
     def _name_within(self, file_path: str) -> str:
         depth = 2 if self.folder_by else 1
@@ -125,8 +191,9 @@ class FolderTable:
         schema = self.schema()
         if not parts:
             return empty_frame(self.spark, schema)
-        reader = self.spark.read.schema(schema).option("basePath", self.root.uri)
-        return reader.parquet(*map(str, parts)).select(*map(quoted, schema.names))
+        paths, options = list(map(str, parts)), {"basePath": self.root.uri}
+        folders = 1 if self.folder_by else 0
+        return read_export(self.spark.read, paths, self._file_type, schema, options, folders)
 
     def _done_record(self, load_id: str) -> Location:
         return self._loads / "done" / f"{load_id}.json"
@@ -139,50 +206,66 @@ class FolderTable:
         file = self._description_file
         return json.loads(file.read_text()) if file.exists() else {}
 
-    def _in_stored_layout(self, rows: DataFrame) -> DataFrame:
-        if not self.exists():
-            return rows
-        stored = self.schema()
-        differing = {(f.name, f.dataType.simpleString()) for f in stored} ^ set(rows.dtypes)
-        if differing:
-            names = ", ".join(sorted({name for name, _ in differing}))
-            raise LoadError(f"the rows differ from {self.root} in the columns {names}")
-        for entry in self.root.entries()[:1]:
-            if (entry.name.partition("=")[0] if "=" in entry.name else None) != self.folder_by:
-                raise LoadError(f"{self.root} is divided into folders in another way")
-        return rows.select(*map(quoted, stored.names))
-
     def _load(
         self,
         rows: DataFrame,
         replaced: list[str],
         load_id: str | None,
         notes: Mapping[str, Any] | None = None,
+        cluster_by: Sequence[str] = (),
+        states_schema: bool = False,
     ) -> int:
         attempt = uuid.uuid4().hex
         staging = self._loads / "staging" / attempt
-        folders = [self.folder_by] if self.folder_by else []
-        tally = Tally()
-        counted = tally.watch(gather_folders(rows, folders), rows=F.count("*"))
-        counted.write.partitionBy(*folders).parquet(staging.uri)
+        written = self._write(rows, staging, cluster_by)
+        if (states_schema and self.exists()) or (self.root / SCHEMA_FILE).exists():
+            empty_frame(self.spark, rows.schema).write.parquet((staging / "_schema").uri)
 
+        before = self._description()
         record = {
             "attempt": attempt,
             "added": [entry.name for entry in staging.entries()],
             "replaced": replaced,
-            "table": {"schema": rows.schema.jsonValue(), "notes": self.notes() | dict(notes or {})},
+            "table": {
+                "schema": rows.schema.jsonValue(),
+                "notes": before.get("notes", {}) | dict(notes or {}),
+                "loads": before.get("loads", 0) + 1,
+            },
         }
         draft = staging / "_record.json"
         draft.write_text(json.dumps(record))
         pending = (self._loads / "pending").make_folder() / f"{load_id or attempt}.json"
         draft.move_to(pending)
-        self._publish(pending)
+        if self._keep_replaced is None:
+            self._publish(pending)
+        else:
+            own = own_files(self.spark.sparkContext.applicationId, self.root.uri)
+            own.note_written(staging.data_files())
+            self._publish(pending)
+            if replaced:
+                own.note_replaced(self._replaced_by(attempt).data_files(), self._keep_replaced)
+        return written
+
+    def _write(self, rows: DataFrame, staging: Location, cluster_by: Sequence[str]) -> int:
+        folders = [self.folder_by] if self.folder_by else []
+        rows = prepare_export(rows, self._file_type)
+        if cluster_by:
+            rows = cluster_files(rows, folders, cluster_by)
+        else:
+            rows = gather_folders(rows, folders)
+        tally = Tally()
+        options = export_options(self._file_type, len(rows.columns) - len(folders))
+        writer = tally.watch(rows, rows=F.count("*")).write.options(**options)
+        writer.partitionBy(*folders).save(staging.uri, self._file_type)
         return tally["rows"]
 
+    def _replaced_by(self, attempt: str) -> Location:
+        return self.root / "_replaced" / attempt
+
     def _publish(self, pending: Location) -> None:
         """Carry out a recorded load. Every step can be repeated."""
         record = json.loads(pending.read_text())
-        kept = self.root / "_replaced" / record["attempt"]
+        kept = self._replaced_by(record["attempt"])
         if record["replaced"]:
             kept.make_folder()
         gone = {unquote(entry.name) for entry in kept.entries()}
@@ -194,6 +277,8 @@ class FolderTable:
         _move_all(list(_moves_into(self.root, self._loads / "staging" / record["attempt"])))
         thinned = {name.partition("/")[0] for name in record["replaced"] if "/" in name}
         take_out(folder for folder in thinned if not (self.root / folder).entries())
+        for stated in (self._loads / "staging" / record["attempt"] / "_schema").entries():
+            (self.root / SCHEMA_FILE).write_bytes(stated.read_bytes())
         self._description_file.write_text(json.dumps(record["table"]))
         pending.move_to((self._loads / "done").make_folder() / pending.name)
 

@@ -36,14 +36,24 @@ def gather_folders(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     if not names:
         return rows
     is_tiny = estimated_bytes(rows) < TINY_WRITE_BYTES
-    texts = [name for name in names if isinstance(rows.schema[name].dataType, StringType)]
-    rows = rows.withColumns({name: _refusing_empty_text(name) for name in texts})
+    rows = _with_checked_folders(rows, names)
     if is_tiny:
         cores = rows.sparkSession.sparkContext.defaultParallelism
         return rows.repartition(cores, *map(column, names))
     return rows.hint("rebalance", *map(column, names))
 
 
+def cluster_files(rows: DataFrame, folders: Sequence[str], key: Sequence[str]) -> DataFrame:
+    """Sort the rows, so that each file holds one range of keys and a lookup can skip the rest."""
+    order = dict.fromkeys([*folders, *key])
+    return _with_checked_folders(rows, folders).orderBy(*map(column, order))
+
+
+def _with_checked_folders(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    texts = [name for name in names if isinstance(rows.schema[name].dataType, StringType)]
+    return rows.withColumns({name: _refusing_empty_text(name) for name in texts})
+
+
 def _refusing_empty_text(name: str) -> Column:
     """Spark would file the empty string under null; the write fails rather than change it."""
     refusal = F.raise_error(f"an empty string in {name} cannot name a folder")

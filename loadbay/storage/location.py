@@ -93,13 +93,19 @@ class Location:
     def read_text(self) -> str:
         return self.read_bytes().decode("utf-8-sig")
 
-    def write_text(self, text: str) -> None:
+    def write_bytes(self, data: bytes) -> None:
         stream = self._file_system.create(self._path, True)
         try:
-            stream.write(bytearray(text.encode("utf-8")))
+            stream.write(bytearray(data))
         finally:
             stream.close()
 
+    def write_text(self, text: str) -> None:
+        self.write_bytes(text.encode("utf-8"))
+
+    def remove_file(self) -> None:
+        self._file_system.delete(self._path, False)
+
     def _make_new_folder(self) -> None:
         if self.exists():
             raise LoadError(f"{self} already exists")

@@ -8,9 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from loadbay import LoadError
+from loadbay.operators.key_ranges import within_ranges_of
 from loadbay.operators.merging import append_increment, append_new_keys, upsert
 from loadbay.operators.versions import without_stored_keys
-from loadbay.storage import FolderTable, Location
+from loadbay.storage import FolderTable, Location, folder_table
 from tests.comparing import bag
 from tests.failing import Stopped, stopping_at
 
@@ -32,7 +33,7 @@ def test_an_upsert_rewrites_only_the_files_that_change(spark, frame, tmp_path):
     untouched = files_of(tmp_path, "month=02")
 
     second = [(1, 1, "03", "put"), (2, 4, "02", "put"), (3, 1, "02", "put"), (4, 1, None, "delete")]
-    assert merge(table, frame(second, VERSIONS)) == {"written": 2, "deleted": 1}
+    assert merge(table, frame(second, VERSIONS)) == {"written": 2, "deleted": 1, "skipped": 1}
     assert bag(table.read()) == bag([second[0], first[1], second[2]])
     assert sorted(folder.name for folder in tmp_path.glob("month=*")) == ["month=02", "month=03"]
     assert files_of(tmp_path, "month=02") > untouched
@@ -116,7 +117,7 @@ def test_the_position_is_exact_in_the_hour_that_a_clock_repeats(spark, tmp_path)
     second_half_past_one = F.lit("2022-11-06 01:30:00-05:00").cast("timestamp")
     rows = spark.range(1).select(second_half_past_one.alias("at"))
     runs = [append_increment(FolderTable.open(spark, tmp_path), rows, "at") for _ in range(2)]
-    assert runs == [{"written": 1}, {"written": 0}]
+    assert runs == [{"written": 1, "read": 1}, {"written": 0, "read": 0}]
 
 
 def test_rows_without_a_position_are_not_silently_left_behind(spark, frame, tmp_path):
@@ -146,3 +147,38 @@ def test_replacing_reads_a_foreign_folder_and_deletes_nothing(spark, tmp_path):
     assert {file.name for file in path.glob("_replaced/*/part-*")} == before
     with pytest.raises(LoadError, match="more than a Parquet table"):
         FolderTable.open(spark, tmp_path).replace(spark.range(1))
+
+
+def test_a_table_is_never_read_halfway_through_a_load(spark, tmp_path):
+    FolderTable.open(spark, tmp_path).append(spark.range(100, numPartitions=1))
+    with stopping_at(Location, "move_to", call_no=3), pytest.raises(Stopped):
+        FolderTable.open(spark, tmp_path).replace(spark.range(7))
+    with pytest.raises(LoadError, match="unfinished"):
+        FolderTable(spark, tmp_path).read()
+    assert FolderTable.open(spark, tmp_path).read().count() == 7
+
+
+def test_late_rows_add_narrow_ranges_to_a_lookup(spark):
+    batch = spark.range(99_000, 100_000).union(spark.range(5, 60_000, 20_000))
+    assert bag(spark.range(100_000).where(within_ranges_of(batch, "id"))) == bag(batch)
+    scattered = spark.range(3000).select(F.xxhash64("id").alias("id"))
+    assert scattered.where(within_ranges_of(scattered, "id")).count() == 3000
+
+
+def test_twenty_batches_with_late_rows_leave_other_ranges_alone_and_free_their_files(
+    spark, tmp_path, session_settings, monkeypatch
+):
+    monkeypatch.setattr(folder_table, "SMALL_FILE_BYTES", 2000)
+    session_settings({"spark.sql.files.maxRecordsPerFile": "1000"})
+    history = spark.range(10_000).withColumn("version", F.lit(0))
+    upsert(FolderTable.open(spark, tmp_path), history, ["id"], ["version"])
+    first_files = set(tmp_path.glob("part-*"))
+    for no in range(1, 21):
+        keys = spark.range(10_000 + no * 10, 10_010 + no * 10).union(spark.range(no, no + 1))
+        table = FolderTable.open(spark, tmp_path, keep_replaced=2)
+        upsert(table, keys.withColumn("version", F.lit(no)), ["id"], ["version"])
+    assert len(first_files) == 10 and len(first_files - set(tmp_path.glob("part-*"))) == 1
+    assert len(list(tmp_path.glob("part-*"))) < 20
+    replaced = {file.name for file in tmp_path.glob("_replaced/*/part-*")}
+    assert len(replaced) == 3 and len(replaced & {file.name for file in first_files}) == 1
+    assert table.read().agg(F.count("*"), F.count_if(F.col("version") > 0)).first() == (10_200, 220)
