@@ -31,6 +31,8 @@ class Vendor:
     rename_statement: str
     properties: Mapping[str, str]
     holds_arrays: bool = False
+    # For a product that commits at every DROP or RENAME: one statement that exchanges two tables.
+    swap_statement: str | None = None
     microsecond_types: Mapping[str, str] = field(default_factory=dict)
 
 
@@ -54,6 +56,7 @@ VENDORS = {
         quote_mark="`",
         fold_case=str,
         rename_statement="RENAME TABLE {old} TO {new}",
+        swap_statement="RENAME TABLE {new} TO {retired}, {old} TO {new}",
         properties={
             "rewriteBatchedStatements": "true",
             "useCursorFetch": "true",
@@ -77,7 +80,11 @@ VENDORS = {
 
 @dataclass(frozen=True)
 class Database:
-    """One database and the schema within it. ``url`` is None until a cloud host is named."""
+    """One database and the schema within it. ``url`` is None until a cloud host is named.
+
+    With ``stand_in_folder``, no server is contacted: each table is a folder of Parquet files
+    there, below folders for its host, database and schema.
+    """
 
     vendor: Vendor
     url: str | None = field(repr=False)
@@ -85,6 +92,7 @@ class Database:
     password: str = field(repr=False)
     schema: str | None = None
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    stand_in_folder: str | None = None
 
     @classmethod
     def from_settings(cls, settings: Settings, kind: str) -> Database:
@@ -105,16 +113,19 @@ class Database:
             password=settings.password(),
             schema=settings.text("schemaName") if has_schema else None,
             options=settings.mapping("options"),
+            stand_in_folder=settings.text("standInFolder", None),
         )
 
     def quoted(self, name: str) -> str:
         mark = self.vendor.quote_mark
         return mark + name.replace(mark, mark * 2) + mark
 
+    def stored_name(self, name: str) -> str:
+        """A table's name in the catalog. A simple name means what it would mean without quotes."""
+        return self.vendor.fold_case(name) if re.fullmatch("[A-Za-z_][A-Za-z0-9_]*", name) else name
+
     def bare_table(self, name: str) -> str:
-        """A table's name in SQL. A simple name means what it would mean without quotes."""
-        is_simple = re.fullmatch("[A-Za-z_][A-Za-z0-9_]*", name)
-        return self.quoted(self.vendor.fold_case(name) if is_simple else name)
+        return self.quoted(self.stored_name(name))
 
     def table(self, name: str) -> str:
         """A table's name in SQL, after that of the schema, which keeps its case."""
@@ -133,6 +144,12 @@ class Database:
             **self.options,
         }
 
+    def address(self) -> str:
+        """The URL without its settings, which may hold a password."""
+        if self.url is None:
+            raise ConfigError(f"a target of kind {CLOUD_POSTGRESQL} needs a host, or PGHOST")
+        return re.split("[?;]", self.url)[0]
+
     def check_reachable(self, spark: SparkSession) -> None:
         """Fail with a plain message if the host is not named or the vendor's jar is absent."""
         self._jdbc_class(spark)
@@ -169,8 +186,7 @@ class Database:
             return int(transaction.first_row(f"SELECT COUNT(*) FROM {self.table(name)}")[0])
 
     def _jdbc_class(self, spark: SparkSession):
-        if self.url is None:
-            raise ConfigError(f"a target of kind {CLOUD_POSTGRESQL} needs a host, or PGHOST")
+        self.address()
         loader = spark._jvm.java.lang.Thread.currentThread().getContextClassLoader()
         try:
             return loader.loadClass(self.vendor.jdbc_class)

@@ -8,10 +8,13 @@ from dataclasses import dataclass, field
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loadbay.errors import LoadError
-from loadbay.frames import Schema
+from loadbay.frames import Schema, Tally, as_struct
+from loadbay.functions.widening import widened
 from loadbay.settings import Settings
+from loadbay.storage import FolderTable
 
 DEFAULT_PORT = 27017
 CONNECTOR_PACKAGE = "org.mongodb.spark:mongo-spark-connector_2.13"
@@ -47,22 +50,32 @@ class Collection:
     def data_source(self) -> tuple[str, dict[str, str]]:
         """The Spark format and options that reach the collection."""
         if self.stand_in_folder:
-            path = f"{self.stand_in_folder}/{self.database}/{self.name}"
-            return "parquet", {"path": path, "mergeSchema": "true"}
+            return "parquet", {"path": f"{self.stand_in_folder}/{self.database}/{self.name}"}
         address = {_URI_OPTION: self.uri, "database": self.database, "collection": self.name}
         return "mongodb", {**address, **self.options}
 
     def read(self, spark: SparkSession, schema: Schema | None = None) -> DataFrame:
         """All documents. Without a schema, the connector infers one from a sample."""
         name, options = self.data_source()
+        if self.stand_in_folder:
+            stored = FolderTable(spark, options["path"]).read(schema)
+            return stored if schema is None else widened(stored, as_struct(schema))
         reader = spark.read.format(name).options(**options)
         with _using_connector(spark):
             return (reader if schema is None else reader.schema(schema)).load()
 
-    def append(self, documents: DataFrame) -> None:
+    def append(self, documents: DataFrame, load_id: str | None = None) -> int:
+        """Write documents and return their number. A stand-in passes over a load that it has."""
         name, options = self.data_source()
+        if self.stand_in_folder:
+            table = FolderTable.open(documents.sparkSession, options["path"])
+            is_repeat = load_id is not None and table.has_load(load_id)
+            return 0 if is_repeat else table.append(documents, load_id, evolve=True)
+        tally = Tally()
         with _using_connector(documents.sparkSession):
-            documents.write.format(name).options(**options).mode("append").save()
+            writer = tally.watch(documents, written=F.count("*")).write
+            writer.format(name).options(**options).mode("append").save()
+        return tally["written"]
 
 
 @contextmanager

@@ -96,6 +96,11 @@ class Tally:
 
     def __init__(self) -> None:
         self._observations: list[Observation] = []
+        self._noted: dict[str, Any] = {}
+
+    def note(self, **figures: Any) -> None:
+        """Add figures that are known already."""
+        self._noted.update(figures)
 
     def watch(self, frame: DataFrame, /, **figures: Column) -> DataFrame:
         observation = Observation()
@@ -105,7 +110,7 @@ class Tally:
     def figures(self) -> dict[str, Any]:
         """All figures; waits for the write. A stage that Spark dropped as empty reports none."""
         reported = [seen for seen in self._observations if seen._jo.getRow().length()]
-        return {name: value for seen in reported for name, value in seen.get.items()}
+        return self._noted | {name: value for seen in reported for name, value in seen.get.items()}
 
     def __getitem__(self, name: str) -> Any:
         return self.figures()[name]

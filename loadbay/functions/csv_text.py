@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,6 +18,19 @@ def csv_fields(line: Column) -> Column:
     return F.when(line.contains('"'), F.transform(enclosed, _unquote)).otherwise(F.split(line, ","))
 
 
+def csv_values(record: Column) -> Column:
+    """All fields as an export means them: an empty one is null, unless it is in quotes."""
+    enclosed = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD))
+    return F.transform(enclosed, lambda field: F.when(field != "", _unquote(field)))
+
+
+def ends_in_quotes(line: Column, separator: str = ",") -> Column:
+    """Whether a line that starts a record ends within a quoted field."""
+    mark, inner = re.escape(separator), '(?:[^"]++|"")*+'
+    closed_field = f'(?:"{inner}"|(?!"))[^{mark}]*+{mark}'
+    return line.contains('"') & line.rlike(rf'\A(?:{closed_field})*+"{inner}\z')
+
+
 def field_at(fields: Column, place: Column | int) -> Column:
     """The field at a place counted from 1; null if it is empty or the line has no such place."""
     return F.nullif(F.get(fields, place - 1), F.lit(""))

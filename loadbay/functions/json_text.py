@@ -49,6 +49,12 @@ def _with_json(rows: DataFrame, name: str, text: Column, opening: str) -> DataFr
     return computed_once(parsed, name, value).drop("_sealed")
 
 
+def quote_numbers(text: Column) -> Column:
+    """Valid JSON with each of its numbers turned into a string of the same characters."""
+    up_to_number = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++)*+)'
+    return F.regexp_replace(text, up_to_number + "([-+.0-9eE]++)", '$1"$2"')
+
+
 def json_type(value: Column) -> Column:
     """object, array, string, number, boolean or null."""
     names = F.create_map(*(F.lit(text) for pair in _JSON_TYPES.items() for text in pair))

@@ -16,9 +16,9 @@ from loadbay.jobs.tables import (
 )
 from loadbay.operators import consistency, scoring
 from loadbay.operators.completeness import column_completeness, month_gaps
-from loadbay.operators.csv_layouts import read_by_place
+from loadbay.operators.csv_layouts import read_by_place, with_types
 from loadbay.operators.quantiles import outliers
-from loadbay.operators.records import QUARANTINE_SCHEMA
+from loadbay.operators.records import QUARANTINE_SCHEMA, RecordLayout, read_quarantined
 from loadbay.operators.validation import LOADED
 from loadbay.storage import FolderTable, materialize
 
@@ -76,6 +76,54 @@ def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     return box.copy(source, box.files("recovered", runLog=box.run_log))
 
 
+def format_error_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all crash reports, and list per file the values made null and the wrong lengths."""
+    box = Sandbox(spark, data_dir)
+    errors = box.files("format_errors")
+    source = box.given(
+        "crash_lines", **CHECKED_CRASHES, fileNameColumn="file_name", errorReport=errors
+    )
+    loaded = box.copy(source, box.files("crashes"))
+    rows_per_file = loaded.groupBy("file_name").agg(F.count("*").alias("loaded_rows"))
+    return box.read(errors).join(rows_per_file, "file_name")
+
+
+def quarantine_multiline_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load documents from CSV in two column orders, setting aside those with too long a count.
+
+    Records span many lines. The quarantined ones are returned too, read from their raw text.
+    """
+    box = Sandbox(spark, data_dir)
+    documents = box.table("documents")
+    is_english = F.col("lang").eqNullSafe("en")
+    exports = {
+        "english": documents.where(is_english),
+        "others": documents.where(~is_english).select(*reversed(documents.columns)),
+    }
+    for name, rows in exports.items():
+        box.target(box.files(f"exports/{name}", "csv", singleFile=False)).write(rows)
+
+    quarantine = box.files("quarantine")
+    source = box.files(
+        "exports/*",
+        "csv",
+        schema="doc_id bigint, text string, lang string, source string, n_chars decimal(4,0)",
+        multiLine=True,
+        byHeader=True,
+        keepEmptyText=True,
+        quarantine=quarantine,
+    )
+    loaded = box.copy(source, box.files("loaded", runLog=box.run_log))
+    lenient = RecordLayout(documents.schema, by_header=True, keeps_empty_text=True)
+    outcomes = {
+        LOADED: with_types(loaded, documents.schema),
+        "quarantined": read_quarantined(box.read(quarantine), lenient),
+    }
+    shown = ["doc_id", "outcome", "text", "lang", "source", "n_chars"]
+    labelled = [rows.withColumn("outcome", F.lit(name)) for name, rows in outcomes.items()]
+    return union_all(labelled).select(*shown)
+
+
 def completeness_by_column(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many values of each column are missing in each monthly delivery of trips."""
     trips = read_table(spark, data_dir, "taxi_trips")

@@ -209,3 +209,35 @@ SELECT * FROM fares JOIN zones USING (pickup_zone_id)
 WHERE fare_amount < lower_quartile - 3 * (upper_quartile - lower_quartile)
    OR fare_amount > upper_quartile + 3 * (upper_quartile - lower_quartile)
 """
+
+_TYPED_CRASH_FIELDS = (
+    (1, "case_no", "BIGINT"),
+    (2, "crash_date", "DATE"),
+    (6, "speed_limit", "INTEGER"),
+    (7, "persons", "INTEGER"),
+    (8, "damage", "DOUBLE"),
+    (9, "hit_and_run", "BOOLEAN"),
+    (10, "closed_on", "DATE"),
+)
+_BAD_CRASH_VALUES = " UNION ALL ".join(
+    f"SELECT file_name, line_no, 'bad_value', '{name}' FROM records WHERE {_is_unfit(place, kind)}"
+    for place, name, kind in _TYPED_CRASH_FIELDS
+)
+
+FORMAT_ERROR_REPORT = f"""
+WITH records AS {csv_records("crash_lines")}, problems AS (
+    SELECT file_name, line_no, if(len(f) < 11, 'too_few_fields', 'too_many_fields') AS problem,
+           NULL::VARCHAR AS field_name
+    FROM records WHERE len(f) <> 11
+    UNION ALL {_BAD_CRASH_VALUES}
+)
+SELECT file_name, problem, field_name, count(*) AS record_count, min(line_no) AS first_line_no,
+       (SELECT count(*) FROM records r WHERE r.file_name = problems.file_name) AS loaded_rows
+FROM problems GROUP BY file_name, problem, field_name
+"""
+
+QUARANTINE_MULTILINE_RECORDS = """
+SELECT doc_id, if(abs(n_chars) > 9999, 'quarantined', 'loaded') AS outcome, text, lang, source,
+       n_chars
+FROM documents
+"""

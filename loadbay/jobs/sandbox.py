@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from loadbay.connections import FILE_SYSTEM, MONGODB
 from loadbay.frames import SMALL_INPUT_BYTES, Schema, Tally, estimated_bytes, spread
 from loadbay.functions.nested import MICROSECOND_FORMATS
-from loadbay.jobs.stand_ins import Databases, Endpoint, databases_for, login
+from loadbay.jobs.stand_ins import Databases, Endpoint, chosen_databases, login
 from loadbay.jobs.tables import read_table, table_path
 from loadbay.plans.report import Report
 from loadbay.plans.run_log import RunLog
@@ -69,9 +69,9 @@ class Sandbox:
         place = {"serverDetails": "localhost", "collection": name, "standInFolder": self.folder.uri}
         return {**login(MONGODB, "documents"), **place, **settings}
 
-    def databases(self, largest_table: str) -> Databases:
-        """Relational databases fit to hold one of the given tables."""
-        return databases_for(self.table(largest_table), self.folder)
+    @property
+    def databases(self) -> Databases:
+        return chosen_databases(self.spark, self.folder)
 
     def config(self, source: Endpoint, target: Endpoint, name: str | None = None) -> str:
         """Write a config file, the target first, and return its path."""
@@ -83,9 +83,10 @@ class Sandbox:
     def run(self, source: Endpoint, target: Endpoint) -> Report:
         return run_job(self.spark, self.config(source, target))
 
-    def run_stream(self, source: Endpoint, target: Endpoint) -> None:
-        """Start the sandbox's one stream, let it load what has arrived, and let it stop."""
-        config = self.config(source, {**target, "checkpoint": self.path("checkpoint")}, "stream")
+    def run_stream(self, source: Endpoint, target: Endpoint, name: str = "stream") -> None:
+        """Start the stream of that name, let it load what has arrived, and let it stop."""
+        checkpoint = self.path(f"checkpoints/{name}")
+        config = self.config(source, {**target, "checkpoint": checkpoint}, name)
         stream_job(self.spark, config).awaitTermination()
 
     def copy(self, source: Endpoint, target: Endpoint, times: int = 1) -> DataFrame:

@@ -2,53 +2,87 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from typing import Any, Protocol
+from abc import ABC, abstractmethod
+from collections.abc import Iterable
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
-from loadbay.connections import CLOUD_POSTGRESQL, FILE_SYSTEM, POSTGRESQL
-from loadbay.connections.database import jvm_runs_in_utc
-from loadbay.functions.columns import all_of, quoted
-from loadbay.functions.values import FLOATING_TYPES
+from loadbay.connections import CLOUD_POSTGRESQL, POSTGRESQL
+from loadbay.connections.database import Database
+from loadbay.connections.stand_in import schema_folder
+from loadbay.errors import ConfigError
+from loadbay.settings import Settings
 from loadbay.storage import Location
 from loadbay.storage.scratch import runs_in_one_process
 
 # An object of a config, without its ``type``.
 Endpoint = dict[str, Any]
 
-MAX_EMBEDDED_ROWS = 200_000
+# Chooses between "folders", the default, and "derby". Nothing about the data ever does.
+STAND_IN_SETTING = "spark.loadbay.standIn"
 SCHEMA_NAME = "FleetData"
+CLOUD_HOST = "warehouse.example.com"
 
 
-class Databases(Protocol):
+class Databases(ABC):
+    # What really holds the rows.
+    system: str
+
     def table(self, kind: str, name: str, database: str | None = None, **settings: Any) -> Endpoint:
         """A table in a database of some kind, by default in the only one of that kind."""
+        place = {"schemaName": SCHEMA_NAME, "tableName": name}
+        return {**self._database(kind, database or kind), **place, **settings}
 
-    def query(self, sql: str, tables: Mapping[str, Endpoint], **settings: Any) -> Endpoint:
+    def query(self, sql: str, tables: Iterable[str], **settings: Any) -> Endpoint:
         """A query on PostgreSQL tables, each written in it as its name in braces."""
+        query = sql.format_map({name: f'"{SCHEMA_NAME}".{name}' for name in tables})
+        return {**self._database(POSTGRESQL, POSTGRESQL), "query": query, **settings}
 
+    @abstractmethod
+    def _database(self, kind: str, name: str) -> Endpoint:
+        """The settings that reach one database."""
 
-def databases_for(rows: DataFrame, folder: Location) -> Databases:
-    """Embedded databases if they can hold the rows, else folders.
 
-    An embedded database is seen only by its own process, so it suits neither a cluster nor large
-    data. It also has no NaN or infinity, and shifts wall-clock times unless the JVM runs in UTC.
-    """
-    spark = rows.sparkSession
-    path = folder.local_path()
-    if path and runs_in_one_process(spark) and jvm_runs_in_utc(spark) and _fits_embedded(rows):
-        return EmbeddedDatabases(spark, path)
-    return FolderDatabases(folder)
+def chosen_databases(spark: SparkSession, folder: Location) -> Databases:
+    choice = spark.conf.get(STAND_IN_SETTING, "folders")
+    if choice == "folders":
+        return FolderDatabases(spark, folder)
+    if choice != "derby":
+        raise ConfigError(f"{STAND_IN_SETTING} must be folders or derby")
+    if not (runs_in_one_process(spark) and folder.local_path()):
+        raise ConfigError("embedded Derby needs a local session and a local folder")
+    return EmbeddedDatabases(spark, folder.local_path())
 
 
 def login(kind: str, database: str) -> Endpoint:
     return {"connectionType": kind, "userName": "loader", "password": "", "dataBaseName": database}
 
 
-class EmbeddedDatabases:
-    """Derby, which ships with Spark and opens no port. The real JDBC code runs against it."""
+class FolderDatabases(Databases):
+    """Tables on shared storage, for any amount of data. Only a cloud database lacks its schema."""
+
+    system = "table_stand_in"
+
+    def __init__(self, spark: SparkSession, folder: Location) -> None:
+        self._spark = spark
+        self._folder = folder
+
+    def _database(self, kind: str, name: str) -> Endpoint:
+        endpoint = {**login(kind, name), "standInFolder": self._folder.uri}
+        if kind == POSTGRESQL:
+            settings = Settings({**endpoint, "schemaName": SCHEMA_NAME}, "database")
+            schema_folder(self._spark, Database.from_settings(settings, kind)).make_folder()
+        return {**endpoint, "host": CLOUD_HOST} if kind == CLOUD_POSTGRESQL else endpoint
+
+
+class EmbeddedDatabases(Databases):
+    """Derby, which ships with Spark and opens no port. The real JDBC code runs against it.
+
+    Only its own process sees it, it has no NaN or infinity, and it needs a JVM that runs in UTC.
+    """
+
+    system = "derby"
 
     def __init__(self, spark: SparkSession, local_folder: str) -> None:
         self._folder = local_folder
@@ -57,40 +91,5 @@ class EmbeddedDatabases:
         system.putIfAbsent("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
         system.putIfAbsent("derby.storage.pageCacheSize", "200")
 
-    def table(self, kind: str, name: str, database: str | None = None, **settings: Any) -> Endpoint:
-        place = {"schemaName": SCHEMA_NAME, "tableName": name}
-        return {**self._database(kind, database or kind), **place, **settings}
-
-    def query(self, sql: str, tables: Mapping[str, Endpoint], **settings: Any) -> Endpoint:
-        query = sql.format_map({name: f'"{SCHEMA_NAME}".{name}' for name in tables})
-        return {**self._database(POSTGRESQL, POSTGRESQL), "query": query, **settings}
-
     def _database(self, kind: str, name: str) -> Endpoint:
         return {**login(kind, name), "url": f"jdbc:derby:{self._folder}/{name};create=true"}
-
-
-class FolderDatabases:
-    """A Parquet folder on shared storage for each table, appended to or replaced like the table."""
-
-    def __init__(self, folder: Location) -> None:
-        self._folder = folder
-
-    def table(self, kind: str, name: str, database: str | None = None, **settings: Any) -> Endpoint:
-        return {
-            "connectionType": FILE_SYSTEM,
-            "filePath": (self._folder / (database or kind) / name).uri,
-            "fileType": "parquet",
-            "mode": "replace" if kind == CLOUD_POSTGRESQL else "append",
-            **settings,
-        }
-
-    def query(self, sql: str, tables: Mapping[str, Endpoint], **settings: Any) -> Endpoint:
-        query = sql.format_map({name: name for name in tables}).replace('"', "`")
-        return {"connectionType": FILE_SYSTEM, "query": query, "inputs": dict(tables), **settings}
-
-
-def _fits_embedded(rows: DataFrame) -> bool:
-    floats = [quoted(f.name) for f in rows.schema if isinstance(f.dataType, FLOATING_TYPES)]
-    is_finite = all_of(F.abs(name) < float("inf") for name in floats)
-    row_count, unfit = rows.agg(F.count("*"), F.count_if(~is_finite)).first()
-    return row_count <= MAX_EMBEDDED_ROWS and not unfit

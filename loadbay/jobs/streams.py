@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadbay.connections import POSTGRESQL
+from loadbay.connections import MONGODB, POSTGRESQL
+from loadbay.frames import side_by_side, union_all
 from loadbay.jobs.sandbox import Sandbox
 from loadbay.jobs.stand_ins import Endpoint
 from loadbay.jobs.tables import CHECKED_PRICE_FEED, CRASH_HEADER, CRASH_SCHEMA
@@ -14,6 +15,7 @@ from loadbay.operators.scoring import read_rules
 from loadbay.streaming.reports import (
     FailureWindows,
     LiveReport,
+    OverdueFiles,
     PriceJumps,
     RuleBreaches,
     ZoneRevenue,
@@ -34,10 +36,28 @@ def stream_csv_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append arriving crash reports to a database table, each micro-batch in one transaction."""
     box = Sandbox(spark, data_dir)
     files = box.unpack_csv("crash_lines", CRASH_HEADER, schema=CRASH_SCHEMA)
-    table = box.databases("crash_lines").table(POSTGRESQL, "crashes", partitionColumn="crash_date")
+    table = box.databases.table(POSTGRESQL, "crashes", partitionColumn="crash_date")
     return _load(box, files, table)
 
 
+def stream_to_mongodb_csv_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the arriving run log into a collection, CSV files and JSON lines, each row once."""
+    box = Sandbox(spark, data_dir)
+    targets = {
+        MONGODB: box.collection("runs"),
+        "csv": box.files("runs_csv", "csv", mode="append"),
+        "json": box.files("runs_json", "json", mode="append"),
+    }
+    for landing in box.deliver(box.unpack_parquet("job_runs", "run_id")):
+        side_by_side(spark, lambda kind: box.run_stream(landing, targets[kind], kind), targets)
+    return union_all(
+        [
+            box.read(target, landing["schema"]).select(F.lit(kind).alias("target_kind"), "*")
+            for kind, target in targets.items()
+        ]
+    )
+
+
 def stream_json_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Divide the live price feed between target and quarantine, and count both for each file."""
     box = Sandbox(spark, data_dir)
@@ -101,6 +121,14 @@ def stream_price_jump_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerts.read(spark)
 
 
+def stream_dropped_file_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alert when a sender is silent for over 1.5 times the median of its last seven gaps."""
+    box = Sandbox(spark, data_dir)
+    alerts = OverdueFiles(box.path("state"), box.path("alerts"), gaps=7, patience=1.5)
+    _follow(box, box.unpack_parquet("file_arrivals", "arrival_id"), alerts)
+    return alerts.read(spark)
+
+
 def stream_rule_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a table of the quality rules that each month's trips breach, while they still arrive."""
     box = Sandbox(spark, data_dir)

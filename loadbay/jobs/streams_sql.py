@@ -57,3 +57,25 @@ STREAM_RULE_BREACHES = f"""
 SELECT batch_month, rule_id, severity, batch_rows AS checked_rows, failed_rows
 FROM ({QUALITY_GATE_ALERTS})
 """
+
+STREAM_TO_MONGODB_CSV_JSON = """
+SELECT unnest(['csv', 'json']) AS target_kind, * FROM job_runs
+UNION ALL
+SELECT 'mongodb', * REPLACE (date_trunc('millisecond', started_at) AS started_at,
+                             date_trunc('millisecond', finished_at) AS finished_at)
+FROM job_runs
+"""
+
+STREAM_DROPPED_FILE_ALERTS = """
+WITH times AS (
+    SELECT DISTINCT sender, min(arrived_at) AS t FROM file_arrivals GROUP BY sender, file_name
+), gaps AS (
+    SELECT *, epoch_us(t) - epoch_us(lag(t) OVER own) AS gap, lead(t) OVER own AS resumed_at
+    FROM times WINDOW own AS (PARTITION BY sender ORDER BY t)
+)
+SELECT sender, t AS last_arrived_at, quantile_disc(gap, 0.5) OVER seven // 1000000 AS usual_seconds,
+       t + to_milliseconds(1500 * usual_seconds) AS due_at, resumed_at
+FROM gaps WINDOW seven AS (PARTITION BY sender ORDER BY t ROWS 6 PRECEDING)
+QUALIFY count(gap) OVER seven = 7
+    AND coalesce(resumed_at, (SELECT max(arrived_at) FROM file_arrivals)) > due_at
+"""

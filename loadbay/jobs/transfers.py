@@ -26,7 +26,8 @@ from loadbay.operators.csv_layouts import with_types
 from loadbay.plans.audit import ROW_ID, audit_targets
 from loadbay.targets import Target
 
-AUDITED_SYSTEMS = ("csv", "json", "orc", "parquet", "relational", MONGODB)
+AUDITED_FORMATS = ("csv", "json", "orc", "parquet")
+COLLECTION_STAND_IN = "collection_stand_in"
 
 TRIPS_WITH_NAMES_QUERY = """
 SELECT t."trip_id", t."revision", t."pickup_at", z."district", z."zone_name",
@@ -40,35 +41,35 @@ LEFT JOIN {employees} e ON e."emp_id" = t."driver_id"
 def postgres_to_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the employees from PostgreSQL to CSV, losing no value, and read the export back."""
     box = Sandbox(spark, data_dir)
-    table = box.databases("employees").table(POSTGRESQL, "employees", partitionColumn="emp_id")
+    table = box.databases.table(POSTGRESQL, "employees", partitionColumn="emp_id")
     return box.copy(box.hold("employees", table), box.files("export", "csv", singleFile=False))
 
 
 def mysql_to_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the price history from MySQL, where tables have no schema, to CSV."""
     box = Sandbox(spark, data_dir)
-    table = box.databases("price_history").table(MYSQL, "prices", partitionColumn="price_id")
+    table = box.databases.table(MYSQL, "prices", partitionColumn="price_id")
     return box.copy(box.hold("price_history", table), box.files("export", "csv", singleFile=False))
 
 
 def parquet_to_postgres_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the trips to PostgreSQL twice. The first run creates the table; none merges rows."""
     box = Sandbox(spark, data_dir)
-    target = box.databases("taxi_trips").table(POSTGRESQL, "trips", partitionColumn="trip_id")
+    target = box.databases.table(POSTGRESQL, "trips", partitionColumn="trip_id")
     return box.copy(box.given("taxi_trips"), target, times=2)
 
 
 def parquet_to_cloud_postgres_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh a cloud table from the trips twice. Its schema is created, its content replaced."""
     box = Sandbox(spark, data_dir)
-    target = box.databases("taxi_trips").table(CLOUD_POSTGRESQL, "trips", partitionColumn="trip_id")
+    target = box.databases.table(CLOUD_POSTGRESQL, "trips", partitionColumn="trip_id")
     return box.copy(box.given("taxi_trips"), target, times=2)
 
 
 def postgres_to_mysql_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the employees of a PostgreSQL table to a new MySQL table, twice."""
     box = Sandbox(spark, data_dir)
-    databases = box.databases("employees")
+    databases = box.databases
     source = databases.table(POSTGRESQL, "employees", partitionColumn="emp_id")
     target = databases.table(MYSQL, "staff", partitionColumn="emp_id")
     return box.copy(box.hold("employees", source), target, times=2)
@@ -77,7 +78,7 @@ def postgres_to_mysql_append(spark: SparkSession, data_dir: str) -> DataFrame:
 def parallel_table_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the trips in eight ranges of their pickup time; rows outside the bounds come too."""
     box = Sandbox(spark, data_dir)
-    source = box.databases("taxi_trips").table(
+    source = box.databases.table(
         POSTGRESQL,
         "trips",
         partitionColumn="pickup_at",
@@ -89,9 +90,9 @@ def parallel_table_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sql_join_source(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the answer to a join that the database itself runs: trips with zone and driver names."""
+    """Load the answer to a join that is sent to the database: trips with zone and driver names."""
     box = Sandbox(spark, data_dir)
-    databases = box.databases("taxi_trips")
+    databases = box.databases
     keys = {"taxi_trips": "trip_id", "taxi_zones": "zone_id", "employees": "emp_id"}
     tables = {
         name: box.hold(name, databases.table(POSTGRESQL, name, indexes=key))
@@ -142,7 +143,7 @@ def mongodb_to_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 def any_source_to_any_target(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the employees from each kind of source to each kind of target, and measure each copy."""
     box = Sandbox(spark, data_dir)
-    databases = box.databases("employees")
+    databases = box.databases
 
     def endpoint(kind: str, name: str) -> Endpoint:
         if kind == FILE_SYSTEM:
@@ -176,24 +177,25 @@ def any_source_to_any_target(spark: SparkSession, data_dir: str) -> DataFrame:
 def connector_type_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy three tables to each system and back, and say per column what became of its values.
 
-    The databases are the sandbox's stand-ins; point ``audit_targets`` at real ones to audit those.
+    Each row names the system that really held the values, so a stand-in never passes for a server.
+    Point ``audit_targets`` at real databases to audit those.
     """
     box = Sandbox(spark, data_dir)
+    databases = box.databases
 
     def audit(table: str) -> DataFrame:
-        databases = box.databases(table)
-
         def new_target(system: str) -> Target:
             name = f"audit_{uuid.uuid4().hex}"
-            if system == "relational":
+            if system == databases.system:
                 endpoint = databases.table(POSTGRESQL, name, table, partitionColumn=ROW_ID)
-            elif system == MONGODB:
+            elif system == COLLECTION_STAND_IN:
                 endpoint = box.collection(name)
             else:
                 endpoint = box.files(name, system, singleFile=False)
             return box.target({**endpoint, "nestedAsJson": False})
 
-        systems = {system: partial(new_target, system) for system in AUDITED_SYSTEMS}
+        names = (*AUDITED_FORMATS, databases.system, COLLECTION_STAND_IN)
+        systems = {system: partial(new_target, system) for system in names}
         findings = audit_targets(box.table(table), systems)
         return findings.select(F.lit(table).alias("source_table"), "*")
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from loadbay.connections import POSTGRESQL
 from loadbay.frames import Tally
+from loadbay.functions.columns import first_label
 from loadbay.functions.periods import month_label
 from loadbay.functions.values import money_sum
 from loadbay.jobs.sandbox import Sandbox
@@ -16,13 +17,14 @@ from loadbay.operators.dimensions import UNKNOWN, build_dimension, with_dimensio
 from loadbay.operators.graphs import ROOTED, trace_to_roots
 from loadbay.operators.shaping import top_ranked
 from loadbay.operators.validation import LOADED
+from loadbay.operators.versions import with_version_as_of
 from loadbay.storage import materialize
 
 
 def top_ten_performers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load a CSV export of the trips into PostgreSQL, and rank the ten best drivers of 2022."""
     box = Sandbox(spark, data_dir)
-    table = box.databases("taxi_trips").table(POSTGRESQL, "trips", partitionColumn="trip_id")
+    table = box.databases.table(POSTGRESQL, "trips", partitionColumn="trip_id")
     loaded = box.copy(box.export("taxi_trips", "csv"), table)
     earnings = (
         current_trips(loaded, ["driver_id", "pickup_at", "total_amount"])
@@ -31,8 +33,9 @@ def top_ten_performers(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.count("*").alias("trips"), money_sum("total_amount").alias("revenue"))
     )
     names = box.table("employees").select(F.col("emp_id").alias("driver_id"), "full_name")
-    best = top_ranked(earnings.join(names, "driver_id", "left"), 10, ["revenue desc", "driver_id"])
-    return best.select("place", "driver_id", "full_name", "trips", "revenue")
+    best = materialize(top_ranked(earnings, 10, ["revenue desc", "driver_id"]))
+    named = best.join(names.join(best, "driver_id", "left_semi"), "driver_id", "left")
+    return named.select("place", "driver_id", "full_name", "trips", "revenue").orderBy("place")
 
 
 def upsert_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +75,7 @@ def change_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def documents_to_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the receipts into tables of receipts, items and tags, and join the first two again."""
     box = Sandbox(spark, data_dir)
-    documents, databases = box.table("receipt_docs"), box.databases("receipt_docs")
+    documents, databases = box.table("receipt_docs"), box.databases
 
     def store(rows: DataFrame, table: str) -> DataFrame:
         return box.store(rows, databases.table(POSTGRESQL, table, partitionColumn="sold_at"))
@@ -110,15 +113,19 @@ def tables_to_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     days = nesting.nest_rows(dated, day, ["pickup_at", "trip_id"], "trips")
     documents = days.join(zones, "pickup_zone_id", "left")
     stored = box.store_and_log("tables_to_documents", documents, box.collection("zone_days"), tally)
-
-    each_trip = F.posexplode("trips").alias("no", "trip")
-    listed = stored.select(*day, "zone.zone_name", "page_no", each_trip)
-    place = F.struct("page_no", "no")
-    return listed.groupBy(*day, "zone_name").agg(
-        F.count("*").cast("int").alias("trip_count"),
-        F.min_by("trip.trip_id", place).alias("first_trip_id"),
-        F.max_by("trip.trip_id", place).alias("last_trip_id"),
-        money_sum("trip.total_amount").alias("amount_sum"),
+    money = "decimal(20,2)"
+    amount_sum = F.aggregate(
+        "trips.total_amount",
+        F.lit(0).cast(money),
+        lambda so_far, amount: (so_far + F.zeroifnull(amount)).cast(money),
+    )
+    return stored.select(
+        *day,
+        "zone.zone_name",
+        F.size("trips").alias("trip_count"),
+        F.element_at("trips.trip_id", 1).alias("first_trip_id"),
+        F.element_at("trips.trip_id", -1).alias("last_trip_id"),
+        amount_sum.alias("amount_sum"),
     )
 
 
@@ -153,6 +160,42 @@ def star_schema_load(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def point_in_time_fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load each trip with its driver's record as it stood at pickup time, not as it is today."""
+    box = Sandbox(spark, data_dir)
+    driver = [F.col("emp_id").alias("driver_id"), "department", "is_active"]
+    loaded = box.table("employees").select(*driver, F.col("updated_at").alias("changed_at"))
+    changes = box.table("employee_changes").select(*driver, "changed_at", "change_id", "op")
+    # A null change id is the lowest, so at equal times a change beats the loaded row.
+    versions = changes.unionByName(loaded, allowMissingColumns=True)
+    trips = current_trips(box.table("taxi_trips"), ["driver_id", "pickup_at", "total_amount"])
+    order = ["changed_at", "change_id"]
+    dated = with_version_as_of(trips, "driver_id", "pickup_at", versions, order)
+
+    then = F.col("as_of")
+    state = first_label([(then.isNull(), UNKNOWN), (then["op"] == "delete", "deleted")], "known")
+    facts = dated.select(
+        *trips.columns,
+        state.alias("driver_state"),
+        then["changed_at"].alias("version_at"),
+        *(F.when(state == "known", then[name]).alias(name) for name in ("department", "is_active")),
+    )
+    return box.store(facts, box.files("fact_trip", mode="replace"))
+
+
+def evolving_schema_append(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append four meter deliveries that gain columns and widen types, and read them as one."""
+    box = Sandbox(spark, data_dir)
+    target = box.files("readings", mode="append", evolveSchema=True)
+    for no in range(1, 5):
+        delivery = (
+            f"SELECT reading_id, {no} AS delivery_no, delivery_{no}.* "
+            f"FROM meter_deliveries WHERE delivery_{no} IS NOT NULL"
+        )
+        box.run(box.selection(delivery, "meter_deliveries"), target)
+    return box.read(target)
+
+
 def parent_first_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the employees whose chain of managers is whole, by level, and set the others aside."""
     box = Sandbox(spark, data_dir)

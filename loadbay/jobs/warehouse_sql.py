@@ -82,3 +82,35 @@ WITH RECURSIVE chains AS (
 SELECT emp_id, coalesce(outcome, 'loop') AS outcome, load_level, top_id
 FROM employees LEFT JOIN chains USING (emp_id)
 """
+
+POINT_IN_TIME_FACT_LOAD = f"""
+WITH versions AS (
+    SELECT * FROM (
+        SELECT emp_id, changed_at, change_id, op, department, is_active FROM employee_changes
+        UNION ALL SELECT emp_id, updated_at, NULL, 'load', department, is_active FROM employees
+    )
+    QUALIFY row_number() OVER (PARTITION BY emp_id, changed_at ORDER BY change_id DESC) = 1
+)
+SELECT trip_id, driver_id, pickup_at, total_amount,
+       CASE WHEN op IS NULL THEN 'unknown' WHEN op = 'delete' THEN 'deleted' ELSE 'known'
+       END AS driver_state,
+       changed_at AS version_at, if(op <> 'delete', department, NULL) AS department,
+       if(op <> 'delete', is_active, NULL) AS is_active
+FROM {CURRENT_TRIPS} ASOF LEFT JOIN versions ON driver_id = emp_id AND pickup_at >= changed_at
+"""
+
+EVOLVING_SCHEMA_APPEND = """
+SELECT reading_id, delivery_no, cab_code, read_at, odometer, idle_minutes, surcharge, seal_no,
+       if(device IS NULL, NULL, {'model': device.model, 'firmware': device.firmware}) AS device,
+       fault_codes, read_by_hand
+FROM (
+    SELECT reading_id, 1 AS delivery_no, delivery_1.* FROM meter_deliveries
+    WHERE delivery_1 IS NOT NULL
+    UNION ALL BY NAME SELECT reading_id, 2 AS delivery_no, delivery_2.* FROM meter_deliveries
+    WHERE delivery_2 IS NOT NULL
+    UNION ALL BY NAME SELECT reading_id, 3 AS delivery_no, delivery_3.* FROM meter_deliveries
+    WHERE delivery_3 IS NOT NULL
+    UNION ALL BY NAME SELECT reading_id, 4 AS delivery_no, delivery_4.* FROM meter_deliveries
+    WHERE delivery_4 IS NOT NULL
+)
+"""

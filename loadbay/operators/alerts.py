@@ -1,7 +1,8 @@
 """Alerts from a log of ingestion runs.
 
 A run has ``run_id``, ``job_id``, ``started_at``, ``finished_at``, ``run_status``, ``rows_read``,
-``rows_written`` and ``rows_rejected``. The log may hold a run several times.
+``rows_written`` and ``rows_rejected``, and may have ``rows_filtered`` and ``rows_skipped``. The log
+may hold a run several times.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from loadbay.frames import as_lookup
 from loadbay.functions.columns import first_label
 from loadbay.functions.periods import whole_seconds_between
-from loadbay.operators.graphs import shortest_chains
+from loadbay.operators.graphs import reach_of
 from loadbay.operators.sequences import equal_runs, with_preceding
 from loadbay.operators.versions import newest_per_key
 from loadbay.storage import materialize
@@ -29,7 +30,8 @@ def run_alerts(runs: DataFrame, max_seconds: int, max_reject_percent: int) -> Da
     read, written, rejected = map(_wide, ("rows_read", "rows_written", "rows_rejected"))
     succeeded = F.col("run_status") == SUCCEEDED
     seconds = whole_seconds_between(F.col("started_at"), F.col("finished_at"))
-    unaccounted = read - written - rejected
+    passed_over = [name for name in ("rows_filtered", "rows_skipped") if name in runs.columns]
+    unaccounted = read - written - rejected - sum(F.zeroifnull(_wide(n)) for n in passed_over)
     rules = {
         "run_failed": (F.col("run_status").isin(FAILED, KILLED), F.lit(None)),
         "slow_run": (seconds > max_seconds, seconds),
@@ -84,15 +86,15 @@ def failure_impact(runs: DataFrame, links: DataFrame) -> DataFrame:
     ended = runs.where(F.col("run_status").isin(SUCCEEDED, FAILED, KILLED))
     last = newest_per_key(ended.select("job_id", *_RUN_ORDER, "run_status"), ["job_id"], _RUN_ORDER)
     links = materialize(links)
-    behind = (
-        shortest_chains(links)
-        .groupBy(F.col("upstream").alias("dataset"))
-        .agg(F.count("*").alias("datasets_behind"), F.max("hops").alias("farthest_hops"))
+    failed = materialize(
+        last.where(F.col("run_status") != SUCCEEDED).join(
+            links.withColumnRenamed("downstream", "dataset"), "job_id"
+        )
     )
+    behind = reach_of(failed.select("dataset"), links)
+    named = behind.toDF("dataset", "datasets_behind", "farthest_hops")
     return (
-        last.where(F.col("run_status") != SUCCEEDED)
-        .join(links.withColumnRenamed("downstream", "dataset"), "job_id")
-        .join(as_lookup(behind), "dataset", "left")
+        failed.join(as_lookup(named), "dataset", "left")
         .select("job_id", "run_id", "started_at", "dataset", "datasets_behind", "farthest_hops")
         .fillna(0, ["datasets_behind", "farthest_hops"])
     )

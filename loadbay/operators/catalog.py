@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from loadbay import connections as kinds
 from loadbay.frames import computed_once
 from loadbay.functions.columns import all_of, first_label
-from loadbay.functions.json_text import elements, members, with_json_array
+from loadbay.functions.json_text import elements, members, quote_numbers, with_json_array
 from loadbay.operators.graphs import longest_chains, shortest_chains
 from loadbay.operators.rules import is_in_set
 from loadbay.storage import materialize
@@ -59,9 +59,17 @@ def read_catalog(spark: SparkSession, path: str) -> DataFrame:
 
 def list_endpoints(catalog: DataFrame) -> DataFrame:
     """One row per object of every config that is a JSON array of objects."""
+
+    def as_written(key: str) -> Column:
+        """Spark would print 1.50 as 1.5, so numbers are read again as if they were in quotes."""
+        value = F.col("_entry")[key]
+        again = F.from_json(quote_numbers(F.col("config_text")), f"array<struct<{key}: string>>")
+        is_number = value.rlike(r"\A(?:[-0-9]|\"?-?Infinity)")
+        return F.when(is_number, again[F.col("_no")][key]).otherwise(value)
+
     each_entry = F.posexplode("_entries").alias("_no", "_entry")
-    entries = _with_entries(catalog).select("job_id", each_entry)
-    values = (F.col("_entry")[key].alias(name) for key, name in ENDPOINT_COLUMNS.items())
+    entries = _with_entries(catalog).select("job_id", "config_text", each_entry)
+    values = (as_written(key).alias(name) for key, name in ENDPOINT_COLUMNS.items())
     return entries.select("job_id", (F.col("_no") + 1).alias("entry_no"), *values)
 
 

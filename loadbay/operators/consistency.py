@@ -9,23 +9,29 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadbay.frames import Tally
-from loadbay.functions.columns import column, first_label, quoted, row_hash, struct_of
+from loadbay.functions.columns import column, first_label, join_on_key, quoted, row_hash, struct_of
 from loadbay.storage import materialize
 
 
+def keys_with_several_rows(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Found from the key columns alone, and stored so that Spark knows how few they are."""
+    counted = rows.groupBy(*map(quoted, key)).agg(F.count("*").alias("_rows"))
+    return materialize(counted.where(F.col("_rows") > 1).drop("_rows"))
+
+
 def repeated_keys(rows: DataFrame, key: Sequence[str], **figures: Column) -> DataFrame:
     """The keys with several rows: a ``repeat`` if those are all equal, else a ``conflict``.
 
     ``figures`` are further aggregates over the different rows of the key.
     """
-    different = rows.groupBy(*map(quoted, rows.columns)).agg(F.count("*").alias("_copies"))
-    per_key = different.groupBy(*map(quoted, key)).agg(
+    suspects = join_on_key(rows, keys_with_several_rows(rows, key), key, "left_semi")
+    different = suspects.groupBy(*map(quoted, rows.columns)).agg(F.count("*").alias("_copies"))
+    return different.groupBy(*map(quoted, key)).agg(
         F.sum("_copies").alias("row_count"),
         F.count("*").alias("distinct_rows"),
         F.when(F.count("*") == 1, "repeat").otherwise("conflict").alias("finding"),
         *(figure.alias(name) for name, figure in figures.items()),
     )
-    return per_key.where(F.col("row_count") > 1)
 
 
 def missing_parents(child_ids: DataFrame, parent_ids: DataFrame) -> DataFrame:

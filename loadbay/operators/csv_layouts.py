@@ -6,8 +6,9 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from loadbay.frames import Schema, as_struct, computed_once
+from loadbay.frames import Schema, Tally, as_struct, computed_once
 from loadbay.functions.columns import column, first_label
 from loadbay.functions.csv_text import csv_fields, field_at, header_name
 from loadbay.functions.values import INFERRED_TYPES, convert_value, inferred_type, read_value
@@ -38,6 +39,18 @@ def with_types(rows: DataFrame, schema: Schema) -> DataFrame:
     )
 
 
+def with_counted_types(texts: DataFrame, schema: StructType, tally: Tally) -> DataFrame:
+    """Like ``with_types``, counting in the tally each ``nulled_value``."""
+    typed = [f.name for f in schema if f.dataType != texts.schema[f.name].dataType]
+
+    def present() -> Column:
+        return sum((column(name).isNotNull().cast("int") for name in typed), F.lit(0))
+
+    counted_schema = StructType([*schema]).add("_given", "integer")
+    rows = with_types(texts.withColumn("_given", present()), counted_schema)
+    return tally.watch(rows, nulled_value=F.sum(F.col("_given") - present())).drop("_given")
+
+
 def types_per_file(lines: DataFrame, file_key: Sequence[str] = ("file_name",)) -> DataFrame:
     """One row per file and header field, with the number of values and the type that fits them."""
     fields = F.posexplode(csv_fields(F.col("raw_line"))).alias("_place", "_text")

@@ -68,15 +68,18 @@ def longest_chains(links: DataFrame) -> DataFrame:
 
     Links stand for chains with a length, and those from null for chains followed to their start.
     Each pass extends a link through its upstream node if at most one open link enters that node,
-    so the number of open links never grows. Nodes where chains meet take one pass each.
+    so the number of open links never grows. Nodes where chains meet take one pass each. Closed
+    links are set aside: later passes look them up, but do not write them again.
     """
     upstream, length = F.col("upstream"), F.col("length")
     is_open = upstream.isNotNull()
     chains = materialize(
         links.select("downstream", "upstream", F.lit(1).cast("long").alias("length")).distinct()
     )
+    set_aside: list[DataFrame] = []
     while True:
-        behind = chains.groupBy(F.col("downstream").alias("_node")).agg(
+        known = union_all([*set_aside, chains])
+        behind = known.groupBy(F.col("downstream").alias("_node")).agg(
             F.count(upstream).alias("_open"),
             F.max(upstream).alias("_upstream"),
             F.max(F.when(is_open, length)).alias("_open_length"),
@@ -94,10 +97,10 @@ def longest_chains(links: DataFrame) -> DataFrame:
             chains.where(is_open)
             .join(as_lookup(behind), upstream == F.col("_node"), "left")
             .select("downstream", F.inline(successors), (open_behind == 0).alias("_just_closed"))
-            .unionByName(chains.where(~is_open), allowMissingColumns=True)
             .groupBy("downstream", "upstream")
             .agg(F.max(length).alias("length"), F.max("_just_closed").alias("_just_closed"))
         )
+        set_aside.append(chains.where(~is_open))
         tally = Tally()
         counted = tally.watch(advanced, open=F.count(upstream), closed=F.count_if("_just_closed"))
         chains = materialize(counted.drop("_just_closed"))
@@ -105,7 +108,57 @@ def longest_chains(links: DataFrame) -> DataFrame:
         if not tally["open"] or not tally["closed"]:
             break
     depth = F.when(F.count(upstream) == 0, F.max(length)).cast("int")
-    return chains.groupBy("downstream").agg(depth.alias("depth"))
+    return union_all([*set_aside, chains]).groupBy("downstream").agg(depth.alias("depth"))
+
+
+def reach_of(starts: DataFrame, links: DataFrame) -> DataFrame:
+    """Per ``start``, how many other ``nodes`` it leads to, and the hops to the ``farthest``.
+
+    A node with a single link into it can only be reached through that link. Trees of such nodes
+    are therefore folded into their roots, and the search goes out from the starts alone, from
+    root to root. No pairs are formed for other starts or for the nodes within a tree.
+    """
+    node, start, hops = F.col("node"), F.col("start"), F.col("hops")
+    ends = ["upstream", "downstream"]
+    links = materialize(links.where(F.col(ends[0]) != F.col(ends[1])).select(*ends).distinct())
+    starts = materialize(starts.toDF("start").dropna().distinct())
+    ways_in = union_all(
+        [
+            links.toDF("parent", "node").withColumn("ways", F.lit(1)),
+            links.select(F.lit(None), "upstream", F.lit(0)).toDF("parent", "node", "ways"),
+            # A start is always a root, as if several links led to it.
+            starts.select(F.lit(None), start, F.lit(2)).toDF("parent", "node", "ways"),
+        ]
+    )
+    only_parent = F.when(F.sum("ways") == 1, F.max("parent")).alias("parent")
+    traced = trace_to_roots(materialize(ways_in.groupBy(node).agg(only_parent)))
+    trees = traced.where(F.col("fate") == ROOTED)
+    roots = trees.where(F.col("depth") == 0).select(node.alias("downstream"))
+    jumps = materialize(
+        links.join(roots, "downstream")
+        .join(trees.withColumnRenamed("node", "upstream"), "upstream")
+        .groupBy("root", "downstream")
+        .agg((F.min("depth") + 1).alias("length"))
+    )
+    frontier = starts.select(start, start.alias("root"), F.lit(0).alias("hops"))
+    found = [frontier]
+    while not frontier.isEmpty():
+        known = union_all(found).toDF("_start", "_root", "_hops")
+        no_better = F.expr("start = _start AND root = _root AND hops >= _hops")
+        frontier = materialize(
+            frontier.join(jumps, "root")
+            .groupBy(start, F.col("downstream").alias("root"))
+            .agg(F.min(hops + F.col("length")).alias("hops"))
+            .join(known, no_better, "left_anti")
+        )
+        found.append(frontier)
+    sizes = trees.groupBy("root").agg(F.count("*").alias("size"), F.max("depth").alias("depth"))
+    nearest = union_all(found).groupBy(start, "root").agg(F.min(hops).alias("hops"))
+    return (
+        nearest.join(as_lookup(sizes), "root")
+        .groupBy(start)
+        .agg((F.sum("size") - 1).alias("nodes"), F.max(hops + F.col("depth")).alias("farthest"))
+    )
 
 
 def shortest_chains(links: DataFrame) -> DataFrame:

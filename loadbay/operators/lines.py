@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from loadbay.connections.file_formats import Reader
+from loadbay.functions.csv_text import ends_in_quotes, header_name
 from loadbay.functions.values import is_blank
 from loadbay.storage import materialize
 
@@ -43,6 +44,82 @@ def number_lines(scanned: DataFrame) -> DataFrame:
     )
 
 
+def number_records(scanned: DataFrame) -> DataFrame:
+    """Like ``number_lines``, but the lines of one CSV record become one row under its first number.
+
+    A line either keeps, flips or settles whether the text is within quotes. Each block follows that
+    for both states in which it may start, and a summary per block then tells which was true. So a
+    file of any size is cut into records by many tasks. Lines must be split at line feeds alone.
+    """
+    line, place, flips = F.col("raw_line"), F.col("place"), F.col("flips")
+    from_outside, from_inside = F.col("from_outside"), F.col("from_inside")
+    in_block = Window.partitionBy("file_name", "block").orderBy("_id")
+
+    def ends_record(state_at_start: int) -> Column:
+        return F.pmod(flips + F.coalesce("settled", F.lit(state_at_start)), 2) == 0
+
+    def before(window: WindowSpec) -> WindowSpec:
+        return window.rowsBetween(Window.unboundedPreceding, -1)
+
+    last_ends = [F.max(F.when(ends_record(state), place)) for state in (0, 1)]
+    settles = F.when(from_outside == from_inside, from_outside - flips)
+    lines = materialize(
+        scanned.withColumn("_id", F.monotonically_increasing_id())
+        .withColumn("from_outside", ends_in_quotes(line).cast("int"))
+        .withColumn("from_inside", ends_in_quotes(F.concat(F.lit('"'), line)).cast("int"))
+        .withColumn("place", F.row_number().over(in_block))
+        .withColumn("flips", F.count_if(from_outside > from_inside).over(in_block))
+        .withColumn("settled", F.last(settles, ignorenulls=True).over(in_block))
+        .withColumn("earlier_ends", F.array(*(end.over(before(in_block)) for end in last_ends)))
+    )
+    in_file = before(Window.partitionBy("file_name").orderBy("block"))
+    settled_before = F.last(F.col("settled") - flips, ignorenulls=True).over(in_file)
+    state, offset = F.col("state"), F.col("offset")
+    blocks = (
+        lines.groupBy("file_name", "block")
+        .agg(
+            F.max(place).alias("lines"),
+            F.max(flips).alias("flips"),
+            F.max_by("settled", place).alias("settled"),
+            F.array(*last_ends).alias("last_ends"),
+        )
+        .withColumn("offset", F.zeroifnull(F.sum("lines").over(in_file)))
+        .withColumn("flips", F.zeroifnull(F.sum(flips).over(in_file)))
+        .withColumn("state", F.pmod(flips + F.zeroifnull(settled_before), 2).cast("int"))
+        .withColumn("last_end", F.max(offset + F.col("last_ends")[state]).over(in_file))
+        .select("file_name", "block", state, offset, "last_end")
+    )
+    line_no = F.coalesce(offset + F.col("earlier_ends")[state], "last_end", F.lit(0)) + 1
+    parts = F.sort_array(F.collect_list(F.struct("block", place, line)))["raw_line"]
+    return (
+        lines.join(materialize(blocks), ["file_name", "block"])
+        .groupBy("file_name", line_no.alias("line_no"))
+        .agg(F.regexp_replace(F.array_join(parts, "\n"), r"\r\z", "").alias("raw_line"))
+    )
+
+
+def is_only_controls(line: Column) -> Column:
+    """Whether a line is not blank, but holds only spaces, tabs and other control characters."""
+    return line.rlike(r"\A *+[\x00-\x1f][\x00-\x20]*+\z")
+
+
+def count_odd_lines(scanned: DataFrame, separator: str) -> dict[str, int]:
+    """The CSV lines with an ``open_quote`` or ``only_controls``, and the different ``headers``."""
+    line = F.col("raw_line")
+    at_start = F.when((F.col("block") == 0) & ~is_blank(line), F.col("_id"))
+    files = (
+        scanned.withColumn("_id", F.monotonically_increasing_id())
+        .groupBy(F.xxhash64("file_name"))
+        .agg(
+            F.count_if(ends_in_quotes(line, separator)).alias("open_quote"),
+            F.count_if(is_only_controls(line)).alias("only_controls"),
+            F.min_by(F.xxhash64(header_name(line)), at_start).alias("header"),
+        )
+    )
+    sums = (F.zeroifnull(F.sum(name)).alias(name) for name in ("open_quote", "only_controls"))
+    return files.agg(*sums, F.count_distinct("header").alias("headers")).first().asDict()
+
+
 def filled_lines(lines: DataFrame) -> DataFrame:
     return lines.where(~is_blank(F.col("raw_line")))
 

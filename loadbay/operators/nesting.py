@@ -8,12 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
-from loadbay.functions.columns import column, join_on_key, quoted, struct_of
+from loadbay.errors import LoadError
+from loadbay.functions.columns import column, quoted, struct_of
 from loadbay.operators.sequences import with_place
-from loadbay.storage import materialize
 
-# Keeps a document of small elements well under MongoDB's limit of 16 MB.
-MAX_LIST_LENGTH = 100_000
+MAX_DOCUMENT_BYTES = 16 * 1024 * 1024
 
 
 def parent_table(documents: DataFrame) -> DataFrame:
@@ -44,24 +43,27 @@ def nest_rows(
     key: Sequence[str],
     order: Sequence[str],
     list_name: str,
-    max_length: int = MAX_LIST_LENGTH,
+    page_length: int | None = None,
 ) -> DataFrame:
     """One document per key, with the other columns of its rows as a list in the given order.
 
-    A longer list than ``max_length`` continues in further documents with rising ``page_no``, so
-    no row is lost and neither a task nor a document has to hold a list of unbounded size.
+    If some list cannot fit into a MongoDB document, that is an error before any list is built.
+    With ``page_length``, a longer list continues in further documents with rising ``page_no``.
     """
-    key_columns = [quoted(name) for name in key]
-    sizes = rows.groupBy(*key_columns).agg(F.count("*").alias("_rows"))
-    too_long = materialize(sizes.where(F.col("_rows") > max_length))
-    paged = rows.withColumn("page_no", F.lit(1))
-    if not too_long.isEmpty():
-        placed = with_place(join_on_key(rows, too_long, key, "left_semi"), key, order, "page_no")
-        continued = placed.withColumn("page_no", F.ceil(F.col("page_no") / max_length).cast("int"))
-        paged = join_on_key(paged, too_long, key, "left_anti").unionByName(continued)
-    rest = [name for name in rows.columns if name not in (*key, *order)]
-    ordered_list = F.sort_array(F.collect_list(struct_of([*order, *rest])))
-    return paged.groupBy(*key_columns, "page_no").agg(ordered_list.alias(list_name))
+    element = [*order, *(name for name in rows.columns if name not in (*key, *order))]
+    group = [quoted(name) for name in key]
+    if page_length:
+        page_no = F.ceil(F.col("page_no") / page_length).cast("int")
+        rows = with_place(rows, key, order, "page_no").withColumn("page_no", page_no)
+        group.append("page_no")
+    else:
+        # Whatever its values, an element takes the bytes of its field names and their framing.
+        most = MAX_DOCUMENT_BYTES // sum(len(name) + 2 for name in element)
+        sizes = rows.groupBy(*group).agg(F.count("*").alias("_rows"))
+        for *too_large, count in sizes.where(F.col("_rows") > most).take(1):
+            raise LoadError(f"the {count} rows of {too_large} exceed one document; ask for pages")
+    ordered_list = F.sort_array(F.collect_list(struct_of(element)))
+    return rows.groupBy(*group).agg(ordered_list.alias(list_name))
 
 
 def _leaves(value: Column, data_type: DataType, path: list[str]) -> list[Column]:

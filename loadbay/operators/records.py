@@ -12,15 +12,17 @@ from pyspark.sql.types import StructType
 from loadbay.errors import ConfigError
 from loadbay.frames import Tally, computed_once
 from loadbay.functions.columns import first_label
-from loadbay.functions.csv_text import csv_fields, field_at
+from loadbay.functions.csv_text import csv_fields, csv_values, header_name
 from loadbay.functions.json_text import is_given, member, read_json_value, with_json_object
 from loadbay.functions.values import read_value
-from loadbay.operators.lines import csv_record_lines, filled_lines
+from loadbay.operators.lines import csv_header_lines, csv_record_lines, filled_lines
+from loadbay.storage import materialize
 
 TOO_FEW_FIELDS = "too_few_fields"
 TOO_MANY_FIELDS = "too_many_fields"
 NOT_OBJECT = "not_object"
 BAD_VALUE = "bad_value"
+REASONS = (TOO_FEW_FIELDS, TOO_MANY_FIELDS, NOT_OBJECT, BAD_VALUE)
 
 QUARANTINE_SCHEMA = (
     "file_name string, line_no bigint, reason string, bad_field string, raw_line string"
@@ -33,13 +35,16 @@ class RecordLayout:
 
     ``json_paths`` gives the dotted path of each column that is not a top-level key of the same
     name. An unreadable value makes a record malformed only in ``checked_fields``, by default all.
-    ``file_name_column`` adds the name of its file to each record.
+    ``file_name_column`` adds the name of its file to each record. CSV fields count by position or
+    ``by_header``; with ``keeps_empty_text``, an empty field in quotes is not null.
     """
 
     schema: StructType
     json_paths: Mapping[str, str] = field(default_factory=dict)
     checked_fields: Sequence[str] = ()
     file_name_column: str | None = None
+    by_header: bool = False
+    keeps_empty_text: bool = False
 
     def __post_init__(self) -> None:
         unknown = {*self.json_paths, *self.checked_fields} - set(self.schema.names)
@@ -51,17 +56,42 @@ class RecordLayout:
 
 
 def screen_csv_records(lines: DataFrame, layout: RecordLayout) -> DataFrame:
-    """Each CSV record as typed values by position, and the reason if it is malformed."""
-    split = computed_once(csv_record_lines(lines), "_fields", csv_fields(F.col("raw_line")))
-    texts = {
-        name: field_at(F.col("_fields"), place)
-        for place, name in enumerate(layout.schema.names, start=1)
-    }
-    values = [read_value(texts[f.name], f.dataType).alias(f.name) for f in layout.schema]
-    surplus = F.size("_fields") - len(layout.schema)
-    broken = first_label([(surplus < 0, TOO_FEW_FIELDS), (surplus > 0, TOO_MANY_FIELDS)])
+    """Each CSV record as typed values, and the reason if it is malformed."""
+    split, texts, broken = _split_csv(lines, layout)
     given = {name: text.isNotNull() for name, text in texts.items()}
-    return _screen(split, layout, values, given, broken)
+    return _screen(split, layout, _csv_values(layout, texts), given, broken)
+
+
+def inspect_csv_records(lines: DataFrame, layout: RecordLayout) -> DataFrame:
+    """Each CSV record as typed values, null where unreadable, with all its ``problems``."""
+
+    def problem(kind: Column, name: str | None) -> Column:
+        named = F.struct(kind.alias("problem"), F.lit(name).cast("string").alias("field_name"))
+        return F.when(kind.isNotNull(), named)
+
+    split, texts, broken = _split_csv(lines, layout)
+    unreadable = (
+        problem(F.when(text.isNotNull() & F.col("record")[name].isNull(), BAD_VALUE), name)
+        for name, text in texts.items()
+    )
+    problems = F.array_compact(F.array(problem(broken, None), *unreadable)).alias("problems")
+    typed = split.withColumn("record", F.struct(*_csv_values(layout, texts), *_origin(layout)))
+    return typed.select("file_name", "line_no", problems, "record")
+
+
+def problems_per_file(inspected: DataFrame) -> DataFrame:
+    """Per file, problem and field, the number of records that have it and the first of them."""
+    return (
+        inspected.select("file_name", "line_no", F.inline("problems"))
+        .groupBy("file_name", "problem", "field_name")
+        .agg(F.count("*").alias("record_count"), F.min("line_no").alias("first_line_no"))
+    )
+
+
+def read_quarantined(entries: DataFrame, layout: RecordLayout) -> DataFrame:
+    """The raw text of quarantined CSV records as values in a layout, usually a more lenient one."""
+    split, texts, _ = _fields_by_name(entries, layout)
+    return split.select(*_csv_values(layout, texts))
 
 
 def screen_json_records(lines: DataFrame, layout: RecordLayout) -> DataFrame:
@@ -77,14 +107,16 @@ def well_formed(screened: DataFrame) -> DataFrame:
 
 
 def malformed(screened: DataFrame) -> DataFrame:
-    """The malformed records with their raw text, in ``QUARANTINE_SCHEMA``."""
+    """The malformed records with their raw text, in ``QUARANTINE_SCHEMA``.
+
+    Records that were read by their file's ``header`` have that too.
+    """
     return screened.where(F.col("reason").isNotNull()).drop("record")
 
 
 def reason_counts() -> dict[str, Column]:
     """Aggregates that count malformed records by reason."""
-    reasons = (TOO_FEW_FIELDS, TOO_MANY_FIELDS, NOT_OBJECT, BAD_VALUE)
-    return {reason: F.count_if(F.col("reason") == reason) for reason in reasons}
+    return {reason: F.count_if(F.col("reason") == reason) for reason in REASONS}
 
 
 def read_json_objects(lines: DataFrame, layout: RecordLayout, tally: Tally) -> DataFrame:
@@ -98,6 +130,40 @@ def read_json_objects(lines: DataFrame, layout: RecordLayout, tally: Tally) -> D
     return _with_members(objects, layout).select(*_json_values(layout), *_origin(layout))
 
 
+def _split_csv(
+    lines: DataFrame, layout: RecordLayout
+) -> tuple[DataFrame, dict[str, Column], Column]:
+    records = csv_record_lines(lines)
+    if layout.by_header:
+        headers = csv_header_lines(lines).select("file_name", F.col("raw_line").alias("header"))
+        records = records.join(materialize(headers), "file_name", "left")
+    return _fields_by_name(records, layout)
+
+
+def _fields_by_name(
+    records: DataFrame, layout: RecordLayout
+) -> tuple[DataFrame, dict[str, Column], Column]:
+    """The records with their fields, the text of each column, and any fault in their number."""
+    names = layout.schema.names
+    places, length = [F.lit(place) for place in range(len(names))], F.lit(len(names))
+    if layout.by_header:
+        header = F.transform(csv_fields(F.col("header")), header_name)
+        records = records.withColumn("_names", header)
+        found = (F.array_position("_names", header_name(F.lit(name))) for name in names)
+        places, length = [place.cast("int") - 1 for place in found], F.size("_names")
+    fields = (csv_values if layout.keeps_empty_text else csv_fields)(F.col("raw_line"))
+    texts = {name: F.get("_fields", place) for name, place in zip(names, places)}
+    if not layout.keeps_empty_text:
+        texts = {name: F.nullif(text, F.lit("")) for name, text in texts.items()}
+    surplus = F.size("_fields") - length
+    broken = first_label([(surplus < 0, TOO_FEW_FIELDS), (surplus > 0, TOO_MANY_FIELDS)])
+    return computed_once(records, "_fields", fields), texts, broken
+
+
+def _csv_values(layout: RecordLayout, texts: Mapping[str, Column]) -> list[Column]:
+    return [read_value(texts[f.name], f.dataType).alias(f.name) for f in layout.schema]
+
+
 def _with_members(parsed: DataFrame, layout: RecordLayout) -> DataFrame:
     return parsed.withColumns(
         {
@@ -133,10 +199,11 @@ def _screen(
         (given[name] & F.col("record")[name].isNull(), name)
         for name in layout.checked_fields or layout.schema.names
     )
+    header = ["header"] if layout.by_header else []
     return (
         lines.withColumns({"record": F.struct(*values, *_origin(layout)), "reason": broken})
         .withColumn("bad_field", F.when(F.col("reason").isNull(), unfit))
         .withColumn("reason", F.nvl2("bad_field", F.lit(BAD_VALUE), "reason"))
         .withColumn("raw_line", F.when(F.col("reason").isNotNull(), F.col("raw_line")))
-        .select("file_name", "line_no", "reason", "bad_field", "raw_line", "record")
+        .select("file_name", "line_no", "reason", "bad_field", "raw_line", *header, "record")
     )

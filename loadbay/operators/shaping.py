@@ -6,15 +6,23 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from loadbay.errors import ConfigError
 from loadbay.functions.columns import column, quoted, resolve_name, resolve_names
+from loadbay.functions.values import read_value
 
 
 def keep_equal(rows: DataFrame, name: str, value: str) -> DataFrame:
-    """The rows in which a column equals the value, read as that column's type."""
+    """The rows in which a column equals the value, which its type must hold exactly."""
     name = resolve_name(rows, name)
-    return rows.where(column(name) == F.lit(value).cast(rows.schema[name].dataType))
+    data_type = rows.schema[name].dataType
+    typed = read_value(F.lit(value), data_type)
+    decimals = len(value.partition(".")[2].rstrip("0"))
+    is_rounded = isinstance(data_type, DecimalType) and decimals > data_type.scale
+    if is_rounded or rows.sparkSession.sql("VALUES (0)").select(typed.isNull()).first()[0]:
+        raise ConfigError(f"the {data_type.simpleString()} column {name} cannot hold {value}")
+    return rows.where(column(name) == typed)
 
 
 def keep_columns(rows: DataFrame, names: Sequence[str]) -> DataFrame:

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from loadbay.errors import ConfigError
 from loadbay.frames import union_all
-from loadbay.functions.columns import column, first_label, quoted, row_hash, struct_of
-from loadbay.operators.consistency import missing_parents
+from loadbay.functions.columns import column, first_label, join_on_key, quoted, row_hash, struct_of
+from loadbay.operators.consistency import keys_with_several_rows, missing_parents
 from loadbay.storage import materialize
 
 LOADED = "loaded"
@@ -49,24 +49,26 @@ def screen_rows(
     checks: Sequence[Check | ParentCheck],
     key: Sequence[str] = (),
     version: Sequence[str] = (),
+    stable: bool = False,
 ) -> DataFrame:
     """All rows, with their ``outcome`` and the sorted names of their ``broken_rules``.
 
     With a key, each copy of a row but one is a repeat, and a row is superseded if its key has a
     greater version. These outcomes come before those of the checks. Other rows are loaded.
 
-    The rows are read once and fixed, so the result is the same however often it is evaluated.
+    The result is stored, so it is the same however often it is used. Keys are counted in narrow
+    passes of their own; unless the rows are known to be ``stable``, they are first fixed for that.
     """
     if set(_VERDICT_COLUMNS) & {name.lower() for name in rows.columns}:
         raise ConfigError(f"validated rows must not have a column {' or '.join(_VERDICT_COLUMNS)}")
-    fixed = materialize(rows.withColumn("_row", F.monotonically_increasing_id()))
-    screened = fixed.join(_surplus_rows(fixed, key, version), "_row", "left") if key else fixed
-    conditions = []
+    if not stable and (key or any(isinstance(check, ParentCheck) for check in checks)):
+        rows = materialize(rows)
+    screened, conditions = rows, []
     for place, check in enumerate(checks):
         if isinstance(check, ParentCheck):
             # The missing ids are usually few, however large the parent table is.
             value, missing = column(check.column), f"_missing_{place}"
-            orphans = missing_parents(fixed.select(value), check.parent_ids)
+            orphans = missing_parents(rows.select(value), check.parent_ids)
             ids = materialize(orphans.select(F.col("missing_id").alias(missing)))
             screened = screened.join(ids, value == F.col(missing), "left")
             check = Check(check.name, value.isNotNull() & F.col(missing).isNull(), ORPHAN)
@@ -76,11 +78,23 @@ def screen_rows(
     outcome = first_label(((~c.passes, c.outcome) for c in by_outcome), otherwise=LOADED)
     by_name = sorted(conditions, key=lambda check: check.name)
     names = F.array(*(F.when(c.passes, "").otherwise(c.name) for c in by_name))
-    return screened.select(
+    judged = [
         *map(quoted, rows.columns),
-        (F.coalesce("_standing", outcome) if key else outcome).alias("outcome"),
+        outcome.alias("outcome"),
         F.array_remove(names.cast("array<string>"), "").alias("broken_rules"),
-    )
+    ]
+    if not key:
+        return materialize(screened.select(*judged))
+
+    # Only the rows of repeated keys get a number, and only they are ranked and joined again.
+    repeated = keys_with_several_rows(rows, key).withColumn("_repeated", F.lit(True))
+    number = F.when(F.col("_repeated"), F.monotonically_increasing_id()).alias("_row")
+    stored = materialize(join_on_key(screened, repeated, key, "left").select(*judged, number))
+    rivals = stored.where(F.col("_row").isNotNull())
+    surplus = _surplus_rows(rivals.drop(*_VERDICT_COLUMNS), key, version)
+    ranked = rivals.join(surplus, "_row", "left")
+    settled = ranked.withColumn("outcome", F.coalesce("_standing", "outcome")).drop("_standing")
+    return stored.where(F.col("_row").isNull()).unionByName(materialize(settled)).drop("_row")
 
 
 def accepted(screened: DataFrame) -> DataFrame:
@@ -113,4 +127,4 @@ def _surplus_rows(numbered: DataFrame, key: Sequence[str], version: Sequence[str
     named = union_all([rows.select("_row") for rows in (numbered, first_copies, newest)])
     times = F.count("*")
     standing = first_label([(times == 1, REPEAT), (times == 2, SUPERSEDED)]).alias("_standing")
-    return materialize(named.groupBy("_row").agg(standing).dropna())
+    return named.groupBy("_row").agg(standing).dropna()

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField
 
+from loadbay.errors import LoadError
 from loadbay.frames import literal_frame, side_by_side, union_all
 from loadbay.functions.columns import column, first_label, quoted
 from loadbay.functions.nested import NESTED_TYPES, from_text_form, needs_text_form, to_text_form
@@ -20,7 +21,7 @@ from loadbay.targets import Target
 ROW_ID = "audit_row"
 
 _COLUMNS_SCHEMA = "column_name string, source_type string, returned_type string"
-_WRITE_ERRORS = (PySparkException, Py4JJavaError)
+_WRITE_ERRORS = (LoadError, PySparkException, Py4JJavaError)
 
 
 def audit_targets(rows: DataFrame, systems: Mapping[str, Callable[[], Target]]) -> DataFrame:

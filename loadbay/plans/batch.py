@@ -5,7 +5,7 @@ from __future__ import annotations
 import hashlib
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from os import PathLike
 
 from pyspark.sql import SparkSession
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from loadbay.errors import ConfigError
 from loadbay.operators.alerts import FAILED, SUCCEEDED
 from loadbay.plans.job import Job, job_name
+from loadbay.plans.report import Report
 from loadbay.plans.run_log import RunLog
 from loadbay.plans.runner import execute
 from loadbay.storage import Location
@@ -54,8 +55,12 @@ def run_batch(
 def _attempt(spark: SparkSession, log: RunLog, name: str, path: str | PathLike) -> JobOutcome:
     # With a fixed id, a job that was stopped between its write and its log entry is not redone.
     load_id = hashlib.sha256(f"{log.identity()}/{name}".encode()).hexdigest()[:32]
+
+    def run() -> Report:
+        return execute(spark, replace(Job.from_file(spark, path), run_log=log.path), load_id)
+
     try:
-        report = log.record(name, lambda: execute(spark, Job.from_file(spark, path), load_id))
+        report = log.record(name, run)
     except Exception as error:
         logger.warning("job %s failed: %s", name, error)
         return JobOutcome(name, FAILED, error_text=str(error))

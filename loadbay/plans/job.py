@@ -25,7 +25,7 @@ from loadbay.targets import Target, target_from_settings
 
 @dataclass(frozen=True)
 class Job:
-    """With ``malformed_to``, the source gives screened records and the malformed ones go there."""
+    """With ``malformed_to``, the source gives screened records, and their faults go there."""
 
     name: str
     source: Source
@@ -52,19 +52,21 @@ class Job:
 
     @classmethod
     def from_entries(cls, entries: Any, name: str = "job") -> Job:
-        """Build a job from a list of one source object and one target object, in either order."""
+        """Build a job from one source object and one target object; any others are ignored."""
         if not isinstance(entries, list) or not all(isinstance(e, dict) for e in entries):
             raise ConfigError("a config must be a JSON array of objects")
-        if [e.get("type") for e in entries] not in (["source", "target"], ["target", "source"]):
+        entries = [entry for entry in entries if entry.get("type") in ("source", "target")]
+        if sorted(entry["type"] for entry in entries) != ["source", "target"]:
             raise ConfigError("a config must hold one object of type source and one of type target")
         findings = Findings()
         ends = (Settings(entry, entry["type"], findings) for entry in entries)
         source, target = sorted(ends, key=lambda end: end.text("type"))
 
         build_source, malformed_to, validation = source_from_settings, None, None
-        if "quarantine" in source:
-            build_source = screened_source_from_settings
-            malformed_to = target_from_settings(source.section("quarantine"))
+        for key in ("quarantine", "errorReport"):
+            if key in source:
+                build_source = screened_source_from_settings
+                malformed_to = target_from_settings(source.section(key))
         if "validation" in target:
             validation = Validation.from_settings(target.section("validation"))
         steps = source.sections("steps") + target.sections("steps")

@@ -7,19 +7,27 @@ from dataclasses import dataclass, field
 
 from pyspark.sql.types import StructType
 
+# What a source may count without leaving a row out.
+WARNINGS = ("nulled_value", "open_quote", "other_header", "format_error")
+
 
 @dataclass(frozen=True)
 class Report:
     """``written`` rows reached the target, and ``rejected`` counts the unfit ones by reason.
 
-    ``details`` holds further counts of the target, such as skipped or deleted rows. ``schema`` is
-    that of the rows handed to the target; None if the load had already been taken.
+    ``details`` holds further counts of the target, such as skipped or deleted rows, and
+    ``warnings`` those of damage in rows that were loaded. The rows ``read`` from the source and
+    those ``filtered`` by steps are measured only for a run log. ``schema`` is that of the rows
+    handed to the target; None if the load had already been taken.
     """
 
     written: int = 0
     rejected: Mapping[str, int] = field(default_factory=dict)
     details: Mapping[str, int] = field(default_factory=dict)
     schema: StructType | None = field(default=None, repr=False, compare=False)
+    warnings: Mapping[str, int] = field(default_factory=dict)
+    read: int | None = None
+    filtered: int | None = None
 
     def counts(self) -> dict[str, int]:
-        return {"written": self.written, **self.details, **self.rejected}
+        return {"written": self.written, **self.details, **self.rejected, **self.warnings}

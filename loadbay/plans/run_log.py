@@ -17,7 +17,7 @@ from loadbay.storage import Location
 RUN_LOG_SCHEMA = (
     "run_id string, job_id string, started_at timestamp_ntz, finished_at timestamp_ntz, "
     "run_status string, rows_read bigint, rows_written bigint, rows_rejected bigint, "
-    "counts map<string, bigint>, error_text string"
+    "rows_filtered bigint, rows_skipped bigint, counts map<string, bigint>, error_text string"
 )
 
 
@@ -25,12 +25,14 @@ class RunLog:
     """One row per run, with the job's name as ``job_id`` and times in UTC.
 
     Each row arrives as a finished file of its own, so jobs that run at once can share a log.
-    ``rows_read`` are those written or rejected; it leaves out what a step has dropped.
+    ``rows_read`` is measured at the source, and the four other counts should add up to it:
+    filtered by a step, rejected, skipped by the target as known, or written, deletes included.
     """
 
     def __init__(self, spark: SparkSession, path: str | PathLike) -> None:
         self._spark = spark
         self._folder = Location(spark, path).make_folder()
+        self.path = self._folder.uri
 
     def read(self) -> DataFrame:
         return self._spark.read.schema(RUN_LOG_SCHEMA).parquet(self._folder.uri)
@@ -50,12 +52,13 @@ class RunLog:
         except Exception as error:
             self._append({**entry, "run_status": FAILED, "error_text": str(error)})
             raise
-        rejected = sum(report.rejected.values())
         outcome = {
             "run_status": SUCCEEDED,
-            "rows_read": report.written + rejected,
-            "rows_written": report.written,
-            "rows_rejected": rejected,
+            "rows_read": report.read,
+            "rows_written": report.written + report.details.get("deleted", 0),
+            "rows_rejected": sum(report.rejected.values()),
+            "rows_filtered": report.filtered,
+            "rows_skipped": report.details.get("skipped", 0),
             "counts": report.counts(),
         }
         self._append(entry | outcome)

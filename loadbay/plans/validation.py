@@ -41,10 +41,10 @@ class Validation:
             version=settings.texts("version", ()),
         )
 
-    def screen(self, rows: DataFrame) -> DataFrame:
+    def screen(self, rows: DataFrame, is_stable: bool) -> DataFrame:
         checks = [rule(rows) for rule in self.rules]
         key, version = resolve_names(rows, self.key), resolve_names(rows, self.version)
-        return screen_rows(rows, checks, key, version)
+        return screen_rows(rows, checks, key, version, is_stable)
 
 
 def _rule(settings: Settings) -> Rule:

@@ -13,6 +13,11 @@ from loadbay.frames import Tally
 class Source(ABC):
     """Reading has two parts, so that a stream can scan and then decode batch by batch."""
 
+    @property
+    def is_cheap_to_reread(self) -> bool:
+        """Whether a second pass over a few of its columns costs little and finds the same rows."""
+        return False
+
     @abstractmethod
     def scan(self, spark: SparkSession) -> DataFrame:
         """Everything the source holds now, in the form in which it is stored."""
@@ -22,7 +27,7 @@ class Source(ABC):
         raise ConfigError("only a folder of files can be read as a stream")
 
     def decode(self, scanned: DataFrame, tally: Tally) -> DataFrame:
-        """Turn what was scanned into typed rows, counting in the tally what gives no row."""
+        """Turn what was scanned into typed rows, counting in the tally what is amiss."""
         return scanned
 
     def read(self, spark: SparkSession) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.errors import ParseException
 from pyspark.sql.types import DataType, StructType
 
@@ -11,11 +13,13 @@ from loadbay.connections.mongodb import Collection
 from loadbay.operators.records import RecordLayout
 from loadbay.settings import Settings
 from loadbay.sources.base import Source
-from loadbay.sources.databases import CollectionSource, Ranges, RelationalSource
+from loadbay.sources.databases import CollectionSource, Ranges, relational_source
 from loadbay.sources.files import (
+    CheckedCsvFiles,
     CsvByHeader,
     CsvFiles,
     ExportedFiles,
+    InspectedRecords,
     JsonLines,
     ScreenedRecords,
     SparkFiles,
@@ -24,6 +28,8 @@ from loadbay.sources.queries import QuerySource
 
 DIALECTS = ("strict", "export", "spark")
 
+_OPTIONS_THAT_REDEFINE_LINES = {"charset", "encoding", "header", "multiline", "quote"}
+
 
 def source_from_settings(settings: Settings) -> Source:
     kind = settings.choice("connectionType", SOURCE_KINDS)
@@ -36,20 +42,30 @@ def source_from_settings(settings: Settings) -> Source:
         relation = f"(\n{_query(settings)}\n) source_query"
     else:
         relation = database.table(settings.text("tableName"))
-    return RelationalSource(database, relation, Ranges.from_settings(settings))
+    return relational_source(database, relation, Ranges.from_settings(settings))
 
 
 def screened_source_from_settings(settings: Settings) -> ScreenedRecords:
-    """A source whose malformed records are to be set aside."""
+    """A source whose malformed records go to a ``quarantine`` or into an ``errorReport``."""
     settings.choice("connectionType", [FILE_SYSTEM])
     settings.choice("dialect", ["strict"], "strict")
     files = _file_settings(settings)
     record_type = _record_type(settings)
     if record_type == "parquet" or files["schema"] is None:
-        raise settings.error("a quarantine needs CSV or JSON records and a schema")
-    if settings.flag("byHeader", False):
-        raise settings.error("a quarantine needs fields by position, not byHeader")
-    return ScreenedRecords(**files, layout=_layout(settings), record_type=record_type)
+        raise settings.error("a quarantine or errorReport needs CSV or JSON records and a schema")
+    only_reports = "errorReport" in settings
+    if only_reports and (record_type != "csv" or "quarantine" in settings):
+        raise settings.error("an errorReport needs CSV records and no quarantine")
+    layout = _layout(settings)
+    if record_type == "csv":
+        layout = replace(
+            layout,
+            by_header=settings.flag("byHeader", False),
+            keeps_empty_text=settings.flag("keepEmptyText", False),
+        )
+    multi_line = files["file_type"] == "csv" and settings.flag("multiLine", False)
+    kind = InspectedRecords if only_reports else ScreenedRecords
+    return kind(**files, layout=layout, record_type=record_type, multi_line=multi_line)
 
 
 def read_type(settings: Settings, key: str) -> DataType:
@@ -72,7 +88,9 @@ def _file_source(settings: Settings) -> Source:
     if record_type != files["file_type"]:
         raise settings.error("recordType needs a schema and, for CSV, byHeader or a quarantine")
     if dialect == "strict" and record_type == "csv":
-        return CsvFiles(**files)
+        is_line_wise = not _OPTIONS_THAT_REDEFINE_LINES & set(map(str.lower, files["options"]))
+        is_checked = is_line_wise and settings.flag("checkLines", True)
+        return CheckedCsvFiles(**files) if is_checked else CsvFiles(**files)
     return ExportedFiles(**files) if dialect == "export" else SparkFiles(**files)
 
 

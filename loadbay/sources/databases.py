@@ -2,19 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import re
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
 from decimal import Decimal, InvalidOperation
+from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loadbay.connections.database import Database
 from loadbay.connections.mongodb import Collection
-from loadbay.errors import ConfigError
-from loadbay.functions.columns import resolve_name
+from loadbay.connections.stand_in import all_tables
+from loadbay.errors import ConfigError, LoadError
+from loadbay.frames import union_all
+from loadbay.functions.columns import quoted, resolve_name
 from loadbay.functions.values import TIMESTAMP_TYPES
 from loadbay.settings import Settings
 from loadbay.sources.base import Source
@@ -50,6 +55,22 @@ class Ranges:
             cut_points=settings.texts("cutPoints", ()),
         )
 
+    def cuts(self, data_type: T.DataType, extremes: Callable[[], Sequence]) -> list[Bound]:
+        """The values between the ranges. ``extremes`` is asked only if a bound is left out."""
+        if self.cut_points:
+            return [_parse_bound(point, data_type) for point in self.cut_points]
+        lower, upper = self.lower, self.upper
+        if lower is None or upper is None:
+            least, greatest = extremes()
+            if least is None:
+                return []
+            lower, upper = lower or least, upper or greatest
+        low, high = _parse_bound(lower, data_type), _parse_bound(upper, data_type)
+        cuts = [low + (high - low) * place / self.count for place in range(1, self.count)]
+        # A whole literal lets the database use an index on a column of whole numbers.
+        digits = 0 if isinstance(data_type, T.IntegralType) else 6
+        return [round(cut, digits) if isinstance(cut, Decimal) else cut for cut in cuts]
+
 
 @dataclass(frozen=True)
 class RelationalSource(Source):
@@ -60,36 +81,64 @@ class RelationalSource(Source):
     ranges: Ranges | None = None
 
     def scan(self, spark: SparkSession) -> DataFrame:
-        self.database.check_reachable(spark)
-        url, properties = self.database.url, self.database.properties()
-        rows = spark.read.jdbc(url, self.relation, properties=properties)
+        rows = self._all_rows(spark)
         if self.ranges is None:
             return rows
         name = resolve_name(rows, self.ranges.column)
-        quoted = self.database.quoted(name)
-        cuts = self._cuts(spark, quoted, rows.schema[name].dataType)
-        if not cuts:
-            return rows
-        conditions = range_conditions(quoted, cuts)
+        column = self.database.quoted(name)
+        cuts = self.ranges.cuts(rows.schema[name].dataType, partial(self._extremes, rows, column))
+        return self._in_ranges(rows, range_conditions(column, cuts)) if cuts else rows
+
+    def _all_rows(self, spark: SparkSession, conditions: list[str] | None = None) -> DataFrame:
+        self.database.check_reachable(spark)
+        url, properties = self.database.url, self.database.properties()
         return spark.read.jdbc(url, self.relation, predicates=conditions, properties=properties)
 
-    def _cuts(self, spark: SparkSession, column: str, data_type: T.DataType) -> list[Bound]:
-        ranges = self.ranges
-        if ranges.cut_points:
-            return [_parse_bound(point, data_type) for point in ranges.cut_points]
-        lower, upper = ranges.lower, ranges.upper
-        if lower is None or upper is None:
-            with self.database.transaction(spark) as transaction:
-                extremes = f"SELECT MIN({column}), MAX({column}) FROM {self.relation}"
-                least, greatest = transaction.first_row(extremes)
-            if least is None:
-                return []
-            lower, upper = lower or least, upper or greatest
-        low, high = _parse_bound(lower, data_type), _parse_bound(upper, data_type)
-        cuts = [low + (high - low) * place / ranges.count for place in range(1, ranges.count)]
-        # A whole literal lets the database use an index on a column of whole numbers.
-        digits = 0 if isinstance(data_type, T.IntegralType) else 6
-        return [round(cut, digits) if isinstance(cut, Decimal) else cut for cut in cuts]
+    def _extremes(self, rows: DataFrame, column: str) -> Sequence[str | None]:
+        extremes = f"SELECT MIN({column}), MAX({column}) FROM {self.relation}"
+        with self.database.transaction(rows.sparkSession) as transaction:
+            return transaction.first_row(extremes)
+
+    def _in_ranges(self, rows: DataFrame, conditions: list[str]) -> DataFrame:
+        return self._all_rows(rows.sparkSession, conditions)
+
+
+class StandInSource(RelationalSource):
+    """The same relation and range conditions, answered by Spark SQL from the stand-in's tables."""
+
+    def _all_rows(self, spark: SparkSession) -> DataFrame:
+        sql, used = _in_backticks(self.relation).replace("{", "{{").replace("}", "}}"), {}
+        for place, (names, table) in enumerate(all_tables(spark, self.database).items()):
+            spellings = (f"(?:{re.escape(quoted(n))}|{re.escape(n)})" for n in names if n)
+            written = r"\.".join(spellings)
+            mention = rf"(?i)(\A|\b(?:FROM|JOIN)\s+){written}(?=[\s,)]|\Z)"
+            sql, found = re.subn(mention, rf"\1{{table_{place}}}", sql)
+            if found:
+                used[f"table_{place}"] = table.read()
+        if not used:
+            raise LoadError(f"the stand-in has no table for {self.relation}")
+        return spark.sql(f"SELECT * FROM {sql}", **used)
+
+    def _extremes(self, rows: DataFrame, column: str) -> Sequence[str | None]:
+        value = F.expr(_in_backticks(column))
+        return rows.agg(F.min(value).cast("string"), F.max(value).cast("string")).first()
+
+    def _in_ranges(self, rows: DataFrame, conditions: list[str]) -> DataFrame:
+        return union_all([rows.where(_in_backticks(condition)) for condition in conditions])
+
+
+def relational_source(database: Database, relation: str, ranges: Ranges | None = None) -> Source:
+    kind = StandInSource if database.stand_in_folder else RelationalSource
+    return kind(database, relation, ranges)
+
+
+def _in_backticks(sql: str) -> str:
+    """Standard SQL with its quoted names written as Spark expects them."""
+
+    def respell(token: re.Match) -> str:
+        return token[0] if token[1] is None else quoted(token[1].replace('""', '"'))
+
+    return re.sub(r"'[^']*'|`[^`]*`|\"((?:[^\"]|\"\")*)\"", respell, sql)
 
 
 def range_conditions(column: str, cuts: Sequence[Bound]) -> list[str]:

@@ -6,20 +6,24 @@ from abc import abstractmethod
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from loadbay.connections.file_formats import CSV_SYNTAX, Reader, read_export
 from loadbay.errors import ConfigError
 from loadbay.frames import Tally, spread
-from loadbay.operators.csv_layouts import read_by_header, with_inferred_types, with_types
-from loadbay.operators.lines import LINE_SCHEMA, number_lines, scan_lines
-from loadbay.operators.records import (
-    RecordLayout,
-    screen_csv_records,
-    screen_json_records,
-    read_json_objects,
+from loadbay.operators import records
+from loadbay.operators.csv_layouts import read_by_header, with_counted_types, with_inferred_types
+from loadbay.operators.lines import (
+    LINE_SCHEMA,
+    count_odd_lines,
+    is_only_controls,
+    number_lines,
+    number_records,
+    scan_lines,
 )
+from loadbay.operators.records import RecordLayout
 from loadbay.sources.base import Source
 
 
@@ -46,6 +50,10 @@ class FileSource(Source):
 class SparkFiles(FileSource):
     """Files as Spark reads them by default; CSV with a header and Spark's own type inference."""
 
+    @property
+    def is_cheap_to_reread(self) -> bool:
+        return self.file_type == "parquet"
+
     def _scan(self, reader: Reader) -> DataFrame:
         defaults = {"header": "true", "inferSchema": "true"} if self.file_type == "csv" else {}
         if self.schema is not None:
@@ -64,6 +72,7 @@ class CsvFiles(FileSource):
     """CSV with a header and one record per line, under a declared schema or inferred types.
 
     Fields count by position. Missing, empty and unreadable ones are null; extra ones are dropped.
+    The unreadable ones are counted.
     """
 
     def _scan(self, reader: Reader) -> DataFrame:
@@ -75,7 +84,33 @@ class CsvFiles(FileSource):
     def decode(self, scanned: DataFrame, tally: Tally) -> DataFrame:
         if self.schema is None:
             return with_inferred_types(scanned)
-        return with_types(scanned, self.schema)
+        return with_counted_types(scanned, self.schema, tally)
+
+
+class CheckedCsvFiles(CsvFiles):
+    """The same after a quick pass over the raw lines, for what Spark's CSV reader hides.
+
+    That pass counts lines that end within quotes, which are records that were split, and headers
+    that differ. It also finds the records of nothing but tabs, which Spark takes for blank.
+    """
+
+    def _scan(self, reader: Reader) -> DataFrame:
+        lines = scan_lines(reader.options(**self.options), self.path)
+        marked = lines.select(F.lit(True).alias("_is_line"), F.struct("*").alias("_line"))
+        texts = super()._scan(reader).withColumn("_is_line", F.lit(False))
+        return texts.unionByName(marked, allowMissingColumns=True)
+
+    def decode(self, scanned: DataFrame, tally: Tally) -> DataFrame:
+        lines = scanned.where("_is_line").select("_line.*")
+        texts = scanned.where("NOT _is_line").drop("_is_line", "_line")
+        odd = count_odd_lines(lines, self.options.get("sep", self.options.get("delimiter", ",")))
+        tally.note(open_quote=odd["open_quote"], other_header=max(odd["headers"] - 1, 0))
+        if odd["only_controls"]:
+            line = F.col("raw_line")
+            fields = F.from_csv(line, texts.schema.toDDL(), {**CSV_SYNTAX, **self.options})
+            hidden = lines.where(is_only_controls(line)).select(fields.alias("fields"))
+            texts = texts.union(hidden.select("fields.*"))
+        return super().decode(texts, tally)
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -114,7 +149,7 @@ class JsonLines(LineSource):
 
     def decode(self, scanned: DataFrame, tally: Tally) -> DataFrame:
         lines = spread(scanned) if self.is_line_table else scanned
-        return read_json_objects(lines, self.layout, tally)
+        return records.read_json_objects(lines, self.layout, tally)
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -123,7 +158,35 @@ class ScreenedRecords(LineSource):
 
     layout: RecordLayout
     record_type: str
+    multi_line: bool = False
 
     def decode(self, scanned: DataFrame, tally: Tally) -> DataFrame:
-        screen = screen_csv_records if self.record_type == "csv" else screen_json_records
+        is_csv = self.record_type == "csv"
+        screen = records.screen_csv_records if is_csv else records.screen_json_records
         return screen(self._numbered(scanned), self.layout)
+
+    def loadable(self, screened: DataFrame) -> DataFrame:
+        return records.well_formed(screened)
+
+    def faults(self, screened: DataFrame) -> tuple[DataFrame, dict[str, Column]]:
+        """What is stored about the faults, and aggregates over that for the load's report."""
+        return records.malformed(screened), records.reason_counts()
+
+    def _scan(self, reader: Reader) -> DataFrame:
+        return super()._scan(reader.option("lineSep", "\n") if self.multi_line else reader)
+
+    def _numbered(self, scanned: DataFrame) -> DataFrame:
+        return number_records(scanned) if self.multi_line else super()._numbered(scanned)
+
+
+class InspectedRecords(ScreenedRecords):
+    """CSV records that are all loaded, while their format errors are summed up per file."""
+
+    def decode(self, scanned: DataFrame, tally: Tally) -> DataFrame:
+        return records.inspect_csv_records(self._numbered(scanned), self.layout)
+
+    def loadable(self, screened: DataFrame) -> DataFrame:
+        return screened.select("record.*")
+
+    def faults(self, screened: DataFrame) -> tuple[DataFrame, dict[str, Column]]:
+        return records.problems_per_file(screened), {"format_error": F.sum("record_count")}

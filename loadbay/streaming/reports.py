@@ -7,20 +7,24 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import ClassVar
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from loadbay.functions.periods import hour_start, month_start
 from loadbay.operators.alerts import FAILED, KILLED
+from loadbay.operators.arrivals import silences
 from loadbay.operators.merging import upsert
 from loadbay.operators.pricing import SERIES, price_jumps
 from loadbay.operators.scoring import breaches_per_delivery
-from loadbay.storage import FolderTable
-from loadbay.storage.layout import folder_label
+from loadbay.storage import FolderTable, materialize
+from loadbay.storage.layout import NULL_FOLDER, folder_label
 from loadbay.streaming.runner import start_stream
 from loadbay.streaming.totals import RunningTotals
 
+# Reports and their state can be computed again, so old versions of their files are soon freed.
+KEPT_VERSIONS = 3
+
 
 @dataclass(frozen=True)
 class LiveReport(ABC):
@@ -61,8 +65,8 @@ class ZoneRevenue(LiveReport):
     def update(self, batch: DataFrame, load_id: str) -> None:
         names = self.zones.select(F.col("zone_id").alias("pickup_zone_id"), "zone_name")
         RunningTotals(
-            versions=FolderTable.open(batch.sparkSession, f"{self.state_path}/trips"),
-            totals=FolderTable.open(batch.sparkSession, self.report_path, "month"),
+            versions=_open(batch, f"{self.state_path}/trips"),
+            totals=_open(batch, self.report_path, "month"),
             key=["trip_id"],
             version=["revision"],
             postings=self._postings,
@@ -93,9 +97,9 @@ class FailureWindows(LiveReport):
     report_columns = ("window_start", "window_end", "runs", "failed_runs")
 
     def update(self, batch: DataFrame, load_id: str) -> None:
-        windows = FolderTable.open(batch.sparkSession, f"{self.state_path}/windows", "month")
+        windows = _open(batch, f"{self.state_path}/windows", "month")
         months = RunningTotals(
-            versions=FolderTable.open(batch.sparkSession, f"{self.state_path}/runs"),
+            versions=_open(batch, f"{self.state_path}/runs"),
             totals=windows,
             key=["run_id"],
             postings=self._postings,
@@ -105,7 +109,7 @@ class FailureWindows(LiveReport):
         failed = F.col("failed_runs")
         too_many = failed * 100 > F.col("runs") * self.max_failed_percent
         breaches = windows.read_folders(months).where((failed >= self.min_failures) & too_many)
-        alerts = FolderTable.open(batch.sparkSession, self.report_path, "month")
+        alerts = _open(batch, self.report_path, "month")
         alerts.replace_folders(months, breaches)
 
     def _postings(self, runs: DataFrame) -> DataFrame:
@@ -136,7 +140,7 @@ class PriceJumps(LiveReport):
     def update(self, batch: DataFrame, load_id: str) -> None:
         month = F.col("price_month")
         arrivals = batch.where(F.col("price") > 0).withColumn("price_month", month_start(month))
-        prices = FolderTable.open(batch.sparkSession, f"{self.state_path}/prices", "price_month")
+        prices = _open(batch, f"{self.state_path}/prices", "price_month")
         upsert(prices, arrivals, ["price_month", *SERIES], ["price_id"])
 
         # The months come from the batch, not from what changed, so that a replay redoes them too.
@@ -144,10 +148,62 @@ class PriceJumps(LiveReport):
         before, brought, after = arrivals.agg(*shifted).first()
         redone = {*brought, *after}
         jumps = price_jumps(prices.read_folders({*before, *redone}), self.min_percent)
-        alerts = FolderTable.open(batch.sparkSession, self.report_path, "price_month")
+        alerts = _open(batch, self.report_path, "price_month")
         alerts.replace_folders(redone, jumps.where(folder_label(month).isin(redone)))
 
 
+@dataclass(frozen=True)
+class OverdueFiles(LiveReport):
+    """The silences in which a sender's next file came late, or is late by the newest arrival.
+
+    A file counts at its earliest arrival. A micro-batch redoes its senders from their earliest
+    time in it, so a row that is logged late adds, changes or withdraws alerts. Each sender's
+    ongoing silence is remembered, and becomes an alert as the other senders move the time on.
+    """
+
+    gaps: int
+    patience: float
+
+    input_columns = ("sender", "file_name", "arrived_at")
+    report_columns = ("sender", "last_arrived_at", "usual_seconds", "due_at", "resumed_at")
+
+    def update(self, batch: DataFrame, load_id: str) -> None:
+        at, since, resumed = F.col("arrived_at"), F.col("since"), F.col("resumed_at")
+        files = _open(batch, f"{self.state_path}/files")
+        earliness = F.lit("1970-01-01").cast("timestamp_ntz") - at
+        arrivals = batch.withColumn("earliness", earliness)
+        upsert(files, arrivals, ["sender", "file_name"], ["earliness"])
+
+        span = F.min(at).alias("since"), F.max(at).alias("to")
+        spans = materialize(batch.groupBy("sender").agg(*span))
+        times = files.read().join(spans, "sender").select("sender", at, since)
+        recency = F.dense_rank().over(Window.partitionBy("sender").orderBy(at.desc()))
+        earlier = times.where(at < since).withColumn("recency", recency)
+        lead_up = earlier.where(F.col("recency") <= self.gaps + 1).drop("recency")
+        needed = materialize(times.where(at >= since).union(lead_up))
+        redone = materialize(silences(needed, self.gaps, self.patience))
+
+        ongoing = _open(batch, f"{self.state_path}/ongoing")
+        now = F.greatest(F.max("to"), F.lit(ongoing.notes().get("now")).cast("timestamp_ntz"))
+        months = F.sequence(month_start(F.min(since)), month_start(now), F.expr("INTERVAL 1 MONTH"))
+        now, months = spans.agg(now.cast("string"), months.cast("array<string>")).first()
+        others = ongoing.read(redone.schema).join(spans, "sender", "left_anti")
+        ongoing.replace(others.union(redone.where(resumed.isNull())), notes={"now": now})
+
+        alerts = _open(batch, self.report_path, "month")
+        overdue = (
+            redone.where(resumed.isNotNull())
+            .union(ongoing.read())
+            .where(F.coalesce(resumed, F.lit(now).cast("timestamp_ntz")) > F.col("due_at"))
+            .withColumn("month", month_start(resumed))
+        )
+        if alerts.exists():
+            stored = alerts.read_folders(months or []).join(spans, "sender", "left")
+            standing = stored.where(since.isNull() | (resumed < since))
+            overdue = overdue.union(standing.select(*overdue.columns))
+        alerts.replace_folders({NULL_FOLDER, *(months or [])}, overdue)
+
+
 @dataclass(frozen=True)
 class RuleBreaches(LiveReport):
     """The quality rules that the rows of each month of ``time_column`` breach so far.
@@ -168,4 +224,8 @@ class RuleBreaches(LiveReport):
 
     def update(self, batch: DataFrame, load_id: str) -> None:
         breaches = batch.select("batch_month", F.inline("breaches"))
-        FolderTable.open(batch.sparkSession, self.report_path).replace(breaches)
+        _open(batch, self.report_path).replace(breaches)
+
+
+def _open(batch: DataFrame, path: str, folder_by: str | None = None) -> FolderTable:
+    return FolderTable.open(batch.sparkSession, path, folder_by, keep_replaced=KEPT_VERSIONS)

@@ -61,7 +61,7 @@ def _check_streamable(job: Job) -> None:
         raise ConfigError("the target of a stream needs a checkpoint folder")
     if not all(output.takes_streams for output in job.outputs()):
         raise ConfigError(
-            "a stream writes to Parquet in mode append, appendNew or upsert, or appends to a table"
+            "a stream writes to files in mode append, appendNew or upsert, or appends to a database"
         )
     for step in job.steps:
         if not step.is_row_wise:

@@ -54,13 +54,14 @@ class RunningTotals:
     def _record_versions(self, batch: DataFrame, load_id: str) -> DataFrame:
         """The batch's winning rows beside those they beat; stored, so a replay finds the same."""
         if not self.versions.has_load(load_id):
+            self.versions.compact_if_due(self.key)
             winners = newest_per_key(batch, self.key, self.version)
             if self.versions.exists():
                 seen = self.versions.read().select(*map(quoted, batch.columns))
                 winners = newer_than_stored(winners, seen, self.key, self.version)
             else:
                 winners = winners.withColumn("_previous", F.lit(None).cast(batch.schema))
-            self.versions.append(winners, load_id)
+            self.versions.append(winners, load_id, cluster_by=self.key)
         return self.versions.read_load(load_id)
 
     def _add_up(self, postings: DataFrame) -> DataFrame:

@@ -20,9 +20,17 @@ class Target(ABC):
         """Whether it can take one micro-batch after another, each exactly once."""
         return False
 
+    @property
+    def narrows_source(self) -> bool:
+        """Whether it has only a part of the source read, and reports that part as ``read``."""
+        return False
+
     def check_writable(self, spark: SparkSession, load_id: str | None = None) -> None:
         """Raise now, before any data is read, if a write is sure to be refused."""
 
+    def check_fits(self, rows: DataFrame) -> None:
+        """Raise, without touching the target, if rows with these columns would be refused."""
+
     def has_load(self, spark: SparkSession, load_id: str) -> bool:
         return False
 

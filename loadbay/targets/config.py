@@ -2,17 +2,24 @@
 
 from __future__ import annotations
 
-from loadbay.connections import CLOUD_POSTGRESQL, FILE_SYSTEM, MONGODB, TARGET_KINDS
+from loadbay.connections import (
+    CLOUD_POSTGRESQL,
+    FILE_SYSTEM,
+    MONGODB,
+    SOURCE_FILE_TYPES,
+    TARGET_KINDS,
+)
 from loadbay.connections.database import Database
 from loadbay.connections.mongodb import Collection
 from loadbay.settings import Settings
 from loadbay.sources.databases import Ranges
 from loadbay.targets import folders
 from loadbay.targets.base import Target
-from loadbay.targets.databases import DEFAULT_CONNECTIONS, CollectionTarget, TableTarget
+from loadbay.targets.databases import DEFAULT_CONNECTIONS, StandInTableTarget, TableTarget
+from loadbay.targets.documents import CollectionTarget
 from loadbay.targets.files import FileTarget
 
-FILE_MODES = ("create", "append", "replace", "incremental", "appendNew", "upsert")
+FILE_MODES = ("create", "append", "replace", "incremental", "appendNew", "upsert", "changes")
 
 # Spark accepts these as format names, but they write no files.
 _NO_FILE_FORMATS = ("console", "jdbc", "kafka", "memory", "mongodb", "noop")
@@ -29,8 +36,9 @@ def target_from_settings(settings: Settings) -> Target:
         return CollectionTarget(Collection.from_settings(settings))
     is_cloud = kind == CLOUD_POSTGRESQL
     mode = settings.choice("mode", ("append", "replace"), "replace" if is_cloud else "append")
-    return TableTarget(
-        database=Database.from_settings(settings, kind),
+    database = Database.from_settings(settings, kind)
+    return (StandInTableTarget if database.stand_in_folder else TableTarget)(
+        database=database,
         table=settings.text("tableName"),
         replace=mode == "replace",
         staged=mode == "replace" or settings.flag("staged", True),
@@ -61,13 +69,20 @@ def _file_target(settings: Settings) -> Target:
 
 
 def _folder_target(settings: Settings, mode: str) -> Target:
-    settings.choice("fileType", ["parquet"])
+    evolve = mode == "append" and settings.flag("evolveSchema", False)
+    takes_text = mode in ("append", "replace") and not evolve
+    file_type = settings.choice("fileType", SOURCE_FILE_TYPES if takes_text else ["parquet"])
     folder_by, *others = settings.texts("partitionBy", (None,))
     if others:
         raise settings.error(f"mode {mode} takes one column in partitionBy")
-    place = {"path": settings.text("filePath"), "folder_by": folder_by}
+    place = {
+        "path": settings.text("filePath"),
+        "file_type": file_type,
+        "folder_by": folder_by,
+        "keep_replaced": settings.whole("keepReplaced", None),
+    }
     if mode == "append":
-        return folders.AppendTarget(**place)
+        return folders.AppendTarget(**place, evolve=evolve)
     if mode == "replace":
         return folders.ReplaceTarget(**place)
     if mode == "incremental":
@@ -76,6 +91,9 @@ def _folder_target(settings: Settings, mode: str) -> Target:
             position=settings.text("positionColumn"),
             run_column=settings.text("runColumn", None),
         )
+    if mode == "changes":
+        run_column = settings.text("runColumn", "extract_no")
+        return folders.ChangesTarget(**place, key=settings.texts("key"), run_column=run_column)
     if mode == "appendNew":
         return folders.NewKeysTarget(
             **place, key=settings.texts("key"), version=settings.texts("version", ())

@@ -1,4 +1,4 @@
-"""Targets in a database: a relational table or a collection of documents."""
+"""A table in a relational database, or in its stand-in, as a target."""
 
 from __future__ import annotations
 
@@ -10,22 +10,22 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructType
+from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 
 from loadbay.connections.database import Database, Transaction, jvm_runs_in_utc
-from loadbay.connections.mongodb import Collection
+from loadbay.connections.stand_in import schema_folder, table_folder
 from loadbay.errors import LoadError
 from loadbay.frames import Schema, Tally, empty_frame
 from loadbay.functions.columns import column, resolve_names
 from loadbay.functions.nested import NESTED_TYPES, to_text_form
-from loadbay.sources.databases import Ranges, RelationalSource
-from loadbay.storage import materialize
+from loadbay.functions.widening import widened
+from loadbay.sources.databases import Ranges, relational_source
+from loadbay.storage import FolderTable
 from loadbay.targets.base import Target
 
 DEFAULT_CONNECTIONS = 16
 STAGING_ATTEMPTS = 3
 LEDGER_TABLE = "loadbay_loads"
-DOCUMENT_ID = "_id"
 
 logger = logging.getLogger(__name__)
 
@@ -59,6 +59,10 @@ class TableTarget(Target):
     def check_writable(self, spark: SparkSession, load_id: str | None = None) -> None:
         self.database.check_reachable(spark)
 
+    def check_fits(self, rows: DataFrame) -> None:
+        if not self.replace and self._exists(rows.sparkSession):
+            self._stored_names(rows)
+
     def has_load(self, spark: SparkSession, load_id: str) -> bool:
         if not self.database.has_table(spark, LEDGER_TABLE):
             return False
@@ -74,7 +78,7 @@ class TableTarget(Target):
         self._prepare(spark, rows.schema, load_id if self.staged else None)
         if not self.staged:
             return {"written": self._send(rows, self.table)}
-        exists = database.has_table(spark, self.table)
+        exists = self._exists(spark)
         appends = exists and not self.replace
         names = self._stored_names(rows) if appends else rows.columns
         with self._staged(rows) as (staging, written), database.transaction(spark) as transaction:
@@ -88,23 +92,29 @@ class TableTarget(Target):
         return {"written": written}
 
     def read(self, spark: SparkSession, schema: Schema | None = None) -> DataFrame:
-        if schema is not None and not self.database.has_table(spark, self.table):
+        if schema is not None and not self._exists(spark):
             return empty_frame(spark, schema)
         relation = self.database.table(self.table)
-        return RelationalSource(self.database, relation, self.read_ranges).read(spark)
+        return relational_source(self.database, relation, self.read_ranges).read(spark)
 
-    def _storable(self, rows: DataFrame) -> DataFrame:
+    def _exists(self, spark: SparkSession) -> bool:
+        return self.database.has_table(spark, self.table)
+
+    def _too_nested(self, rows: DataFrame) -> list[StructField]:
         def fits(data_type: DataType) -> bool:
             if isinstance(data_type, ArrayType) and self.database.vendor.holds_arrays:
                 data_type = data_type.elementType
             return not isinstance(data_type, NESTED_TYPES)
 
-        unfit = [f for f in rows.schema if self.nested_as_json and not fits(f.dataType)]
+        return [f for f in rows.schema if not fits(f.dataType)]
+
+    def _storable(self, rows: DataFrame) -> DataFrame:
+        unfit = self._too_nested(rows) if self.nested_as_json else []
         return rows.withColumns({f.name: to_text_form(column(f.name), f.dataType) for f in unfit})
 
     def _stored_names(self, rows: DataFrame) -> list[str]:
         """The table's own spelling of the rows' columns, which match in any case."""
-        stored = RelationalSource(self.database, self.database.table(self.table))
+        stored = relational_source(self.database, self.database.table(self.table))
         return resolve_names(stored.read(rows.sparkSession), rows.columns)
 
     def _prepare(self, spark: SparkSession, schema: StructType, load_id: str | None) -> None:
@@ -119,7 +129,7 @@ class TableTarget(Target):
                 transaction.execute(f"CREATE TABLE {ledger} (load_id VARCHAR(255) PRIMARY KEY)")
         # MySQL commits at a rename, so an append that must be recorded cannot publish by one.
         needs_table = not self.staged or (load_id and not self.replace)
-        if needs_table and not database.has_table(spark, self.table):
+        if needs_table and not self._exists(spark):
             self._create(spark, self.table, schema)
             with database.transaction(spark) as transaction:
                 self._add_indexes(transaction, self.table)
@@ -153,7 +163,8 @@ class TableTarget(Target):
 
     def _send(self, rows: DataFrame, table: str) -> int:
         tally = Tally()
-        counted = tally.watch(rows.coalesce(self.connections), sent=F.count("*"))
+        # A shuffle, unlike coalesce, leaves reading and parsing to all tasks of the cluster.
+        counted = tally.watch(rows.repartition(self.connections), sent=F.count("*"))
         database = self.database
         counted.write.jdbc(database.url, database.table(table), "append", database.properties())
         return tally["sent"]
@@ -165,12 +176,9 @@ class TableTarget(Target):
         return transaction.execute(f"INSERT INTO {table} ({columns}) {staged_rows}")
 
     def _swap_in(self, transaction: Transaction, staging: str, exists: bool) -> None:
-        database = self.database
         self._add_indexes(transaction, staging)
-        if exists:
-            transaction.execute(f"DROP TABLE {database.table(self.table)}")
-        names = {"old": database.table(staging), "new": database.bare_table(self.table)}
-        transaction.execute(database.vendor.rename_statement.format(**names))
+        for statement in swap_statements(self.database, staging, self.table, exists):
+            transaction.execute(statement)
 
     def _add_indexes(self, transaction: Transaction, table: str) -> None:
         database = self.database
@@ -182,6 +190,46 @@ class TableTarget(Target):
         return f"{self.table}/{load_id}"
 
 
+class StandInTableTarget(TableTarget):
+    """The same table in a stand-in, where one step publishes all rows and the load's id."""
+
+    def check_writable(self, spark: SparkSession, load_id: str | None = None) -> None:
+        has_schema = schema_folder(spark, self.database).exists()
+        if self.database.schema and not (has_schema or self.create_schema):
+            raise LoadError(f"there is no schema {self.database.schema}")
+
+    def has_load(self, spark: SparkSession, load_id: str) -> bool:
+        return self._open(spark).has_load(load_id)
+
+    def write(self, rows: DataFrame, load_id: str | None = None) -> dict[str, int]:
+        self.check_writable(rows.sparkSession)
+        table, rows = self._open(rows.sparkSession), self._storable(rows)
+        if refused := self._too_nested(rows):
+            raise LoadError(f"a table cannot hold the nested column {refused[0].name}")
+        if table.exists() and not self.replace:
+            rows = widened(rows.toDF(*self._stored_names(rows)), table.schema())
+        if self.read_ranges:
+            # Like an index, the order within each file lets a range skip the other ranges' pages.
+            rows = rows.sortWithinPartitions(column(self.read_ranges.column))
+        return {"written": (table.replace if self.replace else table.append)(rows, load_id)}
+
+    def _exists(self, spark: SparkSession) -> bool:
+        return FolderTable(spark, table_folder(spark, self.database, self.table)).exists()
+
+    def _open(self, spark: SparkSession) -> FolderTable:
+        return FolderTable.open(spark, table_folder(spark, self.database, self.table))
+
+
+def swap_statements(database: Database, staging: str, table: str, exists: bool) -> list[str]:
+    """Statements that put a staging table in another's place, leaving one of them if any fails."""
+    vendor, retired = database.vendor, database.table(_unused_name("retired"))
+    names = {"old": database.table(staging), "new": database.bare_table(table)}
+    if exists and vendor.swap_statement:
+        return [vendor.swap_statement.format(retired=retired, **names), f"DROP TABLE {retired}"]
+    dropping = [f"DROP TABLE {database.table(table)}"] if exists else []
+    return [*dropping, vendor.rename_statement.format(**names)]
+
+
 def _unused_name(purpose: str) -> str:
     return f"loadbay_{purpose}_{uuid.uuid4().hex[:16]}"
 
@@ -195,24 +243,3 @@ def microsecond_statements(database: Database, table: str, schema: StructType) -
         for f in schema
         if f.dataType.simpleString() in precise
     ]
-
-
-@dataclass(frozen=True)
-class CollectionTarget(Target):
-    """A collection that is appended to.
-
-    The connector replaces by ``_id``. Rows without one get theirs before the write, so a retried
-    task writes the same documents again instead of adding copies.
-    """
-
-    collection: Collection
-
-    def write(self, rows: DataFrame, load_id: str | None = None) -> dict[str, int]:
-        if DOCUMENT_ID not in rows.columns:
-            rows = rows.select(F.uuid().alias(DOCUMENT_ID), "*")
-        tally = Tally()
-        self.collection.append(materialize(tally.watch(rows, written=F.count("*"))))
-        return tally.figures()
-
-    def read(self, spark: SparkSession, schema: Schema | None = None) -> DataFrame:
-        return self.collection.read(spark, schema)

@@ -3,16 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from loadbay.connections.file_formats import export_options, prepare_export, read_export
 from loadbay.errors import ConfigError, LoadError
-from loadbay.frames import Schema, Tally, as_struct, spread
-from loadbay.functions.columns import resolve_names, struct_of
-from loadbay.storage import Location
+from loadbay.frames import Schema, Tally, as_struct, empty_frame, spread
+from loadbay.functions.columns import resolve_names
+from loadbay.storage import Location, scratch_folder
 from loadbay.storage.layout import gather_folders
 from loadbay.targets.base import Target
 
@@ -33,6 +33,11 @@ class FileTarget(Target):
         if folder.exists() and (not self._is_claimed(folder, load_id) or folder.entries()):
             raise LoadError(f"the target {self.path} already exists")
 
+    def check_fits(self, rows: DataFrame) -> None:
+        spark = rows.sparkSession
+        with scratch_folder(spark, "trial").as_work_folder() as folder:
+            replace(self, path=(folder / "files").uri).write(empty_frame(spark, rows.schema))
+
     def has_load(self, spark: SparkSession, load_id: str) -> bool:
         folder = Location(spark, self.path)
         return self._is_claimed(folder, load_id) and (folder / "_SUCCESS").exists()
@@ -64,9 +69,6 @@ class FileTarget(Target):
 
     def _writer(self, rows: DataFrame, folders: Sequence[str], tally: Tally) -> DataFrameWriter:
         options = export_options(self.file_type, len(rows.columns) - len(folders))
-        is_plain_csv = self.file_type == "csv" and self.nested_as_json and not self.options
-        if self.single_file and is_plain_csv:
-            return _one_csv_text(rows, options, tally).write.format("text")
         if self.single_file:
             # A shuffle, unlike coalesce, leaves all work before the single writer parallel.
             rows = rows.repartition(1)
@@ -82,20 +84,5 @@ class FileTarget(Target):
         return load_id is not None and (folder / _claim(load_id)).exists()
 
 
-def _one_csv_text(rows: DataFrame, options: dict[str, str], tally: Tally) -> DataFrame:
-    """Header and records in one partition. All tasks format them; the last only copies text."""
-    header = F.to_csv(F.struct(*map(F.lit, rows.columns)), options)
-    record = F.col("record")
-    records = spread(rows).select(F.to_csv(struct_of(rows.columns), options).alias("record"))
-    # The added null carries the header if there are no records.
-    gathered = records.union(rows.sparkSession.range(1).select(F.lit(None))).repartition(1)
-    return (
-        tally.watch(gathered, written=F.count(record))
-        .withColumn("header", F.when(F.monotonically_increasing_id() == 0, header))
-        .dropna(how="all")
-        .select(F.concat_ws("\n", "header", record))
-    )
-
-
 def _claim(load_id: str) -> str:
     return f"_load-{load_id}"

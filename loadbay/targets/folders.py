@@ -1,4 +1,4 @@
-"""A Parquet folder that lives on from load to load."""
+"""A folder of files that lives on from load to load."""
 
 from __future__ import annotations
 
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from loadbay.frames import Schema
 from loadbay.functions.columns import resolve_name, resolve_names
 from loadbay.operators import merging
+from loadbay.operators.snapshots import append_changes
 from loadbay.storage import FolderTable
 from loadbay.targets.base import Target
 
@@ -18,24 +19,38 @@ from loadbay.targets.base import Target
 @dataclass(frozen=True, kw_only=True)
 class FolderTarget(Target):
     path: str
+    file_type: str = "parquet"
     folder_by: str | None = None
+    keep_replaced: int | None = None
+
+    def check_fits(self, rows: DataFrame) -> None:
+        self._open(rows)
 
     def has_load(self, spark: SparkSession, load_id: str) -> bool:
         return FolderTable.open(spark, self.path).has_load(load_id)
 
     def read(self, spark: SparkSession, schema: Schema | None = None) -> DataFrame:
-        return FolderTable(spark, self.path).read(schema)
+        return FolderTable(spark, self.path, self.folder_by, file_type=self.file_type).read(schema)
 
     def _open(self, rows: DataFrame) -> FolderTable:
         folder_by = self.folder_by and resolve_name(rows, self.folder_by)
-        return FolderTable.open(rows.sparkSession, self.path, folder_by)
+        settings = {"file_type": self.file_type, "keep_replaced": self.keep_replaced}
+        return FolderTable.open(rows.sparkSession, self.path, folder_by, **settings)
 
 
+@dataclass(frozen=True, kw_only=True)
 class AppendTarget(FolderTarget):
+    """Takes all rows; with ``evolve``, also those that add columns or need wider types."""
+
     takes_streams = True
 
+    evolve: bool = False
+
+    def check_fits(self, rows: DataFrame) -> None:
+        self._open(rows).fitted(rows, self.evolve)
+
     def write(self, rows: DataFrame, load_id: str | None = None) -> dict[str, int]:
-        return {"written": self._open(rows).append(rows, load_id)}
+        return {"written": self._open(rows).append(rows, load_id, evolve=self.evolve)}
 
 
 class ReplaceTarget(FolderTarget):
@@ -47,39 +62,62 @@ class ReplaceTarget(FolderTarget):
 class IncrementalTarget(FolderTarget):
     """Takes the rows beyond the position that the last run reached."""
 
+    narrows_source = True
+
     position: str
     run_column: str | None = None
 
+    def check_fits(self, rows: DataFrame) -> None:
+        super().check_fits(rows)
+        resolve_name(rows, self.position)
+
     def write(self, rows: DataFrame, load_id: str | None = None) -> dict[str, int]:
         position = resolve_name(rows, self.position)
         return merging.append_increment(self._open(rows), rows, position, self.run_column)
 
 
 @dataclass(frozen=True, kw_only=True)
-class NewKeysTarget(FolderTarget):
-    """Takes one row of each key that it does not hold yet."""
-
+class KeyedTarget(FolderTarget):
     takes_streams = True
 
     key: Sequence[str]
     version: Sequence[str] = ()
 
+    def check_fits(self, rows: DataFrame) -> None:
+        self._open(rows).fitted(rows)
+        resolve_names(rows, [*self.key, *self.version])
+
+
+class NewKeysTarget(KeyedTarget):
+    """Takes one row of each key that it does not hold yet."""
+
     def write(self, rows: DataFrame, load_id: str | None = None) -> dict[str, int]:
         key, version = resolve_names(rows, self.key), resolve_names(rows, self.version)
         return merging.append_new_keys(self._open(rows), rows, key, version)
 
 
 @dataclass(frozen=True, kw_only=True)
-class UpsertTarget(FolderTarget):
+class UpsertTarget(KeyedTarget):
     """Holds the newest version of each key."""
 
-    takes_streams = True
-
-    key: Sequence[str]
-    version: Sequence[str]
     deleted_when: str | None = None
 
     def write(self, rows: DataFrame, load_id: str | None = None) -> dict[str, int]:
         key, version = resolve_names(rows, self.key), resolve_names(rows, self.version)
         deleted = F.expr(self.deleted_when) if self.deleted_when else None
         return merging.upsert(self._open(rows), rows, key, version, deleted)
+
+
+@dataclass(frozen=True, kw_only=True)
+class ChangesTarget(FolderTarget):
+    """Takes full extracts, and holds what each has inserted, updated and deleted."""
+
+    key: Sequence[str]
+    run_column: str
+
+    def check_fits(self, rows: DataFrame) -> None:
+        resolve_names(rows, self.key)
+
+    def write(self, rows: DataFrame, load_id: str | None = None) -> dict[str, int]:
+        key = resolve_names(rows, self.key)
+        return append_changes(self._open(rows), rows, key, self.run_column, load_id)

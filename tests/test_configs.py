@@ -49,6 +49,16 @@ def test_order_and_case_do_not_matter(spark):
     assert Job.from_entries(entries(shouted, shouted)[::-1]) == job()
 
 
+def test_objects_of_other_types_are_ignored(spark):
+    assert Job.from_entries([{"type": "note"}, *entries(), {}]) == job()
+
+
+def test_listed_endpoints_show_numbers_as_they_are_written(frame):
+    text = r'[{"type": "1\\", "tableName": 1.50, "collection": -1e2, "fileType": [2]}]'
+    listed = catalog.list_endpoints(frame([(1, text)], "job_id int, config_text string")).first()
+    assert {"1\\", "1.50", "-1e2", "[2]"} < set(listed)
+
+
 @pytest.mark.parametrize(
     ("config", "message"),
     [

@@ -1,4 +1,4 @@
-"""The JDBC code on embedded Derby, and the document target on its stand-in."""
+"""The JDBC code on embedded Derby."""
 
 from datetime import date, datetime
 from decimal import Decimal
@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 
 from loadbay import Job, LoadError, execute
 from loadbay.connections.database import Transaction
-from loadbay.jobs.stand_ins import FolderDatabases
 from loadbay.plans.audit import audit_targets
-from loadbay.targets.databases import TableTarget
+from loadbay.targets.databases import TableTarget, swap_statements
 from tests.comparing import bag
 from tests.failing import Stopped, stopping_at
 
@@ -135,22 +134,11 @@ def test_rows_and_their_load_id_are_stored_together_or_not_at_all(spark, box, da
     assert bag(job.target.read(spark)) == bag(ROWS * 2)
 
 
-def test_appended_documents_get_ids_of_their_own(box, given):
-    target = box.collection("orders")
-    assert bag(box.copy(given(ROWS, SCHEMA), target, times=2)) == bag(ROWS * 2)
-    assert box.read(target).select("_id").distinct().count() == 2 * len(ROWS)
-
-
-def test_folders_stand_in_for_what_an_embedded_database_cannot_hold(box, given):
-    rows = [(1, float("nan")), (2, 0.5)]
-    source = given(rows, "id int, x double")
-    databases = box.databases("rows")
-    assert isinstance(databases, FolderDatabases)
-    appended, replaced = databases.table("postgresql", "t"), databases.table("AwsPostgreSQL", "t")
-    assert bag(box.copy(source, appended, times=2)) == bag(rows * 2)
-    assert bag(box.copy(source, replaced, times=2)) == bag(rows)
-    query = databases.query('SELECT DISTINCT "id" FROM {t}', {"t": appended})
-    assert bag(box.copy(query, box.files("out"))) == bag([(1,), (2,)])
+def test_mysql_exchanges_two_tables_in_one_statement(box):
+    database = box.target(box.databases.table("mysql", "t")).database
+    exchange, cleanup = swap_statements(database, "staged", "t", exists=True)
+    retired = cleanup.removeprefix("DROP TABLE ")
+    assert exchange == f"RENAME TABLE `t` TO {retired}, `staged` TO `t`"
 
 
 def test_the_audit_tells_refused_changed_and_retyped_columns_apart(box, databases, frame):

@@ -4,13 +4,17 @@ import csv
 import random
 from datetime import date, datetime
 from decimal import Decimal
+from itertools import accumulate
 from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException
 
 from loadbay import ConfigError, Job, LoadError
-from loadbay.operators.lines import read_lines
+from loadbay.jobs.quality import quarantine_multiline_records
+from loadbay.operators.lines import number_records, read_lines, scan_lines
+from loadbay.operators.shaping import keep_equal
+from loadbay.plans.run_log import RunLog
 from tests.comparing import bag
 
 AWKWARD_SCHEMA = "a string, b string, x double, cost decimal(12,2), at timestamp_ntz, day date"
@@ -271,3 +275,73 @@ def test_a_query_sees_its_inputs_but_the_session_does_not(spark, box, given):
     source = {"connectionType": "fileSystem", "query": query, "inputs": inputs}
     assert bag(box.copy(source, box.files("out"))) == bag([(22,)])
     assert not spark.catalog.tableExists("numbers")
+
+
+def test_a_default_export_can_be_loaded_by_a_default_config(box, given):
+    pick = random.Random(1)
+    numbers = [12345678.50, 0.0005, 1e7, -1e-7, 1.7976931348623157e308, 5e-324, 0.0, None]
+    numbers += [pick.uniform(-1, 1) * 10 ** pick.randint(-30, 30) for _ in range(500)]
+    rows, export = list(enumerate(numbers)), box.files("export", "csv")
+    box.run(given(rows, "id int, damage double"), export)
+    (file,) = data_files(export)
+    assert file.suffix == ".csv" and {"0,12345678.5", "1,0.0005"} < set(file.read_text().split())
+    for name, declared in [("inferred", {}), ("declared", {"schema": "id int, damage double"})]:
+        assert box.run(export | declared, box.files(name)).warnings == {}
+        assert bag(box.read(box.files(name))) == bag(rows)
+
+
+@pytest.mark.parametrize("streamed", [False, True])
+def test_split_records_nulled_values_and_other_headers_are_reported(spark, box, tmp_path, streamed):
+    # The faults are made up for the test.
+    (tmp_path / "a.csv").write_text('note,n\n"two\nlines",1\n"fine,",2\n5" pipe,x\n\t\n  \n')
+    (tmp_path / "b.csv").write_text("n,note\n3,swapped\n")
+    source = box.files("", "csv", filePath=str(tmp_path), schema="note string, n int")
+    target = box.files("out", mode="append", runLog=box.run_log)
+    (box.run_stream if streamed else box.run)(source, target)
+    counts = RunLog(spark, box.run_log).read().first().counts
+    assert counts == {"written": 6, "open_quote": 1, "nulled_value": 2, "other_header": 1}
+    assert ("\t", None) in bag(box.read(target))
+
+
+@pytest.mark.parametrize(
+    "settings", [{"fileType": "papyrus"}, {"partitionBy": "x"}, {"mode": "appendNew", "key": "x"}]
+)
+def test_a_bad_target_fails_before_the_quarantine_is_written(box, tmp_path, settings):
+    quarantine = box.files("quarantine")
+    source = text_file(box, tmp_path, "n\n1\none\n", "csv", schema="n int", quarantine=quarantine)
+    with pytest.raises(ConfigError):
+        box.run(source, box.files("out") | settings)
+    assert box.run(source, box.files("out")).counts() == {"written": 1, "bad_value": 1}
+
+
+def test_a_filter_takes_only_values_that_its_column_holds_exactly(frame):
+    rows = frame([(Decimal("1.01"), date(2018, 1, 1), 5)], "cost decimal(4,2), day date, n tinyint")
+    for name, value in [("cost", "1.010"), ("day", "2018-01-01"), ("n", "5")]:
+        assert keep_equal(rows, name, value).count() == 1
+    for name, value in [("cost", "1.005"), ("cost", "100"), ("day", "2018"), ("n", "261")]:
+        with pytest.raises(ConfigError, match="cannot hold"):
+            keep_equal(rows, name, value)
+
+
+def test_records_are_put_together_across_the_blocks_of_a_file(spark, tmp_path, session_settings):
+    pick = random.Random(3)
+
+    def field():
+        pieces = ['""', ",", "\n", "\n", "\r\n", "é"]
+        text = "".join(pick.choices(pieces, k=pick.choice([0, 3, 90])))
+        return pick.choice([f'"{text}"', "plain", '5" pipe'])
+
+    records = [",".join(field() for _ in range(3)) for _ in range(150)]
+    (tmp_path / "a.csv").write_text("".join(r + pick.choice(["\n", "\r\n"]) for r in records))
+    session_settings({"spark.sql.files.maxPartitionBytes": "100"})
+    found = number_records(scan_lines(spark.read.option("lineSep", "\n"), str(tmp_path)))
+    starts = accumulate((record.count("\n") + 1 for record in records), initial=1)
+    assert bag(found.drop("file_name")) == bag(zip(starts, records))
+
+
+def test_awkward_documents_come_back_from_target_or_quarantine(spark, given, tmp_path):
+    counts, langs = [None, 9999, -9999, 10_000], ["en", "", None]
+    rows = [(n, a, langs[n % 3], b, counts[n % 4]) for n, (a, b, *_) in enumerate(awkward_rows())]
+    given(rows, "doc_id long, text string, lang string, source string, n_chars long", "documents")
+    expected = [(n, "quarantined" if n % 4 == 3 else "loaded", *rest) for n, *rest in rows]
+    assert bag(quarantine_multiline_records(spark, str(tmp_path))) == bag(expected)

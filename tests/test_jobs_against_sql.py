@@ -1,5 +1,6 @@
 """Every ready-made job that has SQL beside it must return what that SQL does."""
 
+import os
 from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
@@ -8,6 +9,7 @@ from pyspark import inheritable_thread_target
 
 from loadbay.jobs import ready_made_jobs
 from tests.comparing import assert_matches_sql
+from tests.conftest import sample_tables
 
 # Sums of logarithms depend on the order in which they are added.
 TOLERANCES = {"price_elasticity": 1e-9}
@@ -17,23 +19,28 @@ CASES = {
     for name, job in ready_made_jobs().items()
     if (sql := getattr(import_module(f"{job.__module__}_sql"), name.upper(), None))
 }
+# The folder "odd" holds the same tables with more nulls, repeated rows and repeated keys.
+FOLDERS = ("sf0.001", "odd")
 
 
 @pytest.fixture(scope="module")
-def comparisons(request, spark, data_dir):
+def comparisons(request, spark):
     """The selected comparisons, run side by side because each job mostly waits on small tasks."""
 
-    def compare(name):
-        job, sql = CASES[name]
+    def compare(name, folder):
+        (job, sql), data_dir = CASES[name], sample_tables(folder)
+        if folder == "odd" and not os.path.isdir(data_dir):
+            pytest.skip(f"there is no {data_dir}")
         assert_matches_sql(job(spark, data_dir), data_dir, sql, TOLERANCES.get(name, 0.0))
 
     selected = [item for item in request.session.items if item.module is request.module]
-    names = [item.callspec.params["name"] for item in selected]
-    pool = ThreadPoolExecutor(4)
-    yield {name: pool.submit(inheritable_thread_target(spark)(compare), name) for name in names}
+    cases = [(item.callspec.params["name"], item.callspec.params["folder"]) for item in selected]
+    pool = ThreadPoolExecutor(6)
+    yield {case: pool.submit(inheritable_thread_target(spark)(compare), *case) for case in cases}
     pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", CASES)
-def test_job_matches_its_sql(comparisons, name):
-    comparisons[name].result()
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_job_matches_its_sql(comparisons, name, folder):
+    comparisons[name, folder].result()

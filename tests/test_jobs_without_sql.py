@@ -45,8 +45,8 @@ def test_the_audit_finds_the_known_losses(spark, data_dir):
     assert len(found) == len(rows) == 6 * (16 + 12 + 9)
     assert {row.verdict for row in rows if row.target_system == "parquet"} == {"kept"}
     assert found["taxi_trips", "csv", "total_amount"].verdict == "retyped"
-    assert found["receipt_docs", "relational", "tags"].verdict == "refused"
-    assert found["receipt_docs", "relational", "remark"].verdict == "kept"
+    assert found["receipt_docs", "table_stand_in", "tags"].verdict == "refused"
+    assert found["receipt_docs", "table_stand_in", "remark"].verdict == "kept"
 
 
 def test_distinct_estimates(spark, larger_data_dir):

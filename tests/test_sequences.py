@@ -7,6 +7,8 @@ from itertools import accumulate, groupby
 import pytest
 from pyspark.sql import functions as F
 
+from loadbay import LoadError
+from loadbay.operators import nesting
 from loadbay.operators.nesting import nest_rows
 from loadbay.operators.quantiles import medians, outliers
 from loadbay.operators.sequences import equal_runs, with_preceding, with_running_total
@@ -90,9 +92,17 @@ def test_a_value_exactly_on_the_fence_is_no_outlier(frame, as_if_large):
     assert bag(found) == bag([("many", 0, -21, 10, 20), ("many", 0, 51, 10, 20)])
 
 
-def test_a_long_list_continues_in_further_documents(frame, as_if_large):
+def test_a_list_is_one_document_or_an_error(frame, monkeypatch):
+    rows = frame([("k", at, 0) for at in (3, 1, 2)], SCHEMA)
+    assert bag(nest_rows(rows, ["key"], ["at"], "items")) == bag([("k", [(1, 0), (2, 0), (3, 0)])])
+    monkeypatch.setattr(nesting, "MAX_DOCUMENT_BYTES", 30)
+    with pytest.raises(LoadError, match="3 rows of .'k'. exceed one document"):
+        nest_rows(rows, ["key"], ["at"], "items")
+
+
+def test_a_long_list_continues_in_further_documents_if_asked(frame, as_if_large):
     by_key = series([None, 1, 2])
-    documents = nest_rows(frame(shuffled(by_key), SCHEMA), ["key"], ["at"], "items", max_length=40)
+    documents = nest_rows(frame(shuffled(by_key), SCHEMA), ["key"], ["at"], "items", page_length=40)
     assert bag(documents) == bag(
         (key, start // 40 + 1, [row[1:] for row in rows[start : start + 40]])
         for key, rows in by_key.items()

@@ -1,15 +1,22 @@
 """Streams that are stopped between their writes and started again."""
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import Row
 
 from loadbay import ConfigError, stream_job
 from loadbay.plans.run_log import RunLog
 from loadbay.storage import FolderTable
-from loadbay.streaming.reports import FailureWindows, PriceJumps, ZoneRevenue
+from loadbay.streaming.reports import (
+    FailureWindows,
+    OverdueFiles,
+    PriceJumps,
+    RuleBreaches,
+    ZoneRevenue,
+)
 from loadbay.targets.databases import TableTarget
 from tests.comparing import bag
 from tests.failing import Stopped, stopping_at
@@ -120,3 +127,58 @@ def test_a_price_entered_again_changes_the_alerts_on_both_sides(spark, box, fram
     assert moves() == [(2, "up")]
     update_with_a_stop(alerts, prices((5, 2, "1.00"), (6, 2, "0.00")), "second", write_no=2)
     assert moves() == [(3, "up")]
+
+
+@pytest.mark.parametrize("kind", ["mongodb", "csv", "json"])
+@pytest.mark.parametrize("stop", [(FolderTable, "_publish"), (RunLog, "_append")])
+def test_a_replayed_batch_doubles_no_document_or_line(box, given, kind, stop):
+    rows, schema = [(1, ""), (1, ""), (2, None), (3, ' a,"b"\n')], "n int, note string"
+    source = given(rows, schema) | {"schema": schema}
+    place = box.collection("out") if kind == "mongodb" else box.files("out", kind, mode="append")
+    target = place | {"runLog": box.run_log}
+    with stopping_at(*stop), pytest.raises(StreamingQueryException):
+        box.run_stream(source, target)
+    box.run_stream(source, target)
+    assert bag(box.read(target, schema)) == bag(rows)
+
+
+def test_late_arrivals_add_change_and_withdraw_overdue_files(spark, box, frame):
+    start = datetime(2022, 1, 28)
+
+    def arrivals(sender, hours_by_name):
+        rows = [(sender, str(n), start + timedelta(hours=h)) for n, h in hours_by_name.items()]
+        return frame(rows, "sender string, file_name string, arrived_at timestamp_ntz")
+
+    def silent_hours():
+        times = alerts.read(spark).select("last_arrived_at", "due_at", "resumed_at").collect()
+        return sorted(tuple(t and (t - start) / timedelta(hours=1) for t in row) for row in times)
+
+    alerts = OverdueFiles(box.path("state"), box.path("alerts"), gaps=7, patience=1.5)
+    alerts.update(arrivals("a", {n: 10 * n for n in range(8)}).union(arrivals("b", {0: 85})), "1")
+    assert silent_hours() == []
+    alerts.update(arrivals("b", {0: 86}), "2")
+    assert silent_hours() == [(70, 85, None)]
+    update_with_a_stop(alerts, arrivals("a", {7: 80, 8: 100}), "3", write_no=3)
+    assert silent_hours() == [(70, 85, 100)]
+    alerts.update(arrivals("a", {8: 84}), "4")
+    alerts.update(arrivals("a", {}), "5")
+    assert silent_hours() == [(84, 99, None)]
+
+
+def test_a_rule_breach_is_withdrawn_when_good_rows_dilute_it(spark, box, frame):
+    rule = Row(
+        rule_id=1,
+        on_column="fare",
+        rule_kind="required",
+        max_fail_percent=25,
+        severity="error",
+    )
+    report = RuleBreaches(box.path("state"), box.path("alerts"), [rule], time_column="at")
+    schema, found = "at timestamp_ntz, fare int", []
+    for fares in ([None, 1, 1], [1]):
+        rows = frame([(datetime(2022, 3, 9), fare) for fare in fares], schema)
+        rows.write.parquet(box.path("landing"), mode="append")
+        arrivals = spark.readStream.schema(schema).parquet(box.path("landing"))
+        report.follow(arrivals).awaitTermination()
+        found.append(report.read(spark).collect())
+    assert found == [[(date(2022, 3, 1), 1, "error", 3, 1)], []]
