@@ -12,11 +12,17 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadbay.functions.columns import column
+from loadbay.functions.columns import column, join_on_key
 from loadbay.llm.chat_template import ChatTemplate
 from loadbay.llm.expressions import let, or_empty, running_sums
+from loadbay.operators.sequences import with_running_total
+from loadbay.storage import materialize
 
 DEFAULT_TEMPLATE = ChatTemplate()
+MAX_PART_BYTES = 4 * 1024 * 1024
+# What a turn takes in a task beside its text.
+BYTES_PER_TURN = 64
+TURN_ORDER = ("unnumbered", "number", "role", "text")
 UTF32_BYTE_ORDER_MARK = b"\x00\x00\xfe\xff"
 
 
@@ -25,41 +31,35 @@ def format_conversations(
     template: ChatTemplate = DEFAULT_TEMPLATE,
     *,
     trained_roles: Collection[str] = ("assistant",),
-    turns_per_part: int | None = None,
+    max_part_bytes: int = MAX_PART_BYTES,
     id_col: str = "conv_id",
     turn_col: str = "turn",
     role_col: str = "role",
     text_col: str = "text",
 ) -> DataFrame:
-    """One row per conversation: its id, ``part``, ``formatted``, ``loss_spans``, ``escaped_turns``.
+    """Per conversation: its id, ``formatted``, ``loss_spans`` and the number of ``escaped_turns``.
 
     The spans, in code points from 0 with the end excluded, cover the texts of the trained roles.
-    Turns are tried out where they are read, and shuffled once. A conversation is one string; if one
-    may be too large for that, ``turns_per_part`` cuts it by turn number into parts, each a row of
-    its own that any task can build. Otherwise ``part`` is 0.
+    Turns are tried out where they are read, and shuffled once. No task gathers much more than
+    ``max_part_bytes``: a larger conversation is cut between turns into rows with rising ``part``,
+    each well formed by itself and marked as not ``is_whole``.
 
     Turns are ordered by number, null last, and ties by role and text; repeated rows are repeated
     turns. A null text is empty. Null and unknown roles are kept as such, and all null ids are one
     conversation. Other columns are not read. An empty table gives an empty result.
     """
-    number, role, text = F.col("number"), F.col("role"), F.col("text")
     source = turns.select(
         column(id_col).alias("id"),
+        column(turn_col).isNull().alias("unnumbered"),
         column(turn_col).alias("number"),
         F.make_valid_utf8(column(role_col).cast("string")).alias("role"),
         F.make_valid_utf8(or_empty(column(text_col))).alias("text"),
     )
-    part = F.floor(number / turns_per_part) if turns_per_part else F.lit(0).cast("long")
-    turn = F.struct(
-        number.isNull().alias("unnumbered"),
-        number,
-        role,
-        text,
-        _weakest_sufficient_escape(template, role, text).alias("escape"),
-    )
+    escape = _weakest_sufficient_escape(template, F.col("role"), F.col("text"))
     conversations = (
-        source.select("id", part.alias("part"), turn.alias("turn"))
-        .groupBy("id", "part")
+        _in_parts(source, max_part_bytes)
+        .withColumn("turn", F.struct(*TURN_ORDER, escape.alias("escape")))
+        .groupBy("id", "part", "is_whole")
         .agg(F.sort_array(F.collect_list("turn")).alias("turns"))
         .withColumn("frames", F.transform("turns", lambda own: _framed(template, own)))
         .withColumn("formatted", _rendered(template, F.col("frames")))
@@ -74,6 +74,7 @@ def format_conversations(
     return conversations.select(
         F.col("id").alias(id_col),
         "part",
+        "is_whole",
         proven.otherwise(F.raise_error(failure)).alias("formatted"),
         loss_spans.alias("loss_spans"),
         F.size(F.filter("turns", lambda own: own["escape"] > 0)).alias("escaped_turns"),
@@ -95,6 +96,23 @@ def texts_under_mask(
     return let(data, lambda bound: F.transform(spans, lambda span: cut(bound, span)))
 
 
+def _in_parts(turns: DataFrame, max_bytes: int) -> DataFrame:
+    """Add ``part`` and ``is_whole``. Only the turns of oversized conversations are sorted."""
+    size = F.octet_length("text") + BYTES_PER_TURN
+    sizes = turns.groupBy("id").agg(F.sum(size).alias("size"))
+    oversized = materialize(sizes.where(F.col("size") > max_bytes).select("id"))
+    whole = turns.withColumns({"part": F.lit(0).cast("long"), "is_whole": F.lit(True)})
+    if oversized.isEmpty():
+        return whole
+    # The last column lets even a flood of equal turns be divided among tasks.
+    long_turns = join_on_key(turns, oversized, ["id"], "left_semi")
+    numbered = materialize(long_turns.withColumn("row", F.monotonically_increasing_id()))
+    placed = with_running_total(numbered, ["id"], [*TURN_ORDER, "row"], size)
+    part = F.floor((F.col("running_total") - size) / max_bytes)
+    cut = placed.select(*turns.columns, part, F.lit(False))
+    return join_on_key(whole, oversized, ["id"], "left_anti").union(cut)
+
+
 def _said(role: Column, text: Column) -> Column:
     return F.struct(role.alias("role"), text.alias("text"))
 

@@ -10,7 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadbay.llm.chat_format import DEFAULT_TEMPLATE, format_conversations, texts_under_mask
+from loadbay.llm.chat_format import (
+    DEFAULT_TEMPLATE,
+    MAX_PART_BYTES,
+    format_conversations,
+    texts_under_mask,
+)
 from loadbay.llm.exact_dedup import mark_exact_copies
 from loadbay.llm.expressions import or_empty
 from loadbay.llm.line_dedup import remove_boilerplate_lines
@@ -109,25 +114,37 @@ def secret_report(docs: DataFrame, labelled_findings: DataFrame) -> DataFrame:
     return found.select("doc_id", "start", "end", digest, "score", "is_secret")
 
 
-def chat_report(turns: DataFrame) -> DataFrame:
-    """Format conversations, and digest their turns and trained text as read from the output."""
-    line_feed = F.lit("\n")
-    formatted = F.col("formatted")
-    read_back = format_conversations(turns).withColumns(
-        {
-            "turns": DEFAULT_TEMPLATE.parse(formatted),
-            "trained": F.array_join(texts_under_mask(formatted, F.col("loss_spans")), ""),
-        }
-    )
-    transcript = F.transform(
+def chat_report(turns: DataFrame, max_part_bytes: int = MAX_PART_BYTES) -> DataFrame:
+    """Format conversations, and digest their turns and trained text as read from the output.
+
+    Parts are read back side by side. SHA-256 cannot be merged, so their texts meet for it alone.
+    """
+    formatted, line_feed = F.col("formatted"), F.lit("\n")
+    lines = F.transform(
         "turns", lambda turn: F.concat(or_empty(turn["role"]), line_feed, turn["text"], line_feed)
     )
-    return read_back.select(
+    texts = {"transcript": lines, "trained": texts_under_mask(formatted, F.col("loss_spans"))}
+    parts = (
+        format_conversations(turns, max_part_bytes=max_part_bytes)
+        .withColumn("turns", DEFAULT_TEMPLATE.parse(formatted))
+        .withColumns({name: F.array_join(pieces, "") for name, pieces in texts.items()})
+        .withColumns({"n_turns": F.size("turns"), "formatted_chars": F.length(formatted)})
+    )
+    in_order = {name: F.sort_array(F.collect_list(F.struct("part", name)))[name] for name in texts}
+    rejoined = (
+        parts.where("NOT is_whole")
+        .groupBy("conv_id")
+        .agg(
+            *(F.array_join(pieces, "").alias(name) for name, pieces in in_order.items()),
+            *(F.sum(name).alias(name) for name in ("n_turns", "formatted_chars", "escaped_turns")),
+        )
+    )
+    return rejoined.union(parts.where("is_whole").select(*rejoined.columns)).select(
         "conv_id",
-        F.size("turns").cast("long").alias("n_turns"),
-        F.sha2(F.array_join(transcript, ""), 256).alias("turns_sha256"),
+        "n_turns",
+        F.sha2("transcript", 256).alias("turns_sha256"),
         F.length("trained").cast("long").alias("loss_chars"),
         F.sha2("trained", 256).alias("loss_sha256"),
-        F.length(formatted).cast("long").alias("formatted_chars"),
+        "formatted_chars",
         "escaped_turns",
     )

@@ -78,7 +78,8 @@ def test_no_text_or_role_can_forge_a_turn(documents, as_if_large, template):
         assert len(any_control.findall(written)) == 1 + 2 * len(said) + named
 
 
-def test_the_report_digests_what_was_said(documents):
+@pytest.mark.parametrize("part_bytes", [900, 10**7])
+def test_the_report_digests_what_was_said(documents, part_bytes):
     def digests(said):
         transcript = "".join(f"{role or ''}\n{text}\n" for role, text in said)
         trained = "".join(text for role, text in said if role == "assistant")
@@ -86,8 +87,9 @@ def test_the_report_digests_what_was_said(documents):
         return len(said), hashes[0], len(trained), hashes[1]
 
     rows = hostile_turns(DEFAULT_TEMPLATE)
-    report = chat_report(documents(rows, TURNS)).drop("formatted_chars", "escaped_turns")
-    assert bag(report) == bag((key, *digests(said)) for key, said in in_order(rows).items())
+    report = chat_report(documents(rows, TURNS), part_bytes)
+    expected = [(key, *digests(said)) for key, said in in_order(rows).items()]
+    assert bag(report.drop("formatted_chars", "escaped_turns")) == bag(expected)
 
 
 def test_the_parser_accepts_nothing_outside_the_grammar(frame):
@@ -97,10 +99,12 @@ def test_the_parser_accepts_nothing_outside_the_grammar(frame):
     assert [turns for (turns,) in parsed.collect()] == [None] * 7 + [[]]
 
 
-def test_a_huge_conversation_can_be_built_in_parts(documents):
-    rows = [(1, n, "assistant", f"turn {n}") for n in range(5000)]
-    parts = sorted(format_conversations(documents(rows, TURNS), turns_per_part=1000).collect())
-    assert [part.part for part in parts] == list(range(5))
+def test_a_huge_conversation_is_built_in_bounded_parts(documents, as_if_large):
+    rows = [(1, min(n, 3000), "assistant", f"turn {min(n, 3000)}") for n in range(5000)]
+    turns = documents([*rows, (2, 0, "user", "hi")], TURNS)
+    *parts, small = sorted(format_conversations(turns, max_part_bytes=64_000).collect())
+    assert small.is_whole and not any(part.is_whole for part in parts)
+    assert max(len(part.loss_spans) for part in parts) < 1000
     trained = [part.formatted[start:end] for part in parts for start, end in part.loss_spans]
     assert trained == [text for *_, text in rows]
 
