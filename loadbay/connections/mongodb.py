@@ -64,6 +64,12 @@ class Collection:
         with _using_connector(spark):
             return (reader if schema is None else reader.schema(schema)).load()
 
+    def has_load(self, spark: SparkSession, load_id: str) -> bool:
+        """A server keeps no record of loads; there, a repeated one replaces its own documents."""
+        if not self.stand_in_folder:
+            return False
+        return FolderTable.open(spark, self.data_source()[1]["path"]).has_load(load_id)
+
     def append(self, documents: DataFrame, load_id: str | None = None) -> int:
         """Write documents and return their number. A stand-in passes over a load that it has."""
         name, options = self.data_source()

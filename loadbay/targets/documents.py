@@ -30,6 +30,9 @@ class CollectionTarget(Target):
 
     collection: Collection
 
+    def has_load(self, spark: SparkSession, load_id: str) -> bool:
+        return self.collection.has_load(spark, load_id)
+
     def write(self, rows: DataFrame, load_id: str | None = None) -> dict[str, int]:
         timed = [f for f in rows.schema if "timestamp" in f.dataType.simpleString()]
         rows = rows.withColumns({f.name: _in_millis(column(f.name), f.dataType) for f in timed})
