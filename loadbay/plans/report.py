@@ -5,8 +5,13 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from loadbay.frames import Tally
+from loadbay.operators.records import REASONS
+
 # What a source may count without leaving a row out.
 WARNINGS = ("nulled_value", "open_quote", "other_header", "format_error")
 
@@ -31,3 +36,37 @@ class Report:
 
     def counts(self) -> dict[str, int]:
         return {"written": self.written, **self.details, **self.rejected, **self.warnings}
+
+
+class RowMeter:
+    """Counts a load's rows on their way in, so that the outputs' own counts can be checked."""
+
+    def __init__(self, is_on: bool) -> None:
+        self._is_on = is_on
+        self._tally = Tally()
+
+    def count_before_steps(self, rows: DataFrame) -> None:
+        """A count of its own reads no column, and leaves the steps free to reach the scan."""
+        if self._is_on:
+            self._tally.note(before=rows.count())
+
+    def count_after_steps(self, stored_rows: DataFrame) -> None:
+        if self._is_on:
+            self._tally.note(after=stored_rows.count())
+
+    def watch_after_steps(self, rows: DataFrame) -> DataFrame:
+        return self._tally.watch(rows, after=F.count("*")) if self._is_on else rows
+
+    def report(self, details: dict[str, int], amiss: dict[str, int], schema: StructType) -> Report:
+        """Put the target's counts, those of the faults and the meter's own together."""
+        found = {name: count for name, count in amiss.items() if count}
+        warnings = {name: found.pop(name) for name in WARNINGS if name in found}
+        written, read, filtered = details.pop("written"), details.pop("read", None), None
+        if self._is_on:
+            figures = self._tally.figures()
+            after = figures.get("after", 0)
+            filtered = figures.get("before", after) - after
+            read = after + filtered + sum(found.get(reason, 0) for reason in REASONS)
+        elif read is not None:
+            read += sum(found.values())
+        return Report(written, found, details, schema, warnings, read, filtered)

@@ -4,16 +4,14 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
-from dataclasses import replace
 from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from loadbay.frames import Tally
-from loadbay.operators import records, validation
+from loadbay.operators import validation
 from loadbay.plans.job import Job
-from loadbay.plans.report import WARNINGS, Report
+from loadbay.plans.report import Report, RowMeter
 from loadbay.plans.run_log import RunLog
 from loadbay.storage import materialize, scratch_scope
 from loadbay.targets import Target
@@ -49,27 +47,26 @@ def load(job: Job, scanned: DataFrame, load_id: str | None = None) -> Report:
     Everything is planned before the first output is touched, so a config that does not fit the
     data writes none. The target is written last: once it has the load, so have the quarantines.
     """
-    amiss, passage = Tally(), Tally()
-    set_aside = []
-    rows = decoded = job.source.decode(scanned, amiss)
+    amiss, set_aside = Tally(), []
+    rows = job.source.decode(scanned, amiss)
     if job.malformed_to:
         screened = materialize(rows)
         set_aside.append((job.malformed_to, *job.source.faults(screened)))
-        rows = decoded = job.source.loadable(screened)
+        rows = job.source.loadable(screened)
+    is_stable = job.source.is_cheap_to_reread or job.malformed_to is not None
+    meter = RowMeter(is_on=job.run_log is not None and not job.target.narrows_source)
+    if job.steps:
+        meter.count_before_steps(rows)
     for step in job.steps:
         rows = step.apply(rows)
-    is_measured = job.run_log is not None and not job.target.narrows_source
-    if is_measured:
-        rows = passage.watch(rows, passed=F.count("*"))
-        if job.steps:
-            # A count of its own reads no column, and leaves the steps free to reach the scan.
-            passage.note(decoded=decoded.count())
     if job.validation:
-        is_stable = job.source.is_cheap_to_reread or job.malformed_to is not None
         screened = job.validation.screen(rows, is_stable and all(s.is_row_wise for s in job.steps))
+        meter.count_after_steps(rows if is_stable and not job.steps else screened)
         counts = validation.outcome_counts()
         set_aside.append((job.validation.quarantine, validation.rejected(screened), counts))
         rows = validation.accepted(screened)
+    else:
+        rows = meter.watch_after_steps(rows)
 
     if set_aside:
         job.target.check_fits(rows)
@@ -82,25 +79,10 @@ def load(job: Job, scanned: DataFrame, load_id: str | None = None) -> Report:
             quarantine.write(amiss.watch(rejects, **counts), load_id)
     details = job.target.write(rows, load_id)
 
-    report = _report(details, amiss.figures(), passage.figures() if is_measured else None)
+    report = meter.report(details, amiss.figures(), rows.schema)
     level = logging.WARNING if report.warnings else logging.INFO
     logger.log(level, "job %s: %s", job.name, report.counts())
-    return replace(report, schema=rows.schema)
-
-
-def _report(details: dict[str, int], amiss: dict[str, int], passage: dict | None) -> Report:
-    """Rows read come from counts at the source, never from those of the outputs."""
-    found = {name: count for name, count in amiss.items() if count}
-    warnings = {name: found.pop(name) for name in WARNINGS if name in found}
-    written, read, filtered = details.pop("written"), details.pop("read", None), None
-    if passage is not None:
-        passed = passage.get("passed", 0)
-        decoded = passage.get("decoded", passed)
-        read = decoded + sum(found.get(reason, 0) for reason in records.REASONS)
-        filtered = decoded - passed
-    elif read is not None:
-        read += sum(found.values())
-    return Report(written, found, details, warnings=warnings, read=read, filtered=filtered)
+    return report
 
 
 def _has_load(spark: SparkSession, output: Target, load_id: str | None) -> bool:

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from os import PathLike
+from posixpath import dirname
 from typing import Any
 from urllib.parse import quote, unquote
 
@@ -157,10 +159,11 @@ class FolderTable:
         loads = self._description().get("loads", 0)
         if loads < self.notes().get("compacted_at", 0) + LOADS_PER_COMPACTION:
             return
-        listing = self.spark.read.load(self.root.uri, "binaryFile", recursiveFileLookup=True)
-        small = listing.where(F.col("length") < SMALL_FILE_BYTES).select("_metadata.file_path")
-        paths = [path for (path,) in small.take(FILES_PER_COMPACTION)]
-        if len(paths) > 1:
+        lister = self.spark.read.options(recursiveFileLookup=True, pathGlobFilter="part-*")
+        small = lister.load(self.root.uri, "binaryFile").where(F.col("length") < SMALL_FILE_BYTES)
+        paths = [path for (path,) in small.select("_metadata.file_path").take(FILES_PER_COMPACTION)]
+        per_folder = Counter(map(dirname, paths))
+        if paths := [path for path in paths if per_folder[dirname(path)] > 1]:
             names = list(map(self._name_within, paths))
             self._load(self.read_files(paths), names, None, {"compacted_at": loads}, cluster_by)
 

@@ -168,6 +168,7 @@ def test_late_arrivals_add_change_and_withdraw_overdue_files(spark, box, frame):
 def test_a_rule_breach_is_withdrawn_when_good_rows_dilute_it(spark, box, frame):
     rule = Row(
         rule_id=1,
+        on_table="trips",
         on_column="fare",
         rule_kind="required",
         max_fail_percent=25,
