@@ -23,7 +23,9 @@ from numpy.lib.stride_tricks import sliding_window_view
 
 from loadbay.llm.batches import as_bytes, from_bytes, places_within, slices_of
 
-LATTICE_BYTES = 512 * 1024
+BYTES_OF_WORDS = 1024 * 1024
+LATTICE_CHARACTERS = 512 * 1024
+LONG_WORD = 64
 REMEMBERED_PAIRS = 300_000
 LAST_CHARACTER = "\U0010ffff"
 SPACE = ord(" ")
@@ -108,7 +110,7 @@ class Encoder:
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         words = from_bytes(data, cuts).dictionary_encode()
-        encoded = [self._encode_words(part) for part in slices_of(words.dictionary, LATTICE_BYTES)]
+        encoded = [self._encode_words(part) for part in slices_of(words.dictionary, BYTES_OF_WORDS)]
         ids = pa.chunked_array(encoded, pa.list_(pa.int32())).combine_chunks().take(words.indices)
         first_words = np.searchsorted(cuts, offsets)
         return pa.ListArray.from_arrays(ids.offsets.take(first_words), ids.values)
@@ -123,7 +125,7 @@ class Encoder:
         text = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), np.uint32)
         word_lengths = np.diff(character_of[gaps], append=len(text))
         positions = places_within(word_lengths)
-        last_piece = self._relax(*self._edges(text), positions)
+        last_piece = self._last_pieces(text, positions)
         on_path = self._trace_back(last_piece, positions, np.cumsum(word_lengths) - 1)
 
         piece = last_piece[character_of]
@@ -133,6 +135,16 @@ class Encoder:
         id_offsets = np.append(np.cumsum(emitted)[gaps], len(ids))
         return pa.ListArray.from_arrays(id_offsets.astype(np.int32), ids)
 
+    def _last_pieces(self, text: np.ndarray, positions: np.ndarray) -> np.ndarray:
+        """For each character, the last piece of the encoding of its word up to there."""
+        last_piece = np.full(len(text), self._vocabulary.unknown_id, np.int32)
+        for start in range(0, len(text), LATTICE_CHARACTERS):
+            origin = max(start - self._longest, 0)
+            pieces, ends = self._edges(text[origin : start + LATTICE_CHARACTERS])
+            is_new = ends + origin >= start
+            self._relax(pieces[is_new], ends[is_new] + origin, positions, last_piece)
+        return last_piece
+
     def _edges(self, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Every occurrence of every piece: the piece, and the place of its last character."""
         order = suffix_array(text, self._longest)
@@ -144,25 +156,28 @@ class Encoder:
         starts = order[np.repeat(first, counts) + places_within(counts)]
         return pieces, starts + self._lengths[pieces] - 1
 
-    def _relax(self, pieces: np.ndarray, ends: np.ndarray, positions: np.ndarray) -> np.ndarray:
-        """For each character, the last piece of the encoding of its word up to there."""
-        last_piece = np.full(len(positions), self._vocabulary.unknown_id, np.int32)
-        # A single character holds its place unless a longer piece continues a valid path.
+    def _relax(
+        self, pieces: np.ndarray, ends: np.ndarray, positions: np.ndarray, last_piece: np.ndarray
+    ) -> None:
+        """Enter each edge that continues a valid path as the last piece at its end."""
+        # A single character holds its place unless a longer piece takes it.
         single = self._lengths[pieces] == 1
         last_piece[ends[single]] = pieces[single]
         pieces, ends = pieces[~single], ends[~single]
-        reached = positions[ends].astype(np.min_scalar_type(positions.max()))
-        by_position = np.argsort(reached, kind="stable")
-        pieces, ends = pieces[by_position], ends[by_position]
-        before = ends - self._lengths[pieces]
-        as_right = pieces * np.int64(self._size)
-        for start, end in pairwise(np.cumsum(np.bincount(reached)).tolist()):
-            edges = slice(start, end)
+        before, as_right = ends - self._lengths[pieces], pieces * np.int64(self._size)
+        reached = np.minimum(positions[ends], LONG_WORD).astype(np.uint8)
+        limits = np.cumsum(np.bincount(reached, minlength=LONG_WORD))[:LONG_WORD]
+        *by_position, far = np.split(np.argsort(reached, kind="stable"), limits)
+        for edges in filter(len, by_position):
             pairs = pa.array(as_right[edges] + last_piece[before[edges]]).dictionary_encode()
             verdicts = map(self._stay_apart, pairs.dictionary.to_numpy().tolist())
-            valid = np.fromiter(verdicts, bool)[pairs.indices.to_numpy()]
-            last_piece[ends[edges][valid]] = pieces[edges][valid]
-        return last_piece
+            valid = edges[np.fromiter(verdicts, bool)[pairs.indices.to_numpy()]]
+            last_piece[ends[valid]] = pieces[valid]
+        # Too few words reach further for array operations to pay, so those edges go one by one.
+        far, last = far[np.argsort(ends[far])], memoryview(last_piece)
+        for piece, start, end in zip(*(memoryview(part[far]) for part in (pieces, before, ends))):
+            if self._stay_apart(piece * self._size + last[start]):
+                last[end] = piece
 
     def _trace_back(
         self, last_piece: np.ndarray, positions: np.ndarray, ends: np.ndarray

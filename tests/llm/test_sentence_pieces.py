@@ -37,7 +37,8 @@ def test_suffixes_are_in_order_to_the_depth_asked_for(alphabet):
 
 
 def test_awkward_texts_get_the_librarys_ids_and_come_back(vocabulary, library, monkeypatch):
-    monkeypatch.setattr(piece_lattice, "LATTICE_BYTES", 30_000)
+    monkeypatch.setattr(piece_lattice, "BYTES_OF_WORDS", 70_000)
+    monkeypatch.setattr(piece_lattice, "LATTICE_CHARACTERS", 20_000)
     pick = random.Random(4)
     pieces = list(vocabulary.pieces.values())
     rare = [" ", "  ", "\n", "\r", "\0", "\t", "😀", "\U0010ffff", "①", "<s>", "<0x41>", "=", "a"]
@@ -45,6 +46,7 @@ def test_awkward_texts_get_the_librarys_ids_and_come_back(vocabulary, library, m
     texts += [text.replace(" ", "") for text in texts]
     texts += ["".join(pick.choices(rare, k=pick.randrange(30))) for _ in range(2000)]
     texts += [mark * count + "x" for mark in (" ", "a", "-", "=", "ab") for count in range(70)]
+    texts += [" " * 50_001, "a" * 50_001, "".join(pick.choices("acgt", k=50_000))]
     encoded = Encoder(vocabulary).encode(pa.array(texts))
     assert encoded.to_pylist() == library.encode(texts, num_threads=1)
     assert [data.decode() for data in Decoder(vocabulary).decode(encoded).to_pylist()] == texts
