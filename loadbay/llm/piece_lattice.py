@@ -23,7 +23,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 
 from loadbay.llm.batches import as_bytes, from_bytes, places_within, slices_of
 
-BYTES_OF_WORDS = 1024 * 1024
+BYTES_OF_WORDS = 384 * 1024
 LATTICE_CHARACTERS = 512 * 1024
 LONG_WORD = 64
 REMEMBERED_PAIRS = 300_000

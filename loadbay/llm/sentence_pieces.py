@@ -26,7 +26,7 @@ FOLDER_VARIABLE = "TOKENIZER_DIR"
 DEFAULT_MODEL = "piece_bpe_32k.model"
 # The character that stands for a space in a model's pieces.
 SPACE_MARK = "▁"
-BATCH_BYTES = 8 * 1024 * 1024
+BATCH_BYTES = 4 * 1024 * 1024
 LISTS_PER_BATCH = 1000
 
 
@@ -82,6 +82,8 @@ def encode_texts(
                 decoded = decoder.decode(ids) if verify else pa.nulls(len(ids), texts.type)
                 same = pc.equal(decoded, texts)
                 yield pa.StructArray.from_arrays([ids, same], ["ids", "round_trip"])
+        # The worker outlives the task, and would hold on to the memory beside later stages.
+        pa.default_memory_pool().release_unused()
 
     caller = CallerRows(docs)
     rows = caller.working(encoded=encode(F.make_valid_utf8(or_empty(column(text_col)))))
