@@ -10,7 +10,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from loadbay.jobs.sandbox import Sandbox
-from loadbay.jobs.stand_ins import EmbeddedDatabases
+from loadbay.jobs.stand_ins import STAND_IN_SETTING, EmbeddedDatabases
 
 
 @pytest.fixture(scope="session")
@@ -70,6 +70,14 @@ def databases(spark, tmp_path_factory) -> EmbeddedDatabases:
     return EmbeddedDatabases(spark, str(tmp_path_factory.mktemp("databases")))
 
 
+@pytest.fixture
+def on_derby(spark) -> Iterator[None]:
+    """Have the ready-made jobs use embedded Derby for one test."""
+    spark.conf.set(STAND_IN_SETTING, "derby")
+    yield
+    spark.conf.unset(STAND_IN_SETTING)
+
+
 @pytest.fixture
 def given(box, frame):
     """Store rows as a table of the sandbox, and describe it as a source."""

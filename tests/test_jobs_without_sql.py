@@ -39,14 +39,14 @@ def test_exported_json_text_parses_back_to_the_documents(spark, data_dir):
     assert parsed == [without_null_members(list(row)) for row in originals]
 
 
-def test_the_audit_finds_the_known_losses(spark, data_dir):
+def test_the_audit_finds_the_known_losses(spark, data_dir, on_derby):
     rows = transfers.connector_type_loss_audit(spark, data_dir).collect()
     found = {(row.source_table, row.target_system, row.column_name): row for row in rows}
     assert len(found) == len(rows) == 6 * (16 + 12 + 9)
     assert {row.verdict for row in rows if row.target_system == "parquet"} == {"kept"}
     assert found["taxi_trips", "csv", "total_amount"].verdict == "retyped"
-    assert found["receipt_docs", "table_stand_in", "tags"].verdict == "refused"
-    assert found["receipt_docs", "table_stand_in", "remark"].verdict == "kept"
+    assert found["receipt_docs", "derby", "tags"].verdict == "refused"
+    assert found["receipt_docs", "derby", "remark"].verdict == "kept"
 
 
 def test_distinct_estimates(spark, larger_data_dir):

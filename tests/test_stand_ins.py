@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from loadbay import Job, LoadError, execute
 from loadbay.jobs import transfers, transfers_sql
-from loadbay.jobs.stand_ins import CLOUD_HOST, STAND_IN_SETTING
+from loadbay.jobs.stand_ins import CLOUD_HOST
 from loadbay.sources.databases import StandInSource
 from loadbay.targets.documents import with_ids_of_load
 from tests.comparing import assert_matches_sql, bag
@@ -57,6 +57,8 @@ def test_a_missing_schema_table_or_column_is_an_error(box, given):
     box.run(source, table)
     with pytest.raises(LoadError, match="unknown column size"):
         box.run(given([(1,)], "size int", "other"), table)
+    with pytest.raises(LoadError, match="cannot hold the nested column id"):
+        box.run(given([(None,)], "id struct<n: int>", "nested"), table | {"nestedAsJson": False})
 
 
 def test_a_query_in_standard_sql(box, given):
@@ -65,12 +67,8 @@ def test_a_query_in_standard_sql(box, given):
     assert bag(box.copy(box.databases.query(sql, ["t"]), box.files("out"))) == bag([("x", '"')])
 
 
-def test_a_setting_has_derby_answer_the_join(spark, data_dir):
-    spark.conf.set(STAND_IN_SETTING, "derby")
-    try:
-        joined = transfers.sql_join_source(spark, data_dir)
-    finally:
-        spark.conf.unset(STAND_IN_SETTING)
+def test_a_setting_has_derby_answer_the_join(spark, data_dir, on_derby):
+    joined = transfers.sql_join_source(spark, data_dir)
     assert_matches_sql(joined, data_dir, transfers_sql.SQL_JOIN_SOURCE)
 
 
