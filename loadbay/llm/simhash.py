@@ -78,7 +78,9 @@ def drop_near_copies(
     first = F.min(F.struct(F.col("key.id").isNull(), "key"))["key"]
     winners = materialize(grouped.groupBy("component").agg(first.alias("key")).select("key"))
     caller = CallerRows(docs)
-    rows = caller.working(key=document_key(column(id_col), column(text_col)))
+    # With a key of the very type that was stored, the join reuses the shuffle before it.
+    key = document_key(column(id_col), column(text_col)).cast(winners.schema["key"].dataType)
+    rows = caller.working(key=key)
     return caller.restored(caller.first_per(rows, "key", text_col).join(winners, "key"))
 
 

@@ -86,6 +86,7 @@ def test_odd_rows_and_clashing_columns(documents, as_if_large):
     marked = [(n, value % 2**64, first) for n, value, first in mark_near_copies(docs).collect()]
     assert bag(marked) == bag(mark for group in groups for mark in group)
     kept = drop_near_copies(docs)
+    assert corpus.plan_of(kept).count("Exchange") == 2
     assert bag(kept.select("doc_id")) == bag((group[0][2],) for group in groups)
     corpus.assert_extras_survive(kept)
 
