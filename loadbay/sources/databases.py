@@ -109,9 +109,9 @@ class StandInSource(RelationalSource):
     def _all_rows(self, spark: SparkSession) -> DataFrame:
         sql, used = _in_backticks(self.relation).replace("{", "{{").replace("}", "}}"), {}
         for place, (names, table) in enumerate(all_tables(spark, self.database).items()):
-            spellings = (f"(?:{re.escape(quoted(n))}|{re.escape(n)})" for n in names if n)
+            spellings = (f"(?:{re.escape(quoted(n))}|(?i:{re.escape(n)}))" for n in names if n)
             written = r"\.".join(spellings)
-            mention = rf"(?i)(\A|\b(?:FROM|JOIN)\s+){written}(?=[\s,)]|\Z)"
+            mention = rf"(\A|\b(?i:FROM|JOIN)\s+){written}(?=[\s,)]|\Z)"
             sql, found = re.subn(mention, rf"\1{{table_{place}}}", sql)
             if found:
                 used[f"table_{place}"] = table.read()

@@ -55,6 +55,8 @@ def test_a_missing_schema_table_or_column_is_an_error(box, given):
     with pytest.raises(LoadError, match="no table"):
         box.run(table, box.files("out"))
     box.run(source, table)
+    with pytest.raises(LoadError, match="no table"):
+        box.run(table | {"schemaName": "fleetdata"}, box.files("out"))
     with pytest.raises(LoadError, match="unknown column size"):
         box.run(given([(1,)], "size int", "other"), table)
     with pytest.raises(LoadError, match="cannot hold the nested column id"):
