@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadbay.frames import Tally, as_lookup, union_all
-from loadbay.storage import materialize
+from loadbay.operators.joins import join_many_to_many
+from loadbay.storage import materialize, materialize_counted
 
 ROOTED = "rooted"
 ORPHAN = "orphan"
@@ -121,7 +122,7 @@ def reach_of(starts: DataFrame, links: DataFrame) -> DataFrame:
     node, start, hops = F.col("node"), F.col("start"), F.col("hops")
     ends = ["upstream", "downstream"]
     links = materialize(links.where(F.col(ends[0]) != F.col(ends[1])).select(*ends).distinct())
-    starts = materialize(starts.toDF("start").dropna().distinct())
+    starts, searching = materialize_counted(starts.toDF("start").dropna().distinct())
     ways_in = union_all(
         [
             links.toDF("parent", "node").withColumn("ways", F.lit(1)),
@@ -134,7 +135,7 @@ def reach_of(starts: DataFrame, links: DataFrame) -> DataFrame:
     traced = trace_to_roots(materialize(ways_in.groupBy(node).agg(only_parent)))
     trees = traced.where(F.col("fate") == ROOTED)
     roots = trees.where(F.col("depth") == 0).select(node.alias("downstream"))
-    jumps = materialize(
+    jumps, jump_count = materialize_counted(
         links.join(roots, "downstream")
         .join(trees.withColumnRenamed("node", "upstream"), "upstream")
         .groupBy("root", "downstream")
@@ -142,11 +143,11 @@ def reach_of(starts: DataFrame, links: DataFrame) -> DataFrame:
     )
     frontier = starts.select(start, start.alias("root"), F.lit(0).alias("hops"))
     found = [frontier]
-    while not frontier.isEmpty():
+    while searching:
         known = union_all(found).toDF("_start", "_root", "_hops")
         no_better = F.expr("start = _start AND root = _root AND hops >= _hops")
-        frontier = materialize(
-            frontier.join(jumps, "root")
+        frontier, searching = materialize_counted(
+            join_many_to_many(frontier, jumps, "root", most_pairs=searching * jump_count)
             .groupBy(start, F.col("downstream").alias("root"))
             .agg(F.min(hops + F.col("length")).alias("hops"))
             .join(known, no_better, "left_anti")
@@ -165,7 +166,7 @@ def shortest_chains(links: DataFrame) -> DataFrame:
     """Each pair of different nodes that a chain connects, with the ``hops`` of the shortest.
 
     Once all pairs within n hops are known, those within 2n begin with a pair of exactly n. Only
-    those are extended, and only new pairs are written.
+    those are extended, and only new pairs are written. The pairs through a hub take many tasks.
     """
     ends = ["upstream", "downstream"]
     differ = F.col("upstream") != F.col("downstream")
@@ -175,7 +176,7 @@ def shortest_chains(links: DataFrame) -> DataFrame:
         pairs = union_all(known)
         farthest = known[-1].where(F.col("hops") == reach).toDF("upstream", "_via", "_hops")
         found = (
-            farthest.join(pairs.toDF("_via", "downstream", "hops"), "_via")
+            join_many_to_many(farthest, pairs.toDF("_via", "downstream", "hops"), "_via")
             .where(differ)
             .groupBy(*ends)
             .agg((F.min("hops") + reach).alias("hops"))

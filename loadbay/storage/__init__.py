@@ -2,6 +2,13 @@
 
 from loadbay.storage.folder_table import FolderTable
 from loadbay.storage.location import Location
-from loadbay.storage.scratch import materialize, scratch_folder, scratch_scope
+from loadbay.storage.scratch import materialize, materialize_counted, scratch_folder, scratch_scope
 
-__all__ = ["FolderTable", "Location", "materialize", "scratch_folder", "scratch_scope"]
+__all__ = [
+    "FolderTable",
+    "Location",
+    "materialize",
+    "materialize_counted",
+    "scratch_folder",
+    "scratch_scope",
+]

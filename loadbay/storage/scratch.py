@@ -11,8 +11,10 @@ from contextvars import ContextVar
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loadbay.errors import ConfigError
+from loadbay.frames import Tally
 from loadbay.storage.location import Location
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -70,3 +72,10 @@ def materialize(rows: DataFrame) -> DataFrame:
         scope.enter_context(folder.as_work_folder())
     rows.write.parquet(folder.uri, mode="append")
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.uri)
+
+
+def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """``materialize``, with the number of rows, which are counted as they are written."""
+    tally = Tally()
+    stored = materialize(tally.watch(rows, rows=F.count("*")))
+    return stored, tally.figures().get("rows", 0)

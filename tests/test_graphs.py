@@ -5,7 +5,9 @@ from collections import defaultdict
 from functools import cache
 from itertools import pairwise
 
-from loadbay.operators import graphs
+import pytest
+
+from loadbay.operators import graphs, joins
 from tests.comparing import bag
 
 LINKS = "upstream int, downstream int"
@@ -34,12 +36,22 @@ def distances(links):
     return found
 
 
-def test_shortest_chains(frame):
+@pytest.mark.parametrize("tile_side", [5, joins.TILE_SIDE])
+def test_shortest_chains(frame, monkeypatch, tile_side):
+    monkeypatch.setattr(joins, "TILE_SIDE", tile_side)
     expected = [(a, b, hops) for (a, b), hops in distances(tangle()).items() if a != b]
     links = frame([*tangle(), (None, 1), (1, None)], LINKS)
     assert bag(graphs.shortest_chains(links)) == bag(expected)
 
 
+def test_many_starts_reach_through_one_hub(frame, monkeypatch):
+    monkeypatch.setattr(joins, "TILE_SIDE", 5)
+    links = [(n, 100) for n in range(20)]
+    links += [(hub, 200 + n) for hub in (100, 101) for n in range(30)]
+    found = graphs.reach_of(frame([(n,) for n in range(20)], "n int"), frame(links, LINKS))
+    assert bag(found) == bag((n, 31, 2) for n in range(20))
+
+
 def test_longest_chains(frame, as_if_large):
     links = [*tangle(), (None, 0)]
     reaches = distances(links)
