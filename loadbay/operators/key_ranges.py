@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from itertools import pairwise
+from os.path import commonprefix
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,20 +15,22 @@ MAX_RANGES = 32
 BUCKETS = 4096
 # A gap of so few buckets is not worth a further range.
 MIN_GAP = 8
+# A text is placed by so many hex digits, which a double holds exactly.
+TEXT_DIGITS = 12
 
 
 def within_ranges_of(rows: DataFrame, name: str) -> Column:
     """A condition that holds for null, for each value of a column, and for little else.
 
     The values are put into buckets, and the ranges end at the widest gaps between those, so a few
-    late rows add a few narrow ranges instead of all that lies between them and the rest. Text has
-    a single range, and other types that are not numbers or times have none.
+    late rows add a few narrow ranges instead of all that lies between them and the rest. Types
+    other than text, exact numbers and times have no ranges.
     """
     value, data_type = column(name), rows.schema[name].dataType
-    position = _position(value, data_type)
+    known = rows.where(value.isNotNull())
+    position = _position(known, value, data_type)
     if position is None:
         return F.lit(True)
-    known = rows.where(value.isNotNull())
     least, greatest = (known.agg(end(position)).scalar() for end in (F.min, F.max))
     bucket = F.zeroifnull(F.width_bucket(position, least, greatest, BUCKETS))
     ends = (end(value).cast("string") for end in (F.min, F.max))
@@ -42,10 +45,17 @@ def within_ranges_of(rows: DataFrame, name: str) -> Column:
     return condition
 
 
-def _position(value: Column, data_type: T.DataType) -> Column | None:
+def _position(rows: DataFrame, value: Column, data_type: T.DataType) -> Column | None:
     """A number that never falls as the value rises, for types that survive being text."""
     if isinstance(data_type, (T.IntegralType, T.DecimalType)):
         return value.cast("double")
     if isinstance(data_type, (T.DateType, T.TimestampNTZType)):
         return F.unix_date(value.cast("date")).cast("double")
+    if data_type == T.StringType():
+        digits = F.hex(value)
+        ends = rows.agg(F.hex(F.min(value)), F.hex(F.max(value))).first()
+        shared = len(commonprefix([end or "" for end in ends]))
+        telling = F.rpad(F.substring(digits, shared + 1, TEXT_DIGITS), TEXT_DIGITS, "0")
+        return F.conv(telling, 16, 10).cast("double")
+    # Under another collation, text is not in the order of its bytes, and so has a single range.
     return F.lit(0.0) if isinstance(data_type, T.StringType) else None

@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from loadbay.functions.periods import hour_start, month_start
 from loadbay.operators.alerts import FAILED, KILLED
 from loadbay.operators.arrivals import silences
+from loadbay.operators.key_ranges import within_ranges_of
 from loadbay.operators.merging import upsert
 from loadbay.operators.pricing import SERIES, price_jumps
 from loadbay.operators.scoring import breaches_per_delivery
@@ -176,7 +177,8 @@ class OverdueFiles(LiveReport):
 
         span = F.min(at).alias("since"), F.max(at).alias("to")
         spans = materialize(batch.groupBy("sender").agg(*span))
-        times = files.read().join(spans, "sender").select("sender", at, since)
+        nearby = files.read().where(within_ranges_of(spans, "sender"))
+        times = nearby.join(spans, "sender").select("sender", at, since)
         recency = F.dense_rank().over(Window.partitionBy("sender").orderBy(at.desc()))
         earlier = times.where(at < since).withColumn("recency", recency)
         lead_up = earlier.where(F.col("recency") <= self.gaps + 1).drop("recency")

@@ -165,6 +165,19 @@ def test_late_rows_add_narrow_ranges_to_a_lookup(spark):
     assert scattered.where(within_ranges_of(scattered, "id")).count() == 3000
 
 
+def test_late_text_keys_add_narrow_ranges_too(spark, frame):
+    code = F.format_string("gateway-%05d", "id").alias("code")
+    batch = spark.range(99_000, 100_000).union(spark.range(5, 60_000, 20_000)).select(code)
+    stored = spark.range(100_000).select(code)
+    assert bag(stored.where(within_ranges_of(batch, "code"))) == bag(batch)
+    pick = random.Random(3)
+    letters = ["", " ", "\0", "A", "a", "é", "\uffff", "🚕", "a" * 9]
+    scattered = [(None,), *(("".join(pick.choices(letters, k=4)),) for _ in range(500))]
+    for rows in (scattered, [("",)], [("same",)] * 2, [(None,)], []):
+        keys = frame(rows, "code string")
+        assert bag(keys.where(within_ranges_of(keys, "code"))) == bag(rows)
+
+
 def test_twenty_batches_with_late_rows_leave_other_ranges_alone_and_free_their_files(
     spark, tmp_path, session_settings, monkeypatch
 ):
