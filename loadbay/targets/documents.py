@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loadbay.connections.mongodb import Collection
-from loadbay.frames import Schema
+from loadbay.frames import Schema, task_count
 from loadbay.functions.columns import column, struct_of
 from loadbay.functions.nested import to_text_form
 from loadbay.functions.values import TIMESTAMP_TYPES
 from loadbay.targets.base import Target
 
 DOCUMENT_ID = "_id"
+COPIES_PER_RUN = 65_536
 
 
 @dataclass(frozen=True)
@@ -45,12 +46,23 @@ class CollectionTarget(Target):
 
 
 def with_ids_of_load(rows: DataFrame, load_id: str) -> DataFrame:
-    """Ids from the load, a row's content and its number among equal rows, in any partitioning."""
+    """Ids from the load, a row's content and its number among equal rows, in any partitioning.
+
+    Equal rows are shuffled as one with their count, and are then written out again in runs. A row
+    that has more copies than one run holds is dealt to many tasks for the further runs.
+    """
     whole = struct_of(rows.columns)
     different = rows.groupBy(F.sha2(to_text_form(whole, rows.schema), 256).alias("content")).agg(
         F.any_value(whole).alias("row"), F.count("*").alias("copies")
     )
-    copies = different.withColumn("copy_no", F.explode(F.sequence(F.lit(1), "copies")))
+    total, start = F.col("copies"), F.col("start")
+    later_start = F.explode(F.sequence(F.lit(COPIES_PER_RUN + 1), total, F.lit(COPIES_PER_RUN)))
+    later_runs = different.where(total > COPIES_PER_RUN).withColumn("start", later_start)
+    runs = different.withColumn("start", F.lit(1)).union(
+        later_runs.repartition(task_count(rows), "content", start)
+    )
+    numbers = F.sequence(start, F.least(start + (COPIES_PER_RUN - 1), total))
+    copies = runs.withColumn("copy_no", F.explode(numbers))
     identity = F.md5(F.concat_ws("/", F.lit(load_id), "content", "copy_no"))
     return copies.select(identity.alias(DOCUMENT_ID), "row.*")
 

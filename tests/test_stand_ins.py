@@ -10,6 +10,7 @@ from loadbay import Job, LoadError, execute
 from loadbay.jobs import transfers, transfers_sql
 from loadbay.jobs.stand_ins import CLOUD_HOST
 from loadbay.sources.databases import StandInSource
+from loadbay.targets import documents
 from loadbay.targets.documents import with_ids_of_load
 from tests.comparing import assert_matches_sql, bag
 from tests.test_databases import ROWS, SCHEMA
@@ -89,6 +90,17 @@ def test_a_repeated_load_adds_no_document_and_would_send_the_same_ids(spark, box
     assert bag(with_ids_of_load(rows, "one")) == bag(with_ids_of_load(rows.repartition(5), "one"))
 
 
+def test_the_copies_of_a_very_common_row_get_their_ids_in_many_tasks(frame, monkeypatch):
+    given = [(1, "common")] * 205 + [(2, "two runs")] * 20 + [(3, "one run")] * 10 + [(None, None)]
+    rows = frame(given, "id int, name string")
+    in_one_run = bag(with_ids_of_load(rows, "one"))
+    monkeypatch.setattr(documents, "COPIES_PER_RUN", 10)
+    identified = with_ids_of_load(rows, "one")
+    assert bag(identified) == in_one_run and len(in_one_run) == len(given)
+    placed = identified.withColumn("task", F.spark_partition_id()).collect()
+    assert len({row.task for row in placed if row.id == 1}) > 2
+
+
 def test_the_audit_names_the_systems_that_it_really_tested(spark, given, tmp_path):
     moment = datetime(1969, 12, 31, 23, 59, 59, 123456)
     for table in ("taxi_trips", "employees", "receipt_docs"):
