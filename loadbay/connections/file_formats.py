@@ -13,7 +13,14 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import (
+    BooleanType,
+    DateType,
+    NumericType,
+    StringType,
+    StructField,
+    StructType,
+)
 
 from loadbay.functions.columns import column, quoted
 from loadbay.functions.nested import (
@@ -22,7 +29,7 @@ from loadbay.functions.nested import (
     needs_text_form,
     to_text_form,
 )
-from loadbay.functions.values import FLOATING_TYPES, plain_number
+from loadbay.functions.values import FLOATING_TYPES, TIMESTAMP_TYPES, plain_number
 
 Reader = DataFrameReader | DataStreamReader
 
@@ -83,6 +90,11 @@ def _as_csv_value(field: StructField) -> Column:
     return to_text_form(column(field.name), field.dataType)
 
 
+def _may_hold_line_breaks(field: StructField) -> bool:
+    is_plain = isinstance(field.dataType, (NumericType, BooleanType, DateType, *TIMESTAMP_TYPES))
+    return not (is_plain and field.name.strip() and field.name.isprintable())
+
+
 def _read_csv_export(
     reader: Reader,
     path: str | list[str],
@@ -92,7 +104,8 @@ def _read_csv_export(
 ) -> DataFrame:
     single_column = schema is not None and len(schema) - folder_columns == 1
     defaults = CSV_SYNTAX | {
-        "multiLine": "true",
+        # Spark reads a file whose records may span lines in one task, and divides any other.
+        "multiLine": str(schema is None or any(map(_may_hold_line_breaks, schema))).lower(),
         "mode": "FAILFAST",
         "inferSchema": "true",
         "nullValue": _SINGLE_COLUMN_NULL if single_column else _UNWRITTEN_NULL,

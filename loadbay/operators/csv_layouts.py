@@ -9,23 +9,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loadbay.frames import Schema, Tally, as_struct, computed_once
-from loadbay.functions.columns import column, first_label
+from loadbay.functions.columns import column, first_label, resolve_names
 from loadbay.functions.csv_text import csv_fields, field_at, header_name
 from loadbay.functions.values import INFERRED_TYPES, convert_value, inferred_type, read_value
 from loadbay.operators.lines import csv_header_lines, csv_record_lines
 from loadbay.storage import materialize
 
 
-def with_inferred_types(texts: DataFrame) -> DataFrame:
-    """Give each text column the narrowest type that fits all of its values. Takes one pass."""
-    values = F.array(*(column(name).cast("string") for name in texts.columns))
+def with_inferred_types(texts: DataFrame, names: Sequence[str] = ("*",)) -> DataFrame:
+    """Give each named text column the narrowest type that fits all of its values, in one pass."""
+    names = list(dict.fromkeys(resolve_names(texts, names)))
+    values = F.array(*(column(name).cast("string") for name in names))
     cells = texts.select(F.posexplode(values).alias("place", "text"))
     type_names = dict(cells.groupBy("place").agg(inferred_type(F.col("text"))).collect())
-    return texts.select(
-        *(
-            column(name).cast(INFERRED_TYPES[type_names.get(place, "string")]).alias(name)
-            for place, name in enumerate(texts.columns)
-        )
+    return texts.withColumns(
+        {
+            name: column(name).cast(INFERRED_TYPES[type_names.get(place, "string")])
+            for place, name in enumerate(names)
+        }
     )
 
 

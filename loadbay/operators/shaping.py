@@ -11,6 +11,11 @@ from pyspark.sql.types import DecimalType
 from loadbay.errors import ConfigError
 from loadbay.functions.columns import column, quoted, resolve_name, resolve_names
 from loadbay.functions.values import read_value
+from loadbay.storage import materialize
+
+ROWS_FOR_ONE_TASK = 10_000
+# Spark's rising row ids hold the task's number above so many bits, which count the task's rows.
+_PLACE_BITS = 33
 
 
 def keep_equal(rows: DataFrame, name: str, value: str) -> DataFrame:
@@ -37,12 +42,15 @@ def keep_distinct(rows: DataFrame, names: Sequence[str] = ("*",)) -> DataFrame:
 
 
 def keep_first(rows: DataFrame, count: int, order_by: Sequence[str] = ()) -> DataFrame:
-    """``count`` rows: any, or the first by terms such as ``amount desc``. Nulls come last."""
+    """``count`` rows: any, or the first by terms such as ``amount desc``. Nulls come last.
+
+    Spark's own limit ends in one task, so it serves only for up to ``ROWS_FOR_ONE_TASK`` rows.
+    """
     if count < 0:
         raise ConfigError("the number of rows to keep must not be negative")
     if order_by:
         rows = rows.orderBy(*(_sort_order(rows, term) for term in order_by))
-    return rows.limit(count)
+    return rows.limit(count) if count <= ROWS_FOR_ONE_TASK else _first_of_many(rows, count)
 
 
 def top_ranked(rows: DataFrame, count: int, order_by: Sequence[str]) -> DataFrame:
@@ -52,6 +60,22 @@ def top_ranked(rows: DataFrame, count: int, order_by: Sequence[str]) -> DataFram
     return keep_first(rows, count, order_by).select(place, "*")
 
 
+def _first_of_many(rows: DataFrame, count: int) -> DataFrame:
+    """Each task numbers its rows, and the tasks' row counts tell at which number to stop."""
+    number = F.col("_row_number")
+    numbered = materialize(
+        rows.withColumn("_row_number", F.monotonically_increasing_id()).where(
+            number % 2**_PLACE_BITS < count
+        )
+    )
+    tasks = numbered.groupBy(F.shiftright(number, _PLACE_BITS)).count().collect()
+    for task, size in sorted(tasks):
+        if size >= count:
+            return numbered.where(number < (task << _PLACE_BITS) + count).drop("_row_number")
+        count -= size
+    return numbered.drop("_row_number")
+
+
 def _sort_order(rows: DataFrame, term: str) -> Column:
     name, _, direction = term.rpartition(" ")
     if not name or direction.lower() not in ("asc", "desc"):

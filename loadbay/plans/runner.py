@@ -48,7 +48,8 @@ def load(job: Job, scanned: DataFrame, load_id: str | None = None) -> Report:
     data writes none. The target is written last: once it has the load, so have the quarantines.
     """
     amiss, set_aside = Tally(), []
-    rows = job.source.decode(scanned, amiss)
+    kept = job.steps[0].keeps if job.steps else ()
+    rows = job.source.needed_for(kept or ("*",)).decode(scanned, amiss)
     if job.malformed_to:
         screened = materialize(rows)
         set_aside.append((job.malformed_to, *job.source.faults(screened)))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -19,13 +19,17 @@ Transform = Callable[[DataFrame], DataFrame]
 
 @dataclass(frozen=True)
 class Step:
+    """``keeps`` names the only columns that a step passes on, if it chooses among them."""
+
     name: str
     apply: Transform
+    keeps: Sequence[str] = ()
 
     @classmethod
     def from_settings(cls, settings: Settings) -> Step:
         name = settings.choice("step", _BUILDERS)
-        return cls(name, _BUILDERS[name](settings))
+        keeps = settings.texts("columns") if name == "select" else ()
+        return cls(name, _BUILDERS[name](settings), keeps)
 
     @property
     def is_row_wise(self) -> bool:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,6 +19,10 @@ class Source(ABC):
         """Whether a second pass over a few of its columns costs little and finds the same rows."""
         return False
 
+    def needed_for(self, columns: Sequence[str]) -> Source:
+        """The source for a job that keeps only these columns. It may leave the others undecoded."""
+        return self
+
     @abstractmethod
     def scan(self, spark: SparkSession) -> DataFrame:
         """Everything the source holds now, in the form in which it is stored."""

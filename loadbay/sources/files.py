@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from abc import abstractmethod
-from collections.abc import Mapping
-from dataclasses import dataclass, field
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -68,6 +68,7 @@ class ExportedFiles(FileSource):
         return read_export(reader, self.path, self.file_type, self.schema, self.options)
 
 
+@dataclass(frozen=True, kw_only=True)
 class CsvFiles(FileSource):
     """CSV with a header and one record per line, under a declared schema or inferred types.
 
@@ -75,6 +76,11 @@ class CsvFiles(FileSource):
     The unreadable ones are counted.
     """
 
+    needed: Sequence[str] = ("*",)
+
+    def needed_for(self, columns: Sequence[str]) -> CsvFiles:
+        return replace(self, needed=columns)
+
     def _scan(self, reader: Reader) -> DataFrame:
         if self.schema is not None:
             texts = [StructField(name, StringType()) for name in self.schema.names]
@@ -83,7 +89,7 @@ class CsvFiles(FileSource):
 
     def decode(self, scanned: DataFrame, tally: Tally) -> DataFrame:
         if self.schema is None:
-            return with_inferred_types(scanned)
+            return with_inferred_types(scanned, self.needed)
         return with_counted_types(scanned, self.schema, tally)
 
 

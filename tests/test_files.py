@@ -9,12 +9,14 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from loadbay import ConfigError, Job, LoadError
 from loadbay.jobs.quality import quarantine_multiline_records
 from loadbay.operators.lines import number_records, read_lines, scan_lines
-from loadbay.operators.shaping import keep_equal
+from loadbay.operators.shaping import ROWS_FOR_ONE_TASK, keep_equal, keep_first
 from loadbay.plans.run_log import RunLog
+from loadbay.sources import files
 from tests.comparing import bag
 
 AWKWARD_SCHEMA = "a string, b string, x double, cost decimal(12,2), at timestamp_ntz, day date"
@@ -119,6 +121,19 @@ def test_a_limit_of_zero_gives_a_header_only(box, given):
     assert [file.read_text() for file in data_files(target)] == ["id,name\n"]
 
 
+@pytest.mark.parametrize("count", [ROWS_FOR_ONE_TASK + 1, 30_000, 40_000, 2**40])
+def test_a_large_limit_is_exact_and_stays_in_many_tasks(spark, as_if_large, count):
+    amount = F.when(F.col("id") % 5 > 0, F.col("id") * 7919 % 1000)
+    rows = spark.range(40_000, numPartitions=4).select(F.col("id").alias("_id"), amount.alias("n"))
+    expected = sorted(rows.collect(), key=lambda row: (row.n is None, -(row.n or 0), row["_id"]))
+    first = keep_first(rows, count, ["n desc", "_id"])
+    assert bag(first) == bag(expected[:count])
+    assert len(first.inputFiles()) > 1
+    any_rows = bag(keep_first(rows, count))
+    assert any_rows.total() == min(count, 40_000) and any_rows <= bag(expected)
+    assert keep_first(rows.where("n < 0"), count).collect() == []
+
+
 def test_steps_take_names_in_any_case_with_dots_and_with_a_star(box, given):
     rows = [(1, 0.5, "x"), (1, 0.5, "y"), (1, None, "x"), (1, 0.9, "x"), (2, 1.0, "x")]
     steps = [
@@ -168,6 +183,26 @@ def test_csv_types_are_inferred_from_all_records(box, tmp_path):
     assert bag(copied) == bag(expected)
 
 
+def test_only_the_columns_that_a_job_keeps_are_inferred(box, tmp_path, monkeypatch):
+    infer, inferred = files.with_inferred_types, []
+    monkeypatch.setattr(
+        files, "with_inferred_types", lambda *given: inferred.append(infer(*given)) or inferred[-1]
+    )
+    source = text_file(box, tmp_path, "a,b.c,d\n1,2.5,true\n", "csv")
+    copied = box.copy(source, box.files("out", steps=[{"step": "select", "columns": ["D", "b.c"]}]))
+    assert copied.dtypes == [("d", "boolean"), ("b.c", "double")]
+    assert dict(inferred[0].dtypes)["a"] == "string"
+
+
+def test_an_export_without_text_is_read_by_many_tasks(box, given, session_settings):
+    rows = [row[2:] for row in awkward_rows() if row[2] == row[2]]
+    source = given(rows, AWKWARD_SCHEMA.removeprefix("a string, b string, "))
+    session_settings({"spark.sql.files.maxPartitionBytes": "16k"})
+    copied = box.copy(source, box.files("out", "csv"))
+    assert bag(copied) == bag(rows)
+    assert copied.select(F.spark_partition_id()).distinct().count() > len(copied.inputFiles()) == 1
+
+
 @pytest.mark.parametrize("with_quarantine", [False, True])
 def test_any_well_formed_record_is_read_exactly(box, tmp_path, with_quarantine):
     pick = random.Random(9)
