@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadbay.frames import Tally
-from loadbay.storage import materialize
+from loadbay.storage import materialize, materialize_counted
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -43,9 +42,7 @@ def _stored(links: DataFrame) -> tuple[DataFrame, int]:
     proper = links.where(F.col("one") != F.col("other")).select(
         F.least("one", "other").alias("one"), F.greatest("one", "other").alias("other")
     )
-    tally = Tally()
-    stored = materialize(tally.watch(proper.distinct(), links=F.count("*")))
-    return stored, tally.figures().get("links", 0)
+    return materialize_counted(proper.distinct())
 
 
 def _least_neighbours(links: DataFrame, seed: int) -> DataFrame:
