@@ -31,9 +31,9 @@ def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out the lines that many sources share, and count the changed texts' characters anew.
 
-    Mirrored documents stay whole, so that the next stage keeps one of them rather than none.
+    Mirrored documents keep their body, so that the next stage keeps one of them rather than none.
     """
-    cleaned = remove_boilerplate_lines(docs, max_removed_share=MIRRORED_SHARE)
+    cleaned = remove_boilerplate_lines(docs, mirrored_share=MIRRORED_SHARE)
     n_chars = F.when(F.col("lines_removed") > 0, F.length("text")).otherwise(F.col("n_chars"))
     return cleaned.withColumn("n_chars", n_chars).select(*DOCUMENT_COLUMNS)
 

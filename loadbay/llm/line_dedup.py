@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadbay.functions.columns import column
-from loadbay.llm.expressions import BLANKS, document_key
+from loadbay.llm.expressions import BLANKS, WORD, document_key
 from loadbay.llm.rows import CallerRows
 from loadbay.storage import materialize
 
@@ -27,7 +27,7 @@ def remove_boilerplate_lines(
     docs: DataFrame,
     *,
     min_sites: int = MIN_SITES,
-    max_removed_share: float = 1.0,
+    mirrored_share: float | None = None,
     sketch_bits: int = SKETCH_BITS,
     id_col: str = "doc_id",
     text_col: str = "text",
@@ -38,7 +38,9 @@ def remove_boilerplate_lines(
     Lines end at line feeds and are compared, by a 64-bit hash, without the blanks around them.
     Blank lines stay, as do lines that repeat only within a few sites. A document that is mirrored
     on many sites would lose everything; to leave such documents to near-dedup, which keeps one,
-    lower ``max_removed_share``: a text that would lose more than that share of itself stays whole.
+    give ``mirrored_share``. A text that would lose more than that share of its bytes then loses
+    only the lines, such as footers, that the other texts too have on ``min_sites`` sites, and a
+    text of which no word would be left stays whole.
 
     Null and empty texts stay as they are, and all null sites count as one. Work is linear in a
     text's length. Ids may be null or repeated; repeated rows stay repeated. Other columns pass
@@ -47,17 +49,13 @@ def remove_boilerplate_lines(
     text = column(text_col).cast("string")
     key = document_key(column(id_col), text)
     keyed = docs.select(key, F.xxhash64(column(site_col)), text).toDF("key", "site", "text")
-    line = F.btrim("line", F.lit(BLANKS))
-    occurrences = materialize(
-        keyed.select("key", "site", F.posexplode(F.split("text", "\n")).alias("place", "line"))
-        .where(line != "")
-        .select("key", "site", "place", F.xxhash64(line).alias("line_hash"))
-    )
-    removals = materialize(
-        occurrences.join(widespread_lines(occurrences, min_sites, sketch_bits), "line_hash")
-        .groupBy("key")
-        .agg(F.collect_set("place").alias("places"))
-    )
+    occurrences = materialize(_occurrences(keyed))
+    hits = occurrences.join(widespread_lines(occurrences, min_sites, sketch_bits), "line_hash")
+    if mirrored_share is not None:
+        in_mirrors, in_others = _split_at_share(materialize(hits), mirrored_share)
+        trimmings = widespread_lines(in_others, min_sites, sketch_bits)
+        hits = in_others.unionByName(in_mirrors.join(trimmings, "line_hash"))
+    removals = materialize(hits.groupBy("key").agg(F.collect_set("place").alias("places")))
 
     caller = CallerRows(docs)
     lines, places = F.col("lines"), F.col("places")
@@ -70,7 +68,7 @@ def remove_boilerplate_lines(
         .withColumn("lines", F.when(places.isNotNull(), F.split("text", "\n")))
         .withColumn("cleaned", F.when(places.isNotNull(), cleaned))
     )
-    changes = F.length("cleaned") >= (1 - max_removed_share) * F.length("text")
+    changes = places.isNotNull() if mirrored_share is None else F.col("cleaned").rlike(WORD)
     return caller.restored(
         rows,
         {
@@ -102,3 +100,28 @@ def widespread_lines(
         .where(sites >= min_sites)
     )
     return materialize(estimates.where(certain).unionByName(confirmed).select("line_hash"))
+
+
+def _occurrences(keyed: DataFrame) -> DataFrame:
+    """Each line that is not blank, with its ``place``, ``line_hash`` and ``share`` of its text."""
+    line = F.btrim("line", F.lit(BLANKS))
+    share = ((F.octet_length("line") + 1) / F.col("size")).cast("float")
+    return (
+        keyed.withColumn("size", F.octet_length("text") + 1)
+        .select("key", "site", "size", F.posexplode(F.split("text", "\n")).alias("place", "line"))
+        .where(line != "")
+        .select("key", "site", "place", F.xxhash64(line).alias("line_hash"), share.alias("share"))
+    )
+
+
+def _split_at_share(hits: DataFrame, share: float) -> tuple[DataFrame, DataFrame]:
+    """The lines that together make up more than a share of their text, and all the others."""
+    mirrors = materialize(
+        hits.select("key", "place", "share")
+        .distinct()
+        .groupBy("key")
+        .agg(F.sum("share").alias("share"))
+        .where(F.col("share") > share)
+        .select("key")
+    )
+    return hits.join(mirrors, "key", "left_semi"), hits.join(mirrors, "key", "left_anti")
