@@ -60,19 +60,16 @@ def test_mirrored_documents_can_be_spared(documents):
     docs = documents([*mirrored, (5, f"menu\n{prose(1, 80)}", "other")])
     own = [(prose(1, 80),)]
     assert bag(remove_boilerplate_lines(docs).select("text")) == bag([("",)] * 5 + own)
-    spared = remove_boilerplate_lines(docs, mirrored_share=0.8)
+    spared = remove_boilerplate_lines(docs, max_removed_share=0.8)
     assert bag(spared.select("text")) == bag([(mirrored[0][1],)] * 5 + own)
 
 
-def test_mirrors_and_short_pages_still_lose_what_other_pages_share(documents, as_if_large):
-    footer = prose(99, 30)
-    pages = [(n, prose(n, 80), f"site{n}") for n in range(5)]
-    mirrors = [(10 + n, prose(10, 80), f"site{n}") for n in range(5)]
-    rows = [*pages, *[pages[0]] * 9, *mirrors, (None, "Hello", None)]
-    only_footer = (20, footer, "site0")
-    docs = documents([*((n, f"{text}\n{footer}", site) for n, text, site in rows), only_footer])
-    result = remove_boilerplate_lines(docs, mirrored_share=0.8)
-    assert bag(result) == bag([*((*row, 1) for row in rows), (*only_footer, 0)])
+def test_edited_copies_cut_no_hole_in_the_mirrored_original(documents):
+    first, second = prose(0, 40), prose(1, 40)
+    mirrored = [(n, f"{first}\n{second}", f"site{n}") for n in range(5)]
+    edited = [(10 + n, f"{first}\n{prose(10 + n, 40)}", f"site{n}") for n in range(5)]
+    spared = remove_boilerplate_lines(documents(mirrored + edited), max_removed_share=0.8)
+    assert bag(spared.where("doc_id < 10")) == bag((*row, 0) for row in mirrored)
 
 
 def test_an_empty_table(documents):
