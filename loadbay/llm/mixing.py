@@ -6,11 +6,13 @@ too. The others add up to the size of the sample. They are ranked by the odds of
 divided by their inclusion odds, and exactly that many with the lowest ranks are taken.
 
 No source is ever sorted or gathered: the rank at which its sample ends is found with histograms,
-which are summed before they are shuffled, and every document then decides for itself.
+which are summed before they are shuffled, and every document then decides for itself. No task sees
+all sources either, so they may be as many as the sites of a crawl.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -22,6 +24,7 @@ from loadbay.frames import Tally, literal_frame
 from loadbay.functions.columns import column, join_on_key
 from loadbay.llm.expressions import WORD, count_matches, or_empty, uniform
 from loadbay.llm.rows import CallerRows
+from loadbay.operators.sequences import with_place
 from loadbay.storage import materialize
 
 # Priorities are rounded to so many steps per doubling, so that a source has few different ones.
@@ -56,8 +59,8 @@ class Mixture:
 
     def __post_init__(self) -> None:
         weights = self.weights.values() if isinstance(self.weights, Mapping) else self.weights
-        if not weights or min(weights) < 0 or self.total_share < 0:
-            raise ConfigError("a mixture needs weights, and no weight or share may be negative")
+        if not weights or not all(0 <= value < math.inf for value in (*weights, self.total_share)):
+            raise ConfigError("a mixture needs weights and a share that are finite, from 0 up")
         if self.max_repeats < 1 or self.draws < 1:
             raise ConfigError("max_repeats and draws must be at least 1")
 
@@ -133,17 +136,15 @@ def _with_copies(rows: DataFrame, plan: DataFrame) -> DataFrame:
 
 def _plan(sized: DataFrame, mixture: Mixture) -> DataFrame:
     """Per source: its target, ``whole`` copies, inclusion ``level`` and the ``last_rank`` taken."""
-    classes = sized.groupBy("source", _priority().alias("priority")).agg(
-        F.count_if(F.col("size") > 0).alias("docs"), F.sum("size").alias("words")
+    classes = materialize(
+        sized.groupBy("source", _priority().alias("priority")).agg(
+            F.count_if(F.col("size") > 0).alias("docs"), F.sum("size").alias("words")
+        )
     )
     sources = _targets(classes.groupBy("source").agg(F.sum("words").alias("source_size")), mixture)
     whole = F.zeroifnull(F.floor(F.try_divide("target", "source_size"))).cast("int")
-    classes = _with_fill_level(
-        join_on_key(classes, sources.withColumn("whole", whole), ["source"], "inner"),
-        within=["source"],
-        amount=F.col("target") - F.col("whole") * F.col("source_size"),
-        weight=F.col("priority") * F.col("words"),
-        limit=F.col("words"),
+    classes = _with_inclusion_level(
+        join_on_key(classes, sources.withColumn("whole", whole), ["source"], "inner")
     )
     inclusion = _inclusion(F.col("priority"))
     uncertain = F.when(inclusion < 1, inclusion).otherwise(0.0)
@@ -158,34 +159,58 @@ def _plan(sized: DataFrame, mixture: Mixture) -> DataFrame:
 
 
 def _targets(sources: DataFrame, mixture: Mixture) -> DataFrame:
+    """Share the words by weight, and share anew what the full sources leave, until none is over.
+
+    That is Newton's method on a concave function, so it takes logarithmically many passes. Each
+    brings back one row per different weight.
+    """
+    weighted = materialize(_with_weights(sources, mixture))
+    size, weight = F.col("source_size"), F.col("weight")
+    limit = size * mixture.max_repeats
+    words_per_weight = 0.0
+    while True:
+        is_full = limit <= words_per_weight * weight
+        sums = (
+            weighted.groupBy(weight)
+            .agg(
+                F.sum(size).alias("words"),
+                F.sum(F.when(is_full, limit).otherwise(0)).alias("spent"),
+                F.count_if(~is_full).alias("open_sources"),
+            )
+            .collect()
+        )
+        left = math.fsum(mixture.total_share * row.words - row.spent for row in sums)
+        open_weight = math.fsum(row.weight * row.open_sources for row in sums)
+        if not open_weight or left / open_weight <= words_per_weight:
+            target = F.least(limit, words_per_weight * weight)
+            return weighted.select("source", size, target.alias("target"))
+        words_per_weight = left / open_weight
+
+
+def _with_weights(sources: DataFrame, mixture: Mixture) -> DataFrame:
     if isinstance(mixture.weights, Mapping):
         named = [{"source": name, "weight": weight} for name, weight in mixture.weights.items()]
         weights = literal_frame(sources.sparkSession, named, "source string, weight double")
-        weighted = join_on_key(sources, weights, ["source"], "left")
-    else:
-        place = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
-        cycle = F.lit([float(weight) for weight in mixture.weights])
-        weighted = sources.withColumn("weight", cycle[place % len(mixture.weights)])
-    weight, limit = F.zeroifnull("weight"), F.col("source_size") * float(mixture.max_repeats)
-    budget = F.sum("source_size").over(Window.partitionBy()) * float(mixture.total_share)
-    filled = _with_fill_level(weighted, within=[], amount=budget, weight=weight, limit=limit)
-    target = F.least(limit, F.col("level") * weight)
-    return filled.select("source", "source_size", target.alias("target"))
-
-
-def _with_fill_level(
-    items: DataFrame, within: list[str], amount: Column, weight: Column, limit: Column
-) -> DataFrame:
-    """Add the ``level`` at which min(limit, level * weight) sums to the amount in each group.
-
-    Items reach their limits in the order of limit / weight. Supposing that just the first k have
+        return join_on_key(sources, weights, ["source"], "left").fillna(0, ["weight"])
+    null_last = sources.withColumn("unnamed", F.col("source").isNull())
+    placed = with_place(null_last, [], ["unnamed", "source"], "place")
+    cycle = F.lit([float(weight) for weight in mixture.weights])
+    return placed.withColumn("weight", cycle[(F.col("place") - 1) % len(mixture.weights)])
+
+
+def _with_inclusion_level(classes: DataFrame) -> DataFrame:
+    """Add the ``level`` at which a source's expected words are what its whole copies leave open.
+
+    Classes become certain in the order of falling priority. Supposing that just the first k have
     done so never gives too high a level, and the right k gives the true one: the highest.
     """
-    group = Window.partitionBy(*within)
-    filling = group.orderBy(F.try_divide(limit, weight).desc_nulls_first())
-    full = F.sum(limit).over(group) - F.sum(limit).over(filling)
-    guesses = items.withColumn("level", F.try_divide(amount - full, F.sum(weight).over(filling)))
-    return guesses.withColumn("level", F.greatest(F.max("level").over(group), F.lit(0.0)))
+    source, words = Window.partitionBy("source"), F.col("words")
+    uncertain = source.orderBy("priority")
+    remainder = F.col("target") - F.col("whole") * F.col("source_size")
+    certain_words = F.sum(words).over(source) - F.sum(words).over(uncertain)
+    words_per_level = F.sum(F.col("priority") * words).over(uncertain)
+    guesses = classes.withColumn("level", F.try_divide(remainder - certain_words, words_per_level))
+    return guesses.withColumn("level", F.greatest(F.max("level").over(source), F.lit(0.0)))
 
 
 def _last_ranks(sized: DataFrame, plan: DataFrame, draws: int) -> DataFrame:

@@ -79,6 +79,15 @@ def test_the_sample_is_the_lowest_ranks_of_a_full_sort(
         assert all(d.copies == math.floor(d.expected_copies) + (d in sample) for d in own)
 
 
+def test_thousands_of_sources_get_their_weights_and_targets(documents, as_if_large):
+    pick = random.Random(8)
+    names = [None, "", *(f"{pick.choice('aZé😀')}{n}.example" for n in range(3000))]
+    rows = [(n, "w " * int(pick.lognormvariate(2, 1.5)), name) for n, name in enumerate(names)]
+    allocated = allocate_copies(documents(rows), replace(jobs.MIXTURE, draws=1))
+    found = {names[row.doc_id]: row.target for row in allocated.collect()}
+    assert found == pytest.approx(targets(rows))
+
+
 def test_documents_are_taken_in_proportion_to_their_priority(documents):
     priorities = [1.0, 2.0, 4.0, 1000.0, None]
     rows = [(n, "a b", "s", priorities[n % 5]) for n in range(10_000)]
@@ -111,5 +120,6 @@ def test_a_source_without_weight_is_left_out_and_none_exceeds_its_limit(document
 
 def test_an_empty_table_or_an_impossible_mixture(documents):
     assert allocate_copies(documents([]), jobs.MIXTURE).collect() == []
-    with pytest.raises(ConfigError):
-        Mixture([1, -1])
+    for weight in (-1, math.nan, math.inf):
+        with pytest.raises(ConfigError):
+            Mixture([1, weight])
