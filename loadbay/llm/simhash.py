@@ -6,8 +6,10 @@ their distance verified. More blocks mean more keys but emptier buckets; b grows
 and never changes the result.
 
 Equal fingerprints are joined as one. A bucket that is still crowded, as near copies make it, is
-cut into cells that meet pairwise in different tasks. Those report only enough links to connect
-what is close, rather than all pairs.
+cut into cells, each of which is first searched by itself. That connects most of a large group of
+near copies, and what is connected need not be compared again: only the rest of the bucket meets
+the other cells, pairwise in different tasks. Tasks report only enough links to connect what is
+close, rather than all pairs.
 """
 
 from __future__ import annotations
@@ -137,8 +139,13 @@ def _grouped(
     )
     distinct = materialize(rows.select("fingerprint").distinct())
     components = connected_components(close_links(distinct, max_distance))
+    return materialize(_with_component(rows, components))
+
+
+def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
+    """Add each fingerprint's ``component``. One that has no links is a component of its own."""
     linked = rows.join(components.toDF("fingerprint", "component"), "fingerprint", "left")
-    return materialize(linked.withColumn("component", F.coalesce("component", "fingerprint")))
+    return linked.withColumn("component", F.coalesce("component", "fingerprint"))
 
 
 def _bucket(value: Column, mask: Column) -> Column:
@@ -160,31 +167,70 @@ def _sparse_links(keyed: DataFrame, masks: list[Column], max_distance: int) -> D
 
 
 def _crowded_links(keyed: DataFrame, max_distance: int) -> DataFrame:
-    """Links that span the close pairs of each two cells of a bucket."""
+    """Links that span the close pairs of crowded buckets: within cells, and then between them."""
+    salted = materialize(keyed.withColumn("cell", _random_cell("cells")))
+    members = F.collect_list("fingerprint")
+    own_tiles = salted.groupBy("bucket", "cell").agg(members.alias("left"), members.alias("right"))
+    within_cells = _tile_links(own_tiles, max_distance)
+    divided = salted.where(F.col("cells") > 1).select("bucket", "fingerprint")
+    if divided.isEmpty():
+        return within_cells
+    connected = connected_components(within_cells).toDF("fingerprint", "component")
+    grouped = materialize(_with_component(divided, connected))
+    return connected.union(_tile_links(_open_tiles(grouped), max_distance))
+
+
+def _random_cell(cells: str) -> Column:
+    """A fingerprint has other cell mates in each of its buckets, which ties the cells together."""
+    return F.pmod(F.xxhash64("bucket", "fingerprint"), cells)
+
+
+def _open_tiles(grouped: DataFrame) -> DataFrame:
+    """Pairs of cells that cover all of a bucket's pairs but those within its largest component."""
+    cell, outer_cells, members = F.col("cell"), F.col("outer_cells"), F.col("members")
+    layouts = materialize(
+        grouped.groupBy("bucket", "component")
+        .count()
+        .groupBy("bucket")
+        .agg(
+            F.max_by("component", "count").alias("core"),
+            F.ceil(F.max("count") / CELL_SIZE).alias("core_cells"),
+            F.ceil((F.sum("count") - F.max("count")) / CELL_SIZE).alias("outer_cells"),
+        )
+        .where(outer_cells > 0)
+    )
+    in_core = F.when(F.col("component") == F.col("core"), outer_cells + _random_cell("core_cells"))
+    own_cell = in_core.otherwise(_random_cell("outer_cells"))
+    cells = (
+        materialize(grouped.join(layouts, "bucket").withColumn("cell", own_cell))
+        .groupBy("bucket", "outer_cells", "core_cells", "cell")
+        .agg(F.collect_list("fingerprint").alias("members"))
+    )
+    later = F.explode(F.sequence(cell, outer_cells + F.col("core_cells") - 1))
+    earlier = F.explode(F.sequence(F.lit(0), F.least(cell, outer_cells - 1)))
+    tile = ["bucket", "low", "high"]
+    left = cells.where(cell < outer_cells).select("bucket", cell, later, members)
+    right = cells.select("bucket", earlier, cell, members)
+    return left.toDF(*tile, "left").join(right.toDF(*tile, "right").hint("merge"), tile)
+
+
+def _tile_links(tiles: DataFrame, max_distance: int) -> DataFrame:
+    """Links that span the close pairs between each tile's ``left`` and ``right`` fingerprints."""
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for tiles in batches:
+        for batch in batches:
             groups = [
                 group
-                for left, right in zip(tiles["left"], tiles["right"])
+                for left, right in zip(batch["left"], batch["right"])
                 for group in linked_groups(
                     left.values.to_numpy(), right.values.to_numpy(), max_distance
                 )
             ]
             yield pa.record_batch([pa.array(groups, pa.list_(pa.int64()))], ["members"])
 
-    cell, members = F.col("cell"), F.col("members")
-    salted = materialize(keyed.withColumn("cell", F.pmod(F.xxhash64("fingerprint"), "cells")))
-    cells = salted.groupBy("bucket", "cells", "cell").agg(
-        F.collect_list("fingerprint").alias("members")
-    )
-    later, earlier = F.sequence(cell, F.col("cells") - 1), F.sequence(F.lit(0), cell)
-    tile = ["bucket", "low", "high"]
-    left = cells.select("bucket", cell, F.explode(later), members).toDF(*tile, "left")
-    right = cells.select("bucket", F.explode(earlier), cell, members).toDF(*tile, "right")
+    members = F.col("members")
     return (
-        left.join(right.hint("merge"), tile)
-        .select("left", "right")
+        tiles.select("left", "right")
         .mapInArrow(verify, "members array<long>")
         .select(members[0].alias("one"), members)
         .select("one", F.explode(members).alias("other"))

@@ -72,6 +72,24 @@ def test_a_crowd_of_two_million_close_pairs_gives_a_few_links_per_member(documen
     assert len(links) < 12 * len(crowd)
 
 
+def test_a_connected_crowd_costs_comparisons_in_proportion_to_its_size(documents, monkeypatch):
+    monkeypatch.setattr(simhash, "CELL_SIZE", 64)
+    compared, tile_links = [], simhash._tile_links
+
+    def counting(tiles, distance):
+        compared.append(tiles.agg(F.sum(F.size("left") * F.size("right"))).first()[0] or 0)
+        return tile_links(tiles, distance)
+
+    monkeypatch.setattr(simhash, "_tile_links", counting)
+    # The first is close to just one member of the crowd, and the second to none.
+    crowd, barely_linked, apart = range(2**14), 0b1111 << 20 | 77, 0b11111 << 30 | 77
+    rows = documents([(value,) for value in (*crowd, barely_linked, apart)], "fingerprint bigint")
+    links = close_links(rows, max_distance=4).toDF("one", "other").where("one != other")
+    assert groups_of(links.collect()) == {frozenset([*crowd, barely_linked])}
+    keys = block_count(len(crowd), 4)
+    assert sum(compared) < 1.1 * keys * 64 * len(crowd)
+
+
 def test_blocks_grow_with_the_corpus():
     assert [block_count(10**power, 4) for power in (0, 6, 8, 10, 15)] == [5, 6, 7, 8, 10]
     assert block_count(10**15, 0) == 1
