@@ -74,7 +74,8 @@ class Collection:
         """Write documents and return their number. A stand-in passes over a load that it has."""
         name, options = self.data_source()
         if self.stand_in_folder:
-            table = FolderTable.open(documents.sparkSession, options["path"])
+            # Snappy, the default, would leave the documents' random ids at their full length.
+            table = FolderTable.open(documents.sparkSession, options["path"], compression="zstd")
             is_repeat = load_id is not None and table.has_load(load_id)
             return 0 if is_repeat else table.append(documents, load_id, evolve=True)
         tally = Tally()

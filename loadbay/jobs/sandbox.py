@@ -5,6 +5,8 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
+from copy import copy
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,6 +44,18 @@ class Sandbox:
         self.data_dir = data_dir
         kept = spark.conf.get(OUTPUT_FOLDER_SETTING, None)
         self.folder = Location(spark, kept) if kept else scratch_folder(spark, "sandbox")
+        self._keeps_output = bool(kept)
+
+    @contextmanager
+    def throwaway(self) -> Iterator[Sandbox]:
+        """A new sandbox that is removed when the block ends, or this one if output is kept."""
+        if self._keeps_output:
+            yield self
+            return
+        with scratch_folder(self.spark, "sandbox").as_work_folder() as folder:
+            box = copy(self)
+            box.folder = folder
+            yield box
 
     @property
     def run_log(self) -> str:

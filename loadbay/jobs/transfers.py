@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial
 from itertools import product
 
@@ -20,7 +22,7 @@ from loadbay.connections import (
 )
 from loadbay.frames import side_by_side, union_all
 from loadbay.jobs.sandbox import Sandbox
-from loadbay.jobs.stand_ins import Endpoint
+from loadbay.jobs.stand_ins import EmbeddedDatabases, Endpoint
 from loadbay.jobs.tables import CRASH_HEADER, INFERRED_CRASH_SCHEMA
 from loadbay.operators.csv_layouts import with_types
 from loadbay.plans.audit import ROW_ID, audit_targets
@@ -28,6 +30,8 @@ from loadbay.targets import Target
 
 AUDITED_FORMATS = ("csv", "json", "orc", "parquet")
 COLLECTION_STAND_IN = "collection_stand_in"
+# As plain text, a table takes up to a dozen times the space of its Parquet files.
+PACKED_TEXT = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 
 TRIPS_WITH_NAMES_QUERY = """
 SELECT t."trip_id", t."revision", t."pickup_at", z."district", z."zone_name",
@@ -184,15 +188,21 @@ def connector_type_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     databases = box.databases
 
     def audit(table: str) -> DataFrame:
-        def new_target(system: str) -> Target:
+        @contextmanager
+        def new_target(system: str) -> Iterator[Target]:
             name = f"audit_{uuid.uuid4().hex}"
-            if system == databases.system:
-                endpoint = databases.table(POSTGRESQL, name, table, partitionColumn=ROW_ID)
-            elif system == COLLECTION_STAND_IN:
-                endpoint = box.collection(name)
-            else:
-                endpoint = box.files(name, system, singleFile=False)
-            return box.target({**endpoint, "nestedAsJson": False})
+            with box.throwaway() as trial:
+                if system == databases.system:
+                    # Derby holds its files open, so they cannot be removed early.
+                    server = databases if system == EmbeddedDatabases.system else trial.databases
+                    endpoint = server.table(POSTGRESQL, name, table, partitionColumn=ROW_ID)
+                elif system == COLLECTION_STAND_IN:
+                    endpoint = trial.collection(name)
+                else:
+                    endpoint = trial.files(name, system, singleFile=False, spread=False)
+                    if system in ("csv", "json"):
+                        endpoint["options"] = PACKED_TEXT
+                yield box.target({**endpoint, "nestedAsJson": False})
 
         names = (*AUDITED_FORMATS, databases.system, COLLECTION_STAND_IN)
         systems = {system: partial(new_target, system) for system in names}

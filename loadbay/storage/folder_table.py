@@ -58,12 +58,14 @@ class FolderTable:
         *,
         file_type: str = "parquet",
         keep_replaced: int | None = None,
+        compression: str | None = None,
     ) -> None:
         self.spark = spark
         self.folder_by = folder_by
         self.root = Location(spark, path)
         self._file_type = file_type
         self._keep_replaced = keep_replaced
+        self._compression = compression
         self._loads = self.root / "_loads"
 
     @classmethod
@@ -258,6 +260,8 @@ class FolderTable:
             rows = gather_folders(rows, folders)
         tally = Tally()
         options = export_options(self._file_type, len(rows.columns) - len(folders))
+        if self._compression:
+            options["compression"] = self._compression
         writer = tally.watch(rows, rows=F.count("*")).write.options(**options)
         writer.partitionBy(*folders).save(staging.uri, self._file_type)
         return tally["rows"]

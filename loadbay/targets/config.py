@@ -65,6 +65,7 @@ def _file_target(settings: Settings) -> Target:
         partition_by=partition_by,
         nested_as_json=settings.flag("nestedAsJson", True),
         options=settings.mapping("options"),
+        spreads_text=settings.flag("spread", True),
     )
 
 

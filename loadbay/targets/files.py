@@ -27,6 +27,7 @@ class FileTarget(Target):
     partition_by: Sequence[str] = ()
     nested_as_json: bool = True
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    spreads_text: bool = True
 
     def check_writable(self, spark: SparkSession, load_id: str | None = None) -> None:
         folder = Location(spark, self.path)
@@ -74,7 +75,7 @@ class FileTarget(Target):
             rows = rows.repartition(1)
         elif folders:
             rows = gather_folders(rows, folders)
-        elif self.file_type in ("csv", "json"):
+        elif self.spreads_text and self.file_type in ("csv", "json"):
             rows = spread(rows)
         writer = tally.watch(rows, written=F.count("*")).write.format(self.file_type)
         return writer.options(**{**options, **self.options}).partitionBy(*folders)
