@@ -61,7 +61,7 @@ def sampled_document_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """An exact profile of every column of the trips and of the employees."""
     profiles = [
-        profile_columns(spread(read_table(spark, data_dir, table))).select(
+        profile_columns(read_table(spark, data_dir, table)).select(
             F.lit(table).alias("source_table"), "*"
         )
         for table in ("taxi_trips", "employees")

@@ -2,45 +2,88 @@
 
 from __future__ import annotations
 
+import math
+from collections import defaultdict
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from loadbay.frames import literal_frame
+from loadbay.frames import literal_frame, side_by_side, spread, union_all
 from loadbay.functions.columns import column
+from loadbay.functions.nested import to_text_form
 from loadbay.functions.values import TIMESTAMP_TYPES, as_number
+from loadbay.storage import materialize
+
+CELLS_PER_TASK = 1_000_000
+SAMPLED_CELLS = 200_000
+
+_CELL = ("_column_no", "_value")
 
 
 def profile_columns(rows: DataFrame) -> DataFrame:
     """One row per column: nulls, distinct values, the top value's rows, extremes, text length.
 
-    The table is read once. Every cell goes to a slot of its own type, so values are compared as
-    they are, and equal values are counted before the shuffle.
+    The columns of each type are read and counted together, so values are compared as they are.
+    That takes several scans: ``materialize`` rows that are costly to read or may change meanwhile.
     """
-    slot_types = list(dict.fromkeys(f.dataType for f in rows.schema))
-    slots = {f"_slot_{place}": data_type for place, data_type in enumerate(slot_types)}
-    cells = []
+    row_count, of_type = rows.count(), defaultdict(list)
     for column_no, f in enumerate(rows.schema):
-        value = column(f.name)
-        cells += [F.lit(column_no), value.isNull()]
-        cells += [value if slot == f.dataType else F.lit(None).cast(slot) for slot in slot_types]
-    cell_columns = ["_column_no", "_is_null", *slots]
-    counts = (
-        rows.select(F.stack(F.lit(len(rows.schema)), *cells).alias(*cell_columns))
-        .groupBy(*cell_columns)
-        .agg(F.count("*").alias("_rows"))
+        of_type[f.dataType].append(column_no)
+
+    def profile(column_nos: list[int]) -> DataFrame:
+        return _figures(_value_counts(rows, column_nos, row_count))
+
+    figures = union_all(side_by_side(rows.sparkSession, profile, of_type.values()))
+    names = [{"_column_no": no, "column_name": name} for no, name in enumerate(rows.columns)]
+    return (
+        literal_frame(rows.sparkSession, names, "_column_no int, column_name string")
+        .join(figures, "_column_no", "left")
+        .fillna(0, ["null_rows", "distinct_values", "top_value_rows"])
+        .drop("_column_no")
     )
 
+
+def _value_counts(rows: DataFrame, column_nos: list[int], row_count: int) -> DataFrame:
+    """The number of rows with each value, in tasks whose tallies do not grow with the table.
+
+    Common values are counted before the shuffle, so that none floods a task. Rare ones would only
+    fill the memory there, and are counted after it, in as many tasks as the cells call for. A
+    sample tells the two apart; it decides where a value is counted, never what its count is.
+    """
+    cells, cell_count = _cells(spread(rows), column_nos), row_count * len(column_nos)
+    if cell_count <= CELLS_PER_TASK:
+        return _summed(cells)
+    mark = F.xxhash64("_column_no", to_text_form(F.col("_value"), cells.schema["_value"].dataType))
+    sample = _cells(rows.sample(SAMPLED_CELLS / cell_count, seed=0), column_nos)
+    repeated = sample.groupBy(mark.alias("_common")).count().where(F.col("count") > 1)
+    common, is_common = F.broadcast(materialize(repeated.drop("count"))), mark == F.col("_common")
+    counted = _summed(cells.join(common, is_common, "semi"))
+    rare = cells.join(common, is_common, "anti")
+    return _summed(counted.union(rare).repartition(math.ceil(cell_count / CELLS_PER_TASK), *_CELL))
+
+
+def _cells(rows: DataFrame, column_nos: list[int]) -> DataFrame:
+    cells = (part for no in column_nos for part in (F.lit(no), column(rows.columns[no])))
+    stacked = F.stack(F.lit(len(column_nos)), *cells).alias(*_CELL)
+    return rows.select(stacked, F.lit(1).cast("bigint").alias("_rows"))
+
+
+def _summed(cells: DataFrame) -> DataFrame:
+    return cells.groupBy(*_CELL).agg(F.sum("_rows").alias("_rows"))
+
+
+def _figures(counts: DataFrame) -> DataFrame:
+    value, data_type = F.col("_value"), counts.schema["_value"].dataType
+
     def value_of(family: type | tuple, measure: Callable[[Column], Column], result: str) -> Column:
-        found = [measure(F.col(name)) for name, slot in slots.items() if isinstance(slot, family)]
-        return F.coalesce(*found, F.lit(None).cast(result))
+        return measure(value) if isinstance(data_type, family) else F.lit(None).cast(result)
 
     number = value_of(T.NumericType, as_number, "double")
     time = value_of((T.DateType, *TIMESTAMP_TYPES), _as_wall_clock, "timestamp_ntz")
-    is_null = F.col("_is_null")
-    figures = counts.groupBy("_column_no").agg(
+    is_null = value.isNull()
+    return counts.groupBy("_column_no").agg(
         F.sum(F.when(is_null, F.col("_rows"))).alias("null_rows"),
         F.count_if(~is_null).alias("distinct_values"),
         F.max(F.when(~is_null, F.col("_rows"))).alias("top_value_rows"),
@@ -50,13 +93,6 @@ def profile_columns(rows: DataFrame) -> DataFrame:
         F.max(time).alias("max_time"),
         F.max(value_of(T.StringType, F.length, "int")).alias("max_length"),
     )
-    names = [{"_column_no": no, "column_name": name} for no, name in enumerate(rows.columns)]
-    return (
-        literal_frame(rows.sparkSession, names, "_column_no int, column_name string")
-        .join(figures, "_column_no", "left")
-        .fillna(0, ["null_rows", "distinct_values", "top_value_rows"])
-        .drop("_column_no")
-    )
 
 
 def _as_wall_clock(moment: Column) -> Column:
